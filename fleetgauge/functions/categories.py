@@ -10,12 +10,9 @@ from fleetgauge.functions.columns import ColumnOrName, as_column
 
 def recode(label: ColumnOrName, mapping: Mapping, default: Column | str | None = None) -> Column:
     """Translate labels by exact match. Others, null too, become the value ``default``."""
-    label = as_column(label)
-    (old, new), *further = mapping.items()
-    recoded = F.when(label == old, new)
-    for old, new in further:
-        recoded = recoded.when(label == old, new)
-    return recoded.otherwise(default)
+    # Unlike a chain of conditions, a lookup evaluates a computed label only once.
+    lookup = F.map_from_arrays(F.lit(list(mapping)), F.lit(list(mapping.values())))
+    return F.coalesce(F.try_element_at(lookup, label), F.lit(default))
 
 
 def rename_labels(label: ColumnOrName, mapping: Mapping[str, str]) -> Column:

@@ -10,24 +10,35 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.categories import level_at, ordered_category
 from fleetgauge.functions.columns import ColumnOrName, as_column
 from fleetgauge.functions.danish import MONTH_ABBREVIATIONS, MONTHS
-from fleetgauge.functions.numbers import ratio
+from fleetgauge.functions.numbers import parse_decimal, ratio
 
-# How periods are written: 2024M05, 31-05-2024 or 31.05.2024, 05 2024, maj 2024, 2. kvartal 2024.
-MONTH_CODE = r"^[0-9]{4}M(?:0[1-9]|1[0-2])\z"
+# A month code is four digits and one of these, as in 2024M05.
+MONTH_CODE_ENDINGS = ",".join(f"M{month:02d}" for month in range(1, 13))
+
+# How else periods are written: 31-05-2024 or 31.05.2024, 05 2024, maj 2024, 2. kvartal 2024.
 DAY_IN_NAME = r"([0-9]{2})[-.]([0-9]{2})[-.]([0-9]{4})"
 MONTH_IN_NAME = r"([0-9]{2}) ([0-9]{4})"
 NAMED_MONTH = rf"({'|'.join(MONTHS)}) ([0-9]{{4}})"
 QUARTER_HEADER = r"^([1-4])\. kvartal ([0-9]{4})\z"
 
-
-def is_period_code(code: ColumnOrName) -> Column:
-    """Whether a text is exactly a month code such as ``2024M05``."""
-    return as_column(code).rlike(MONTH_CODE)
+SERIAL_DAYS_TO_YEAR_10000 = 2_958_466
 
 
 def code_parts(code: ColumnOrName) -> tuple[Column, Column]:
-    """Year and month number of a month code that is known to be valid."""
-    return F.substring(code, 1, 4).try_cast("int"), F.substring(code, 6, 2).try_cast("int")
+    """Year and month number of a code such as ``2024M05``; the month is null if it is malformed."""
+    head = F.substring(code, 1, 4)
+    year = head.try_cast("int")
+    month = F.find_in_set(F.substr(code, F.lit(5)), F.lit(MONTH_CODE_ENDINGS))
+    # This runs on every cube row. Four characters worth 1000 or more can only be digits, which
+    # spares nearly all rows the regular expression.
+    has_year = (year >= 1000) | head.rlike("[0-9]{4}")
+    return year, F.when(has_year, F.nullifzero(month))
+
+
+def is_period_code(code: ColumnOrName) -> Column:
+    """Whether a text is exactly a month code, without any padding."""
+    _, month = code_parts(code)
+    return month.isNotNull()
 
 
 def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:
@@ -36,7 +47,7 @@ def month_start(year: ColumnOrName, month: ColumnOrName) -> Column:
 
 def parse_period(code: ColumnOrName) -> Column:
     """The first day of the month that a code names; null for a malformed code."""
-    return F.when(is_period_code(code), month_start(*code_parts(code)))
+    return month_start(*code_parts(code))
 
 
 def format_period(day: ColumnOrName) -> Column:
@@ -106,6 +117,13 @@ def extract_named_month(name: ColumnOrName) -> Column:
     return month_start(year, ordered_category(F.regexp_extract(name, NAMED_MONTH, 1), MONTHS))
 
 
+def parse_serial_time(text: ColumnOrName) -> Column:
+    """A spreadsheet's date cell, stored as days since 30 December 1899, to the nearest second."""
+    days = parse_decimal(text)
+    seconds = F.when(days < SERIAL_DAYS_TO_YEAR_10000, F.rint(days * 86_400).cast("bigint"))
+    return F.timestamp_add("SECOND", seconds, F.lit("1899-12-30").cast("timestamp_ntz"))
+
+
 def parse_quarter(header: ColumnOrName) -> Column:
     """The first day of a quarter written like ``3. kvartal 2024``; otherwise null."""
     quarter, year = (F.regexp_extract(header, QUARTER_HEADER, g).try_cast("int") for g in (1, 2))

@@ -22,7 +22,7 @@ def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
 
 
 def splice_newer(rows: DataFrame, is_primary: Column, period: str) -> DataFrame:
-    """Keep the primary source, and the other rows only after its last period (all if it's empty)."""
+    """Keep the primary source, and other rows only after its last period (all if it's empty)."""
     primary_end = latest(rows.where(is_primary), period)
     return rows.where(is_primary | F.coalesce(F.col(period) > primary_end, F.lit(True)))
 

@@ -21,7 +21,7 @@ def earliest(df: DataFrame, column: ColumnOrName) -> Column:
 def _top(
     df: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName], rank: Column, count: int
 ) -> DataFrame:
-    """Spark applies a limit on a rank in every map task too, so a hot key is cut before it moves."""
+    """Spark applies a limit on a rank in each map task too, so a hot key is cut down early."""
     ranked = df.withColumn("_rank", rank.over(Window.partitionBy(*keys).orderBy(*order)))
     return ranked.where(F.col("_rank") <= count)
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName, as_column
+from fleetgauge.functions.text import normalize_name
 
 FILE = ("sender_id", "folder", "file_name")
 SHEET = (*FILE, "sheet")
@@ -39,8 +40,9 @@ def cell_at(col_no: ColumnOrName | int, row: str = "cells") -> Column:
 
 
 def column_named(header: ColumnOrName, name: str) -> Column:
-    """The number of the leftmost column whose header, upper-cased, is ``name``."""
-    return F.array_min(F.map_keys(F.map_filter(header, lambda _, text: F.upper(text) == name)))
+    """The number of the leftmost column whose header, normalised, is ``name``."""
+    matching = F.map_filter(header, lambda _, text: normalize_name(text) == name)
+    return F.array_min(F.map_keys(matching))
 
 
 def promote_header(rows: DataFrame, is_header: Column, **layout: Column) -> DataFrame:

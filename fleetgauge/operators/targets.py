@@ -74,14 +74,13 @@ def is_breach(actual: str, target: str) -> Column:
 
 
 def target_breaches(rates: DataFrame, keys: Sequence[str], actual: str, target: str) -> DataFrame:
-    """Per group with an actual value: the means, and how many periods missed their target."""
+    """Per group with an actual value: its mean, and how many periods missed their target."""
     return (
         rates.where(F.isnotnull(actual))
         .groupBy(*keys)
         .agg(
             F.count(actual).cast("int").alias("months"),
             F.avg(actual).alias(f"mean_{actual}"),
-            F.avg(target).alias(f"mean_{target}"),
             F.count(target).cast("int").alias("months_compared"),
             F.count_if(is_breach(actual, target)).cast("int").alias("breaches"),
         )

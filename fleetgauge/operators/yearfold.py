@@ -4,47 +4,82 @@ A cube may hold copies of a cell, and removing them takes a shuffle of every cel
 twelve months of a series into one row removes the copies on the map side, in a plain hash
 aggregate, and leaves up to twelve times fewer rows to shuffle, label and add up. Rows are unfolded
 into months only at the end.
+
+Beside its keys, a folded row has its ``YEAR``, an array of twelve ``VALUES`` and ``REPORTED``, a
+bit for each month that had a row (January is the lowest).
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import month_start
+from fleetgauge.operators.aggregates import aggregate_to_rows
+
+YEAR, VALUES, REPORTED = "fold_year", "fold_values", "fold_reported"
 
 
-def _per_month(aggregate: str) -> Column:
-    """An array of a SQL aggregate, with ``{slot}`` running from 0 (January) to 11."""
-    return F.expr(f"array({', '.join(aggregate.format(slot=slot) for slot in range(12))})")
+def _per_month(expression: str) -> Column:
+    """An array of a SQL expression, with ``{slot}`` running from 0 (January) to 11."""
+    return F.expr(f"array({', '.join(expression.format(slot=slot) for slot in range(12))})")
 
 
 def fold_years(
     cells: DataFrame, keys: Sequence[str], year: Column, month: Column, value: str
 ) -> DataFrame:
-    """One row per ``keys`` and year. Rows that share keys and month are copies and count once."""
-    slotted = cells.select(
-        *keys, year.alias("_year"), (month - 1).alias("_slot"), F.col(value).alias("_value")
+    """One row per ``keys`` and year.
+
+    Rows that share keys and month are copies and count once. Rows without a month add nothing.
+    """
+    return (
+        cells.select(*keys, year.alias(YEAR), (month - 1).alias("_slot"), F.col(value).alias("_v"))
+        .groupBy(*keys, YEAR)
+        .agg(
+            _per_month("max(_v) FILTER (WHERE _slot = {slot})").alias(VALUES),
+            F.expr("bit_or(shiftleft(1, _slot))").alias(REPORTED),
+        )
+        .where(F.isnotnull(REPORTED))
     )
-    return slotted.groupBy(*keys, "_year").agg(
-        _per_month("max(if(_slot = {slot}, _value, null))").alias("_values"),
-        F.expr("bit_or(shiftleft(1, _slot))").alias("_reported"),
+
+
+def without_months(folded: DataFrame, months: Column) -> DataFrame:
+    """Remove the months whose bits are set in ``months``, and the rows left without any."""
+    remaining = _per_month(f"if(getbit({REPORTED}, {{slot}}) = 1, {VALUES}[{{slot}}], null)")
+    return (
+        folded.withColumn(REPORTED, F.col(REPORTED).bitwiseAND(F.bitwise_not(months)))
+        .where(F.col(REPORTED) != 0)
+        .withColumn(VALUES, remaining)
     )
 
 
 def sum_folded(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add folded series month by month, down to the coarser ``keys``."""
-    return folded.groupBy(*keys, "_year").agg(
-        _per_month("sum(_values[{slot}])").alias("_values"),
-        F.bit_or("_reported").alias("_reported"),
+    return folded.groupBy(*keys, YEAR).agg(
+        _per_month(f"sum({VALUES}[{{slot}}])").alias(VALUES), F.bit_or(REPORTED).alias(REPORTED)
     )
 
 
 def unfold_years(folded: DataFrame, value: str) -> DataFrame:
     """One row per reported month, with ``period`` and ``value``. The partitioning is kept."""
-    months = folded.select("*", F.posexplode("_values").alias("_slot", value))
     return (
-        months.where(F.getbit("_reported", "_slot") == 1)
-        .withColumn("period", month_start("_year", F.col("_slot") + 1))
-        .drop("_year", "_slot", "_values", "_reported")
+        folded.select("*", F.posexplode(VALUES).alias("_slot", value))
+        .where(F.getbit(REPORTED, "_slot") == 1)
+        .withColumn("period", month_start(YEAR, F.col("_slot") + 1))
+        .drop(YEAR, VALUES, REPORTED, "_slot")
     )
+
+
+def aggregate_months(
+    folded: DataFrame, keys: Sequence[str], aggregates: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """Aggregate folded rows per ``keys`` and month, and unfold only the result.
+
+    ``aggregates`` is given a month's value, which is null where a series has none. Every month of
+    a year with rows is returned, as ``period``.
+    """
+    rows = [
+        {"period": month_start(YEAR, F.lit(slot + 1)), **aggregates(F.col(VALUES)[slot])}
+        for slot in range(12)
+    ]
+    return aggregate_to_rows(folded, [*keys, YEAR], rows).drop(YEAR)

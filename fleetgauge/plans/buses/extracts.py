@@ -9,7 +9,6 @@ from fleetgauge.operators.sheets import (
     cell_at,
     column_named,
     promote_header,
-    sheet_rows,
     trim_footer,
     unpivot_columns,
 )
@@ -19,7 +18,7 @@ from fleetgauge.plans.deliveries.headers import BUS_REGISTRATIONS_HEADER_ROW, HE
 from fleetgauge.sources.editions import publish
 from fleetgauge.sources.tables import read_table
 
-# Upper-cased headers of the fuel, usage and stock columns.
+# Normalised headers of the fuel, usage and stock columns.
 FUEL_HEADING = "DRIVKRAFT"
 USAGE_HEADING = "ANVENDELSE"
 STOCK_HEADING = "BESTAND"
@@ -31,8 +30,8 @@ TOTAL_LABEL = "Total"
 BUS_FUELS = {"Diesel": words.DIESEL, "El": words.ELECTRIC}
 
 
-def _bus_cells(cells: DataFrame, kind: str) -> DataFrame:
-    return cells.where((F.col("folder") == catalog.BUS_FOLDER) & (catalog.file_kind() == kind))
+def _bus_cells(cells: DataFrame, *kinds: str) -> DataFrame:
+    return cells.where((F.col("folder") == catalog.BUS_FOLDER) & catalog.file_kind().isin(*kinds))
 
 
 def _detail_rows(rows: DataFrame, header_row: int, **layout: Column) -> DataFrame:
@@ -55,7 +54,7 @@ def bus_stock(cells: DataFrame) -> DataFrame:
     """Buses by usage and fuel in each sender's last stock file of every year."""
     stock_cells = _bus_cells(cells, catalog.STOCK)
     files = catalog.last_of_each_year(catalog.describe_files(stock_cells))
-    rows = trim_footer(sheet_rows(catalog.cells_of(stock_cells, files)))
+    rows = trim_footer(catalog.rows_of_files(stock_cells, files))
     return (
         _detail_rows(rows, HEADER_ROW, stock_column=column_named("cells", STOCK_HEADING))
         .where(F.isnotnull("stock_column"))
@@ -69,7 +68,7 @@ def bus_registrations(cells: DataFrame) -> DataFrame:
     registration_cells = _bus_cells(cells, catalog.REGISTRATIONS)
     files = catalog.newest_files(catalog.describe_files(registration_cells), ["sender_id"])
     details = _detail_rows(
-        sheet_rows(catalog.cells_of(registration_cells, files)),
+        catalog.rows_of_files(registration_cells, files),
         BUS_REGISTRATIONS_HEADER_ROW,
         quarters=F.transform_values("cells", lambda _, heading: parse_quarter(heading)),
     )
@@ -81,14 +80,15 @@ def bus_registrations(cells: DataFrame) -> DataFrame:
     )
 
 
-def skipped_stock_sheets(cells: DataFrame) -> DataFrame:
-    header = [is_heading(name) for name in (FUEL_HEADING, USAGE_HEADING, STOCK_HEADING)]
-    return catalog.skipped_sheets(_bus_cells(cells, catalog.STOCK), ["as_of"], header)
-
-
-def skipped_registration_sheets(cells: DataFrame) -> DataFrame:
-    header = [is_heading(n, BUS_REGISTRATIONS_HEADER_ROW) for n in (FUEL_HEADING, USAGE_HEADING)]
-    return catalog.skipped_sheets(_bus_cells(cells, catalog.REGISTRATIONS), ["as_of"], header)
+def skipped_bus_sheets(cells: DataFrame, *kinds: str) -> DataFrame:
+    is_stock = catalog.file_kind() == catalog.STOCK
+    header_row = F.when(is_stock, HEADER_ROW).otherwise(BUS_REGISTRATIONS_HEADER_ROW)
+    header = [
+        is_heading(FUEL_HEADING, header_row),
+        is_heading(USAGE_HEADING, header_row),
+        is_heading(STOCK_HEADING, header_row) | ~is_stock,
+    ]
+    return catalog.skipped_sheets(_bus_cells(cells, *kinds), ["as_of"], header)
 
 
 def bus_stock_extracts(
@@ -96,7 +96,7 @@ def bus_stock_extracts(
 ) -> DataFrame:
     """Store each year's last bus stock by sender, usage and fuel, and list unusable sheets."""
     cells = read_table(spark, input_dir, "sheet_cells")
-    tidy, skipped = bus_stock(cells), skipped_stock_sheets(cells)
+    tidy, skipped = bus_stock(cells), skipped_bus_sheets(cells, catalog.STOCK)
     return publish(spark, output_dir, "bus_stock_extracts", tidy, skipped=skipped)
 
 
@@ -105,5 +105,5 @@ def bus_registration_extracts(
 ) -> DataFrame:
     """Store new buses by sender, finished quarter, usage and fuel, and list unusable sheets."""
     cells = read_table(spark, input_dir, "sheet_cells")
-    tidy, skipped = bus_registrations(cells), skipped_registration_sheets(cells)
+    tidy, skipped = bus_registrations(cells), skipped_bus_sheets(cells, catalog.REGISTRATIONS)
     return publish(spark, output_dir, "bus_registration_extracts", tidy, skipped=skipped)

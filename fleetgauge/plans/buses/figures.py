@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import quarter_label, snapshot_label, year_label
+from fleetgauge.operators.combine import union_tagged
 from fleetgauge.operators.pick import latest
 from fleetgauge.operators.shares import YEAR_BUCKET, annual_with_latest, in_segments, share_of_total
 from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock
+from fleetgauge.plans.headlines import electric_headlines
+from fleetgauge.sources.folders import checkpointed
 from fleetgauge.sources.tables import read_table
 
 ALL_USAGES = "all"
@@ -22,6 +25,10 @@ MINOR_USAGES = ("Brandsluknings-/redningskørsel", "Privat buskørsel", "Privat
 # Usages whose stock gets a segment of its own.
 MAIN_USAGES = ("Buskørsel", "Rutekørsel", "Kun godkendt til rutekørsel")
 
+# The years that the headline numbers are compared with.
+REGISTRATION_BASE_YEAR = 2021
+STOCK_BASE_YEAR = 2020
+
 
 def _ordinary(buses: DataFrame) -> DataFrame:
     return buses.where(F.col("anvendelse") != SPECIAL_USAGE)
@@ -64,9 +71,21 @@ def bus_stock_mix(stock: DataFrame, keys: Sequence[str]) -> DataFrame:
 def bus_registration_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """New buses and fuel shares per sender and usage, by year and for the latest quarter."""
     cells = read_table(spark, input_dir, "sheet_cells")
-    return new_bus_mix(bus_registrations(cells), ["sender_id"])
+    return new_bus_mix(checkpointed(bus_registrations(cells)), ["sender_id"])
 
 
 def bus_year_end_stock(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bus stock and fuel shares per sender and main usage, at each year's last snapshot."""
     return bus_stock_mix(bus_stock(read_table(spark, input_dir, "sheet_cells")), ["sender_id"])
+
+
+def bus_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each sender's total and electric buses, new and in stock, in the periods that texts quote."""
+    cells = read_table(spark, input_dir, "sheet_cells")
+    new = _ordinary(bus_registrations(cells)).where(F.col("vehicles") > 0)
+    stock = _ordinary(bus_stock(cells)).withColumnRenamed("as_of", "period")
+    measures = {
+        "registrations": electric_headlines(new, ["sender_id"], REGISTRATION_BASE_YEAR),
+        "stock": electric_headlines(stock, ["sender_id"], STOCK_BASE_YEAR),
+    }
+    return union_tagged(measures, "measure").select("measure", *measures["stock"].columns)

@@ -6,6 +6,7 @@ from fleetgauge.plans.sql import (
     FILLED_CELLS,
     SHEET_KEY,
     cell_count,
+    electric_headlines,
     in_buckets,
     january,
     pct,
@@ -108,3 +109,10 @@ def bus_stock_mix(sender: str) -> str:
 
 BUS_REGISTRATION_MIX = new_bus_mix("sender_id")
 BUS_YEAR_END_STOCK = bus_stock_mix("sender_id")
+
+BUS_HEADLINES = f"""
+SELECT 'registrations' AS measure, *
+FROM ({electric_headlines(ORDINARY_REGISTRATIONS, "period", 2021)})
+UNION ALL
+SELECT 'stock', * FROM ({electric_headlines(ORDINARY_STOCK, "as_of", 2020)})
+"""

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import parse_count
-from fleetgauge.functions.periods import december_before
+from fleetgauge.functions.periods import december_before, month_label
 from fleetgauge.operators.aggregates import average_growth, value_where
 from fleetgauge.operators.combine import ratio_join
-from fleetgauge.operators.pick import latest, period_of_extreme
+from fleetgauge.operators.pick import latest, period_of_extreme, trailing_periods
 from fleetgauge.operators.series import MonthlySeries
 from fleetgauge.operators.shares import in_segments, share_of_total
 from fleetgauge.plans.chargers.exports import UNKNOWN, dated_outlets, spliced_outlets
@@ -17,6 +17,8 @@ from fleetgauge.plans.cubes.cells import cube_cells, electric_cars, from_month
 from fleetgauge.plans.vocabulary import FIRST_REPORT_YEAR
 from fleetgauge.sources.tables import read_table
 
+ALL_CLASSES = "I alt"
+
 # A sketch of 2**14 registers counts distinct sites with a standard error under one percent.
 SKETCH_SIZE_LOG2 = 14
 
@@ -52,6 +54,17 @@ def charger_capacity_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     return capacity_mix(spliced_outlets(exports), ["omraade"])
 
 
+def charger_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The country's outlets in the latest month, per power class and in all, with their changes."""
+    spliced = spliced_outlets(read_table(spark, input_dir, "charger_outlets"))
+    # The total is a segment of its own, so that it stays out of the classes' shares.
+    both = in_segments(monthly_outlets(spliced, ["power_class"]), [F.lit("all"), F.lit("classes")])
+    name = F.when(F.col("segment") == "all", ALL_CLASSES).otherwise(F.col("power_class"))
+    history = capacity_mix(both.withColumn("power_class", name), ["segment"])
+    newest = trailing_periods(history, ["segment"], "period", 1).drop("segment", "recency")
+    return newest.withColumn("label", month_label("period"))
+
+
 def cars_per_outlet(spark: SparkSession, input_dir: str) -> DataFrame:
     """Electric cars per public charging outlet, for every district and month."""
     cube = from_month(read_table(spark, input_dir, "stock_cube"), FIRST_REPORT_YEAR)

@@ -1,6 +1,6 @@
 """The charger jobs' results in DuckDB SQL."""
 
-from fleetgauge.plans.sql import IS_ELECTRIC_CAR, STOCK, cell_count, pct, rounded
+from fleetgauge.plans.sql import IS_ELECTRIC_CAR, STOCK, cell_count, month_text, pct, rounded
 
 OUTLETS = f"""(
     SELECT *, date_trunc('month', yearmonthshort)::date AS period,
@@ -45,6 +45,12 @@ def capacity_mix(area: str, power_class: str = "power_class") -> str:
 
 CHARGER_CAPACITY_MIX = capacity_mix("omraade")
 
+CHARGER_HEADLINES = f"""
+SELECT * EXCLUDE (omraade), {month_text("period")} AS label
+FROM (({capacity_mix("'all'")}) UNION ALL ({capacity_mix("'all'", "'I alt'")}))
+QUALIFY period = max(period) OVER ()
+"""
+
 CARS_PER_OUTLET = f"""
 SELECT distrikt, period, indhold AS electric_cars, outlets,
     {rounded("indhold", "outlets", 2)} AS cars_per_outlet

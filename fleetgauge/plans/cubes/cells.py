@@ -11,7 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.categories import lump_other
-from fleetgauge.functions.periods import code_parts, format_period, is_period_code, month_start
+from fleetgauge.functions.periods import (
+    code_parts,
+    format_period,
+    is_period_code,
+    month_start,
+    parse_period,
+)
 from fleetgauge.operators.combine import decode_labels
 from fleetgauge.operators.yearfold import fold_years, sum_folded, unfold_years
 from fleetgauge.plans import vocabulary as words
@@ -82,8 +88,10 @@ class CubeCalendar:
     @classmethod
     def of(cls, cube: DataFrame) -> "CubeCalendar":
         year, month = code_parts("tid")
-        one_per_year = counted_rows(cube).groupBy(year).agg(F.max(month)).collect()
-        return cls(tuple(sorted(map(tuple, one_per_year))))
+        codes = cube.where(F.isnotnull("indhold")).select("tid").distinct()
+        valid = F.collect_list(F.when(month.isNotNull(), F.array(year, month)))
+        (in_order,) = codes.agg(F.sort_array(valid)).first()
+        return cls(tuple(dict(in_order).items()))
 
     @property
     def year(self) -> Column:
@@ -112,12 +120,12 @@ def snapshot_cells(cube: DataFrame, months: Sequence[Column], *attributes: str)
     rows = cube.where(F.col("tid").isin(*map(format_period, months)) & F.isnotnull("indhold"))
     series = _series_columns(cube, attributes)
     cells = rows.groupBy(*series, "tid").agg(F.max("indhold").alias("vehicles"))
-    return cells.select(*series, month_start(*code_parts("tid")).alias("period"), "vehicles")
+    return cells.select(*series, parse_period("tid").alias("period"), "vehicles")
 
 
 def folded_cells(cube: DataFrame, *attributes: str, keep_suppressed: bool = False) -> DataFrame:
     """The cells with each series' year folded into one row; see ``operators.yearfold``."""
-    rows = dated_rows(cube) if keep_suppressed else counted_rows(cube)
+    rows = cube if keep_suppressed else cube.where(F.isnotnull("indhold"))
     return fold_years(rows, _series_columns(cube, attributes), *code_parts("tid"), "indhold")
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import periods
-from fleetgauge.operators.aggregates import sum_where, value_where
+from fleetgauge.operators.aggregates import value_where
 from fleetgauge.operators.combine import union_tagged
 from fleetgauge.operators.series import MonthlySeries, with_net_change
-from fleetgauge.operators.yearfold import unfold_years
+from fleetgauge.operators.yearfold import aggregate_months
 from fleetgauge.plans.cubes.cells import SERIES, CubeCalendar, cube_cells, folded_cells, scan_cube
 from fleetgauge.plans.vocabulary import ALL_FUELS_CODE, ALL_USES, USAGES
 from fleetgauge.sources.editions import publish
@@ -30,19 +30,26 @@ def total_mismatches(cube: DataFrame) -> DataFrame:
         role("fuel", "brug", F.col("driv") == ALL_FUELS_CODE),
         role("usage", "driv", F.when(usage.isin(*USAGES), usage == ALL_USES)),
     )
+
+    def both_sides(vehicles: Column) -> dict[str, Column]:
+        detail = F.when(~is_total, vehicles)
+        return {
+            "stated": value_where(vehicles, is_total),
+            "summed": F.sum(detail),
+            "details": F.count(detail).cast("int"),
+        }
+
+    in_roles = folded_cells(cube).repartition("distrikt", "biltype").select("*", F.inline(roles))
     return (
-        cube_cells(cube, together=["distrikt", "biltype"])
-        .select("*", F.inline(roles))
-        .groupBy("distrikt", "biltype", "period", "check_name", "code")
-        .agg(
-            sum_where("vehicles", is_total).alias("stated"),
-            sum_where("vehicles", ~is_total).alias("summed"),
-            F.count_if(~is_total).cast("int").alias("details"),
-        )
+        aggregate_months(in_roles, ["distrikt", "biltype", "check_name", "code"], both_sides)
         .withColumn("difference", F.col("stated") - F.col("summed"))
         .where(F.col("difference") != 0)
-        .withColumn("period", periods.format_period("period"))
-        .withColumnRenamed("period", "tid")
+        .select(
+            "distrikt",
+            "biltype",
+            periods.format_period("period").alias("tid"),
+            *("check_name", "code", "stated", "summed", "details", "difference"),
+        )
     )
 
 
@@ -107,13 +114,13 @@ def stock_flow_balance(spark: SparkSession, input_dir: str) -> DataFrame:
         for name in ("stock_cube", "registration_cube")
     }
     is_stock = F.col("cube") == "stock_cube"
-    paired = (
-        unfold_years(union_tagged(cubes, "cube").repartition("distrikt"), "vehicles")
-        .groupBy(*series, "period")
-        .agg(
-            value_where("vehicles", is_stock).alias("stock"),
-            value_where("vehicles", ~is_stock).alias("registered"),
-        )
+    paired = aggregate_months(
+        union_tagged(cubes, "cube").repartition("distrikt"),
+        series,
+        lambda vehicles: {
+            "stock": value_where(vehicles, is_stock),
+            "registered": value_where(vehicles, ~is_stock),
+        },
     )
     reports = F.count("registered").over(Window.partitionBy("distrikt", "period"))
     return (

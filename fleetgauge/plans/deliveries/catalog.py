@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import extract_date_range, extract_month_end
 from fleetgauge.operators.pick import dedupe_first
-from fleetgauge.operators.sheets import FILE, SHEET
+from fleetgauge.operators.sheets import FILE, SHEET, sheet_rows
 from fleetgauge.sources.tables import read_table
 
 # The delivery folders. Rail operators have a subfolder per year.
@@ -83,9 +83,9 @@ def last_of_each_year(files: DataFrame) -> DataFrame:
     return newest_files(files.withColumn("aar", F.year("as_of")), [*sort_of_file, "aar"])
 
 
-def cells_of(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """The cells of the chosen files, each with its file's ``as_of``."""
-    return cells.join(files.select(*FILE, "as_of"), list(FILE))
+def rows_of_files(cells: DataFrame, files: DataFrame) -> DataFrame:
+    """The worksheet rows of the chosen files, each with its file's ``as_of``."""
+    return sheet_rows(cells).join(files.select(*FILE, "as_of"), list(FILE))
 
 
 def skipped_sheets(

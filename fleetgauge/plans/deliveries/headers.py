@@ -22,7 +22,7 @@ BUS_REGISTRATIONS_HEADER_ROW = 11
 IMPORT_FUEL_COLUMN = 2
 
 
-def is_heading(name: str, header_row: int = HEADER_ROW) -> Column:
+def is_heading(name: str, header_row: Column | int = HEADER_ROW) -> Column:
     """Whether a trimmed cell is the header of the column ``name``."""
     return (F.col("row_no") == header_row) & (F.upper("cell") == name)
 

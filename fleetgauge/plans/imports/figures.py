@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators.pick import latest
 from fleetgauge.operators.shares import annual_with_latest, share_of_total
+from fleetgauge.plans.headlines import electric_headlines
 from fleetgauge.plans.imports.extracts import import_flow
+from fleetgauge.plans.vocabulary import BASE_YEAR
+from fleetgauge.sources.folders import checkpointed
 from fleetgauge.sources.tables import read_table
 
 
@@ -20,4 +23,11 @@ def import_mix(flow: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def used_import_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Used-car imports and fuel shares per sender, by year and for the latest delivery."""
-    return import_mix(import_flow(read_table(spark, input_dir, "sheet_cells")), ["sender_id"])
+    flow = import_flow(read_table(spark, input_dir, "sheet_cells"))
+    return import_mix(checkpointed(flow), ["sender_id"])
+
+
+def used_import_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each sender's total and electric used-car imports in the four periods that texts quote."""
+    flow = import_flow(read_table(spark, input_dir, "sheet_cells"))
+    return electric_headlines(flow, ["sender_id"], BASE_YEAR)

@@ -6,6 +6,7 @@ from fleetgauge.plans.sql import (
     FILLED_CELLS,
     SHEET_KEY,
     cell_count,
+    electric_headlines,
     in_buckets,
     rounded_pct,
 )
@@ -47,3 +48,4 @@ def import_mix(sender: str) -> str:
 
 
 USED_IMPORT_MIX = import_mix("sender_id")
+USED_IMPORT_HEADLINES = electric_headlines(USED_CARS, "date_from", 2019)

@@ -20,8 +20,9 @@ def fuel_mixes(cube: DataFrame, codebook: DataFrame) -> DataFrame:
     """The percentages of each district's cars, in the cube's latest month, on the main fuels."""
     cells = snapshot_cells(all_cars(cube), [CubeCalendar.of(cube).latest])
     shares = (subset_share("vehicles", F.col("fuel") == fuel).alias(n) for n, fuel in MIX.items())
-    mixes = with_fuel(cells, codebook).groupBy("distrikt").agg(F.sum("vehicles").alias("n"), *shares)
-    return mixes.where(F.col("n") > 0).drop("n")
+    districts = with_fuel(cells, codebook).groupBy("distrikt")
+    mixes = districts.agg(F.sum("vehicles").alias("cars"), *shares)
+    return mixes.where(F.col("cars") > 0).drop("cars")
 
 
 def district_fuel_clusters(

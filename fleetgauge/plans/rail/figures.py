@@ -1,14 +1,14 @@
 """Punctuality against its targets, and kilometres between failures, per operator.
 
 An operator's long-distance punctuality is its anchor series: the months in which that has a value
-define "the last twelve months" and "this year" for all of the operator's series.
+define "the last twelve months" and "this year" for all of the operator's series. Each figure lists
+the months it shows and joins on operator and month, so a large operator is spread over many tasks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.periods import in_recent_years
-from fleetgauge.operators.aggregates import value_where
+from fleetgauge.operators.aggregates import aggregate_to_rows, value_where
 from fleetgauge.operators.pick import trailing_periods
 from fleetgauge.operators.series import MonthlySeries
 from fleetgauge.operators.targets import target_breaches
@@ -21,6 +21,8 @@ from fleetgauge.plans.rail.rates import (
     reliability_values,
 )
 
+OPERATOR_MONTH = ["operator_id", "month_index"]
+
 SPAN_MONTHS = 12
 OVERLAY_YEARS = 4
 SAME_MONTH_YEARS = 11
@@ -29,77 +31,82 @@ SAME_MONTH_YEARS = 11
 def anchor_months(monthly: DataFrame) -> DataFrame:
     """Each operator's last two spans of anchor months, with their ``recency`` from 1."""
     anchors = monthly.where((F.col("tog_type") == LONG_DISTANCE) & F.isnotnull("pct"))
-    months = anchors.select("operator_id", "aar", "month_no", "month_index")
+    months = anchors.select(*OPERATOR_MONTH)
     return trailing_periods(months, ["operator_id"], "month_index", 2 * SPAN_MONTHS)
 
 
-def _in_anchor_months(monthly: DataFrame, anchors: DataFrame) -> DataFrame:
-    return monthly.join(anchors.drop("aar", "month_no"), ["operator_id", "month_index"])
-
+def _around_latest(anchors: DataFrame, month_indexes: Column) -> DataFrame:
+    """The months that an array expression derives from each operator's latest ``month_index``."""
+    newest = anchors.where(F.col("recency") == 1)
+    return newest.select("operator_id", F.explode(month_indexes).alias("month_index"))
 
-def _with_latest_anchor(monthly: DataFrame, anchors: DataFrame) -> DataFrame:
-    newest = anchors.where(F.col("recency") == 1).select("operator_id", "aar", "month_no")
-    return monthly.join(newest.toDF("operator_id", "latest_year", "latest_month"), "operator_id")
 
-
-def _as_figure(months: DataFrame, *metrics: str) -> DataFrame:
-    named = months.withColumnsRenamed({"pct": ACTUAL, "target_pct": TARGET})
-    long = named.unpivot(["operator_id", "tog_type", "aar", "month_no"], metrics, "type_navn", "pct")
-    values = long.where(F.isnotnull("pct"))
-    return values.select("operator_id", "tog_type", "type_navn", "aar", "month_no", "pct")
+def _figure(monthly: DataFrame, shown: DataFrame, *metrics: str) -> DataFrame:
+    named = monthly.withColumnsRenamed({"pct": ACTUAL, "target_pct": TARGET})
+    return (
+        named.join(shown, OPERATOR_MONTH, "left_semi")
+        .unpivot(["operator_id", "tog_type", "aar", "month_no"], metrics, "type_navn", "pct")
+        .where(F.isnotnull("pct"))
+        .select("operator_id", "tog_type", "type_navn", "aar", "month_no", "pct")
+    )
 
 
 def last_twelve_months(monthly: DataFrame, anchors: DataFrame) -> DataFrame:
-    last_span = anchors.where(F.col("recency") <= SPAN_MONTHS)
-    return _as_figure(_in_anchor_months(monthly, last_span), ACTUAL, TARGET)
+    """Actuals and targets in the twelve latest anchor months, which need not be consecutive."""
+    return _figure(monthly, anchors.where(F.col("recency") <= SPAN_MONTHS), ACTUAL, TARGET)
 
 
 def year_overlay(monthly: DataFrame, anchors: DataFrame) -> DataFrame:
-    is_shown = in_recent_years("aar", "latest_year", OVERLAY_YEARS)
-    return _as_figure(_with_latest_anchor(monthly, anchors).where(is_shown), ACTUAL)
+    """The actuals of this year and the years just before, to be drawn on top of each other."""
+    next_january = (F.floor(F.col("month_index") / 12) + 1) * 12
+    months = F.sequence(next_january - 12 * OVERLAY_YEARS, next_january - 1)
+    return _figure(monthly, _around_latest(anchors, months), ACTUAL)
 
 
 def same_month_history(monthly: DataFrame, anchors: DataFrame) -> DataFrame:
-    is_recent = in_recent_years("aar", "latest_year", SAME_MONTH_YEARS)
-    is_shown = is_recent & (F.col("month_no") == F.col("latest_month"))
-    return _as_figure(_with_latest_anchor(monthly, anchors).where(is_shown), ACTUAL)
+    """The actuals of the latest calendar month, this year and in earlier years."""
+    latest = F.col("month_index")
+    months = F.sequence(latest - 12 * (SAME_MONTH_YEARS - 1), latest, F.lit(12))
+    return _figure(monthly, _around_latest(anchors, months), ACTUAL)
 
 
 def breaches_by_span(monthly: DataFrame, anchors: DataFrame) -> DataFrame:
+    """Means and breaches per series in the last twelve anchor months and the twelve before."""
     span = F.when(F.col("recency") <= SPAN_MONTHS, "last_12").otherwise("previous_12")
-    months = _in_anchor_months(monthly, anchors).withColumn("span", span)
+    months = monthly.join(anchors, OPERATOR_MONTH).withColumn("span", span)
     return target_breaches(months, ["operator_id", "tog_type", "span"], "pct", "target_pct")
 
 
 def recent_vs_last_year(values: DataFrame) -> DataFrame:
     """The operator's last two months beside last year's supplied figure, per rolling stock."""
-    newest = values.groupBy("operator_id").agg(F.max("month_index").alias("latest"))
-    month, latest = F.col("month_index"), F.col("latest")
-    latest_year = F.floor(latest / 12).cast("int")
+    latest = F.max("month_index")
+
+    def cell(month_index: Column, month_no: Column | None = None) -> Column:
+        month_no = F.pmod(month_index, 12) + 1 if month_no is None else month_no
+        return F.struct(F.floor(month_index / 12), month_no).cast("struct<aar:int,month_no:int>")
+
     shown = {
-        "km_latest": month == latest,
-        "km_previous": month == latest - 1,
-        "km_last_year": month.isNull() & (F.col("aar") == latest_year - 1),
+        "km_latest": cell(latest),
+        "km_previous": cell(latest - 1),
+        "km_last_year": cell(latest - 12, month_no=F.lit(None)),
     }
+    wanted = aggregate_to_rows(
+        values,
+        ["operator_id"],
+        [{"latest": cell(latest), "role": F.lit(role), "cell": at} for role, at in shown.items()],
+    )
     return (
-        values.join(newest, "operator_id")
-        .where(F.greatest(*shown.values()))
-        .groupBy("operator_id", "stock_type", "latest")
-        .agg(*(value_where("km", wanted).alias(name) for name, wanted in shown.items()))
-        .select(
-            "operator_id",
-            "stock_type",
-            latest_year.alias("aar"),
-            (F.pmod(latest, 12) + 1).cast("int").alias("month_no"),
-            *shown,
-        )
+        values.withColumn("cell", F.struct("aar", "month_no"))
+        .join(wanted, ["operator_id", "cell"])
+        .groupBy("operator_id", "stock_type", "latest.aar", "latest.month_no")
+        .agg(*(value_where("km", F.col("role") == role).alias(role) for role in shown))
     )
 
 
 def rail_target_breaches(spark: SparkSession, input_dir: str) -> DataFrame:
     """Mean punctuality and months under target, in the last twelve months and the twelve before."""
     monthly = monthly_punctuality(read_rates(spark, input_dir))
-    return breaches_by_span(monthly, anchor_months(monthly)).drop("mean_target_pct")
+    return breaches_by_span(monthly, anchor_months(monthly))
 
 
 def rail_reliability_recent(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,8 +16,8 @@ from fleetgauge.operators.combine import union_tagged
 from fleetgauge.operators.pick import dedupe_first
 from fleetgauge.plans.deliveries import catalog
 from fleetgauge.plans.rail.documents import punctuality_lines, reliability_lines
-from fleetgauge.plans.rail.rates import ACTUAL, TARGET
-from fleetgauge.plans.rail.workbooks import month_rank, stacked_values
+from fleetgauge.plans.rail.rates import ACTUAL, PUNCTUALITY, RELIABILITY, TARGET
+from fleetgauge.plans.rail.workbooks import month_rank, table_rows, unpivot_periods
 from fleetgauge.sources.delimited import SEMICOLON
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import read_table
@@ -38,12 +38,12 @@ TITLE_TAIL = r"(?<=tog)\p{L}+"
 WORKBOOK, TEXT = "workbook", "text"
 
 
-def _yearly_values(cells: DataFrame, *sheets: str) -> DataFrame:
-    """The named sheets' values in each operator's last workbook of every year, ``aar``."""
+def _yearly_rows(cells: DataFrame, *sheets: str) -> DataFrame:
+    """The named sheets' table rows in each operator's last workbook of every year, ``aar``."""
     rail = cells.where(catalog.in_rail_folder())
     files = catalog.last_of_each_year(catalog.describe_files(rail))
-    wanted = catalog.cells_of(rail.where(F.col("sheet").isin(*sheets)), files)
-    return stacked_values(wanted).withColumn("aar", F.year("as_of"))
+    wanted = catalog.rows_of_files(rail.where(F.col("sheet").isin(*sheets)), files)
+    return table_rows(wanted).withColumn("aar", F.year("as_of"))
 
 
 def _is_new_layout() -> Column:
@@ -58,50 +58,59 @@ def _merge(
     return dedupe_first(both, ["sender_id", *series, "aar", "maaned"], preference)
 
 
+def _values(rows: DataFrame, name: str, digits: int) -> DataFrame:
+    """The older layout keeps an unreadable value as null, and the newer one drops it."""
+    values = unpivot_periods(rows).where(~_is_new_layout() | F.isnotnull("amount"))
+    return values.withColumn(name, round_even("amount", digits))
+
+
 def tidy_punctuality(cells: DataFrame, pages: DataFrame) -> DataFrame:
+    """One ``pct`` per operator, train series, metric and month, and its ``source``."""
     label = F.col("label")
     sheet_of_year = F.when(F.col("aar") < RENAMED_IN, FORMER_NAME).otherwise(ACTUAL)
-    is_followed = F.isnotnull("amount") & ((label == NEW_LAYOUT_ACTUAL) | label.contains(TARGET))
+    is_followed = (label == NEW_LAYOUT_ACTUAL) | label.contains(TARGET)
     # Labels carry years and footnote numbers, and in the newer layout punctuation too.
     metric = F.when(_is_new_layout(), clean_label(label, r"[0-9\p{P}]")).otherwise(
         clean_label(label, "[0-9]")
     )
-    workbook = (
-        _yearly_values(cells, FORMER_NAME, ACTUAL)
+    series = {
+        "tog_type": F.regexp_replace(underscore(F.lower("title"), "- "), TITLE_TAIL, ""),
+        "type_navn": rename_labels(metric, {FORMER_NAME: ACTUAL}),
+    }
+    rows = (
+        _yearly_rows(cells, FORMER_NAME, ACTUAL)
         .where((F.col("sheet") == sheet_of_year) & F.isnotnull("title"))
         .where(~_is_new_layout() | is_followed)
-        .select(
-            "sender_id",
-            F.regexp_replace(underscore(F.lower("title"), "- "), TITLE_TAIL, "").alias("tog_type"),
-            rename_labels(metric, {FORMER_NAME: ACTUAL}).alias("type_navn"),
-            "aar",
-            "maaned",
-            round_even("amount", 1).alias("pct"),
-        )
+        .withColumns(series)
     )
+    workbook = _values(rows, "pct", digits=1).select("sender_id", *series, "aar", "maaned", "pct")
     newest = punctuality_lines(pages).where("newest").withColumn("type_navn", F.lit(ACTUAL))
-    return _merge(workbook, newest.select(*workbook.columns), ["tog_type", "type_navn"], "pct")
+    return _merge(workbook, newest.select(*workbook.columns), list(series), "pct")
 
 
 def tidy_reliability(cells: DataFrame, pages: DataFrame) -> DataFrame:
+    """One ``km`` between failures per operator, rolling stock and month, and its ``source``."""
     # The older layout has a table per kind of train, named on the second line of its corner cell.
     train_type = F.concat(F.lit("t_"), underscore(F.lower(text_part("corner", "\n", 2)), "-,&. "))
-    workbook = (
-        _yearly_values(cells, RELIABILITY_SHEET)
-        .where(~_is_new_layout() | F.isnotnull("amount"))
-        .select(
-            "sender_id",
-            F.col("label").alias("type_navn"),
-            "aar",
-            "maaned",
-            round_even("amount").alias("km"),
-            F.when(~_is_new_layout(), train_type).alias("tog_type"),
-        )
+    rows = _yearly_rows(cells, RELIABILITY_SHEET).withColumns(
+        {"type_navn": F.col("label"), "tog_type": F.when(~_is_new_layout(), train_type)}
     )
-    newest = reliability_lines(pages).where("newest").select(*workbook.drop("tog_type").columns)
+    shared = ["sender_id", "type_navn", "aar", "maaned", "km"]
+    workbook = _values(rows, "km", digits=0).select(*shared, "tog_type")
+    newest = reliability_lines(pages).where("newest").select(*shared)
     return _merge(workbook, newest, ["type_navn"], "km", F.asc_nulls_last("tog_type"))
 
 
+def history_as_rates(cells: DataFrame, pages: DataFrame) -> DataFrame:
+    """Both histories in the columns of the table ``rail_rates``."""
+    histories = {
+        PUNCTUALITY: tidy_punctuality(cells, pages).withColumnRenamed("pct", "vaerdi"),
+        RELIABILITY: tidy_reliability(cells, pages).withColumnRenamed("km", "vaerdi"),
+    }
+    rates = union_tagged(histories, "dataset").drop("source")
+    return rates.withColumnRenamed("sender_id", "operator_id")
+
+
 def _publish_sorted(
     output: OutputFolder, name: str, history: DataFrame, series: Sequence[str]
 ) -> DataFrame:

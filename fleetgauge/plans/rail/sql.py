@@ -155,20 +155,15 @@ def punctuality_months(rates: str = "rail_rates") -> str:
     )"""
 
 
-def breaches_by_span(rates: str) -> str:
-    return f"""
-    WITH {punctuality_months(rates)}
-    SELECT operator_id, tog_type, if(nth <= 12, 'last_12', 'previous_12') AS span,
-        count(*)::int AS months, avg(p.pct) AS mean_pct, avg(t.pct) AS mean_target_pct,
-        count(t.pct)::int AS months_compared, (count(*) FILTER (p.pct < t.pct))::int AS breaches
-    FROM p JOIN anchors USING (operator_id, aar, month_no)
-    LEFT JOIN (FROM p WHERE type_navn = 'Kontraktkrav') t
-        USING (operator_id, tog_type, aar, month_no)
-    WHERE nth <= 24 AND p.type_navn = 'Kundepunktlighed' GROUP BY ALL
-    """
-
-
-RAIL_TARGET_BREACHES = f"SELECT * EXCLUDE (mean_target_pct) FROM ({breaches_by_span('rail_rates')})"
+RAIL_TARGET_BREACHES = f"""
+WITH {punctuality_months()}
+SELECT operator_id, tog_type, if(nth <= 12, 'last_12', 'previous_12') AS span,
+    count(*)::int AS months, avg(p.pct) AS mean_pct, count(t.pct)::int AS months_compared,
+    (count(*) FILTER (p.pct < t.pct))::int AS breaches
+FROM p JOIN anchors USING (operator_id, aar, month_no)
+LEFT JOIN (FROM p WHERE type_navn = 'Kontraktkrav') t USING (operator_id, tog_type, aar, month_no)
+WHERE nth <= 24 AND p.type_navn = 'Kundepunktlighed' GROUP BY ALL
+"""
 
 _RELIABILITY = f"""(
     SELECT operator_id, if(type_navn = 'IC1-vogne', 'IC1', type_navn) AS stock_type, aar, maaned,

@@ -7,6 +7,7 @@ from fleetgauge.functions.categories import ordered_category, recode
 from fleetgauge.functions.danish import MONTH_ABBREVIATIONS
 from fleetgauge.functions.numbers import parse_decimal
 from fleetgauge.operators.sheets import (
+    SHEET,
     cell_at,
     sheet_rows,
     split_stacked_tables,
@@ -29,28 +30,27 @@ def month_rank() -> Column:
     return ordered_category("maaned", list(PERIOD_HEADINGS.values()))
 
 
-def stacked_values(cells: DataFrame) -> DataFrame:
-    """One row per value under a period header, with its table's title and its row's label."""
+def table_rows(rows: DataFrame) -> DataFrame:
+    """The tables' body rows that have a ``label``, with their table's ``title`` and ``corner``."""
     first = cell_at(1)
-    rows = sheet_rows(cells)
     body = split_stacked_tables(rows, first.rlike(TABLE_MARKER), first.isin(*NOTE_HEADINGS))
     labelled = body.withColumns({"corner": cell_at(1, "header"), "label": first})
+    return labelled.where(F.isnotnull("label"))
+
+
+def unpivot_periods(rows: DataFrame) -> DataFrame:
+    """One row per filled cell under a period header, with its ``maaned`` and ``amount``."""
     return (
-        unpivot_columns(labelled.where(F.isnotnull("label")), "header", "heading")
-        .where(F.col("heading").isin(*PERIOD_HEADINGS) & (F.col("col_no") > 1))
-        .where(F.isnotnull("cell"))
-        .select(
-            *rows.drop("cells").columns,
-            "col_no",
-            "title",
-            "corner",
-            "label",
-            recode("heading", PERIOD_HEADINGS).alias("maaned"),
-            parse_decimal("cell").alias("amount"),
-        )
+        unpivot_columns(rows, "header", "heading")
+        .withColumn("maaned", recode("heading", PERIOD_HEADINGS))
+        .withColumn("amount", parse_decimal("cell"))
+        .where((F.col("col_no") > 1) & F.isnotnull("cell") & F.isnotnull("maaned"))
+        .drop("cells", "header", "heading", "cell")
     )
 
 
 def rail_sheet_tables(spark: SparkSession, input_dir: str) -> DataFrame:
     """Split every rail sheet's stacked tables into long rows of title, label, month and value."""
-    return stacked_values(read_table(spark, input_dir, "sheet_cells").where(in_rail_folder()))
+    cells = read_table(spark, input_dir, "sheet_cells").where(in_rail_folder())
+    values = unpivot_periods(table_rows(sheet_rows(cells)))
+    return values.select(*SHEET, "row_no", "col_no", "title", "corner", "label", "maaned", "amount")

@@ -22,7 +22,7 @@ def known_entries(history: DataFrame, stored: OutputFolder) -> DataFrame:
     """The entries of the input table, and those that only the stored log has."""
     if not stored.has_edition():
         return history
-    return history.unionByName(stored.read(LOG).subtract(history))
+    return history.unionByName(stored.read(LOG).subtract(history.distinct()))
 
 
 def append_run_log(log: DataFrame, runs: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def compacted(log: DataFrame) -> DataFrame:
 def run_log_compact(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Replace the stored run log by one with only the earliest entry per district, report and month.
+    """Rewrite the stored run log with only the earliest entry per district, report and month.
 
     The input table's entries are first added to the stored log. The compacted log is a further
     edition, so the log that was read stays in force until its replacement is complete.

@@ -38,9 +38,9 @@ DEFAULT_RUN_TIME = datetime(2025, 10, 15, 6)
 def _reports_due(runs: DataFrame, log: DataFrame, run_time: Column) -> list[str]:
     """The stale reports, except those that an earlier attempt at this same run has logged."""
     logged_by_this_run = log.where(F.col(RUN_TIME) == run_time).select("rapport").distinct()
-    never_logged = runs.join(log, list(ENTRY), "left_anti").select("rapport")
+    never_logged = runs.join(log.select(*ENTRY).distinct(), list(ENTRY), "left_anti")
     stale = runs.select("rapport").distinct()
-    due = stale.subtract(logged_by_this_run).union(never_logged)
+    due = stale.subtract(logged_by_this_run).union(never_logged.select("rapport"))
     return sorted(due.agg(F.collect_set("rapport")).first()[0])
 
 

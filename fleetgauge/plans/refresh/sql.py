@@ -1,18 +1,33 @@
 """The refresh jobs' results in DuckDB SQL."""
 
 from fleetgauge.plans.deliveries.sql import FILE_CATALOG
-from fleetgauge.plans.sql import valid_code
+from fleetgauge.plans.sql import first_day, month_text, valid_code
+
+_SOURCE_MONTHS = f"""(
+    SELECT DISTINCT * FROM (
+        SELECT distrikt, 'Personbil' AS rapport, tid FROM stock_cube WHERE {valid_code("tid")}
+        UNION ALL
+        SELECT distrikt, 'Ladestander', strftime(yearmonthshort, '%YM%m') FROM charger_outlets
+        UNION ALL
+        SELECT sender_id, folder, strftime(as_of, '%YM%m') FROM ({FILE_CATALOG})
+        WHERE file_kind = 'stock' AND folder IN ('Lastbil', 'Bus')
+    ) WHERE tid IS NOT NULL
+)"""
+
+REPORT_PERIOD_CONTEXT = f"""
+SELECT rapport, periods[-1] AS first_period, periods[2] AS previous_period,
+    periods[1] AS latest_period, {month_text("periods[1]")} AS latest_label,
+    districts[2] AS previous_districts, districts[1] AS latest_districts
+FROM (
+    SELECT rapport, list({first_day("tid")} ORDER BY tid DESC) AS periods,
+        list(n ORDER BY tid DESC) AS districts
+    FROM (SELECT rapport, tid, count(*) AS n FROM {_SOURCE_MONTHS} GROUP BY ALL) GROUP BY rapport
+)
+"""
 
 STALE_REPORTS = f"""
 WITH sources AS (
-    SELECT distrikt, 'Personbil' AS rapport, max(tid) AS source_period
-    FROM stock_cube WHERE {valid_code("tid")} GROUP BY ALL
-    UNION ALL
-    SELECT distrikt, 'Ladestander', strftime(max(yearmonthshort), '%YM%m')
-    FROM charger_outlets GROUP BY ALL
-    UNION ALL
-    SELECT sender_id, folder, strftime(max(as_of), '%YM%m') FROM ({FILE_CATALOG})
-    WHERE file_kind = 'stock' AND folder IN ('Lastbil', 'Bus') GROUP BY ALL
+    SELECT distrikt, rapport, max(tid) AS source_period FROM {_SOURCE_MONTHS} GROUP BY ALL
 ), logged AS (
     SELECT distrikt, rapport, max(aarmd) AS logged_period
     FROM run_log WHERE {valid_code("aarmd")} GROUP BY ALL

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.periods import format_period, parse_period
+from fleetgauge.functions.periods import format_period, month_label, parse_period
 from fleetgauge.operators.combine import union_padded
+from fleetgauge.operators.series import MonthlySeries
 from fleetgauge.plans.deliveries import catalog
 from fleetgauge.plans.refresh.log import LOG
 from fleetgauge.sources.tables import read_table
@@ -27,7 +28,8 @@ def source_dates(spark: SparkSession, input_dir: str) -> DataFrame:
         for name in ("stock_cube", "sheet_cells", "charger_outlets")
     )
     is_register = F.col("folder").isin(TRUCK_REPORT, BUS_REPORT)
-    files = catalog.describe_files(cells.where(is_register & (catalog.file_kind() == catalog.STOCK)))
+    is_stock = catalog.file_kind() == catalog.STOCK
+    files = catalog.describe_files(cells.where(is_register & is_stock))
     return union_padded(
         dates(cube, "distrikt", F.lit(CAR_REPORT), parse_period("tid")),
         dates(files, "sender_id", F.col("folder"), F.col("as_of")),
@@ -53,3 +55,25 @@ def staleness(sources: DataFrame, log: DataFrame) -> DataFrame:
 def stale_reports(spark: SparkSession, input_dir: str) -> DataFrame:
     """Compare each district's newest source month with the last one logged, for every report."""
     return staleness(source_dates(spark, input_dir), read_table(spark, input_dir, LOG))
+
+
+def report_period_context(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each report's first, previous and latest source month, and how many districts have those.
+
+    Far fewer districts in the latest month than in the one before means that deliveries are still
+    coming in, and that the national figures for it are too low.
+    """
+    dates = source_dates(spark, input_dir).withColumn("period", F.trunc("day", "month"))
+    months = dates.groupBy("rapport", "period").agg(F.count_distinct("distrikt").alias("districts"))
+    series = MonthlySeries(["rapport"])
+    steps = months.where(F.isnotnull("period")).withColumns(
+        {f"previous_{name}": series.previous_observed(name) for name in ("period", "districts")}
+    )
+    return steps.groupBy("rapport").agg(
+        F.min("period").alias("first_period"),
+        F.max("previous_period").alias("previous_period"),
+        F.max("period").alias("latest_period"),
+        month_label(F.max("period")).alias("latest_label"),
+        F.max_by("previous_districts", "period").alias("previous_districts"),
+        F.max_by("districts", "period").alias("latest_districts"),
+    )

@@ -31,6 +31,18 @@ def fuel_mix(area: str) -> str:
 
 REGISTRATION_MIX = fuel_mix("omraade")
 
+REGISTRATION_DOWNLOAD_TABLE = f"""
+SELECT omraade, biltype, brug,
+    (row_number() OVER (PARTITION BY omraade, biltype, brug ORDER BY kind DESC, period,
+        list_position(['Øvrige drivmidler', 'Benzin', 'Diesel', 'Plug-in-hybrid', 'El'], fuel)))
+        ::int AS nr,
+    b.label AS kommune, m.label AS periode, fuel AS drivmiddel,
+    translate(format('{{:,}}', vehicles), ',', '.') AS antal,
+    translate(format('{{:,.1f}}', share), ',.', '.,') AS andel
+FROM ({REGISTRATION_MIX}) m LEFT JOIN codebook b ON dimension = 'omraade' AND code = omraade
+WHERE year(period) > (SELECT year(max(period)) - 6 FROM {REGISTRATIONS})
+"""
+
 REGISTRATION_HEADLINES = f"""
 WITH r AS (SELECT *, max(period) OVER () AS latest FROM {REGISTRATIONS}), scoped AS (
     SELECT *, unnest(['this_year', 'last_year', 'base_year', 'latest_month']) AS scope,

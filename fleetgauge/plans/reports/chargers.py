@@ -19,7 +19,7 @@ CLASS_COLUMNS = {
 
 
 def _at_month_end(figure: DataFrame) -> DataFrame:
-    return figure.withColumn("period", F.last_day("period")).withColumnRenamed("period", "month_end")
+    return figure.select(F.last_day("period").alias("month_end"), *figure.drop("period").columns)
 
 
 def charger_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

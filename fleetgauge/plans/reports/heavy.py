@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.plans.buses import extracts as bus_extracts
+from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock, skipped_bus_sheets
 from fleetgauge.plans.buses.figures import bus_stock_mix, new_bus_mix
+from fleetgauge.plans.deliveries.catalog import REGISTRATIONS, STOCK
 from fleetgauge.plans.reports.layout import stack_figures
 from fleetgauge.plans.trucks import figures as trucks
 from fleetgauge.plans.trucks.extracts import skipped_truck_sheets, truck_counts
@@ -54,10 +55,9 @@ def bus_report(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     with OutputFolder.for_job(spark, "bus_report", output_dir).new_edition() as edition:
         stored = edition.write_all(
             {
-                "national_registrations": _over_all_senders(bus_extracts.bus_registrations(cells)),
-                "national_stock": _over_all_senders(bus_extracts.bus_stock(cells)),
-                "skipped_registrations": bus_extracts.skipped_registration_sheets(cells),
-                "skipped_stock": bus_extracts.skipped_stock_sheets(cells),
+                "national_registrations": _over_all_senders(bus_registrations(cells)),
+                "national_stock": _over_all_senders(bus_stock(cells)),
+                "skipped": skipped_bus_sheets(cells, STOCK, REGISTRATIONS),
             }
         )
         figures = edition.write_all(

@@ -3,36 +3,46 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.plans.rail import figures as rail
+from fleetgauge.plans.rail.history import history_as_rates
 from fleetgauge.plans.rail.rates import monthly_punctuality, read_rates, reliability_values
 from fleetgauge.plans.reports.layout import stack_figures
-from fleetgauge.sources.editions import OutputFolder
+from fleetgauge.sources.editions import Edition, OutputFolder
+from fleetgauge.sources.tables import read_table
 
 FIGURE_COLUMNS = (
     "operator_id bigint, tog_type string, type_navn string, aar int, month_no int, pct double"
 )
 
 
-def publish_rail_report(rates: DataFrame, output: OutputFolder) -> DataFrame:
-    """Publish the report for a table of rail rates, and return its three punctuality figures."""
-    with output.new_edition() as edition:
-        monthly = edition.write_all(
-            {
-                "monthly_punctuality": monthly_punctuality(rates),
-                "rail_reliability_recent": rail.recent_vs_last_year(reliability_values(rates)),
-            }
-        )["monthly_punctuality"]
-        anchors = edition.write("anchor_months", rail.anchor_months(monthly))
-        figures = {
-            "last_12": rail.last_twelve_months(monthly, anchors),
-            "year_overlay": rail.year_overlay(monthly, anchors),
-            "same_month": rail.same_month_history(monthly, anchors),
+def _write_figures(edition: Edition, rates: DataFrame) -> DataFrame:
+    """Write all the report's tables, and return its three punctuality figures."""
+    monthly = edition.write_all(
+        {
+            "monthly_punctuality": monthly_punctuality(rates),
+            "rail_reliability_recent": rail.recent_vs_last_year(reliability_values(rates)),
         }
-        breaches = rail.breaches_by_span(monthly, anchors)
-        stored = edition.write_all({**figures, "rail_target_breaches": breaches})
+    )["monthly_punctuality"]
+    anchors = edition.write("anchor_months", rail.anchor_months(monthly))
+    figures = {
+        "last_12": rail.last_twelve_months(monthly, anchors),
+        "year_overlay": rail.year_overlay(monthly, anchors),
+        "same_month": rail.same_month_history(monthly, anchors),
+    }
+    breaches = rail.breaches_by_span(monthly, anchors)
+    stored = edition.write_all({**figures, "rail_target_breaches": breaches})
     return stack_figures({name: stored[name] for name in figures}, FIGURE_COLUMNS)
 
 
 def rail_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the rail report: punctuality against target and over the years, and reliability."""
-    output = OutputFolder.for_job(spark, "rail_report", output_dir)
-    return publish_rail_report(read_rates(spark, input_dir), output)
+    with OutputFolder.for_job(spark, "rail_report", output_dir).new_edition() as edition:
+        return _write_figures(edition, read_rates(spark, input_dir))
+
+
+def workbook_rail_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the rail report for the operators who deliver workbooks instead of long tables."""
+    cells, pages = (read_table(spark, input_dir, t) for t in ("sheet_cells", "report_pages"))
+    with OutputFolder.for_job(spark, "workbook_rail_report", output_dir).new_edition() as edition:
+        return _write_figures(edition, edition.write("rail_rates", history_as_rates(cells, pages)))

@@ -4,7 +4,7 @@ from fleetgauge.plans.buses import sql as buses
 from fleetgauge.plans.chargers.sql import OUTLETS
 from fleetgauge.plans.imports.sql import import_mix
 from fleetgauge.plans.projections.sql import USABLE_PROJECTIONS
-from fleetgauge.plans.rail.sql import punctuality_months
+from fleetgauge.plans.rail import sql as rail
 from fleetgauge.plans.registrations.sql import CAR_TOTAL_SALES_MIX, fuel_mix
 from fleetgauge.plans.sql import IS_CAR, IS_ELECTRIC_CAR, REGISTRATIONS, STOCK, january, rounded
 from fleetgauge.plans.stock import sql as stock
@@ -34,6 +34,8 @@ CAR_REPORT = _stack(
     seasonal_profile=f"({stock.seasonal_additions(_COUNTRY)}) WHERE biltype = '4000101002'",
 )
 
+_IS_VAN = "biltype = '4000102000' AND brug IN ('1000', '1100', '1200')"
+
 _LIGHT_TRUCKS = f"""(
     SELECT 'year' AS kind, period, 'El' AS fuel, (
         SELECT coalesce(sum(vehicles), 0) FROM ({trucks.TRUCK_EXTRACTS}) t
@@ -44,8 +46,8 @@ _LIGHT_TRUCKS = f"""(
 
 VAN_REPORT = _stack(
     f"brug, {_VEHICLE_COLUMNS}",
-    registration_mix=f"({fuel_mix(_COUNTRY)}) WHERE biltype = '4000102000' AND year(period) > 2019",
-    year_end_stock=f"({stock.year_end_mix(_COUNTRY)}) WHERE biltype = '4000102000'",
+    registration_mix=f"({fuel_mix(_COUNTRY)}) WHERE {_IS_VAN} AND year(period) >= 2020",
+    year_end_stock=f"({stock.year_end_mix(_COUNTRY)}) WHERE {_IS_VAN}",
     stock_vs_forecast=f"({stock.electric_vs_forecast(_COUNTRY)}) WHERE type_navn = 'Varebiler'",
     stock_ytd_change=f"({stock.change_since_december(_COUNTRY)}) WHERE biltype = '4000102000'",
     seasonal_profile=f"({stock.seasonal_additions(_COUNTRY)}) WHERE biltype = '4000102000'",
@@ -104,16 +106,27 @@ WITH lines AS (
 FROM lines WHERE panel IS NOT NULL AND series IS NOT NULL
 """
 
-RAIL_REPORT = f"""
-WITH {punctuality_months()}, actual AS (
-    SELECT p.*, a.aar - p.aar AS age, a.month_no = p.month_no AS is_same_month
-    FROM p JOIN anchors a USING (operator_id) WHERE nth = 1 AND type_navn = 'Kundepunktlighed'
-)
-SELECT 'last_12' AS figure, p.* FROM p JOIN anchors USING (operator_id, aar, month_no)
-WHERE nth <= 12 AND type_navn IN ('Kundepunktlighed', 'Kontraktkrav')
-UNION ALL
-SELECT 'year_overlay', * EXCLUDE (age, is_same_month) FROM actual WHERE age BETWEEN 0 AND 3
-UNION ALL
-SELECT 'same_month', * EXCLUDE (age, is_same_month) FROM actual
-WHERE age BETWEEN 0 AND 10 AND is_same_month
-"""
+
+def _rail_figures(rates: str) -> str:
+    return f"""
+    WITH {rail.punctuality_months(rates)}, actual AS (
+        SELECT p.*, a.aar - p.aar AS age, a.month_no = p.month_no AS is_same_month
+        FROM p JOIN anchors a USING (operator_id) WHERE nth = 1 AND type_navn = 'Kundepunktlighed'
+    )
+    SELECT 'last_12' AS figure, p.* FROM p JOIN anchors USING (operator_id, aar, month_no)
+    WHERE nth <= 12 AND type_navn IN ('Kundepunktlighed', 'Kontraktkrav')
+    UNION ALL
+    SELECT 'year_overlay', * EXCLUDE (age, is_same_month) FROM actual WHERE age BETWEEN 0 AND 3
+    UNION ALL
+    SELECT 'same_month', * EXCLUDE (age, is_same_month) FROM actual
+    WHERE age BETWEEN 0 AND 10 AND is_same_month
+    """
+
+
+RAIL_REPORT = _rail_figures("rail_rates")
+
+WORKBOOK_RAIL_REPORT = _rail_figures(f"""(
+    SELECT sender_id AS operator_id, 'punktlighed' AS dataset, tog_type, type_navn, aar, maaned,
+        pct AS vaerdi
+    FROM ({rail.RAIL_PUNCTUALITY_ETL})
+)""")

@@ -92,3 +92,20 @@ FILLED_CELLS = """(
 )"""
 FILE_KEY = "sender_id, folder, file_name"
 SHEET_KEY = f"{FILE_KEY}, sheet"
+
+
+def electric_headlines(counts: str, day: str, base_year: int) -> str:
+    return f"""
+    SELECT *, {rounded_pct("electric", "total")} AS electric_share
+    FROM (
+        SELECT sender_id, scope, sum(n)::bigint AS total,
+            sum(if(fuel = 'El', n, 0))::bigint AS electric
+        FROM (
+            SELECT *, unnest(['this_year', 'last_year', 'base_year', 'latest_period']) AS scope,
+                vehicles * unnest([year({day}) = year(latest), year({day}) = year(latest) - 1,
+                    year({day}) = {base_year}, {day} = latest])::int AS n
+            FROM (SELECT *, max({day}) OVER () AS latest FROM {counts})
+        )
+        GROUP BY ALL
+    )
+    """

@@ -73,6 +73,17 @@ def stock_ytd_change(spark: SparkSession, input_dir: str) -> DataFrame:
     return change_since_december(counts, codebook, MUNICIPAL_FLEET, calendar)
 
 
+def fastest_growth_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The year in which each fuel had grown most by this time of year, beside the latest year."""
+    changes = stock_ytd_change(spark, input_dir).withColumn("aar", F.year("period"))
+    return changes.groupBy(*MUNICIPAL_FLEET, "fuel").agg(
+        period_of_extreme("aar", "net_change").alias("fastest_year"),
+        F.max("net_change").alias("fastest_change"),
+        F.max("aar").alias("latest_year"),
+        F.max_by("net_change", "aar").alias("latest_change"),
+    )
+
+
 def seasonal_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly net additions per municipality: this year, last year and a five-year mean."""
     cube = read_table(spark, input_dir, "stock_cube")

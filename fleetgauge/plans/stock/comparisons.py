@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.aggregates import histogram, subset_share
+from fleetgauge.functions.numbers import percent
+from fleetgauge.operators.aggregates import histogram, known_sum, subset_share
 from fleetgauge.operators.combine import union_padded
+from fleetgauge.operators.yearfold import aggregate_months
 from fleetgauge.plans.chargers.exports import spliced_outlets
 from fleetgauge.plans.cubes.cells import (
     CubeCalendar,
@@ -13,6 +15,7 @@ from fleetgauge.plans.cubes.cells import (
     cube_cells,
     drop_fuel_total,
     electric_cars,
+    folded_cells,
     from_month,
     pooled_counts,
     scan_cube,
@@ -39,15 +42,15 @@ def electric_stock_histogram(spark: SparkSession, input_dir: str) -> DataFrame:
 def electric_share_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Approximate percentiles of the districts' electric share of stock, by month and type."""
     cube = drop_fuel_total(scan_cube(spark, input_dir, "stock_cube", brug=ALL_USES))
-    shares = (
-        cube_cells(cube, together=["distrikt", "biltype"])
-        .groupBy("distrikt", "biltype", "period")
-        .agg(
-            F.sum("vehicles").alias("stock"),
-            subset_share("vehicles", is_electric_code()).alias("share"),
-        )
-        .where(F.col("stock") > 0)
+    months = aggregate_months(
+        folded_cells(cube),
+        ["distrikt", "biltype"],
+        lambda vehicles: {
+            "stock": F.sum(vehicles),
+            "electric": known_sum(vehicles, is_electric_code()),
+        },
     )
+    shares = months.where(F.col("stock") > 0).withColumn("share", percent("electric", "stock"))
     quantiles = F.percentile_approx("share", list(QUANTILES.values()), QUANTILE_ACCURACY)
     return shares.groupBy("biltype", "period").agg(
         F.count("*").alias("districts"),

@@ -36,7 +36,7 @@ TRACKED_YEARS = (2023, 2026)
 
 
 def stock_vs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Electric cars and vans per district, last December and now, against the next two forecasts."""
+    """Each district's electric cars and vans, last December and now, against two forecasts."""
     cube = read_table(spark, input_dir, "stock_cube")
     latest = CubeCalendar.of(cube).latest
     electric = slice_cube(

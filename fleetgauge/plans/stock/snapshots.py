@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import change_direction, format_local_number, percent
 from fleetgauge.functions.periods import december_before, month_label, month_start, snapshot_label
-from fleetgauge.operators.aggregates import subset_share, sum_where
+from fleetgauge.operators.aggregates import subset_share, sum_where, value_where
 from fleetgauge.operators.combine import decode_labels
 from fleetgauge.operators.shares import share_of_total
 from fleetgauge.plans import vocabulary as words
@@ -15,6 +15,7 @@ from fleetgauge.plans.cubes.cells import (
     CubeCalendar,
     drop_fuel_total,
     electric_cars,
+    slice_cube,
     snapshot_cells,
     with_fuel,
 )
@@ -44,6 +45,29 @@ def year_end_stock(spark: SparkSession, input_dir: str) -> DataFrame:
     return year_end_mix(cells, codebook, ["omraade", "biltype", "brug"], calendar)
 
 
+def van_stock_shares(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The electric and fossil share of each municipality's vans at every year's end, by usage.
+
+    ``usage_share`` is the usage's part of the supplied total for all uses.
+    """
+    cube = read_table(spark, input_dir, "stock_cube")
+    year_ends = CubeCalendar.of(cube).year_ends_from(words.BASE_YEAR)
+    vans = slice_cube(cube, biltype=words.VANS, brug=words.USAGES)
+    cells = snapshot_cells(vans, year_ends, "omraade")
+    all_uses = value_where("vehicles", F.col("brug") == words.ALL_USES)
+    snapshot = Window.partitionBy("omraade", "period")
+    return (
+        with_fuel(cells, read_table(spark, input_dir, "codebook"))
+        .groupBy("omraade", "period", "brug")
+        .agg(
+            F.sum("vehicles").alias("vehicles"),
+            subset_share("vehicles", words.is_electric(), digits=1).alias("electric_share"),
+            subset_share("vehicles", words.is_fossil(), digits=1).alias("fossil_share"),
+        )
+        .withColumn("usage_share", percent("vehicles", all_uses.over(snapshot), digits=1))
+    )
+
+
 def stock_growth_since_base(spark: SparkSession, input_dir: str) -> DataFrame:
     """Growth of each district's fleet since the end of the base year, and its electric share."""
     cube = read_table(spark, input_dir, "stock_cube")

@@ -101,6 +101,29 @@ STOCK_YTD_CHANGE = change_since_december("omraade")
 SEASONAL_PROFILE = seasonal_additions("omraade")
 STOCK_VS_FORECAST = electric_vs_forecast("distrikt")
 
+FASTEST_GROWTH_YEAR = f"""
+SELECT omraade, biltype, fuel,
+    year(first(period ORDER BY net_change DESC, period))::int AS fastest_year,
+    max(net_change) AS fastest_change, year(max(period))::int AS latest_year,
+    last(net_change ORDER BY period) AS latest_change
+FROM ({STOCK_YTD_CHANGE}) GROUP BY ALL
+"""
+
+VAN_STOCK_SHARES = f"""
+WITH v AS (
+    SELECT omraade, period, brug, sum(vehicles)::bigint AS total,
+        sum(if(fuel = 'El', vehicles, 0)) AS electric,
+        sum(if(fuel IN ('Benzin', 'Diesel'), vehicles, 0)) AS fossil
+    FROM ({YEAR_END_STOCK}) WHERE biltype = '4000102000' AND brug IN ('1000', '1100', '1200')
+    GROUP BY ALL
+)
+SELECT omraade, period, v.brug, v.total AS vehicles,
+    {rounded_pct("v.electric", "v.total")} AS electric_share,
+    {rounded_pct("v.fossil", "v.total")} AS fossil_share,
+    {rounded_pct("v.total", "a.total")} AS usage_share
+FROM v LEFT JOIN (FROM v WHERE brug = '1000') a USING (omraade, period)
+"""
+
 STOCK_GROWTH_SINCE_BASE = f"""
 SELECT distrikt, biltype, brug, base_vehicles, latest_vehicles,
     latest_vehicles - base_vehicles AS growth,

@@ -76,7 +76,7 @@ def skipped_truck_sheets(cells: DataFrame) -> DataFrame:
 
 
 def truck_extracts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store trucks by sender, date, weight, body type and fuel; unusable sheets go to ``skipped``."""
+    """Store trucks by sender, date, weight, body type and fuel, and list unusable sheets."""
     cells = read_table(spark, input_dir, "sheet_cells")
     counts = truck_counts(cells).groupBy("sender_id", *COUNT_COLUMN, "fuel")
     tidy = counts.agg(F.sum("vehicles").alias("vehicles"))

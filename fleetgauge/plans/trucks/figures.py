@@ -167,7 +167,7 @@ def truck_vs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def truck_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each sender's latest truck stock, its change since the snapshot before, and its new trucks."""
+    """Each sender's latest truck stock, its change since the snapshot before, and new trucks."""
     details = _fuel_details(read_truck_counts(spark, input_dir), STOCK, REGISTRATIONS)
     daily = (
         details.where(_is_every_body_type())

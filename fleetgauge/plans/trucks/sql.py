@@ -40,7 +40,8 @@ _SEGMENTS = """(
     SELECT *, unnest(['all', weight]) AS segment FROM t WHERE body_type = 'TOTAL'
     UNION ALL
     SELECT *, body_type FROM t WHERE body_type IN (
-        'RENOVATIONSAGGREGAT', 'KOELEANLAEG', 'LUKKET_KASSE', 'LAESSEBAGSMAEK', 'TANK', 'LAESSEKRAN')
+        'RENOVATIONSAGGREGAT', 'KOELEANLAEG', 'LUKKET_KASSE',
+        'LAESSEBAGSMAEK', 'TANK', 'LAESSEKRAN')
 )"""
 
 

@@ -22,6 +22,7 @@ class KeyedTable:
     output: OutputFolder
     name: str
     keys: Sequence[str]
+    partition_by: Sequence[str] = ()
     max_pending: int = 16
 
     @property
@@ -42,11 +43,11 @@ class KeyedTable:
         """Insert or replace the rows ``changes``, one per key, when ``edition`` is published."""
         earlier = self._editions(before=edition.number)
         if not earlier:
-            edition.write(self.name, changes)
+            edition.write(self.name, changes, self.partition_by)
             return
-        edition.write(self._changes_name, changes)
+        edition.write(self._changes_name, changes, self.partition_by)
         if len(earlier) > self.max_pending:
-            edition.write(self.name, self._merge([edition, *earlier]))
+            edition.write(self.name, self._merge([edition, *earlier]), self.partition_by)
 
     def _editions(self, before: int | None) -> list[Edition]:
         """The editions with changes, newest first, and last the one with the full copy."""

@@ -4,19 +4,41 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.periods import code_parts, is_period_code, month_start
-from fleetgauge.operators.pick import latest
-from fleetgauge.plans.cubes.cells import CELL, SERIES, counted_rows, dated_rows, undated_rows
+from fleetgauge.functions.periods import is_period_code, parse_period
+from fleetgauge.operators.combine import union_padded
+from fleetgauge.operators.pick import earliest, latest
+from fleetgauge.operators.yearfold import REPORTED, YEAR, sum_folded, unfold_years, without_months
+from fleetgauge.plans.cubes.cells import (
+    CELL,
+    SERIES,
+    counted_rows,
+    dated_rows,
+    folded_cells,
+    undated_rows,
+)
 from fleetgauge.plans.cubes.revisions import version
 from fleetgauge.plans.registrations.mix import fuel_mix
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
-from fleetgauge.streaming.drops import publish_batches
+from fleetgauge.streaming.drops import publish_batches, thin_copies
 
 
-def _counts(cube: DataFrame) -> DataFrame:
-    period = month_start(*code_parts("tid"))
-    return counted_rows(cube).select(*SERIES, period, "indhold").toDF(*SERIES, "period", "vehicles")
+def _store_new_cells(batch: DataFrame, output: OutputFolder, edition: Edition) -> DataFrame:
+    """The batch's cells that no earlier batch had, folded by year, and a record that they came.
+
+    A series' year takes one stored row of twelve bits, where ``dropDuplicates`` would hold twelve
+    entries in executor state. Only the years that the batch reaches into are read.
+    """
+    keys = [*SERIES, YEAR]
+    ledger = KeyedTable(output, "months_seen", keys, partition_by=[YEAR])
+    cells = edition.write("arrived", folded_cells(batch))
+    seen = F.lit(0)
+    if ledger.exists(edition.number):
+        earlier = ledger.read(edition.number).where(F.col(YEAR) >= earliest(cells, YEAR))
+        cells, seen = cells.join(earlier, keys, "left"), F.zeroifnull("seen")
+    new_cells = without_months(cells, seen).withColumn("seen", seen.bitwiseOR(F.col(REPORTED)))
+    ledger.upsert(edition, new_cells.select(*keys, "seen"))
+    return new_cells
 
 
 def start_registration_mix(
@@ -24,22 +46,20 @@ def start_registration_mix(
 ) -> StreamingQuery:
     """Republish the national fuel shares of new registrations after every batch.
 
-    The state is the key of each cell seen, so that a repeat in any later batch is ignored, and one
-    national total per type, usage, fuel and month.
+    Each batch adds its new cells to the previous edition's national monthly totals.
     """
-    totals = (
-        _counts(registrations)
-        .dropDuplicates([*SERIES, "period"])
-        .groupBy("biltype", "brug", "driv", "period")
-        .agg(F.sum("vehicles").alias("vehicles"))
-    )
+    codes = ["biltype", "brug", "driv"]
 
-    def write_batch(batch: DataFrame, _: OutputFolder, edition: Edition) -> None:
-        monthly = edition.write("monthly_registrations", batch)
+    def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
+        counts = _store_new_cells(batch, output, edition)
+        if previous := next(output.editions(before=edition.number), None):
+            counts = union_padded(counts, previous.read("national_totals"))
+        totals = edition.write("national_totals", sum_folded(counts, codes))
+        monthly = unfold_years(totals, "vehicles")
         mix = fuel_mix(monthly, codebook, ["biltype", "brug"], latest(monthly, "period"))
         edition.write("registration_mix", mix.drop("label"))
 
-    return publish_batches(totals, output_dir, "complete", write_batch, interval)
+    return publish_batches(registrations, output_dir, "append", write_batch, interval)
 
 
 def read_registration_mix(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -62,9 +82,10 @@ def start_latest_stock(
 
     def newest(parity: int) -> Column:
         period = F.when(F.month("period") % 2 == parity, F.col("period"))
-        return F.struct(F.max(period).alias("period"), F.max_by("vehicles", period).alias("count"))
+        return F.struct(F.max(period).alias("period"), F.max_by("indhold", period).alias("count"))
 
-    months = _counts(stock).groupBy(*SERIES).agg(newest(0).alias("even"), newest(1).alias("odd"))
+    counts = counted_rows(stock).withColumn("period", parse_period("tid"))
+    months = counts.groupBy(*SERIES).agg(newest(0).alias("even"), newest(1).alias("odd"))
     now, before = F.greatest("even", "odd"), F.least("even", "odd")
     is_adjacent = F.add_months(before["period"], 1) == now["period"]
     changed = months.select(
@@ -98,7 +119,8 @@ def start_revision_upsert(
     # A rejected row forms a group of its own, so it passes through the aggregation exactly once.
     rejected = F.when(~is_period_code("tid"), F.struct("omraade", "hentet", "indhold"))
     changed = (
-        revisions.withColumn("rejected", rejected)
+        thin_copies(revisions)
+        .withColumn("rejected", rejected)
         .dropDuplicates([*CELL, "hentet", "indhold", "rejected"])
         .groupBy(*CELL, "rejected")
         .agg(F.max(version()).alias("best"), F.count("*").alias("versions"))
@@ -125,7 +147,7 @@ def raised_triggers(batch: DataFrame, reached: DataFrame | None) -> DataFrame:
     arrivals = dated_rows(batch).groupBy("distrikt", "tid")
     months = arrivals.agg(F.min("hentet").alias("triggered_at"))
     if reached is not None:
-        months = months.unionByName(reached, allowMissingColumns=True)
+        months = union_padded(months, reached)
     # Earlier batches have no time and sort first. Of months that arrive together, the newest
     # sorts first and so keeps the others from triggering.
     in_order = Window.partitionBy("distrikt").orderBy("triggered_at", F.desc("tid"))

@@ -1,7 +1,8 @@
 """Read file drops as a stream, and run a stream into an output folder."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +26,21 @@ def watch_drops(
     return reader.parquet(folder)
 
 
+def thin_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that a task reads close together; call it before ``dropDuplicates``.
+
+    On a stream, ``dropDuplicates`` has no map-side step, so every copy of a much repeated row would
+    travel to the same task. This leaves at most one copy per Arrow batch.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema)
+
+
 def publish_batches(
     stream: DataFrame,
     output_dir: str,

@@ -9,7 +9,7 @@ from fleetgauge.operators.sheets import FILE
 from fleetgauge.plans.deliveries.inbox import VERSION, store_decoded
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
-from fleetgauge.streaming.drops import publish_batches
+from fleetgauge.streaming.drops import publish_batches, thin_copies
 
 
 def _status(output: OutputFolder) -> KeyedTable:
@@ -46,7 +46,7 @@ def start_workbook_inbox(
         )
         status.upsert(edition, changed)
 
-    new_versions = files.dropDuplicates(list(VERSION))
+    new_versions = thin_copies(files).dropDuplicates(list(VERSION))
     return publish_batches(new_versions, output_dir, "append", write_batch, interval)
 
 

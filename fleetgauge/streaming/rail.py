@@ -26,7 +26,8 @@ def start_breach_alerts(
 
     def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
         matched = batch.dropna(subset=["pct", "target_pct"])
-        _alerts(output).upsert(edition, matched.withColumn("active", is_breach("pct", "target_pct")))
+        alerts = matched.withColumn("active", is_breach("pct", "target_pct"))
+        _alerts(output).upsert(edition, alerts)
 
     return publish_batches(months, output_dir, "update", write_batch, interval)
 
