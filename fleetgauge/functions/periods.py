@@ -145,23 +145,30 @@ def year_label(day: ColumnOrName) -> Column:
     return F.year(day).cast("string")
 
 
-def month_label(day: ColumnOrName) -> Column:
-    """``maj 2024``."""
-    return F.concat(level_at(F.month(day), MONTHS), F.lit(" "), year_label(day))
+def _with_year(part: Column, day: ColumnOrName, year_first: bool) -> Column:
+    if year_first:
+        return F.concat(year_label(day), F.lit(" ("), part, F.lit(")"))
+    return F.concat(part, F.lit(" "), year_label(day))
 
 
-def quarter_label(day: ColumnOrName) -> Column:
-    """``2. kvt 2024``."""
-    return F.concat(F.quarter(day).cast("string"), F.lit(". kvt "), year_label(day))
+def month_label(day: ColumnOrName, year_first: bool = False) -> Column:
+    """``maj 2024`` or, year first, ``2024 (maj)``."""
+    return _with_year(level_at(F.month(day), MONTHS), day, year_first)
 
 
-def snapshot_label(day: ColumnOrName, year_first: bool = False) -> Column:
-    """The bare year for a December, otherwise ``maj 2024`` or, year first, ``2024 (maj)``."""
-    if year_first:
-        midyear = F.concat(year_label(day), F.lit(" ("), level_at(F.month(day), MONTHS), F.lit(")"))
-    else:
-        midyear = month_label(day)
-    return F.when(F.month(day) == 12, year_label(day)).otherwise(midyear)
+def quarter_label(day: ColumnOrName, year_first: bool = False) -> Column:
+    """``2. kvt 2024`` or, year first, ``2024 (2. Kvt)``."""
+    quarter = F.concat(F.quarter(day).cast("string"), F.lit(". Kvt" if year_first else ". kvt"))
+    return _with_year(quarter, day, year_first)
+
+
+def snapshot_label(day: ColumnOrName, year_first: bool = False, opening: bool = False) -> Column:
+    """The bare year for a December, otherwise the month's label.
+
+    With ``opening``, a December stock is named after the year that it opens.
+    """
+    december = year_label(F.add_months(day, 1) if opening else day)
+    return F.when(F.month(day) == 12, december).otherwise(month_label(day, year_first))
 
 
 def mark_ytd(day: ColumnOrName, as_of: ColumnOrName) -> Column:

@@ -8,6 +8,7 @@ from fleetgauge.plans.buses import extracts as bus_extracts
 from fleetgauge.plans.buses import figures as buses
 from fleetgauge.plans.chargers import exports
 from fleetgauge.plans.chargers import figures as chargers
+from fleetgauge.plans.chargers.workbooks import charger_workbook_extracts
 from fleetgauge.plans.cubes import load, quality, revisions
 from fleetgauge.plans.deliveries import catalog, downloads, headers, inbox
 from fleetgauge.plans.imports import extracts as import_extracts
@@ -20,6 +21,7 @@ from fleetgauge.plans.rail import figures as rail
 from fleetgauge.plans.refresh import log, rebuild, staleness
 from fleetgauge.plans.registrations import download, mix, sales, shares
 from fleetgauge.plans.reports.chargers import charger_report
+from fleetgauge.plans.reports.headlines import national_headlines
 from fleetgauge.plans.reports.heavy import bus_report, truck_report
 from fleetgauge.plans.reports.projections import projection_report
 from fleetgauge.plans.reports.rail import rail_report, workbook_rail_report
@@ -34,6 +36,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     "Reports": (
         car_report,
         van_report,
+        national_headlines,
         truck_report,
         bus_report,
         charger_report,
@@ -116,6 +119,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         buses.bus_headlines,
     ),
     "Chargers": (
+        charger_workbook_extracts,
         exports.charger_splice,
         chargers.charger_capacity_mix,
         chargers.charger_headlines,

@@ -1,12 +1,15 @@
 """Read charger exports that arrive as workbooks."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import parse_serial_time
 from fleetgauge.operators.sheets import cell_at, column_named, promote_header, sheet_rows
 from fleetgauge.plans.chargers.exports import MAIN, SUPPLEMENT
+from fleetgauge.sources.editions import publish
+from fleetgauge.sources.tables import read_table
 
+CHARGER_FOLDER = "Ladestander"
 HEADER_ROW = 3
 
 # What the name of a supplementary export contains.
@@ -43,3 +46,11 @@ def outlets_from_cells(cells: DataFrame) -> DataFrame:
         cell_at("pwr_range").alias("pwr_range"),
         cell_at("sum_af_outlets").alias("sum_af_outlets"),
     )
+
+
+def charger_workbook_extracts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Store the rows of the workbooks in the charger folder, shaped like ``charger_outlets``."""
+    cells = read_table(spark, input_dir, "sheet_cells").where(F.col("folder") == CHARGER_FOLDER)
+    return publish(spark, output_dir, "charger_workbook_extracts", outlets_from_cells(cells))

@@ -5,13 +5,18 @@ from fleetgauge.plans.chargers.sql import OUTLETS
 from fleetgauge.plans.imports.sql import import_mix
 from fleetgauge.plans.projections.sql import USABLE_PROJECTIONS
 from fleetgauge.plans.rail import sql as rail
-from fleetgauge.plans.registrations.sql import CAR_TOTAL_SALES_MIX, fuel_mix
+from fleetgauge.plans.registrations.sql import (
+    CAR_TOTAL_SALES_MIX,
+    RECORD_ELECTRIC_MONTH,
+    REGISTRATION_HEADLINES,
+    fuel_mix,
+)
 from fleetgauge.plans.sql import IS_CAR, IS_ELECTRIC_CAR, REGISTRATIONS, STOCK, january, rounded
 from fleetgauge.plans.stock import sql as stock
 from fleetgauge.plans.trucks import sql as trucks
 
 _COUNTRY = "'all'"
-_TEXT_COLUMNS = ("brug", "segment", "kind", "fuel", "label")
+_TEXT_COLUMNS = ("brug", "segment", "kind", "fuel", "scope", "label")
 
 
 def _stack(columns: str, **figures: str) -> str:
@@ -68,6 +73,52 @@ BUS_REPORT = _stack(
     bus_year_end_stock=f"({buses.bus_stock_mix(_COUNTRY)})",
 )
 
+
+def _country(cube: str) -> str:
+    return f"""(
+        SELECT 0 AS distrikt, '000' AS omraade, biltype, brug, driv, tid,
+            sum(indhold)::bigint AS indhold
+        FROM {cube} GROUP BY ALL
+    )"""
+
+
+def _facts(statement: str, keys: str, *undated: str, **dated: str) -> str:
+    parts = (
+        f"SELECT {keys}, '{name}' AS measure, {day}::date AS period, {name}::double AS value FROM t"
+        for name, day in (dict.fromkeys(undated, "NULL") | dated).items()
+    )
+    return f"(WITH t AS ({statement}) {' UNION ALL '.join(parts)})"
+
+
+NATIONAL_HEADLINES = f"""
+WITH stock_cube AS {_country(STOCK)}, registration_cube AS {_country(REGISTRATIONS)}
+""" + _stack(
+    "biltype, brug, fuel, scope, measure, period, value",
+    registration_headlines=_facts(
+        REGISTRATION_HEADLINES,
+        "biltype, brug, scope",
+        *("total", "electric", "electric_share", "fossil_share"),
+    ),
+    record_electric_month=_facts(RECORD_ELECTRIC_MONTH, "biltype, brug", share="period"),
+    stock_growth_since_base=_facts(
+        stock.STOCK_GROWTH_SINCE_BASE,
+        "biltype, brug",
+        *("base_vehicles", "latest_vehicles", "growth_pct", "electric_share"),
+    ),
+    fastest_growth_year=_facts(
+        stock.FASTEST_GROWTH_YEAR, "biltype, fuel", "fastest_year", "fastest_change"
+    ),
+    months_below_prior_year=_facts(
+        stock.MONTHS_BELOW_PRIOR_YEAR, "biltype, fuel", "months_compared", "months_below"
+    ),
+    stock_change_records=_facts(
+        stock.STOCK_CHANGE_RECORDS,
+        "biltype, fuel",
+        lowest_change="lowest_period",
+        highest_change="highest_period",
+    ),
+)
+
 CHARGER_REPORT = f"""
 WITH m AS (
     SELECT period, sum(n)::bigint AS outlets,

@@ -55,14 +55,15 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 def check_table(spark: SparkSession, input_dir: str, name: str) -> None:
     """Raise :class:`SchemaMismatch` unless the stored table has the declared columns and types.
 
-    A declared schema alone would read a renamed column as all nulls.
+    A declared schema alone would read a renamed column as all nulls. Whether a timestamp is
+    marked as having a zone depends on the tool that wrote it, so both kinds pass.
     """
     stored = dict(spark.read.parquet(table_path(input_dir, name)).dtypes)
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
     problems = [
         f"{column} should be {kind} but is {stored.get(column, 'missing')}"
         for column, kind in declared.items()
-        if stored.get(column) != kind
+        if stored.get(column) not in (kind, kind.removesuffix("_ntz"))
     ]
     if problems:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")

@@ -1,6 +1,8 @@
 """The command line, from arguments to published tables."""
 
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -34,6 +36,11 @@ def test_every_job_and_stream_is_listed_with_its_purpose(command):
     assert [name for name, _ in entries] == [*JOBS, *cli.STREAMS]
 
 
+def test_every_job_and_stream_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", page, re.MULTILINE) == [*JOBS, *cli.STREAMS]
+
+
 def test_a_query_is_published_under_its_name(command, tmp_path):
     input_dir = write_tables(tmp_path, stock_cube=[cube_row("2024M05", 1)])
     output = tmp_path / "out"

@@ -82,7 +82,9 @@ def test_recent_years(spark):
         (periods.month_label, "maj 2024", "december 2024"),
         (periods.month_abbreviation, "maj", "dec"),
         (periods.quarter_label, "2. kvt 2024", "4. kvt 2024"),
+        (partial(periods.quarter_label, year_first=True), "2024 (2. Kvt)", "2024 (4. Kvt)"),
         (periods.snapshot_label, "maj 2024", "2024"),
+        (partial(periods.snapshot_label, opening=True), "maj 2024", "2025"),
         (partial(periods.snapshot_label, year_first=True), "2024 (maj)", "2024"),
     ],
 )

@@ -8,10 +8,11 @@ from fleetgauge.jobs import JOBS
 from tests.support.ahead import run_ahead
 from tests.support.compare import assert_matches_sql
 
-# SQL cannot state these results; other modules test them by brute force or a round trip.
+# These have no statement; other modules test them by brute force or on files of their own.
 WITHOUT_SQL = {
     "adoption_curve_fit",
     "charger_site_estimates",
+    "charger_workbook_extracts",
     "district_fuel_clusters",
     "electric_registration_forecast",
     "electric_share_quantiles",
