@@ -37,9 +37,11 @@ class MonthlySeries:
         return F.max(value).over(self._window.rangeBetween(-months, -months))
 
     def period_diff(self, value: str, months: int = 1) -> Column:
+        """The change over ``months`` calendar months."""
         return F.col(value) - self.earlier(value, months)
 
     def pct_change(self, value: str, months: int = 1) -> Column:
+        """That change as a percentage of the earlier value."""
         return percent(self.period_diff(value, months), self.earlier(value, months))
 
     def moving_average(self, value: str, months: int) -> Column:
@@ -48,6 +50,7 @@ class MonthlySeries:
         return F.when(F.count(value).over(frame) == months, F.avg(value).over(frame))
 
     def running_total(self, value: ColumnOrName) -> Column:
+        """The sum up to and including this month."""
         return F.sum(value).over(self._window.rowsBetween(Window.unboundedPreceding, 0))
 
 

@@ -59,6 +59,7 @@ class GrowthCurve:
     base_year: int
 
     def expected(self, period: str) -> Column:
+        """The curve's value in a month, as a whole number."""
         years = decimal_year(period) - self.base_year
         return F.rint(self.base * F.exp(self.rate * years)).cast("bigint")
 

@@ -81,6 +81,7 @@ def bus_registrations(cells: DataFrame) -> DataFrame:
 
 
 def skipped_bus_sheets(cells: DataFrame, *kinds: str) -> DataFrame:
+    """The sheets of the given kinds that lack a date or a needed column."""
     is_stock = catalog.file_kind() == catalog.STOCK
     header_row = F.when(is_stock, HEADER_ROW).otherwise(BUS_REGISTRATIONS_HEADER_ROW)
     header = [

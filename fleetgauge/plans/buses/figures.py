@@ -40,6 +40,7 @@ def _by_segment(buses: DataFrame, has_own_segment: Column) -> DataFrame:
 
 
 def new_bus_mix(registrations: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """New buses and fuel shares per segment, by year and for the latest quarter with any."""
     flow = _ordinary(registrations).where(F.col("vehicles") > 0)
     totals = annual_with_latest(
         _by_segment(flow, ~F.col("anvendelse").isin(*MINOR_USAGES)),
@@ -58,6 +59,7 @@ def new_bus_mix(registrations: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def bus_stock_mix(stock: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Buses and fuel shares per segment and year, labelled by the snapshot they come from."""
     snapshot = [*keys, "segment", "period"]
     return (
         _by_segment(_ordinary(stock), F.col("anvendelse").isin(*MAIN_USAGES))

@@ -41,6 +41,7 @@ def dated_outlets(exports: DataFrame) -> DataFrame:
 
 
 def undated_outlets(exports: DataFrame) -> DataFrame:
+    """The rows to set aside because they have no month."""
     return exports.where(F.isnull("yearmonthshort")).withColumn("reason", F.lit("no month"))
 
 
@@ -50,6 +51,7 @@ def splice_exports(rows: DataFrame) -> DataFrame:
 
 
 def spliced_outlets(exports: DataFrame) -> DataFrame:
+    """The rows of the raw exports that count."""
     return splice_exports(dated_outlets(exports))
 
 

@@ -45,10 +45,12 @@ def scan_cube(
 
 
 def all_cars(cube: DataFrame) -> DataFrame:
+    """The slice for cars of all uses."""
     return slice_cube(cube, biltype=words.CARS, brug=words.ALL_USES)
 
 
 def electric_cars(cube: DataFrame) -> DataFrame:
+    """The slice for electric cars of all uses."""
     return slice_cube(all_cars(cube), driv=words.ELECTRIC_CODE)
 
 
@@ -63,6 +65,7 @@ def from_month(cube: DataFrame, year: Column | int, month: int = 1) -> DataFrame
 
 
 def dated_rows(cube: DataFrame) -> DataFrame:
+    """The rows with a valid month code, copies included."""
     return cube.where(is_period_code("tid"))
 
 
@@ -72,6 +75,7 @@ def undated_rows(cube: DataFrame) -> DataFrame:
 
 
 def counted_rows(cube: DataFrame) -> DataFrame:
+    """The dated rows whose count is not suppressed, copies included."""
     return dated_rows(cube).where(F.isnotnull("indhold"))
 
 
@@ -105,9 +109,11 @@ class CubeCalendar:
 
     @property
     def latest(self) -> Column:
+        """The latest month's first day; null for an empty cube."""
         return month_start(self.year, self.month)
 
     def year_ends_from(self, first_year: int) -> list[Column]:
+        """The first day of each year's last month."""
         return [month_start(F.lit(y), F.lit(m)) for y, m in self.year_ends if y >= first_year]
 
 
@@ -146,7 +152,7 @@ def pooled_counts(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def fuel_group(label: str, keep_total: bool) -> Column:
     """The fuel group of a codebook label. Unlisted and missing labels are "other"."""
-    named = [words.PETROL, words.DIESEL, words.ELECTRIC] + [words.ALL_FUELS] * keep_total
+    named = [words.PETROL, words.DIESEL, words.ELECTRIC, *([words.ALL_FUELS] if keep_total else [])]
     return F.when(F.col(label).contains("hybrid"), words.PLUG_IN_HYBRID).otherwise(
         lump_other(label, named, words.OTHER_FUELS)
     )

@@ -48,7 +48,12 @@ def total_mismatches(cube: DataFrame) -> DataFrame:
             "distrikt",
             "biltype",
             periods.format_period("period").alias("tid"),
-            *("check_name", "code", "stated", "summed", "details", "difference"),
+            "check_name",
+            "code",
+            "stated",
+            "summed",
+            "details",
+            "difference",
         )
     )
 

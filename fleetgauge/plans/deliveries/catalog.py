@@ -30,6 +30,7 @@ def in_rail_folder() -> Column:
 
 
 def file_kind() -> Column:
+    """What a file holds, going by its folder first and its name second."""
     name = F.col("file_name")
     return (
         F.when(in_rail_folder(), RAIL)
@@ -41,6 +42,7 @@ def file_kind() -> Column:
 
 
 def weight_class() -> Column:
+    """The truck weight class that a file's name mentions."""
     name = F.col("file_name")
     return F.when(name.contains(LIGHT), LIGHT).when(name.contains(HEAVY), HEAVY).otherwise(COMBINED)
 

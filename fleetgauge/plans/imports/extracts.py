@@ -55,6 +55,7 @@ def import_flow(cells: DataFrame) -> DataFrame:
 
 
 def skipped_import_sheets(cells: DataFrame) -> DataFrame:
+    """The import sheets that lack their dates or a header."""
     has_fuel = (F.col("col_no") == IMPORT_FUEL_COLUMN) & (F.col("cell") != "")
     return skipped_sheets(_import_cells(cells), ["date_from", "as_of"], [has_fuel])
 

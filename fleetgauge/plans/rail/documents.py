@@ -54,6 +54,7 @@ def _page(pages: DataFrame, page_no: int) -> DataFrame:
 
 
 def punctuality_lines(pages: DataFrame) -> DataFrame:
+    """One row per punctuality line on the front page of a dated document."""
     lines = extract_keyword_rows(_page(pages, PUNCTUALITY_PAGE), "page_text", PUNCTUALITY_KEYWORD)
     bare = F.substring_index(replace_each("line", {" %": "", ",": "."}), FOOTER_START, 1)
     parsed = lines.withColumn("fields", split_fields(bare)).select(
@@ -67,6 +68,7 @@ def punctuality_lines(pages: DataFrame) -> DataFrame:
 
 
 def reliability_lines(pages: DataFrame) -> DataFrame:
+    """One row per line of the rolling-stock table of a dated document."""
     table = extract_page_table(_page(pages, RELIABILITY_PAGE), "page_text", *RELIABILITY_LINES)
     parsed = table.select(
         *DOCUMENT,

@@ -43,6 +43,7 @@ class _Quoted:
     measures: Mapping[str, str | None]
 
     def facts(self, edition: Edition, country_dir: str) -> DataFrame:
+        """Store the job's table for the country, and return it with a row per quoted number."""
         table = edition.write(self.job.__name__, self.job(edition.spark, country_dir))
         facts = (
             F.struct(

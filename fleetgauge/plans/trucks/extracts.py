@@ -71,6 +71,7 @@ def read_truck_counts(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def skipped_truck_sheets(cells: DataFrame) -> DataFrame:
+    """The truck sheets that lack their dates or a fuel column."""
     header = [is_heading(FUEL_HEADING)]
     return catalog.skipped_sheets(_truck_cells(cells), ["date_from", "as_of"], header)
 

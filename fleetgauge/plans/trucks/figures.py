@@ -67,6 +67,7 @@ def _by_segment(counts: DataFrame) -> DataFrame:
 
 
 def new_truck_mix(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """New trucks and fuel shares per segment, by year and for the latest delivery."""
     flow = _fuel_details(counts, REGISTRATIONS).withColumnRenamed("date_from", "period")
     totals = annual_with_latest(
         _by_segment(flow), [*keys, "segment", "fuel"], ["vehicles"], latest(flow, "period")
@@ -77,6 +78,7 @@ def new_truck_mix(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def truck_stock_mix(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Trucks and fuel shares per segment, in each December and at the latest date."""
     stock = _fuel_details(counts, STOCK).withColumnRenamed("as_of", "period")
     is_shown = (F.month("period") == 12) | (F.col("period") == latest(stock, "period"))
     snapshot = [*keys, "segment", "period"]
@@ -92,6 +94,7 @@ def truck_stock_mix(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def continuous_stock(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stock on every date, from the files of the method in force on that date."""
     stock = counts.where(F.col("file_kind") == STOCK)
     return (
         splice_cutover(stock, _has_weight(), "as_of", METHOD_CUTOVER)
@@ -101,6 +104,7 @@ def continuous_stock(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def truck_change_since_december(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each year's change from December to the month end that the deliveries have now reached."""
     history = continuous_stock(counts, keys).withColumnRenamed("as_of", "period")
     month_ends = history.where(_is_every_body_type() & (F.col("period") == F.last_day("period")))
     month = F.month(latest(month_ends, "period"))
@@ -113,6 +117,7 @@ def truck_change_since_december(counts: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def electric_trucks_vs_forecast(counts: DataFrame, projections: DataFrame) -> DataFrame:
+    """The country's electric trucks against the projection, with signed and absolute gaps."""
     # Dates without an electric truck stay for now, since one of them may be the latest.
     national = checkpointed(
         counts.where((F.col("file_kind") == STOCK) & _has_weight() & _is_every_body_type())

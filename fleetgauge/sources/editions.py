@@ -149,6 +149,7 @@ class OutputFolder:
         return any(self.editions())
 
     def current(self) -> Edition:
+        """The newest published edition; raises :class:`NothingPublished` if there is none."""
         for edition in self.editions():
             return edition
         raise NothingPublished(self.path)

@@ -29,16 +29,21 @@ class KeyedTable:
     def _changes_name(self) -> str:
         return f"{self.name}_changes"
 
-    def exists(self, before: int | None = None) -> bool:
-        return bool(self._editions(before))
+    def exists(self) -> bool:
+        return bool(self._editions(before=None))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before the edition with that number."""
-        editions = self._editions(before)
+    def read(self) -> DataFrame:
+        """The table as last published."""
+        editions = self._editions(before=None)
         if not editions:
             raise NothingPublished(f"{self.output.path} has no table {self.name}")
         return self._merge(editions)
 
+    def read_before(self, edition: Edition) -> DataFrame | None:
+        """The table that ``edition`` starts from, if any; an earlier attempt at it is ignored."""
+        editions = self._editions(before=edition.number)
+        return self._merge(editions) if editions else None
+
     def upsert(self, edition: Edition, changes: DataFrame) -> None:
         """Insert or replace the rows ``changes``, one per key, when ``edition`` is published."""
         earlier = self._editions(before=edition.number)

@@ -31,4 +31,5 @@ def start_charger_totals(
 
 
 def read_charger_totals(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Monthly outlets per municipality as of the last batch."""
     return OutputFolder(spark, output_dir).read("charger_totals")

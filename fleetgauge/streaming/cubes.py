@@ -33,9 +33,9 @@ def _store_new_cells(batch: DataFrame, output: OutputFolder, edition: Edition) -
     ledger = KeyedTable(output, "months_seen", keys, partition_by=[YEAR])
     cells = edition.write("arrived", folded_cells(batch))
     seen = F.lit(0)
-    if ledger.exists(edition.number):
-        earlier = ledger.read(edition.number).where(F.col(YEAR) >= earliest(cells, YEAR))
-        cells, seen = cells.join(earlier, keys, "left"), F.zeroifnull("seen")
+    if (earlier := ledger.read_before(edition)) is not None:
+        cells = cells.join(earlier.where(F.col(YEAR) >= earliest(cells, YEAR)), keys, "left")
+        seen = F.zeroifnull("seen")
     new_cells = without_months(cells, seen).withColumn("seen", seen.bitwiseOR(F.col(REPORTED)))
     ledger.upsert(edition, new_cells.select(*keys, "seen"))
     return new_cells
@@ -63,6 +63,7 @@ def start_registration_mix(
 
 
 def read_registration_mix(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The national fuel shares as of the last batch."""
     return OutputFolder(spark, output_dir).read("registration_mix")
 
 
@@ -102,6 +103,7 @@ def start_latest_stock(
 
 
 def read_latest_stock(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per series seen so far."""
     return _latest_stock(OutputFolder(spark, output_dir)).read()
 
 
@@ -136,6 +138,7 @@ def start_revision_upsert(
 
 
 def read_revised_cells(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per cell revised so far."""
     return _revised_cells(OutputFolder(spark, output_dir)).read()
 
 
@@ -167,8 +170,7 @@ def start_refresh_triggers(
 
     def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
         newest = KeyedTable(output, "newest_month", ["distrikt"])
-        reached = newest.read(edition.number) if newest.exists(edition.number) else None
-        triggers = edition.write("triggers", raised_triggers(batch, reached))
+        triggers = edition.write("triggers", raised_triggers(batch, newest.read_before(edition)))
         newest.upsert(edition, triggers.groupBy("distrikt").agg(F.max("tid").alias("tid")))
 
     arrivals = stock.select("distrikt", "tid", "hentet")
@@ -176,4 +178,5 @@ def start_refresh_triggers(
 
 
 def read_refresh_triggers(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Every trigger raised so far."""
     return OutputFolder(spark, output_dir).read_appended("triggers")

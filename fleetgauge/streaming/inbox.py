@@ -36,8 +36,8 @@ def start_workbook_inbox(
 
     def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
         status, rows = _status(output), _status_of_versions(**store_decoded(edition, batch))
-        if status.exists(edition.number):
-            rows = rows.unionByName(status.read(edition.number).join(rows, list(FILE), "left_semi"))
+        if (earlier := status.read_before(edition)) is not None:
+            rows = rows.unionByName(earlier.join(rows, list(FILE), "left_semi"))
         changed = rows.groupBy(*FILE).agg(
             F.sum("versions").alias("versions"),
             F.sum("unreadable").alias("unreadable"),
@@ -51,4 +51,5 @@ def start_workbook_inbox(
 
 
 def read_inbox_status(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per file delivered so far."""
     return _status(OutputFolder(spark, output_dir)).read()

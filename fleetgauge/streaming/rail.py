@@ -33,4 +33,5 @@ def start_breach_alerts(
 
 
 def read_breach_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The months that are in breach now."""
     return _alerts(OutputFolder(spark, output_dir)).read().where("active").drop("active")

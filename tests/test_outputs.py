@@ -70,7 +70,9 @@ def test_upserts_write_only_changes_until_a_new_full_copy_is_due(spark, output):
         expected |= changes
         assert_same_rows(table.read(), expected.items())
     assert [edition.number for edition in output.editions() if "t" in edition.tables] == [3, 0]
-    assert_same_rows(table.read(before=2), [("a", 2), ("b", 1)])
+    *_, third, _, first = output.editions()
+    assert_same_rows(table.read_before(third), [("a", 2), ("b", 1)])
+    assert table.read_before(first) is None
 
 
 def test_an_upsert_that_is_not_published_changes_nothing(spark, output):

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs import JOBS
-from fleetgauge.operators.pick import dedupe_first
+from fleetgauge.operators.pick import dedupe_first, latest
+from fleetgauge.sources.editions import OutputFolder
+from fleetgauge.sources.keyed import KeyedTable
 from fleetgauge.sources.tables import read_table
 from tests.support.ahead import run_ahead
 
@@ -86,3 +88,13 @@ def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(spark, small_dir
     steps = steps_of(dedupe_first(log, ["rapport"], [F.desc("aarmd")]))
     feeding = steps[steps.index(starting(steps, "Exchange")[0]) + 1]
     assert feeding.startswith("WindowGroupLimit") and feeding.endswith("Partial")
+
+
+def test_a_bound_on_a_keyed_tables_division_skips_folders_in_every_edition(spark, tmp_path):
+    output, years = OutputFolder(spark, str(tmp_path)), spark.range(3).withColumn("v", F.lit(1))
+    table = KeyedTable(output, "t", ["id"], partition_by=["id"])
+    for _ in range(3):
+        with output.new_edition() as edition:
+            table.upsert(edition, years)
+    scans = starting(steps_of(table.read().where(F.col("id") >= latest(years, "id"))), "FileScan")
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*id >= ", scan) for scan in scans)
