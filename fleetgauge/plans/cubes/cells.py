@@ -79,6 +79,10 @@ def counted_rows(cube: DataFrame) -> DataFrame:
     return dated_rows(cube).where(F.isnotnull("indhold"))
 
 
+def _reported(cube: DataFrame, keep_suppressed: bool) -> DataFrame:
+    return cube if keep_suppressed else cube.where(F.isnotnull("indhold"))
+
+
 @dataclass(frozen=True)
 class CubeCalendar:
     """The last month with a count in each year of a cube, as (year, month) in order.
@@ -90,9 +94,9 @@ class CubeCalendar:
     year_ends: tuple[tuple[int, int], ...]
 
     @classmethod
-    def of(cls, cube: DataFrame) -> "CubeCalendar":
+    def of(cls, cube: DataFrame, keep_suppressed: bool = False) -> "CubeCalendar":
         year, month = code_parts("tid")
-        codes = cube.where(F.isnotnull("indhold")).select("tid").distinct()
+        codes = _reported(cube, keep_suppressed).select("tid").distinct()
         valid = F.collect_list(F.when(month.isNotNull(), F.array(year, month)))
         (in_order,) = codes.agg(F.sort_array(valid)).first()
         return cls(tuple(dict(in_order).items()))
@@ -131,7 +135,7 @@ def snapshot_cells(cube: DataFrame, months: Sequence[Column], *attributes: str)
 
 def folded_cells(cube: DataFrame, *attributes: str, keep_suppressed: bool = False) -> DataFrame:
     """The cells with each series' year folded into one row; see ``operators.yearfold``."""
-    rows = cube if keep_suppressed else cube.where(F.isnotnull("indhold"))
+    rows = _reported(cube, keep_suppressed)
     return fold_years(rows, _series_columns(cube, attributes), *code_parts("tid"), "indhold")
 
 
@@ -139,7 +143,8 @@ def cube_cells(cube: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Every cell: the series' codes, ``period`` and ``vehicles``.
 
     Cells that agree in ``together`` are brought to one partition while still folded, which spares
-    later windows and aggregations on those columns a shuffle of the unfolded rows.
+    later windows and aggregations on those columns a shuffle of the unfolded rows. Copies are
+    gone by then, so even the largest district has only one row per series and year.
     """
     folded = folded_cells(cube)
     return unfold_years(folded.repartition(*together) if together else folded, "vehicles")

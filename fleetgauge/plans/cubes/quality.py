@@ -39,6 +39,7 @@ def total_mismatches(cube: DataFrame) -> DataFrame:
             "details": F.count(detail).cast("int"),
         }
 
+    # Folded rows are free of copies, so these groups are small, and they move before doubling.
     in_roles = folded_cells(cube).repartition("distrikt", "biltype").select("*", F.inline(roles))
     return (
         aggregate_months(in_roles, ["distrikt", "biltype", "check_name", "code"], both_sides)
@@ -119,6 +120,7 @@ def stock_flow_balance(spark: SparkSession, input_dir: str) -> DataFrame:
         for name in ("stock_cube", "registration_cube")
     }
     is_stock = F.col("cube") == "stock_cube"
+    # A district has one folded row per series and year, and one shuffle serves all three steps.
     paired = aggregate_months(
         union_tagged(cubes, "cube").repartition("distrikt"),
         series,

@@ -105,6 +105,7 @@ def emission_reduction(spark: SparkSession, input_dir: str) -> DataFrame:
     return (
         totals.groupBy("distrikt", "sektor", "aar")
         .agg(F.sum("vaerdi").alias("tonnes"))
+        # A district now has one row per sector and year, and one shuffle serves both windows.
         .repartition("distrikt")
         .withColumns({"share": share_of_total("tonnes", ["distrikt", "aar"]), "base": base})
         .withColumn("reduction_pct", percent(F.col("base") - F.col("tonnes"), "base"))

@@ -6,18 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import percent
-from fleetgauge.functions.periods import mark_ytd, month_label, parse_period, quarter_is_complete
+from fleetgauge.functions.periods import mark_ytd, month_label, quarter_is_complete
 from fleetgauge.operators.aggregates import headline_kpis, known_sum, strict_sum
-from fleetgauge.operators.pick import latest
 from fleetgauge.operators.shares import YEAR_BUCKET, annual_with_latest, share_of_total
 from fleetgauge.operators.yearfold import unfold_years
-from fleetgauge.plans.cubes.cells import (
-    CubeCalendar,
-    dated_rows,
-    folded_cells,
-    pooled_counts,
-    with_fuel,
-)
+from fleetgauge.plans.cubes.cells import CubeCalendar, folded_cells, pooled_counts, with_fuel
 from fleetgauge.plans.vocabulary import BASE_YEAR, is_electric, is_fossil
 from fleetgauge.sources.tables import read_table
 
@@ -82,7 +75,7 @@ def registration_quarter_totals(spark: SparkSession, input_dir: str) -> DataFram
     """
     cube = read_table(spark, input_dir, "registration_cube")
     cells = unfold_years(folded_cells(cube, "omraade", keep_suppressed=True), "vehicles")
-    data_end = F.last_day(parse_period(latest(dated_rows(cube), "tid")))
+    data_end = F.last_day(CubeCalendar.of(cube, keep_suppressed=True).latest)
     return (
         cells.groupBy(*MUNICIPAL_MARKET, "driv", F.trunc("period", "quarter").alias("period"))
         .agg(

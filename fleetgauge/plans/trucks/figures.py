@@ -180,6 +180,7 @@ def truck_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
         .agg(F.sum("vehicles").alias("vehicles"))
     )
     day, is_stock = F.col("date_from"), F.col("file_kind") == STOCK
+    # However many files a sender has, only a few rows per date are left for this window.
     sender = Window.partitionBy("sender_id")
     previous = value_where(day, is_stock & (day < F.col("as_of")))
     anchored = (
@@ -211,6 +212,7 @@ def truck_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
 def truck_body_type_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The country's new trucks by year and body type, ranked by how many are electric."""
     flow = _fuel_details(read_truck_counts(spark, input_dir), REGISTRATIONS)
+    # This ranks national totals, one row per body type.
     ranking = Window.partitionBy("aar").orderBy(F.desc("electric"), "body_type")
     return (
         flow.where(~_is_every_body_type())

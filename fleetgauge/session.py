@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A report compiles far more stages than the default cache of 100 can hold.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Where one side of a join turns out small in every partition, the other need not be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -32,6 +32,8 @@ class Dialect:
             "header": True,
             "sep": self.separator,
             "escape": '"',
+            # Left unset this is NUL, which would then vanish from quoted text.
+            "charToEscapeQuoteEscaping": '"',
             "encoding": "UTF-8",
             "quoteAll": self.quote_all,
             "ignoreLeadingWhiteSpace": False,

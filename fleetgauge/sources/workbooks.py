@@ -17,7 +17,8 @@ def scan_workbook_tree(spark: SparkSession, root: str) -> DataFrame:
     """Read ``root/<sender_id>/<folder>/<name>.xlsx`` into the columns of ``workbook_files``.
 
     The folder may have several levels, as in ``Tog/2024``. If the first level is not a number it
-    belongs to the folder, and the sender is 0. ``modified_at`` is in UTC.
+    belongs to the folder, and the sender is 0. ``modified_at`` is in UTC. Spark passes over files
+    of zero bytes and names that start with ``_`` or a point.
     """
     reader = spark.read.format("binaryFile")
     files = reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")

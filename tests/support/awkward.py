@@ -14,7 +14,7 @@ from tests.support.workbooks import workbook
 NAN, INFINITY = float("nan"), float("inf")
 MONTHS = "jan feb mar apr maj jun jul aug sep okt nov dec".split()
 BAD_CODES = ["2099M13", "2099M00", "2099M1", "2099M01 ", "2099M01\n", "+209M01", "２０９９M01", ""]
-VEHICLES = [0, 1, 1, 2, 3, 5, 8, 15, 1250]
+VEHICLES = [-1, 0, 1, 1, 2, 3, 5, 8, 15, 1250]
 COUNTS = [*"0011235", "15", " 7 ", "007", "1.0", "-1", "x", "1234567890", "٣", "4\n", " ", None]
 FUELS = ["El", " El", "Elektrisk", "el", "PHEV El", "El PHEV", "Diesel", "Diesel (MHEV)", "Gas"]
 FUELS += ["Benzin", "Benzin (MHEV)", "Total for rapport", "Total", " ", None]

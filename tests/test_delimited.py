@@ -28,7 +28,7 @@ def hostile_rows() -> list[tuple]:
     """Made-up rows in which every character that delimits something turns up inside the text."""
     random = Random(0)
     texts = [None, "", "null", "\\N", "\r\n"]
-    texts += ["".join(random.choices("\";,\n\r \t\\#'aø😀\ufeff", k=3)) for _ in range(1500)]
+    texts += ["".join(random.choices("\";,\n\r \t\\#'aø😀\0\ufeff", k=3)) for _ in range(1500)]
     numbers = [None, 0.1, -1e-300, math.inf, -math.inf, math.nan]
     times = [None, datetime(2018, 11, 4), datetime(1500, 1, 2, 3, 4, 5, 678901)]
     return [
