@@ -34,6 +34,10 @@ def _ordinary(buses: DataFrame) -> DataFrame:
     return buses.where(F.col("anvendelse") != SPECIAL_USAGE)
 
 
+def _registered(registrations: DataFrame) -> DataFrame:
+    return _ordinary(registrations).where(F.col("vehicles") > 0)
+
+
 def _by_segment(buses: DataFrame, has_own_segment: Column) -> DataFrame:
     own = F.when(has_own_segment, F.concat(F.lit("use:"), "anvendelse"))
     return in_segments(buses, [F.lit(ALL_USAGES), own])
@@ -41,7 +45,7 @@ def _by_segment(buses: DataFrame, has_own_segment: Column) -> DataFrame:
 
 def new_bus_mix(registrations: DataFrame, keys: Sequence[str]) -> DataFrame:
     """New buses and fuel shares per segment, by year and for the latest quarter with any."""
-    flow = _ordinary(registrations).where(F.col("vehicles") > 0)
+    flow = _registered(registrations)
     totals = annual_with_latest(
         _by_segment(flow, ~F.col("anvendelse").isin(*MINOR_USAGES)),
         [*keys, "segment", "fuel"],
@@ -70,6 +74,17 @@ def bus_stock_mix(stock: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def new_bus_headlines(registrations: DataFrame) -> DataFrame:
+    """Each sender's new buses this year, last year, in the base year and in the latest quarter."""
+    return electric_headlines(_registered(registrations), ["sender_id"], REGISTRATION_BASE_YEAR)
+
+
+def bus_stock_headlines(stock: DataFrame) -> DataFrame:
+    """Each sender's buses this year, last year, in the base year and at the latest snapshot."""
+    snapshots = _ordinary(stock).withColumnRenamed("as_of", "period")
+    return electric_headlines(snapshots, ["sender_id"], STOCK_BASE_YEAR)
+
+
 def bus_registration_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """New buses and fuel shares per sender and usage, by year and for the latest quarter."""
     cells = read_table(spark, input_dir, "sheet_cells")
@@ -84,10 +99,8 @@ def bus_year_end_stock(spark: SparkSession, input_dir: str) -> DataFrame:
 def bus_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each sender's total and electric buses, new and in stock, in the periods that texts quote."""
     cells = read_table(spark, input_dir, "sheet_cells")
-    new = _ordinary(bus_registrations(cells)).where(F.col("vehicles") > 0)
-    stock = _ordinary(bus_stock(cells)).withColumnRenamed("as_of", "period")
     measures = {
-        "registrations": electric_headlines(new, ["sender_id"], REGISTRATION_BASE_YEAR),
-        "stock": electric_headlines(stock, ["sender_id"], STOCK_BASE_YEAR),
+        "registrations": new_bus_headlines(checkpointed(bus_registrations(cells))),
+        "stock": bus_stock_headlines(checkpointed(bus_stock(cells))),
     }
     return union_tagged(measures, "measure").select("measure", *measures["stock"].columns)

@@ -51,6 +51,6 @@ def outlets_from_cells(cells: DataFrame) -> DataFrame:
 def charger_workbook_extracts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the rows of the workbooks in the charger folder, shaped like ``charger_outlets``."""
+    """Store the rows of the workbooks in the charger folder as the table ``charger_outlets``."""
     cells = read_table(spark, input_dir, "sheet_cells").where(F.col("folder") == CHARGER_FOLDER)
-    return publish(spark, output_dir, "charger_workbook_extracts", outlets_from_cells(cells))
+    return publish(spark, output_dir, "charger_outlets", outlets_from_cells(cells))

@@ -10,6 +10,7 @@ from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
 from fleetgauge.sources.tables import read_table
 
+CONTENT = ("omraade", "indhold", "hentet")
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
 
@@ -21,14 +22,15 @@ def version(prefix: str = "") -> Column:
 def winning_versions(rows: DataFrame) -> DataFrame:
     """The best version of each dated cell."""
     cell = [column for column in CELL if column in rows.columns]
-    best = dated_rows(rows).groupBy(*cell).agg(F.max(version()).alias("best"))
-    return best.select(*cell, "best.indhold", "best.hentet")
+    candidate = F.struct(version().alias("version"), "omraade")
+    best = dated_rows(rows).groupBy(*cell).agg(F.max(candidate).alias("best"))
+    return best.select(*cell, "best.omraade", "best.version.indhold", "best.version.hentet")
 
 
 def revised_cells(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     """The winning revisions that add a cell to ``stored`` or beat its version there."""
     winners = winning_versions(revisions)
-    old = stored.withColumnsRenamed({c: f"old_{c}" for c in ("indhold", "hentet", "action")})
+    old = stored.withColumnsRenamed({c: f"old_{c}" for c in (*CONTENT, "action")})
     # Narrowing the cube to the revised cells first lets Spark leave it in place when they are few.
     touched = old.join(winners, list(CELL), "left_semi")
     is_new = F.isnull("old_action")
@@ -36,7 +38,7 @@ def revised_cells(stored: DataFrame, revisions: DataFrame) -> DataFrame:
     return (
         winners.join(touched, list(CELL), "left")
         .where(is_new | (version() > version("old_")))
-        .select(*CELL, "indhold", "hentet", action.alias("action"))
+        .select(*CELL, *CONTENT, action.alias("action"))
     )
 
 
@@ -52,16 +54,16 @@ def cube_revision_merge(
     output = OutputFolder.for_job(spark, "cube_revision_merge", output_dir)
     table = KeyedTable(output, "stock_cube", CELL)
     if not table.exists():
-        cube = dated_rows(read_table(spark, input_dir, "stock_cube"))
-        cells = cube.select(*CELL, "indhold", "hentet").distinct()
+        cube = read_table(spark, input_dir, "stock_cube")
+        cells = dated_rows(cube).select(*CELL, *CONTENT).distinct()
         with output.new_edition() as edition:
             table.upsert(edition, cells.withColumn("action", F.lit(KEPT)))
-            edition.write("quarantine", undated_rows(read_table(spark, input_dir, "stock_cube")))
+            edition.write("quarantine", undated_rows(cube))
     revisions = read_table(spark, input_dir, "cube_revisions")
     with output.new_edition() as edition:
         table.upsert(edition, revised_cells(table.read(), revisions))
         edition.write("quarantine", undated_rows(revisions))
-    return table.read()
+    return table.read().drop("omraade")
 
 
 def revision_impact(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -9,15 +9,13 @@ from fleetgauge.functions.numbers import percent
 from fleetgauge.operators.aggregates import headline_kpis
 from fleetgauge.operators.pick import latest
 from fleetgauge.plans.vocabulary import is_electric
-from fleetgauge.sources.folders import checkpointed
 
 
 def electric_headlines(counts: DataFrame, keys: Sequence[str], base_year: int) -> DataFrame:
     """Total and electric ``vehicles`` this year, last year, in a base year and the latest period.
 
-    ``counts`` is a flow, or a stock with one ``period`` per key and year.
+    ``counts`` is a flow, or a stock with one ``period`` per key and year. It is read twice.
     """
-    counts = checkpointed(counts.select(*keys, "period", "fuel", "vehicles"))
     year, vehicles = F.year("period"), F.col("vehicles")
     totals = headline_kpis(
         counts.withColumn("latest", latest(counts, "period")),

@@ -21,6 +21,11 @@ def import_mix(flow: DataFrame, keys: Sequence[str]) -> DataFrame:
     return totals.select(*bucket, "fuel", "vehicles", share.alias("share"))
 
 
+def import_headlines(flow: DataFrame) -> DataFrame:
+    """Each sender's imports this year, last year, in the base year and in the latest delivery."""
+    return electric_headlines(flow, ["sender_id"], BASE_YEAR)
+
+
 def used_import_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Used-car imports and fuel shares per sender, by year and for the latest delivery."""
     flow = import_flow(read_table(spark, input_dir, "sheet_cells"))
@@ -29,5 +34,4 @@ def used_import_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def used_import_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each sender's total and electric used-car imports in the four periods that texts quote."""
-    flow = import_flow(read_table(spark, input_dir, "sheet_cells"))
-    return electric_headlines(flow, ["sender_id"], BASE_YEAR)
+    return import_headlines(checkpointed(import_flow(read_table(spark, input_dir, "sheet_cells"))))

@@ -35,7 +35,9 @@ def projection_files_load(
             },
             partition_by=["dataset"],
         )
-    return stored["datasets"].groupBy("dataset", "distrikt").agg(
+    # A folder cannot be named after empty text, so a nameless dataset is read back as null.
+    loaded = stored["datasets"].fillna({"dataset": ""})
+    return loaded.groupBy("dataset", "distrikt").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("aar")).alias("null_years"),
         F.count_distinct("drivmiddel").alias("fuels"),

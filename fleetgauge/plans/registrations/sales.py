@@ -47,20 +47,10 @@ def total_sales_mix(new_cars: DataFrame, used_cars: DataFrame) -> DataFrame:
     )
 
 
-def car_total_sales_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """National car sales by fuel, new plus used, for recent years and the latest common month."""
-    new_cars = pooled_counts(all_cars(read_table(spark, input_dir, "registration_cube")), ["driv"])
-    return total_sales_mix(
-        with_fuel(new_cars, read_table(spark, input_dir, "codebook")),
-        import_flow(read_table(spark, input_dir, "sheet_cells")),
-    )
-
-
-def peak_sales_year(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each district's best recent year for car sales, new plus used, beside last year's total."""
-    cube = drop_fuel_total(all_cars(read_table(spark, input_dir, "registration_cube")))
-    used_cars = import_flow(read_table(spark, input_dir, "sheet_cells"))
-    sales = union_padded(cube_cells(cube), used_cars.withColumnRenamed("sender_id", "distrikt"))
+def best_sales_year(registrations: DataFrame, used_cars: DataFrame) -> DataFrame:
+    """The recent year with the most sales per district; the earliest wins a tie."""
+    new_cars = cube_cells(drop_fuel_total(all_cars(registrations)))
+    sales = union_padded(new_cars, used_cars.withColumnRenamed("sender_id", "distrikt"))
     yearly = checkpointed(
         sales.groupBy("distrikt", F.year("period").alias("aar")).agg(
             F.sum("vehicles").alias("total")
@@ -76,3 +66,18 @@ def peak_sales_year(spark: SparkSession, input_dir: str) -> DataFrame:
             value_where("total", F.col("aar") == year - 1).alias("last_year_total"),
         )
     )
+
+
+def car_total_sales_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """National car sales by fuel, new plus used, for recent years and the latest common month."""
+    new_cars = pooled_counts(all_cars(read_table(spark, input_dir, "registration_cube")), ["driv"])
+    return total_sales_mix(
+        with_fuel(new_cars, read_table(spark, input_dir, "codebook")),
+        import_flow(read_table(spark, input_dir, "sheet_cells")),
+    )
+
+
+def peak_sales_year(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each district's best recent year for car sales, new plus used, beside last year's total."""
+    used_cars = import_flow(read_table(spark, input_dir, "sheet_cells"))
+    return best_sales_year(read_table(spark, input_dir, "registration_cube"), used_cars)

@@ -141,11 +141,17 @@ SELECT *, {rounded_pct("vehicles", "sum(vehicles) OVER w")} AS share
 FROM totals WINDOW w AS (PARTITION BY kind, period)
 """
 
-PEAK_SALES_YEAR = f"""
-WITH yearly AS (
-    SELECT distrikt, year(period)::int AS aar, sum(n)::bigint AS total FROM {_SALES} GROUP BY ALL
-)
-SELECT distrikt, first(aar ORDER BY total DESC, aar) AS peak_year, max(total) AS peak_total,
-    max(total) FILTER (age = 1) AS last_year_total
-FROM (SELECT *, max(aar) OVER () - aar AS age FROM yearly) WHERE age <= 5 GROUP BY distrikt
-"""
+
+def best_sales_year(district: str) -> str:
+    return f"""
+    WITH yearly AS (
+        SELECT {district} AS distrikt, year(period)::int AS aar, sum(n)::bigint AS total
+        FROM {_SALES} GROUP BY ALL
+    )
+    SELECT distrikt, first(aar ORDER BY total DESC, aar) AS peak_year, max(total) AS peak_total,
+        max(total) FILTER (age = 1) AS last_year_total
+    FROM (SELECT *, max(aar) OVER () - aar AS age FROM yearly) WHERE age <= 5 GROUP BY distrikt
+    """
+
+
+PEAK_SALES_YEAR = best_sales_year("distrikt")

@@ -1,11 +1,10 @@
-"""The national numbers that the car and van reports quote in their text.
+"""The national numbers that the vehicle reports quote in their text.
 
-Records, rankings and shares cannot be added up from those of the districts. So the cubes are first
+Records, rankings and shares cannot be added up from those of the districts. So the inputs are first
 pooled into a single district that is the whole country, and the district jobs are run on that.
 """
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,65 +12,58 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import format_period
 from fleetgauge.parallel import run_together
+from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock
+from fleetgauge.plans.buses.figures import bus_stock_headlines, new_bus_headlines
 from fleetgauge.plans.cubes.cells import pooled_counts
+from fleetgauge.plans.imports.extracts import import_flow
+from fleetgauge.plans.imports.figures import import_headlines
 from fleetgauge.plans.registrations.mix import registration_headlines
+from fleetgauge.plans.registrations.sales import best_sales_year
 from fleetgauge.plans.registrations.shares import record_electric_month
-from fleetgauge.plans.reports.layout import stack_figures
-from fleetgauge.plans.stock.changes import (
-    fastest_growth_year,
-    months_below_prior_year,
-    stock_change_records,
-)
+from fleetgauge.plans.reports.layout import over_all_senders, stack_figures
+from fleetgauge.plans.stock import changes
 from fleetgauge.plans.stock.snapshots import stock_growth_since_base
+from fleetgauge.plans.trucks.extracts import truck_counts
+from fleetgauge.plans.trucks.figures import truck_key_figures
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.tables import read_table, table_path
 
-# The area code of the whole country.
-COUNTRY = "000"
+# The district number and area code that stand for the whole country.
+COUNTRY, COUNTRY_CODE = 0, "000"
 
-FACT_COLUMNS = (
-    "biltype string, brug string, fuel string, scope string, measure string, period date, "
-    "value double"
+CUBE_JOBS = (
+    registration_headlines,
+    record_electric_month,
+    stock_growth_since_base,
+    changes.fastest_growth_year,
+    changes.months_below_prior_year,
+    changes.stock_change_records,
 )
 
-
-@dataclass(frozen=True)
-class _Quoted:
-    """A job's quoted columns, each with the column that dates it, if any."""
-
-    job: Callable[[SparkSession, str], DataFrame]
-    measures: Mapping[str, str | None]
-
-    def facts(self, edition: Edition, country_dir: str) -> DataFrame:
-        """Store the job's table for the country, and return it with a row per quoted number."""
-        table = edition.write(self.job.__name__, self.job(edition.spark, country_dir))
-        facts = (
-            F.struct(
-                F.lit(measure).alias("measure"),
-                (F.col(dated_by) if dated_by else F.lit(None).cast("date")).alias("period"),
-                F.col(measure).cast("double").alias("value"),
-            )
-            for measure, dated_by in self.measures.items()
-        )
-        return table.select(*table.drop("period").columns, F.inline(F.array(*facts)))
-
-
-QUOTED = (
-    _Quoted(
-        registration_headlines,
-        dict.fromkeys(["total", "electric", "electric_share", "fossil_share"]),
-    ),
-    _Quoted(record_electric_month, {"share": "period"}),
-    _Quoted(
-        stock_growth_since_base,
-        dict.fromkeys(["base_vehicles", "latest_vehicles", "growth_pct", "electric_share"]),
-    ),
-    _Quoted(fastest_growth_year, dict.fromkeys(["fastest_year", "fastest_change"])),
-    _Quoted(months_below_prior_year, dict.fromkeys(["months_compared", "months_below"])),
-    _Quoted(
-        stock_change_records,
-        {"lowest_change": "lowest_period", "highest_change": "highest_period"},
+# Each figure's quoted columns, with the column that dates the number, if any.
+_ELECTRIC = dict.fromkeys(["total", "electric", "electric_share"])
+QUOTED: dict[str, Mapping[str, str | None]] = {
+    "registration_headlines": {**_ELECTRIC, "fossil_share": None},
+    "record_electric_month": {"share": "period"},
+    "stock_growth_since_base": dict.fromkeys(
+        ["base_vehicles", "latest_vehicles", "growth_pct", "electric_share"]
     ),
+    "fastest_growth_year": dict.fromkeys(["fastest_year", "fastest_change"]),
+    "months_below_prior_year": dict.fromkeys(["months_compared", "months_below"]),
+    "stock_change_records": {"lowest_change": "lowest_period", "highest_change": "highest_period"},
+    "peak_sales_year": dict.fromkeys(["peak_year", "peak_total", "last_year_total"]),
+    "used_imports": _ELECTRIC,
+    "trucks": {
+        **dict.fromkeys(["stock", "electric", "electric_share", "light_share"], "as_of"),
+        **dict.fromkeys(["electric_change", "new_total", "new_electric", "new_electric_last_year"]),
+    },
+    "new_buses": _ELECTRIC,
+    "bus_stock": _ELECTRIC,
+}
+
+FACT_COLUMNS = (
+    "biltype string, brug string, fuel string, scope string, measure string, period date, "
+    "value double"
 )
 
 
@@ -79,8 +71,8 @@ def whole_country(cube: DataFrame) -> DataFrame:
     """A cube of the same shape with one district, the sum of all."""
     codes = ["biltype", "brug", "driv"]
     return pooled_counts(cube, codes).select(
-        F.lit(0).cast("bigint").alias("distrikt"),
-        F.lit(COUNTRY).alias("omraade"),
+        F.lit(COUNTRY).cast("bigint").alias("distrikt"),
+        F.lit(COUNTRY_CODE).alias("omraade"),
         *codes,
         format_period("period").alias("tid"),
         F.col("vehicles").alias("indhold"),
@@ -88,18 +80,60 @@ def whole_country(cube: DataFrame) -> DataFrame:
     )
 
 
+def _pool(edition: Edition, input_dir: str) -> dict[str, Callable[[], DataFrame]]:
+    """Store the pooled inputs, and return what computes each figure from them."""
+    spark, country_dir = edition.spark, f"{edition.path}/country"
+    stock, registrations, codebook, cells = (
+        read_table(spark, input_dir, name)
+        for name in ("stock_cube", "registration_cube", "codebook", "sheet_cells")
+    )
+    stored = edition.write_all(
+        {
+            table_path("country", "stock_cube"): whole_country(stock),
+            table_path("country", "registration_cube"): whole_country(registrations),
+            table_path("country", "codebook"): codebook,
+            "country/imports": over_all_senders(import_flow(cells)),
+            "country/trucks": over_all_senders(truck_counts(cells)),
+            "country/new_buses": over_all_senders(bus_registrations(cells)),
+            "country/buses": over_all_senders(bus_stock(cells)),
+        }
+    )
+
+    def sent(name: str) -> DataFrame:
+        return stored[f"country/{name}"].withColumn("sender_id", F.lit(COUNTRY))
+
+    new_cars = read_table(spark, country_dir, "registration_cube")
+    return {
+        **{job.__name__: partial(job, spark, country_dir) for job in CUBE_JOBS},
+        "peak_sales_year": partial(best_sales_year, new_cars, sent("imports")),
+        "used_imports": partial(import_headlines, sent("imports")),
+        "trucks": partial(truck_key_figures, sent("trucks")),
+        "new_buses": partial(new_bus_headlines, sent("new_buses")),
+        "bus_stock": partial(bus_stock_headlines, sent("buses")),
+    }
+
+
+def _as_facts(figure: DataFrame, measures: Mapping[str, str | None]) -> DataFrame:
+    facts = (
+        F.struct(
+            F.lit(measure).alias("measure"),
+            (F.col(dated_by) if dated_by else F.lit(None).cast("date")).alias("period"),
+            F.col(measure).cast("double").alias("value"),
+        )
+        for measure, dated_by in measures.items()
+    )
+    return figure.select(*figure.drop("period").columns, F.inline(F.array(*facts)))
+
+
 def national_headlines(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the country's headline numbers for each vehicle type, one row per number."""
-    tables = {
-        "stock_cube": whole_country(read_table(spark, input_dir, "stock_cube")),
-        "registration_cube": whole_country(read_table(spark, input_dir, "registration_cube")),
-        "codebook": read_table(spark, input_dir, "codebook"),
-    }
+    """Publish the country's headline numbers on cars, vans, trucks and buses, one per row."""
     with OutputFolder.for_job(spark, "national_headlines", output_dir).new_edition() as edition:
-        edition.write_all({table_path("country", name): table for name, table in tables.items()})
-        country_dir = f"{edition.path}/country"
-        facts = run_together(spark, [partial(q.facts, edition, country_dir) for q in QUOTED])
-    names = [quoted.job.__name__ for quoted in QUOTED]
-    return stack_figures(dict(zip(names, facts, strict=True)), FACT_COLUMNS)
+        figures = _pool(edition, input_dir)
+
+        def facts(name: str) -> DataFrame:
+            return _as_facts(edition.write(name, figures[name]()), QUOTED[name])
+
+        found = run_together(spark, [partial(facts, name) for name in QUOTED])
+    return stack_figures(dict(zip(QUOTED, found, strict=True)), FACT_COLUMNS)

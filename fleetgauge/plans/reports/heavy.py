@@ -1,12 +1,11 @@
 """The national truck and bus reports, which pool all senders' workbooks as if one had sent them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock, skipped_bus_sheets
 from fleetgauge.plans.buses.figures import bus_stock_mix, new_bus_mix
 from fleetgauge.plans.deliveries.catalog import REGISTRATIONS, STOCK
-from fleetgauge.plans.reports.layout import stack_figures
+from fleetgauge.plans.reports.layout import over_all_senders, stack_figures
 from fleetgauge.plans.trucks import figures as trucks
 from fleetgauge.plans.trucks.extracts import skipped_truck_sheets, truck_counts
 from fleetgauge.sources.editions import OutputFolder
@@ -22,11 +21,6 @@ BUS_COLUMNS = (
 )
 
 
-def _over_all_senders(counts: DataFrame) -> DataFrame:
-    national = counts.groupBy(*counts.drop("sender_id", "vehicles").columns)
-    return national.agg(F.sum("vehicles").alias("vehicles"))
-
-
 def truck_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the truck report: new trucks and stock by segment, forecast and yearly change."""
     cells = read_table(spark, input_dir, "sheet_cells")
@@ -34,7 +28,7 @@ def truck_report(spark: SparkSession, input_dir: str, output_dir: str | None = N
     with OutputFolder.for_job(spark, "truck_report", output_dir).new_edition() as edition:
         counts = edition.write_all(
             {
-                "national_counts": _over_all_senders(truck_counts(cells)),
+                "national_counts": over_all_senders(truck_counts(cells)),
                 "skipped": skipped_truck_sheets(cells),
             }
         )["national_counts"]
@@ -55,8 +49,8 @@ def bus_report(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     with OutputFolder.for_job(spark, "bus_report", output_dir).new_edition() as edition:
         stored = edition.write_all(
             {
-                "national_registrations": _over_all_senders(bus_registrations(cells)),
-                "national_stock": _over_all_senders(bus_stock(cells)),
+                "national_registrations": over_all_senders(bus_registrations(cells)),
+                "national_stock": over_all_senders(bus_stock(cells)),
                 "skipped": skipped_bus_sheets(cells, STOCK, REGISTRATIONS),
             }
         )

@@ -1,4 +1,4 @@
-"""Show a report's figure tables as one long table."""
+"""What all reports share: pooling the senders, and showing the figures as one long table."""
 
 from collections.abc import Mapping
 
@@ -11,6 +11,12 @@ from fleetgauge.operators.combine import union_tagged
 NOT_APPLICABLE = "-"
 
 
+def over_all_senders(counts: DataFrame) -> DataFrame:
+    """Sum ``vehicles`` over the senders, keeping every other column as a key."""
+    national = counts.groupBy(*counts.drop("sender_id", "vehicles").columns)
+    return national.agg(F.sum("vehicles").alias("vehicles"))
+
+
 def stack_figures(figures: Mapping[str, DataFrame], schema: str) -> DataFrame:
     """All figures' rows under ``figure`` and the columns of ``schema``.
 

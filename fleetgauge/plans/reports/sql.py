@@ -2,21 +2,30 @@
 
 from fleetgauge.plans.buses import sql as buses
 from fleetgauge.plans.chargers.sql import OUTLETS
-from fleetgauge.plans.imports.sql import import_mix
+from fleetgauge.plans.imports.sql import USED_CARS, import_mix
 from fleetgauge.plans.projections.sql import USABLE_PROJECTIONS
 from fleetgauge.plans.rail import sql as rail
 from fleetgauge.plans.registrations.sql import (
     CAR_TOTAL_SALES_MIX,
     RECORD_ELECTRIC_MONTH,
     REGISTRATION_HEADLINES,
+    best_sales_year,
     fuel_mix,
 )
-from fleetgauge.plans.sql import IS_CAR, IS_ELECTRIC_CAR, REGISTRATIONS, STOCK, january, rounded
+from fleetgauge.plans.sql import (
+    IS_CAR,
+    IS_ELECTRIC_CAR,
+    REGISTRATIONS,
+    STOCK,
+    electric_headlines,
+    january,
+    rounded,
+)
 from fleetgauge.plans.stock import sql as stock
 from fleetgauge.plans.trucks import sql as trucks
 
 _COUNTRY = "'all'"
-_TEXT_COLUMNS = ("brug", "segment", "kind", "fuel", "scope", "label")
+_TEXT_COLUMNS = ("biltype", "brug", "segment", "kind", "fuel", "scope", "label")
 
 
 def _stack(columns: str, **figures: str) -> str:
@@ -82,12 +91,18 @@ def _country(cube: str) -> str:
     )"""
 
 
-def _facts(statement: str, keys: str, *undated: str, **dated: str) -> str:
+def _facts(statement: str, keys: str, undated: str = "", **dated: str) -> str:
+    """A row for each of a statement's columns named in ``undated`` and ``dated``."""
     parts = (
-        f"SELECT {keys}, '{name}' AS measure, {day}::date AS period, {name}::double AS value FROM t"
-        for name, day in (dict.fromkeys(undated, "NULL") | dated).items()
+        f"SELECT {keys}, '{name}' AS measure, {day}::date AS period, {name}::double AS value FROM f"
+        for name, day in (dict.fromkeys(undated.split(), "NULL") | dated).items()
     )
-    return f"(WITH t AS ({statement}) {' UNION ALL '.join(parts)})"
+    return f"(WITH f AS ({statement}) {' UNION ALL '.join(parts)})"
+
+
+def _electric_facts(counts: str, day: str, base_year: int) -> str:
+    statement = electric_headlines(counts, day, base_year, _COUNTRY)
+    return _facts(statement, "scope", "total electric electric_share")
 
 
 NATIONAL_HEADLINES = f"""
@@ -95,21 +110,19 @@ WITH stock_cube AS {_country(STOCK)}, registration_cube AS {_country(REGISTRATIO
 """ + _stack(
     "biltype, brug, fuel, scope, measure, period, value",
     registration_headlines=_facts(
-        REGISTRATION_HEADLINES,
-        "biltype, brug, scope",
-        *("total", "electric", "electric_share", "fossil_share"),
+        REGISTRATION_HEADLINES, "biltype, brug, scope", "total electric electric_share fossil_share"
     ),
     record_electric_month=_facts(RECORD_ELECTRIC_MONTH, "biltype, brug", share="period"),
     stock_growth_since_base=_facts(
         stock.STOCK_GROWTH_SINCE_BASE,
         "biltype, brug",
-        *("base_vehicles", "latest_vehicles", "growth_pct", "electric_share"),
+        "base_vehicles latest_vehicles growth_pct electric_share",
     ),
     fastest_growth_year=_facts(
-        stock.FASTEST_GROWTH_YEAR, "biltype, fuel", "fastest_year", "fastest_change"
+        stock.FASTEST_GROWTH_YEAR, "biltype, fuel", "fastest_year fastest_change"
     ),
     months_below_prior_year=_facts(
-        stock.MONTHS_BELOW_PRIOR_YEAR, "biltype, fuel", "months_compared", "months_below"
+        stock.MONTHS_BELOW_PRIOR_YEAR, "biltype, fuel", "months_compared months_below"
     ),
     stock_change_records=_facts(
         stock.STOCK_CHANGE_RECORDS,
@@ -117,6 +130,18 @@ WITH stock_cube AS {_country(STOCK)}, registration_cube AS {_country(REGISTRATIO
         lowest_change="lowest_period",
         highest_change="highest_period",
     ),
+    peak_sales_year=_facts(
+        best_sales_year(_COUNTRY), "distrikt", "peak_year peak_total last_year_total"
+    ),
+    used_imports=_electric_facts(USED_CARS, "date_from", 2019),
+    trucks=_facts(
+        trucks.truck_key_figures(_COUNTRY),
+        "sender_id",
+        "electric_change new_total new_electric new_electric_last_year",
+        **dict.fromkeys(["stock", "electric", "electric_share", "light_share"], "as_of"),
+    ),
+    new_buses=_electric_facts(buses.ORDINARY_REGISTRATIONS, "period", 2021),
+    bus_stock=_electric_facts(buses.ORDINARY_STOCK, "as_of", 2020),
 )
 
 CHARGER_REPORT = f"""
@@ -161,7 +186,7 @@ FROM lines WHERE panel IS NOT NULL AND series IS NOT NULL
 def _rail_figures(rates: str) -> str:
     return f"""
     WITH {rail.punctuality_months(rates)}, actual AS (
-        SELECT p.*, a.aar - p.aar AS age, a.month_no = p.month_no AS is_same_month
+        SELECT p.*, a.aar::bigint - p.aar AS age, a.month_no = p.month_no AS is_same_month
         FROM p JOIN anchors a USING (operator_id) WHERE nth = 1 AND type_navn = 'Kundepunktlighed'
     )
     SELECT 'last_12' AS figure, p.* FROM p JOIN anchors USING (operator_id, aar, month_no)

@@ -27,7 +27,7 @@ from fleetgauge.plans.imports.figures import import_mix
 from fleetgauge.plans.projections.figures import projected_electric_stock
 from fleetgauge.plans.registrations.mix import fuel_mix
 from fleetgauge.plans.registrations.sales import total_sales_mix
-from fleetgauge.plans.reports.layout import stack_figures
+from fleetgauge.plans.reports.layout import over_all_senders, stack_figures
 from fleetgauge.plans.stock.changes import change_since_december, seasonal_additions
 from fleetgauge.plans.stock.forecasts import PROJECTED_TYPES
 from fleetgauge.plans.stock.snapshots import year_end_mix
@@ -108,14 +108,13 @@ def _pool_fleet(
 def car_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the car report: new cars, used imports, stock, forecast and seasonal changes."""
     cells = read_table(spark, input_dir, "sheet_cells")
-    imports = import_flow(cells).groupBy("period", "fuel").agg(F.sum("vehicles").alias("vehicles"))
     with OutputFolder.for_job(spark, "car_report", output_dir).new_edition() as edition:
         cars = _pool_fleet(
             edition,
             input_dir,
             words.CARS,
             [words.ALL_USES],
-            used_imports=imports,
+            used_imports=over_all_senders(import_flow(cells)),
             skipped_imports=skipped_import_sheets(cells),
         )
         new_cars = with_fuel(cars.tables["monthly_registrations"], cars.codebook)

@@ -94,11 +94,11 @@ FILE_KEY = "sender_id, folder, file_name"
 SHEET_KEY = f"{FILE_KEY}, sheet"
 
 
-def electric_headlines(counts: str, day: str, base_year: int) -> str:
+def electric_headlines(counts: str, day: str, base_year: int, sender: str = "sender_id") -> str:
     return f"""
     SELECT *, {rounded_pct("electric", "total")} AS electric_share
     FROM (
-        SELECT sender_id, scope, sum(n)::bigint AS total,
+        SELECT {sender} AS sender_id, scope, sum(n)::bigint AS total,
             sum(if(fuel = 'El', n, 0))::bigint AS electric
         FROM (
             SELECT *, unnest(['this_year', 'last_year', 'base_year', 'latest_period']) AS scope,

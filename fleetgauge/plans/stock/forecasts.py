@@ -87,15 +87,13 @@ def year_end_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
 def growth_curve_tracking(spark: SparkSession, input_dir: str) -> DataFrame:
     """The country's monthly net additions of electric cars against the expected curve."""
     stock = pooled_counts(electric_cars(read_table(spark, input_dir, "stock_cube")), [])
+    # One row per month is left, so these windows need no partition key.
     country = MonthlySeries([])
+    expected = EXPECTED_ADDITIONS.expected("period")
     return (
         with_net_change(stock, [], "vehicles")
-        .select(
-            "period",
-            "net_change",
-            EXPECTED_ADDITIONS.expected("period").alias("expected"),
-            F.rint(country.moving_average("net_change", 3)).cast("bigint").alias("mean_3"),
-        )
+        .withColumn("mean_3", F.rint(country.moving_average("net_change", 3)).cast("bigint"))
         .where(F.isnotnull("net_change") & F.year("period").between(*TRACKED_YEARS))
+        .select("period", "net_change", expected.alias("expected"), "mean_3")
         .withColumn("deviation_pct", curve_deviation(country, "net_change", "expected"))
     )

@@ -145,35 +145,9 @@ def new_electric_light_trucks(counts: DataFrame) -> DataFrame:
     )
 
 
-def truck_registration_mix(spark: SparkSession, input_dir: str) -> DataFrame:
-    """New trucks and fuel shares per sender and segment, by year and for the latest month."""
-    return new_truck_mix(read_truck_counts(spark, input_dir), ["sender_id"])
-
-
-def truck_year_end_stock(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Truck stock and fuel shares per sender and segment, each December and at the latest date."""
-    return truck_stock_mix(read_truck_counts(spark, input_dir), ["sender_id"])
-
-
-def truck_stock_history(spark: SparkSession, input_dir: str) -> DataFrame:
-    """One truck stock series across the change from single files to light and heavy ones."""
-    return continuous_stock(read_truck_counts(spark, input_dir), ["sender_id"])
-
-
-def truck_ytd_change(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The year-to-date change in truck stock per sender, beside the same span of earlier years."""
-    return truck_change_since_december(read_truck_counts(spark, input_dir), ["sender_id"])
-
-
-def truck_vs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The country's electric trucks, last December and now, against the next two forecasts."""
-    projections = read_table(spark, input_dir, "projections")
-    return electric_trucks_vs_forecast(read_truck_counts(spark, input_dir), projections)
-
-
-def truck_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each sender's latest truck stock, its change since the snapshot before, and new trucks."""
-    details = _fuel_details(read_truck_counts(spark, input_dir), STOCK, REGISTRATIONS)
+def truck_key_figures(counts: DataFrame) -> DataFrame:
+    """One row per sender with a stock, anchored on that sender's own two latest snapshots."""
+    details = _fuel_details(counts, STOCK, REGISTRATIONS)
     daily = (
         details.where(_is_every_body_type())
         .groupBy("sender_id", "file_kind", "weight", "date_from", "fuel")
@@ -209,6 +183,37 @@ def truck_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def truck_registration_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """New trucks and fuel shares per sender and segment, by year and for the latest month."""
+    return new_truck_mix(read_truck_counts(spark, input_dir), ["sender_id"])
+
+
+def truck_year_end_stock(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Truck stock and fuel shares per sender and segment, each December and at the latest date."""
+    return truck_stock_mix(read_truck_counts(spark, input_dir), ["sender_id"])
+
+
+def truck_stock_history(spark: SparkSession, input_dir: str) -> DataFrame:
+    """One truck stock series across the change from single files to light and heavy ones."""
+    return continuous_stock(read_truck_counts(spark, input_dir), ["sender_id"])
+
+
+def truck_ytd_change(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The year-to-date change in truck stock per sender, beside the same span of earlier years."""
+    return truck_change_since_december(read_truck_counts(spark, input_dir), ["sender_id"])
+
+
+def truck_vs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The country's electric trucks, last December and now, against the next two forecasts."""
+    projections = read_table(spark, input_dir, "projections")
+    return electric_trucks_vs_forecast(read_truck_counts(spark, input_dir), projections)
+
+
+def truck_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each sender's latest truck stock, its change since the snapshot before, and new trucks."""
+    return truck_key_figures(read_truck_counts(spark, input_dir))
+
+
 def truck_body_type_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The country's new trucks by year and body type, ranked by how many are electric."""
     flow = _fuel_details(read_truck_counts(spark, input_dir), REGISTRATIONS)

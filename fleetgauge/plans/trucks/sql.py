@@ -92,6 +92,35 @@ def truck_change_since_december(sender: str) -> str:
     """
 
 
+def truck_key_figures(sender: str) -> str:
+    return f"""
+    WITH t AS (
+        SELECT * REPLACE ({sender} AS sender_id) FROM {_DETAILS} WHERE body_type = 'TOTAL'
+    ), snapshots AS (
+        SELECT sender_id, as_of, sum(vehicles)::bigint AS stock,
+            sum(if(fuel = 'El', vehicles, 0))::bigint AS electric,
+            sum(if(weight = 'lette', vehicles, 0)) AS light
+        FROM t WHERE file_kind = 'stock' GROUP BY ALL
+    ), newest AS (
+        SELECT sender_id, as_of, lag(as_of) OVER w AS previous_as_of, stock, electric,
+            {pct("electric", "stock")} AS electric_share, {pct("light", "stock")} AS light_share,
+            electric - lag(electric) OVER w AS electric_change
+        FROM snapshots WINDOW w AS (PARTITION BY sender_id ORDER BY as_of)
+        QUALIFY lead(as_of) OVER w IS NULL
+    ), sold AS (
+        SELECT sender_id, year(date_from) AS aar, sum(vehicles)::bigint AS total,
+            sum(if(fuel = 'El', vehicles, 0))::bigint AS electric
+        FROM t WHERE file_kind = 'registrations' GROUP BY ALL
+    )
+    SELECT n.*, coalesce(a.total, 0) AS new_total, coalesce(a.electric, 0) AS new_electric,
+        coalesce(b.electric, 0) AS new_electric_last_year
+    FROM newest n
+    LEFT JOIN sold a ON a.sender_id = n.sender_id AND a.aar = year(n.as_of)
+    LEFT JOIN sold b ON b.sender_id = n.sender_id AND b.aar = year(n.as_of) - 1
+    """
+
+
+TRUCK_HEADLINES = truck_key_figures("sender_id")
 TRUCK_REGISTRATION_MIX = new_truck_mix("sender_id")
 TRUCK_YEAR_END_STOCK = truck_stock_mix("sender_id")
 TRUCK_STOCK_HISTORY = continuous_stock("sender_id")
@@ -114,30 +143,6 @@ WITH t AS (
 SELECT *, abs(gap) AS abs_gap FROM points
 """
 
-TRUCK_HEADLINES = f"""
-WITH t AS (FROM {_DETAILS} WHERE body_type = 'TOTAL'), snapshots AS (
-    SELECT sender_id, as_of, sum(vehicles)::bigint AS stock,
-        sum(if(fuel = 'El', vehicles, 0))::bigint AS electric,
-        sum(if(weight = 'lette', vehicles, 0)) AS light
-    FROM t WHERE file_kind = 'stock' GROUP BY ALL
-), newest AS (
-    SELECT sender_id, as_of, lag(as_of) OVER w AS previous_as_of, stock, electric,
-        {pct("electric", "stock")} AS electric_share, {pct("light", "stock")} AS light_share,
-        electric - lag(electric) OVER w AS electric_change
-    FROM snapshots WINDOW w AS (PARTITION BY sender_id ORDER BY as_of)
-    QUALIFY lead(as_of) OVER w IS NULL
-), sold AS (
-    SELECT sender_id, year(date_from) AS aar, sum(vehicles)::bigint AS total,
-        sum(if(fuel = 'El', vehicles, 0))::bigint AS electric
-    FROM t WHERE file_kind = 'registrations' GROUP BY ALL
-)
-SELECT n.*, coalesce(a.total, 0) AS new_total, coalesce(a.electric, 0) AS new_electric,
-    coalesce(b.electric, 0) AS new_electric_last_year
-FROM newest n
-LEFT JOIN sold a ON a.sender_id = n.sender_id AND a.aar = year(n.as_of)
-LEFT JOIN sold b ON b.sender_id = n.sender_id AND b.aar = year(n.as_of) - 1
-"""
-
 TRUCK_BODY_TYPE_TABLE = f"""
 SELECT aar, body_type, upper(words[1:1]) || lower(words[2:]) AS body_label, vehicles, electric,
     (row_number() OVER (PARTITION BY aar ORDER BY electric DESC, body_type))::int AS place

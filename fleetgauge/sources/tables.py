@@ -1,8 +1,11 @@
-"""The raw input tables. Each lies in an input folder as ``<name>.parquet``, a file or a folder."""
+"""The input tables. Each lies in an input folder as ``<name>.parquet``, a file or a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from fleetgauge.sources.editions import OutputFolder
+from fleetgauge.sources.keyed import KeyedTable
+
 _CUBE = (
     "distrikt bigint, omraade string, biltype string, brug string, driv string, tid string, "
     "indhold bigint, hentet timestamp_ntz"
@@ -38,6 +41,13 @@ SCHEMAS = {
     "link_pages": "url string, html string",
 }
 
+# The inputs that a job can keep up to date, with the key of those that are updated row by row.
+MAINTAINED = {
+    "stock_cube": ("distrikt", "biltype", "brug", "driv", "tid"),
+    "sheet_cells": (),
+    "charger_outlets": (),
+}
+
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column or stores it with another type."""
@@ -47,8 +57,21 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
+def _maintained(spark: SparkSession, input_dir: str, name: str) -> DataFrame | None:
+    if name not in MAINTAINED:
+        return None
+    table = KeyedTable(OutputFolder(spark, f"{input_dir}/{name}"), name, MAINTAINED[name])
+    return table.read() if table.exists() else None
+
+
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema."""
+    """Read an input table with its declared schema.
+
+    Once a job has published the table in the output folder ``input_dir/<name>``, that is read
+    instead. This is how merged workbooks and cube revisions reach the reports.
+    """
+    if (published := _maintained(spark, input_dir, name)) is not None:
+        return published.select(*StructType.fromDDL(SCHEMAS[name]).names)
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
 
 
@@ -58,6 +81,8 @@ def check_table(spark: SparkSession, input_dir: str, name: str) -> None:
     A declared schema alone would read a renamed column as all nulls. Whether a timestamp is
     marked as having a zone depends on the tool that wrote it, so both kinds pass.
     """
+    if _maintained(spark, input_dir, name) is not None:
+        return
     stored = dict(spark.read.parquet(table_path(input_dir, name)).dtypes)
     declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
     problems = [

@@ -78,6 +78,7 @@ def test_a_family_is_chosen_by_suffix_and_bad_lines_are_set_aside(spark, tmp_pat
     files = {
         "bestand_kf25.csv": '1,,Biler,,El,2025,1.5\n1,,Biler,,"",,Infinity\n1,,Biler,,"El ",2026,2',
         "ny, 50% [a+b]_kf25.csv/1.csv": '2,,,,"a,""b""\nc",2025,\n2,,,,El,next year,1\n3,short',
+        "_kf25.csv/1.csv": "4,,,,,,",
         "bestand_kf24.csv": "1,,Biler,,El,2025,100",
         "bestand_kf25.csv.bak": "1,,Biler,,El,2025,100",
     }
@@ -87,7 +88,8 @@ def test_a_family_is_chosen_by_suffix_and_bad_lines_are_set_aside(spark, tmp_pat
         path.write_text(f"{PROJECTION_HEADER}\n{lines}\n")
     output = OutputFolder(spark, str(tmp_path / "out"))
     summary = projection_files_load(spark, str(tmp_path / "my files"), output.path)
-    assert_same_rows(summary, [("bestand", 1, 3, 1, 3, 3.5), ("ny, 50% [a+b]", 2, 1, 0, 1, None)])
+    expected = [("bestand", 1, 3, 1, 3, 3.5), ("ny, 50% [a+b]", 2, 1, 0, 1, None)]
+    assert_same_rows(summary, [*expected, ("", 4, 1, 1, 0, None)])
     bad_lines = output.read("quarantine").select("malformed_line")
     assert_same_rows(bad_lines, [("2,,,,El,next year,1",), ("3,short",)])
     assert Path(output.current().table_path("datasets"), "dataset=bestand").is_dir()

@@ -36,6 +36,13 @@ def test_monthly_changes_add_up_to_the_change_since_december(spark, tmp_path):
     assert rows_of(monthly) == rows_of(since_december) == [(21,)]
 
 
+def test_a_month_far_beyond_the_curve_does_not_overflow_it(spark, tmp_path):
+    levels = {"2022M12": 0, "2023M01": 2928, "9998M11": 1, "9998M12": 2}
+    input_dir = write_tables(tmp_path, stock_cube=[cube_row(*level) for level in levels.items()])
+    tracked = JOBS["growth_curve_tracking"](spark, input_dir).drop("period")
+    assert rows_of(tracked) == [(2928, 2928, None, 0.0)]
+
+
 def test_appending_the_same_runs_again_changes_nothing(spark, awkward_dir):
     entries = read_table(spark, awkward_dir, "run_log")
     once = append_run_log(entries.where("distrikt < 5"), entries)

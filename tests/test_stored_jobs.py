@@ -14,6 +14,7 @@ from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import SchemaMismatch
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.tables import CARS, cube_row, frame, write_tables
+from tests.support.workbooks import workbook
 
 
 @pytest.fixture
@@ -101,3 +102,22 @@ def test_revisions_may_come_in_any_batches_and_twice(spark, tmp_path, output, aw
         merged = JOBS["cube_revision_merge"](spark, input_dir, output.path)
     assert_matches_sql(merged, awkward_dir, CUBE_REVISION_MERGE)
     assert output.read("stock_cube_changes").isEmpty()
+
+
+def test_revisions_merged_into_the_input_folder_reach_the_figures(spark, tmp_path):
+    revisions = [cube_row("2024M12", 7, fetched=datetime(2025, 2, 1)), cube_row("2025M01", 9)]
+    cube = [cube_row("2024M12", 5)]
+    input_dir = write_tables(tmp_path, stock_cube=cube, cube_revisions=revisions)
+    JOBS["cube_revision_merge"](spark, input_dir, f"{input_dir}/stock_cube")
+    stock = JOBS["year_end_stock"](spark, input_dir).select("omraade", "label", "vehicles")
+    assert_same_rows(stock, [("001", "2024", 7), ("001", "januar 2025", 9)])
+    assert JOBS["revision_impact"](spark, input_dir).isEmpty()
+
+
+def test_workbooks_merged_into_the_input_folder_accumulate(spark, tmp_path):
+    for name in ("first.xlsx", "second.xlsx"):
+        delivery = (1, "Bus", name, datetime(2025, 1, 1), workbook(Ark=["a"]))
+        input_dir = write_tables(tmp_path, workbook_files=[delivery])
+        JOBS["workbook_inbox_merge"](spark, input_dir, f"{input_dir}/sheet_cells")
+    files = JOBS["file_catalog"](spark, input_dir).select("file_name")
+    assert_same_rows(files, [("first.xlsx",), ("second.xlsx",)])
