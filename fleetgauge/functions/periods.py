@@ -52,8 +52,9 @@ def parse_period(code: ColumnOrName) -> Column:
 
 def format_period(day: ColumnOrName) -> Column:
     """The month code of a date."""
-    code = F.format_string("%04dM%02d", F.year(day), F.month(day))
-    return F.when(F.isnotnull(day), code)
+    year, month = F.year(day).cast("string"), F.month(day).cast("string")
+    padded_year = F.when(F.year(day) < 1000, F.lpad(year, 4, "0")).otherwise(year)
+    return F.concat(padded_year, F.lit("M"), F.lpad(month, 2, "0"))
 
 
 def month_index(day: ColumnOrName) -> Column:

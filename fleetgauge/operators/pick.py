@@ -1,4 +1,4 @@
-"""Choose rows by order: the first per key, record holders and the latest periods."""
+"""Choose rows: the first per key, record holders, the latest periods and those to set aside."""
 
 from collections.abc import Sequence
 
@@ -47,3 +47,12 @@ def period_of_extreme(period: str, value: str, largest: bool = True) -> Column:
     """An aggregate: the earliest period in which a non-null value is greatest (or smallest)."""
     best_first = -F.col(value) if largest else F.col(value)
     return F.min(F.struct(best_first, period))[period]
+
+
+def set_aside(df: DataFrame, is_rejected: Column, reason: Column | str) -> DataFrame:
+    """The rejected rows, whole and with their ``reason``, ready to be written.
+
+    They are usually a few in every input file, so they are regrouped into well-sized partitions
+    instead of leaving a tiny file per task.
+    """
+    return df.where(is_rejected).withColumn("reason", F.lit(reason)).hint("rebalance")

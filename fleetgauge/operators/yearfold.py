@@ -26,19 +26,20 @@ def _per_month(expression: str) -> Column:
 
 
 def fold_years(
-    cells: DataFrame, keys: Sequence[str], year: Column, month: Column, value: str
+    cells: DataFrame, keys: Sequence[str], year: Column, month: Column, value: str, *carried: str
 ) -> DataFrame:
-    """One row per ``keys`` and year.
+    """One row per ``keys`` and year. Each ``carried`` column becomes an array beside the values.
 
     Rows that share keys and month are copies and count once. Rows without a month add nothing.
     """
+    arrays = (
+        _per_month(f"max(`{column}`) FILTER (WHERE _slot = {{slot}})").alias(name)
+        for column, name in zip((value, *carried), (VALUES, *carried), strict=True)
+    )
     return (
-        cells.select(*keys, year.alias(YEAR), (month - 1).alias("_slot"), F.col(value).alias("_v"))
+        cells.select(*keys, year.alias(YEAR), (month - 1).alias("_slot"), value, *carried)
         .groupBy(*keys, YEAR)
-        .agg(
-            _per_month("max(_v) FILTER (WHERE _slot = {slot})").alias(VALUES),
-            F.expr("bit_or(shiftleft(1, _slot))").alias(REPORTED),
-        )
+        .agg(*arrays, F.expr("bit_or(shiftleft(1, _slot))").alias(REPORTED))
         .where(F.isnotnull(REPORTED))
     )
 
@@ -60,11 +61,12 @@ def sum_folded(folded: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def unfold_years(folded: DataFrame, value: str) -> DataFrame:
+def unfold_years(folded: DataFrame, value: str, *carried: str) -> DataFrame:
     """One row per reported month, with ``period`` and ``value``. The partitioning is kept."""
     return (
         folded.select("*", F.posexplode(VALUES).alias("_slot", value))
         .where(F.getbit(REPORTED, "_slot") == 1)
+        .withColumns({column: F.get(column, "_slot") for column in carried})
         .withColumn("period", month_start(YEAR, F.col("_slot") + 1))
         .drop(YEAR, VALUES, REPORTED, "_slot")
     )

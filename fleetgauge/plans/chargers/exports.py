@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.categories import recode
 from fleetgauge.functions.numbers import parse_count
 from fleetgauge.operators.combine import splice_newer
+from fleetgauge.operators.pick import set_aside
 from fleetgauge.sources.editions import publish
 from fleetgauge.sources.tables import read_table
 
@@ -42,7 +43,7 @@ def dated_outlets(exports: DataFrame) -> DataFrame:
 
 def undated_outlets(exports: DataFrame) -> DataFrame:
     """The rows to set aside because they have no month."""
-    return exports.where(F.isnull("yearmonthshort")).withColumn("reason", F.lit("no month"))
+    return set_aside(exports, F.isnull("yearmonthshort"), "no month")
 
 
 def splice_exports(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from fleetgauge.functions.periods import (
     parse_period,
 )
 from fleetgauge.operators.combine import decode_labels
+from fleetgauge.operators.pick import set_aside
 from fleetgauge.operators.yearfold import fold_years, sum_folded, unfold_years
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.sources.tables import read_table
@@ -71,7 +72,7 @@ def dated_rows(cube: DataFrame) -> DataFrame:
 
 def undated_rows(cube: DataFrame) -> DataFrame:
     """The rows to set aside because of their month code."""
-    return cube.where(~is_period_code("tid")).withColumn("reason", F.lit("invalid month code"))
+    return set_aside(cube, ~is_period_code("tid"), "invalid month code")
 
 
 def counted_rows(cube: DataFrame) -> DataFrame:

@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.periods import code_parts, format_period
 from fleetgauge.operators.combine import union_padded
-from fleetgauge.plans.cubes.cells import CELL, dated_rows, scan_cube, undated_rows
+from fleetgauge.operators.yearfold import fold_years, unfold_years
+from fleetgauge.plans.cubes.cells import CELL, SERIES, dated_rows, scan_cube, undated_rows
 from fleetgauge.plans.vocabulary import ALL_USES
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
@@ -19,6 +21,14 @@ def version(prefix: str = "") -> Column:
     return F.struct(*(F.col(prefix + name).alias(name) for name in ("hentet", "indhold")))
 
 
+def distinct_cells(cube: DataFrame) -> DataFrame:
+    """Each dated cell of a cube once, with all its columns."""
+    values = ("indhold", "hentet")
+    folded = fold_years(cube, [*SERIES, "omraade"], *code_parts("tid"), *values)
+    cells = unfold_years(folded, *values).withColumn("tid", format_period("period"))
+    return cells.select(*CELL, *CONTENT)
+
+
 def winning_versions(rows: DataFrame) -> DataFrame:
     """The best version of each dated cell."""
     cell = [column for column in CELL if column in rows.columns]
@@ -27,9 +37,8 @@ def winning_versions(rows: DataFrame) -> DataFrame:
     return best.select(*cell, "best.omraade", "best.version.indhold", "best.version.hentet")
 
 
-def revised_cells(stored: DataFrame, revisions: DataFrame) -> DataFrame:
+def revised_cells(stored: DataFrame, winners: DataFrame) -> DataFrame:
     """The winning revisions that add a cell to ``stored`` or beat its version there."""
-    winners = winning_versions(revisions)
     old = stored.withColumnsRenamed({c: f"old_{c}" for c in (*CONTENT, "action")})
     # Narrowing the cube to the revised cells first lets Spark leave it in place when they are few.
     touched = old.join(winners, list(CELL), "left_semi")
@@ -55,14 +64,16 @@ def cube_revision_merge(
     table = KeyedTable(output, "stock_cube", CELL)
     if not table.exists():
         cube = read_table(spark, input_dir, "stock_cube")
-        cells = dated_rows(cube).select(*CELL, *CONTENT).distinct()
         with output.new_edition() as edition:
-            table.upsert(edition, cells.withColumn("action", F.lit(KEPT)))
+            table.upsert(edition, distinct_cells(cube).withColumn("action", F.lit(KEPT)))
             edition.write("quarantine", undated_rows(cube))
     revisions = read_table(spark, input_dir, "cube_revisions")
     with output.new_edition() as edition:
-        table.upsert(edition, revised_cells(table.read(), revisions))
-        edition.write("quarantine", undated_rows(revisions))
+        # Once stored, the winners have a known size, by which Spark chooses how to join them.
+        winners = edition.write_all(
+            {"revisions": winning_versions(revisions), "quarantine": undated_rows(revisions)}
+        )["revisions"]
+        table.upsert(edition, revised_cells(table.read(), winners))
     return table.read().drop("omraade")
 
 

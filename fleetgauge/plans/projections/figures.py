@@ -7,7 +7,7 @@ from fleetgauge.functions.categories import ordered_category, rename_labels
 from fleetgauge.functions.numbers import is_finite, percent, scale_unit, unit_label
 from fleetgauge.functions.text import squeeze_spaces
 from fleetgauge.operators.aggregates import value_where
-from fleetgauge.operators.pick import earliest
+from fleetgauge.operators.pick import earliest, set_aside
 from fleetgauge.operators.shares import share_of_total
 from fleetgauge.plans.vocabulary import ALL_FUELS, ELECTRIC
 from fleetgauge.sources.tables import read_table
@@ -43,7 +43,7 @@ def unusable_rows(projections: DataFrame) -> DataFrame:
     """The current edition's rows that lack a year or a value."""
     reason = F.when(F.isnull("aar"), "no year").otherwise("no finite value")
     current = projections.where(F.col("file_name").endswith(CURRENT_EDITION))
-    return current.where(~_is_usable()).withColumn("reason", reason)
+    return set_aside(current, ~_is_usable(), reason)
 
 
 def projected_electric_stock(projections: DataFrame, *vehicle_types: str) -> DataFrame:

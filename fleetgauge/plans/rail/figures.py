@@ -80,25 +80,23 @@ def breaches_by_span(monthly: DataFrame, anchors: DataFrame) -> DataFrame:
 def recent_vs_last_year(values: DataFrame) -> DataFrame:
     """The operator's last two months beside last year's supplied figure, per rolling stock."""
     latest = F.max("month_index")
-
-    def cell(month_index: Column, month_no: Column | None = None) -> Column:
-        month_no = F.pmod(month_index, 12) + 1 if month_no is None else month_no
-        return F.struct(F.floor(month_index / 12), month_no).cast("struct<aar:int,month_no:int>")
-
+    latest_year = F.floor(latest / 12)
+    # A monthly value is found by its month index, and a year-to-date value by its year.
     shown = {
-        "km_latest": cell(latest),
-        "km_previous": cell(latest - 1),
-        "km_last_year": cell(latest - 12, month_no=F.lit(None)),
+        "km_latest": (False, latest),
+        "km_previous": (False, latest - 1),
+        "km_last_year": (True, latest_year - 1),
     }
-    wanted = aggregate_to_rows(
-        values,
-        ["operator_id"],
-        [{"latest": cell(latest), "role": F.lit(role), "cell": at} for role, at in shown.items()],
-    )
+    newest = {"aar": latest_year.cast("int"), "month_no": (F.pmod(latest, 12) + 1).cast("int")}
+    roles = [
+        {**newest, "role": F.lit(role), "is_ytd": F.lit(is_ytd), "at": at}
+        for role, (is_ytd, at) in shown.items()
+    ]
     return (
-        values.withColumn("cell", F.struct("aar", "month_no"))
-        .join(wanted, ["operator_id", "cell"])
-        .groupBy("operator_id", "stock_type", "latest.aar", "latest.month_no")
+        values.withColumns({"is_ytd": F.isnull("month_no"), "at": F.nvl("month_index", "aar")})
+        .drop(*newest)
+        .join(aggregate_to_rows(values, ["operator_id"], roles), ["operator_id", "is_ytd", "at"])
+        .groupBy("operator_id", "stock_type", *newest)
         .agg(*(value_where("km", F.col("role") == role).alias(role) for role in shown))
     )
 

@@ -74,4 +74,5 @@ class KeyedTable:
         versions = (e.read(self._changes_name).withColumn("_n", F.lit(e.number)) for e in pending)
         changes = reduce(DataFrame.unionByName, versions)
         newest = dedupe_first(changes, self.keys, [F.desc("_n")]).drop("_n")
-        return rows.join(changes, list(self.keys), "left_anti").unionByName(newest)
+        unchanged = rows.join(changes, list(self.keys), "left_anti").select(*rows.columns)
+        return unchanged.unionByName(newest)
