@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, watch a folder of drops, or look at an output."""
+"""The command line: list and run jobs, watch a folder of drops, and show or export an output."""
 
 import inspect
 from argparse import ArgumentParser, Namespace
@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.jobs import JOBS, SUBJECTS
 from fleetgauge.session import STREAM_SETTINGS, build_session
+from fleetgauge.sources.delimited import SEMICOLON, write_delimited
 from fleetgauge.sources.editions import OutputFolder, publish
 from fleetgauge.sources.tables import read_table
 from fleetgauge.streaming import chargers, cubes, inbox, rail
@@ -35,7 +36,7 @@ STREAMS = {
 
 
 def _summary(function) -> str:
-    return inspect.getdoc(function).splitlines()[0]
+    return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
 
 def _list_jobs() -> None:
@@ -82,6 +83,13 @@ def _show(spark: SparkSession, arguments: Namespace) -> None:
             print(f"{name:32}{edition.table_path(name)}")
 
 
+def _export(spark: SparkSession, arguments: Namespace) -> None:
+    edition = OutputFolder(spark, arguments.output).current()
+    for name in arguments.tables or edition.tables:
+        write_delimited(edition.read(name), f"{arguments.to}/{name}", SEMICOLON)
+        print(f"{name:32}{arguments.to}/{name}")
+
+
 def _parser() -> ArgumentParser:
     common = ArgumentParser(add_help=False)
     common.add_argument("--output", required=True, help="the job's own output folder")
@@ -117,6 +125,11 @@ def _parser() -> ArgumentParser:
     what.add_argument("--table", help="print this table instead of listing them all")
     what.add_argument("--stream", choices=STREAMS, help="print this stream's result so far")
     show.add_argument("--rows", type=int, default=20)
+
+    export = commands.add_parser("export", parents=[common], help="copy tables as semicolon text")
+    export.set_defaults(action=_export, settings={})
+    export.add_argument("tables", nargs="*", metavar="TABLE", help="default: all of them")
+    export.add_argument("--to", required=True, help="a folder that doesn't hold the tables yet")
     return parser
 
 

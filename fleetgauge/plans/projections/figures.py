@@ -20,8 +20,24 @@ CURRENT_EDITION = "_kf25.csv"
 PROJECTED_CARS, PROJECTED_VANS, PROJECTED_TRUCKS = "Personbiler", "Varebiler", "Lastbiler"
 TOTAL = "Total"
 
-# The fuels in the order of a chart's legend, and those that the report names differently.
+# Fuels, sectors and emission sources in the order of the charts' legends.
 LEGEND_ORDER = ("Øvrige", "Gas", "Diesel", "Benzin", "Brint", "Plug-in Hybrid", "El")
+SECTOR_ORDER = ("Vejtransport", "Banetransport", "Luftfart", "Søfart", "Øvrige transport")
+SOURCE_ORDER = (
+    "Grænsehandel",
+    "Personbiler",
+    "Varebiler",
+    "Lastbiler",
+    "Busser",
+    "Motorcykler",
+    "Banetransport",
+    "Indenrigs søfart",
+    "Lufttransport, indenrigs",
+    "Grønland & Færøerne",
+    "Øvrige Transport",
+)
+
+# The fuels that the report names differently.
 SERIES_NAMES = {TOTAL: ALL_FUELS, "Øvrige": "Oevrige"}
 
 # Both spellings by which the files mark an emission source as undefined.
@@ -60,11 +76,15 @@ def _panels(rows: DataFrame, panel: str, series: str, unit: int = 1) -> DataFram
 
 
 def projection_totals(projections: DataFrame, dataset: str) -> DataFrame:
-    """National stock or sales per vehicle type (``panel``), fuel (``series``) and year."""
+    """National stock or sales per vehicle type (``panel``), fuel (``series``) and year.
+
+    ``place`` is a line's place in the legend, null if it has none.
+    """
     fuel = squeeze_spaces(rename_labels("drivmiddel", SERIES_NAMES))
     is_grand_total = F.col("underkat").eqNullSafe(TOTAL) & (F.col("fuel") == ALL_FUELS)
     rows = current_rows(projections, dataset).withColumn("fuel", fuel)
-    return _panels(rows.where(~is_grand_total), "type_navn", "fuel")
+    place = ordered_category("series", [SERIES_NAMES.get(name, name) for name in LEGEND_ORDER])
+    return _panels(rows.where(~is_grand_total), "type_navn", "fuel").withColumn("place", place)
 
 
 def emissions_breakdown(projections: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -74,7 +94,10 @@ def emissions_breakdown(projections: DataFrame) -> tuple[DataFrame, DataFrame]:
         _panels(rows.where(wanted), "sektor", "type_navn", TONNES_PER_UNIT)
         for wanted in (source == TOTAL, (source != TOTAL) & ~source.rlike(UNDEFINED_SOURCE))
     )
-    return totals, details
+    return (
+        totals.withColumn("place", ordered_category("panel", SECTOR_ORDER)),
+        details.withColumn("place", ordered_category("series", SOURCE_ORDER)),
+    )
 
 
 def projection_chart_series(spark: SparkSession, input_dir: str) -> DataFrame:

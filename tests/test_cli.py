@@ -47,6 +47,9 @@ def test_a_query_is_published_under_its_name(command, tmp_path):
     command("run", "period_calendar", "--input", input_dir, "--output", output)
     assert command("show", "--output", output).startswith("period_calendar ")
     assert "2. kvt 2024" in command("show", "--output", output, "--table", "period_calendar")
+    command("export", "--output", output, "--to", tmp_path / "text")
+    (file,) = (tmp_path / "text" / "period_calendar").glob("*.csv")
+    assert file.read_text().splitlines()[1].startswith("2024M05;1;2024-05-01;")
 
 
 def test_a_refresh_logs_the_given_time(command, spark, tmp_path):

@@ -59,6 +59,19 @@ def test_the_rail_report_includes_breaches_and_reliability(spark, output, small_
     assert_matches_sql(output.read("rail_reliability_recent"), small_dir, RAIL_RELIABILITY_RECENT)
 
 
+def test_projected_lines_carry_their_place_in_the_legend(spark, tmp_path, output):
+    stock = [("bestand_kf25.csv", None, "Busser", None, fuel) for fuel in ("El", "Øvrige", "Ny")]
+    emissions = [("udledninger_kf25.csv", "Søfart", t, None, None) for t in ("Total", "Busser")]
+    rows = [(1, *line, 2030, 1.0) for line in stock + emissions]
+    JOBS["projection_report"](spark, write_tables(tmp_path / "in", projections=rows), output.path)
+
+    def places(figure: str) -> dict:
+        return dict(rows_of(output.read(figure).select("series", "place")))
+
+    assert places("bestand") == {"Oevrige": 1, "El": 7, "Ny": None}
+    assert (places("sektor_total"), places("sektor_type")) == ({"Total": 4}, {"Busser": 5})
+
+
 def test_the_loaded_stock_is_divided_by_type_and_year(spark, tmp_path, output):
     rows = [cube_row("2024M12", 1), cube_row("2025M01", None, "99999"), cube_row("?", 1, "99999")]
     input_dir = write_tables(tmp_path / "in", stock_cube=rows)
