@@ -33,28 +33,36 @@ def path_depth(spark: SparkSession, path: str) -> int:
     return file_system.makeQualified(located).depth()
 
 
-def read_text(spark: SparkSession, path: str) -> str:
+def read_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, located = _locate(spark, path)
     stream = file_system.open(located)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
+def read_text(spark: SparkSession, path: str) -> str:
+    return read_bytes(spark, path).decode()
+
+
+def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears either complete or not at all."""
     file_system, located = _locate(spark, path)
     draft = located.suffix(".draft")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not file_system.rename(draft, located):
         raise OSError(f"could not create {path}")
 
 
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    create_bytes(spark, path, text.encode())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The working folder that every executor can reach, as the session names it.
 
@@ -75,6 +83,15 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder inside the shared folder, which is removed again when the application ends."""
+    path = fresh_folder(spark, purpose)
+    file_system, located = _locate(spark, path)
+    file_system.mkdirs(located)
+    file_system.deleteOnExit(located)
+    return file_system.makeQualified(located).toString()
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
     spark = df.sparkSession
