@@ -4,12 +4,20 @@ Each query gives one row per document or vector. Long outputs such as token ids
 are reduced to SHA-256 digests, so that two runs are cheap to compare.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_bpe import encode_texts
 from fleetgauge.llm.decontamination import Decontaminator
+from fleetgauge.llm.embedding_dedup import dedupe_embeddings
 from fleetgauge.llm.language_id import fit_languages, identify_languages
+from fleetgauge.llm.licenses import scan_licenses
+from fleetgauge.llm.lm_scoring import score_documents
+from fleetgauge.llm.pii import find_personal_data
+from fleetgauge.llm.pii_mentions import SEED_PATTERNS
+from fleetgauge.llm.secret_scan import BASE_RULES, scan_secrets
 from fleetgauge.llm.simhash import simhash_groups
 from fleetgauge.llm.token_counts import count_tokens
 from fleetgauge.llm.vocabularies import tokenizer_file
@@ -37,6 +45,22 @@ def _digest(values: Column, separator: str) -> Column:
     return F.sha2(F.array_join(values, separator), 256)
 
 
+def _span_summary(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
+    """The ``base`` spans counted by kind and digested, and all spans as ``kind:start:end``."""
+
+    def written(some: Column) -> Column:
+        return F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter(base, lambda s: s["kind"] == kind)).alias(f"n_{kind}")
+
+    return [
+        *map(count_of, kinds),
+        _digest(written(base), ",").alias("base_sha256"),
+        F.array_join(written(spans), ",").alias("spans"),
+    ]
+
+
 def token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bytes and tokens of each document, and whether it overflows a context of 4,096 tokens."""
     counted = count_tokens(read_input(spark, input_dir, "documents"), tokenizer_file(PIECE_MODEL))
@@ -44,6 +68,34 @@ def token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit)
 
 
+def document_licenses(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's licence labels, where its bare phrases stand, and its best match's score."""
+    scanned = scan_licenses(read_input(spark, input_dir, "documents"))
+    found = F.col("licenses")
+    phrases = F.filter(found, lambda match: match["form"] == "phrase")
+
+    def labels(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        _count(phrases).alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        labels(phrases).alias("base_labels"),
+        labels(found).alias("labels"),
+        F.coalesce(F.array_max(found["score"]), F.lit(0.0)).alias("score"),
+    )
+
+
+def lattice_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's probability by words and by subword pieces, learned from six in seven."""
+    docs = read_input(spark, input_dir, "documents")
+    scored = score_documents(docs, tokenizer_file(PIECE_MODEL), train=~held_out(7))
+    return scored.withColumn("trained", ~F.col("trained")).withColumnRenamed("trained", "held_out")
+
+
 def token_digests() -> list[Column]:
     """The number of ``token_ids``, and digests of them and of the ``decoded`` bytes."""
     return [
@@ -60,6 +112,11 @@ def byte_bpe_round_trip(spark: SparkSession, input_dir: str) -> DataFrame:
     return encoded.select("doc_id", *token_digests())
 
 
+def embedding_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each vector's links within its label at a cosine of 0.98, and the first of its group."""
+    return dedupe_embeddings(read_input(spark, input_dir, "embeddings"), threshold=0.98)
+
+
 def simhash_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the first document of its group."""
     groups = simhash_groups(read_input(spark, input_dir, "documents"))
@@ -84,3 +141,24 @@ def document_languages(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = read_input(spark, input_dir, "documents").withColumn("held_out", held_out(4))
     predicted = identify_languages(docs, fit_languages(docs.where(~F.col("held_out"))))
     return predicted.select("doc_id", "held_out", "lang_pred", "score", "bits_per_byte")
+
+
+def personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The personal identifiers of each document, by kind and then by position."""
+    kinds = list(SEED_PATTERNS)
+
+    def of_kind(kind: str) -> Column:
+        return F.filter("pii", lambda span: span["kind"] == kind)
+
+    found = find_personal_data(read_input(spark, input_dir, "documents"))
+    found = found.withColumn("pii", F.concat(*map(of_kind, kinds)))
+    base = F.filter("pii", lambda span: ~span["learned"])
+    return found.select("doc_id", *_span_summary(F.col("pii"), base, kinds))
+
+
+def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The credentials in each document, by position."""
+    kinds = [rule.kind for rule in BASE_RULES]
+    scanned = scan_secrets(read_input(spark, input_dir, "documents"))
+    base = F.filter("secrets", lambda span: span["kind"].isin(kinds))
+    return scanned.select("doc_id", *_span_summary(F.col("secrets"), base, kinds))
