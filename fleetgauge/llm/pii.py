@@ -76,9 +76,10 @@ def find_personal_data(
     """Add ``pii``: the start, end, kind and confidence of each span, and whether it was learned.
 
     Positions are code points, the end exclusive, and spans are ordered by them. E-mail addresses,
-    IPv4 addresses, card numbers and international phone numbers are always found; ``seeds``, with
-    a ``value`` and a ``kind``, can teach further kinds. A learned value is reported wherever it
-    stands, unless it overlaps one of the former. A tie between kinds goes to the last by name.
+    IPv4 addresses, card numbers and international phone numbers are found by their form. All else
+    is learned, from context or from ``seeds``, whose ``value`` and ``kind`` can teach new kinds. A
+    learned value is reported wherever it overlaps nothing that was found by form. A tie between
+    kinds goes to the last by name.
 
     A text of any length is searched whole, and a null or empty one has no spans. Repeated rows
     repeat but add no evidence, and rows with a null or shared id get the spans of their own text.
