@@ -18,13 +18,14 @@ class KMeans:
 
     No step raises the cost, so the result is never worse than those bands. There is no random
     start, and centres are summed as decimals, so the partitioning has no effect on the result.
-    The loop ends when no centre moves further than ``tolerance``.
+    The loop ends when no centre moves further than ``tolerance``, and it is an error if that takes
+    more than ``max_steps``.
     """
 
     features: Sequence[str]
     clusters: int
     tolerance: float
-    max_steps: int = 30
+    max_steps: int = 500
 
     def assign(self, points: DataFrame, identity: str) -> DataFrame:
         """Add ``cluster``, from 0. Every step scans ``points``, so pass a stored table."""
@@ -36,8 +37,8 @@ class KMeans:
         for _ in range(self.max_steps):
             previous, centres = centres, self._means(points, self._nearest(centres))
             if all(dist(centre, previous[n]) <= self.tolerance for n, centre in centres.items()):
-                break
-        return points.withColumn("cluster", self._nearest(centres))
+                return points.withColumn("cluster", self._nearest(centres))
+        raise ArithmeticError(f"k-means did not converge in {self.max_steps} steps")
 
     def _means(self, points: DataFrame, cluster: Column) -> Centres:
         means = (F.avg(F.col(feature).cast("decimal(34,12)")) for feature in self.features)

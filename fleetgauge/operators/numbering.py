@@ -19,8 +19,9 @@ def number_rows(
     through a window. The sort is checkpointed, since its bounds come from a sample and both later
     passes must see the same slices. Keys are not null.
     """
-    # The input partition breaks ties, so that even a run of identical rows is spread out.
-    spread = df.withColumn("_origin", F.spark_partition_id()).orderBy(*keys, *order, "_origin")
+    # A row's place in the input breaks ties, so that even a run of identical rows is spread out.
+    traced = df.withColumn("_origin", F.monotonically_increasing_id())
+    spread = traced.orderBy(*keys, *order, "_origin")
     placed = checkpointed(
         spread.withColumns(
             {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}

@@ -2,7 +2,7 @@
 
 Most districts register too few cars a month to show a season or a trend of their own. The model
 therefore blends four simple forecasts, three of which borrow from the whole country, and learns
-the blend's weights from how they would have done in the two half-years before.
+the blend's weights from how they would have done in every earlier half-year.
 
 Time is cut into half-years counted back from the latest month. A month's inputs come only from
 earlier half-years, so the latest one, which is held out, cannot inform its own forecast.
@@ -22,10 +22,9 @@ from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import read_table
 
 HORIZON = 6
-TRAINING_HALF_YEARS = 2
 
-# The held-out and training half-years, and the three before them that supply their inputs.
-HISTORY_MONTHS = HORIZON * (1 + TRAINING_HALF_YEARS + 3)
+# A half-year to be forecast, and the three before it that supply its inputs.
+SPAN_MONTHS = HORIZON * (1 + 3)
 
 SIMPLE_FORECASTS = ("yearly_share", "recent_share", "own_season", "recent_level")
 
@@ -34,20 +33,23 @@ RIDGE = 1.0
 
 
 def monthly_history(cube: DataFrame, latest: Column) -> DataFrame:
-    """``actual`` for every district and recent month, 0 if missing; ``age`` counts months back.
+    """``actual`` for each month since a district's first, 0 if missing; ``age`` counts back.
 
-    A district is included if it has a count before the held-out months.
+    A district is included if it has a count before the held-out months. Its ``oldest`` month is
+    at least as far back as the inputs of those months reach.
     """
     age = F.col("age")
     cells = cube_cells(electric_cars(cube), together=["distrikt"])
-    recent = F.collect_list(F.when(age < HISTORY_MONTHS, F.struct(age, "vehicles")))
+    counts = F.map_from_entries(F.collect_list(F.struct(age, "vehicles")))
+    actual = F.zeroifnull(F.try_element_at("counts", age))
     return (
         cells.withColumn("age", month_index(latest) - month_index("period"))
         .groupBy("distrikt")
-        .agg(F.max(age).alias("oldest"), F.map_from_entries(recent).alias("counts"))
+        .agg(F.max(age).alias("oldest"), counts.alias("counts"))
         .where(F.col("oldest") >= HORIZON)
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(HISTORY_MONTHS - 1))))
-        .select("distrikt", "age", F.zeroifnull(F.try_element_at("counts", age)).alias("actual"))
+        .withColumn("oldest", F.greatest("oldest", F.lit(SPAN_MONTHS - 1)))
+        .withColumn("age", F.explode(F.sequence(F.lit(0), "oldest")))
+        .select("distrikt", "oldest", "age", actual.alias("actual"))
     )
 
 
@@ -82,12 +84,12 @@ def simple_forecasts(history: DataFrame) -> DataFrame:
     )
     return (
         _with_lookbacks(history, ["distrikt"], "own")
-        .where(F.col("age") < HORIZON * (1 + TRAINING_HALF_YEARS))
-        # The national side has at most HISTORY_MONTHS rows.
+        .where(F.col("age") - F.col("age") % HORIZON + SPAN_MONTHS - 1 <= F.col("oldest"))
+        # The national side has one row per month, and four-digit years bound those.
         .join(F.broadcast(national), "age")
         .withColumns(dict(zip(SIMPLE_FORECASTS, forecasts, strict=True)))
         .withColumn("baseline", own.same_month)
-        .drop("own", "country")
+        .drop("own", "country", "oldest")
     )
 
 

@@ -115,6 +115,25 @@ def test_clusters_keep_equal_points_together_whatever_the_partitioning(spark):
     assert len({(value, cluster) for _, value, cluster in first}) == len(set(values))
 
 
+def test_clusters_that_have_not_converged_are_an_error(spark):
+    points = frame(spark, "id int, v double", [(n, 2.0**n) for n in range(12)])
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        KMeans(["v"], clusters=3, tolerance=0, max_steps=1).assign(points, "id")
+
+
+def test_the_forecast_learns_from_the_oldest_years_too(spark, tmp_path):
+    def weights(name: str, factor: int) -> tuple:
+        months = [(year, month) for year in range(2018, 2025) for month in range(1, 13)]
+        rows = [cube_row(f"{y}M{m:02}", (m + y % 3) * factor ** (y == 2019)) for y, m in months]
+        input_dir = write_tables(tmp_path / name, registration_cube=rows)
+        JOBS["electric_registration_forecast"](spark, input_dir, f"{input_dir}/out")
+        output = OutputFolder(spark, f"{input_dir}/out")
+        assert output.read("inputs").count() == len(months) - 18
+        return tuple(output.read("model").first())
+
+    assert weights("plain", 1) != pytest.approx(weights("changed", 5))
+
+
 def test_every_held_out_month_gets_a_usable_forecast(spark, input_dir):
     result = JOBS["electric_registration_forecast"](spark, input_dir)
     assert_matches_sql(result.drop("predicted"), input_dir, sql.HELD_OUT_REGISTRATIONS)
