@@ -8,8 +8,8 @@ from datetime import datetime
 from pyspark.sql import SparkSession
 
 from fleetgauge.jobs import JOBS, SUBJECTS
-from fleetgauge.session import STREAM_SETTINGS, build_session
-from fleetgauge.sources.delimited import SEMICOLON, write_delimited
+from fleetgauge.session import build_session
+from fleetgauge.sources.delimited import SEMICOLON, line_order, write_delimited
 from fleetgauge.sources.editions import OutputFolder, publish
 from fleetgauge.sources.tables import read_table
 from fleetgauge.streaming import chargers, cubes, inbox, rail
@@ -53,7 +53,7 @@ def _run(spark: SparkSession, arguments: Namespace) -> None:
     job = JOBS[arguments.job]
     accepted = inspect.signature(job).parameters
     if "output_dir" in accepted:
-        options = {"run_time": arguments.run_time} if "run_time" in accepted else {}
+        options = {n: getattr(arguments, n) for n in ("run_time", "line_breaks") if n in accepted}
         job(spark, arguments.input, arguments.output, **options)
     else:
         publish(spark, arguments.output, arguments.job, job(spark, arguments.input))
@@ -84,9 +84,15 @@ def _show(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _export(spark: SparkSession, arguments: Namespace) -> None:
+    """Text keeps the order it was published in. Other tables are sorted by their columns."""
     edition = OutputFolder(spark, arguments.output).current()
     for name in arguments.tables or edition.tables:
-        write_delimited(edition.read(name), f"{arguments.to}/{name}", SEMICOLON)
+        table = edition.read(name)
+        if "dialect" in edition.tables[name]:
+            lines = table.withColumn("_line", line_order()).orderBy("_line").drop("_line")
+        else:
+            lines = table.orderBy(*table.columns)
+        write_delimited(lines, f"{arguments.to}/{name}", SEMICOLON)
         print(f"{name:32}{arguments.to}/{name}")
 
 
@@ -101,7 +107,7 @@ def _parser() -> ArgumentParser:
     commands.add_parser("list", help="list the jobs and streams")
 
     run = commands.add_parser("run", parents=[common], help="run a batch job")
-    run.set_defaults(action=_run, settings={})
+    run.set_defaults(action=_run)
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--input", required=True, help="the folder with the input tables")
     run.add_argument(
@@ -110,9 +116,15 @@ def _parser() -> ArgumentParser:
         default=datetime.now().replace(microsecond=0),
         help="the time that report_refresh logs (default: now)",
     )
+    run.add_argument(
+        "--no-line-breaks",
+        dest="line_breaks",
+        action="store_false",
+        help="declare that no field of the delivered text files spans lines, so they can be split",
+    )
 
     watch = commands.add_parser("watch", parents=[common], help="follow a folder of file drops")
-    watch.set_defaults(action=_watch, settings=STREAM_SETTINGS)
+    watch.set_defaults(action=_watch)
     watch.add_argument("stream", choices=STREAMS, metavar="STREAM")
     watch.add_argument("--drops", required=True, help="the folder that Parquet files arrive in")
     watch.add_argument("--input", help="the folder with the codebook, for registration_mix")
@@ -120,14 +132,14 @@ def _parser() -> ArgumentParser:
     watch.add_argument("--batch-bytes", type=int, help="cut a backlog into batches of this size")
 
     show = commands.add_parser("show", parents=[common], help="look at what was published")
-    show.set_defaults(action=_show, settings={})
+    show.set_defaults(action=_show)
     what = show.add_mutually_exclusive_group()
     what.add_argument("--table", help="print this table instead of listing them all")
     what.add_argument("--stream", choices=STREAMS, help="print this stream's result so far")
     show.add_argument("--rows", type=int, default=20)
 
     export = commands.add_parser("export", parents=[common], help="copy tables as semicolon text")
-    export.set_defaults(action=_export, settings={})
+    export.set_defaults(action=_export)
     export.add_argument("tables", nargs="*", metavar="TABLE", help="default: all of them")
     export.add_argument("--to", required=True, help="a folder that doesn't hold the tables yet")
     return parser
@@ -139,5 +151,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         _list_jobs()
         return
     given = {name: value for name, _, value in (pair.partition("=") for pair in arguments.conf)}
-    spark = build_session(master=arguments.master, settings=arguments.settings | given)
+    spark = build_session(master=arguments.master, settings=given)
     arguments.action(spark, arguments)

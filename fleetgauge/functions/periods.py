@@ -119,9 +119,13 @@ def extract_named_month(name: ColumnOrName) -> Column:
 
 
 def parse_serial_time(text: ColumnOrName) -> Column:
-    """A spreadsheet's date cell, stored as days since 30 December 1899, to the nearest second."""
+    """A spreadsheet's date cell, stored as days since 30 December 1899, to the nearest second.
+
+    Day 0 is what a spreadsheet stores for a missing date, so it gives null.
+    """
     days = parse_decimal(text)
-    seconds = F.when(days < SERIAL_DAYS_TO_YEAR_10000, F.rint(days * 86_400).cast("bigint"))
+    is_date = (days >= 1) & (days < SERIAL_DAYS_TO_YEAR_10000)
+    seconds = F.when(is_date, F.rint(days * 86_400).cast("bigint"))
     return F.timestamp_add("SECOND", seconds, F.lit("1899-12-30").cast("timestamp_ntz"))
 
 

@@ -30,11 +30,16 @@ def normalize_name(header: ColumnOrName) -> Column:
     return replace_each(underscore(F.upper(header), HEADER_SEPARATORS), LETTER_SPELLINGS)
 
 
+def sentence_case(name: ColumnOrName) -> Column:
+    """Underscores as spaces, the first character in upper case and the rest in lower."""
+    words = replace_each(name, {"_": " "})
+    return F.concat(F.upper(F.left(words, F.lit(1))), F.lower(F.substr(words, F.lit(2))))
+
+
 def humanize_label(name: ColumnOrName) -> Column:
     """A column name as readable text: ``LUKKET_KASSE`` gives ``Lukket kasse``."""
     letters = {spelling: letter for letter, spelling in LETTER_SPELLINGS.items()}
-    words = F.trim(replace_each(name, {"_": " ", **letters}))
-    return F.concat(F.upper(F.left(words, F.lit(1))), F.lower(F.substr(words, F.lit(2))))
+    return sentence_case(F.trim(replace_each(name, {"_": " ", **letters})))
 
 
 def squeeze_spaces(text: ColumnOrName) -> Column:

@@ -11,6 +11,9 @@ from fleetgauge.plans.chargers import figures as chargers
 from fleetgauge.plans.chargers.workbooks import charger_workbook_extracts
 from fleetgauge.plans.cubes import load, quality, revisions
 from fleetgauge.plans.deliveries import catalog, downloads, headers, inbox
+from fleetgauge.plans.downloads.chargers import charger_download_tables
+from fleetgauge.plans.downloads.heavy import bus_download_tables, truck_download_tables
+from fleetgauge.plans.downloads.vehicles import car_download_tables, van_download_tables
 from fleetgauge.plans.imports import extracts as import_extracts
 from fleetgauge.plans.imports import figures as imports
 from fleetgauge.plans.models import curves, forecast, peers
@@ -18,7 +21,7 @@ from fleetgauge.plans.projections import figures as projections
 from fleetgauge.plans.projections import files
 from fleetgauge.plans.rail import documents, history, rates, workbooks
 from fleetgauge.plans.rail import figures as rail
-from fleetgauge.plans.refresh import log, rebuild, staleness
+from fleetgauge.plans.refresh import log, monthly, rebuild, staleness
 from fleetgauge.plans.registrations import download, mix, sales, shares
 from fleetgauge.plans.reports.chargers import charger_report
 from fleetgauge.plans.reports.headlines import national_headlines
@@ -44,7 +47,15 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         rail_report,
         workbook_rail_report,
     ),
+    "Downloads": (
+        car_download_tables,
+        van_download_tables,
+        truck_download_tables,
+        bus_download_tables,
+        charger_download_tables,
+    ),
     "Refresh": (
+        monthly.monthly_report_update,
         rebuild.report_refresh,
         staleness.stale_reports,
         staleness.report_period_context,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import percent
+from fleetgauge.functions.periods import mark_ytd, month_label
 from fleetgauge.operators.aggregates import aggregate_to_rows, sum_where
 
 YEAR_BUCKET = "year"
@@ -43,6 +44,12 @@ def annual_with_latest(
     return buckets.where(F.col("period").isNotNull()).drop("_year")
 
 
+def bucket_label(latest_month: Column) -> Column:
+    """``2024``, ``2025*`` for a year that ``latest_month`` leaves unfinished, or ``maj 2025``."""
+    year = mark_ytd("period", latest_month)
+    return F.when(F.col("kind") == YEAR_BUCKET, year).otherwise(month_label("period"))
+
+
 def in_segments(df: DataFrame, segments: Sequence[Column]) -> DataFrame:
     """Count a row in every ``segment`` it belongs to; each column gives a name or null."""
     return df.withColumn("segment", F.explode(F.array(*segments))).where(F.isnotnull("segment"))

@@ -10,11 +10,11 @@ from fleetgauge.operators.combine import union_tagged
 from fleetgauge.operators.pick import latest
 from fleetgauge.operators.shares import YEAR_BUCKET, annual_with_latest, in_segments, share_of_total
 from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock
-from fleetgauge.plans.headlines import electric_headlines
+from fleetgauge.plans.headlines import electric_headlines, electric_stock_headlines
 from fleetgauge.sources.folders import checkpointed
 from fleetgauge.sources.tables import read_table
 
-ALL_USAGES = "all"
+ALL_USAGES, USAGE_PREFIX = "all", "use:"
 
 # Special-purpose buses count nowhere.
 SPECIAL_USAGE = "Særlig anvendelse"
@@ -39,7 +39,7 @@ def _registered(registrations: DataFrame) -> DataFrame:
 
 
 def _by_segment(buses: DataFrame, has_own_segment: Column) -> DataFrame:
-    own = F.when(has_own_segment, F.concat(F.lit("use:"), "anvendelse"))
+    own = F.when(has_own_segment, F.concat(F.lit(USAGE_PREFIX), "anvendelse"))
     return in_segments(buses, [F.lit(ALL_USAGES), own])
 
 
@@ -80,9 +80,8 @@ def new_bus_headlines(registrations: DataFrame) -> DataFrame:
 
 
 def bus_stock_headlines(stock: DataFrame) -> DataFrame:
-    """Each sender's buses this year, last year, in the base year and at the latest snapshot."""
-    snapshots = _ordinary(stock).withColumnRenamed("as_of", "period")
-    return electric_headlines(snapshots, ["sender_id"], STOCK_BASE_YEAR)
+    """Each sender's buses this year, last year, in the base year and at its own last snapshot."""
+    return electric_stock_headlines(_ordinary(stock), ["sender_id"], STOCK_BASE_YEAR)
 
 
 def bus_registration_mix(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from fleetgauge.plans.sql import (
     SHEET_KEY,
     cell_count,
     electric_headlines,
+    electric_stock_headlines,
     in_buckets,
     january,
     pct,
@@ -111,8 +112,8 @@ BUS_REGISTRATION_MIX = new_bus_mix("sender_id")
 BUS_YEAR_END_STOCK = bus_stock_mix("sender_id")
 
 BUS_HEADLINES = f"""
+SELECT 'stock' AS measure, * FROM ({electric_stock_headlines(ORDINARY_STOCK, "sender_id", 2020)})
+UNION ALL BY NAME
 SELECT 'registrations' AS measure, *
 FROM ({electric_headlines(ORDINARY_REGISTRATIONS, "period", 2021)})
-UNION ALL
-SELECT 'stock', * FROM ({electric_headlines(ORDINARY_STOCK, "as_of", 2020)})
 """

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import parse_count
@@ -55,12 +55,25 @@ def charger_capacity_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def charger_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The country's outlets in the latest month, per power class and in all, with their changes."""
+    """The country's outlets in the latest month, per power class and in all, with their changes.
+
+    The two measures of this year's monthly growth are those of :func:`charger_average_growth`.
+    """
     spliced = spliced_outlets(read_table(spark, input_dir, "charger_outlets"))
     # The total is a segment of its own, so that it stays out of the classes' shares.
     both = in_segments(monthly_outlets(spliced, ["power_class"]), [F.lit("all"), F.lit("classes")])
     name = F.when(F.col("segment") == "all", ALL_CLASSES).otherwise(F.col("power_class"))
     history = capacity_mix(both.withColumn("power_class", name), ["segment"])
+    years = Window.partitionBy("segment", "power_class").orderBy(F.year("period"))
+    december = value_where("outlets", F.month("period") == 12).over(years.rangeBetween(-1, -1))
+    this_year = years.rangeBetween(0, 0)
+    spread = F.max("outlets").over(this_year) - F.min("outlets").over(this_year)
+    history = history.withColumns(
+        {
+            "range_growth": spread / F.count("outlets").over(this_year),
+            "growth_since_december": (F.col("outlets") - december) / F.month("period"),
+        }
+    )
     newest = trailing_periods(history, ["segment"], "period", 1).drop("segment", "recency")
     return newest.withColumn("label", month_label("period"))
 

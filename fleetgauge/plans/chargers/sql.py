@@ -46,9 +46,15 @@ def capacity_mix(area: str, power_class: str = "power_class") -> str:
 CHARGER_CAPACITY_MIX = capacity_mix("omraade")
 
 CHARGER_HEADLINES = f"""
-SELECT * EXCLUDE (omraade), {month_text("period")} AS label
-FROM (({capacity_mix("'all'")}) UNION ALL ({capacity_mix("'all'", "'I alt'")}))
-QUALIFY period = max(period) OVER ()
+WITH h AS (({capacity_mix("'all'")}) UNION ALL ({capacity_mix("'all'", "'I alt'")}))
+SELECT * EXCLUDE (omraade),
+    (SELECT (max(y.outlets) - min(y.outlets)) / count(*) FROM h y
+        WHERE y.power_class = h.power_class AND year(y.period) = year(h.period)) AS range_growth,
+    (SELECT (h.outlets - d.outlets) / month(h.period) FROM h d
+        WHERE d.power_class = h.power_class AND d.period = make_date(year(h.period) - 1, 12, 1)
+    ) AS growth_since_december,
+    {month_text("period")} AS label
+FROM h WHERE period = (SELECT max(period) FROM h)
 """
 
 CARS_PER_OUTLET = f"""

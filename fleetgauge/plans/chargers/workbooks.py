@@ -1,19 +1,22 @@
-"""Read charger exports that arrive as workbooks."""
+"""Read charger exports that arrive as workbooks, and add them to the table of outlets."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions.categories import recode
 from fleetgauge.functions.periods import parse_serial_time
-from fleetgauge.operators.sheets import cell_at, column_named, promote_header, sheet_rows
+from fleetgauge.operators.pick import set_aside
+from fleetgauge.operators.sheets import FILE, cell_at, column_named, promote_header, sheet_rows
 from fleetgauge.plans.chargers.exports import MAIN, SUPPLEMENT
-from fleetgauge.sources.editions import publish
-from fleetgauge.sources.tables import read_table
+from fleetgauge.plans.deliveries.inbox import VERSION, read_inbox, store_decoded
+from fleetgauge.sources.editions import Edition, OutputFolder
+from fleetgauge.sources.folders import stored
+from fleetgauge.sources.tables import RawTable
 
-CHARGER_FOLDER = "Ladestander"
-HEADER_ROW = 3
+OUTLETS = "charger_outlets"
 
-# What the name of a supplementary export contains.
-SUPPLEMENT_MARK = "_prew"
+# The export that each file name stands for.
+EXPORT_FILES = {"kommuner_ladeeffekt.xlsx": MAIN, "kommuner_ladeeffekt_prew.xlsx": SUPPLEMENT}
 
 # The normalised header under which each column is found.
 HEADINGS = {
@@ -27,18 +30,22 @@ HEADINGS = {
 
 
 def outlets_from_cells(cells: DataFrame) -> DataFrame:
-    """The rows of decoded charger workbooks, in the columns of the table ``charger_outlets``.
+    """The rows of decoded exports: their file's version, then the columns of ``charger_outlets``.
 
-    Columns are found by name, so they may move. One that a sheet lacks is null, and a sheet
-    without a column of outlets is ignored. The sender is the district.
+    Only the first sheet counts. Its header is the first row that names the month column, and it
+    must name the outlets too. Other columns may move, or be missing and then null. The sender is
+    the district.
     """
+    wanted = cells.where((F.col("sheet_no") == 1) & F.col("file_name").isin(*EXPORT_FILES))
+    # Each version of a file is read as a sheet of its own.
+    rows = sheet_rows(wanted.withColumn("sheet", F.col("modified_at").cast("string")))
+    is_header = F.exists(F.map_values("cells"), lambda c: F.upper(c) == HEADINGS["yearmonthshort"])
     places = {name: column_named("cells", heading) for name, heading in HEADINGS.items()}
-    rows = sheet_rows(cells.where(F.col("row_no") >= HEADER_ROW))
-    body = promote_header(rows, F.col("row_no") == HEADER_ROW, **places)
-    export = F.when(F.col("file_name").contains(SUPPLEMENT_MARK), SUPPLEMENT).otherwise(MAIN)
+    body = promote_header(rows, is_header, **places)
     return body.where(F.isnotnull("sum_af_outlets")).select(
+        *VERSION,
         cell_at("site_id").try_cast("bigint").alias("site_id"),
-        export.alias("export_name"),
+        recode("file_name", EXPORT_FILES).alias("export_name"),
         parse_serial_time(cell_at("yearmonthshort")).alias("yearmonthshort"),
         cell_at("region_navn").alias("region_navn"),
         cell_at("omraade").alias("omraade"),
@@ -48,9 +55,52 @@ def outlets_from_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def _skipped_sheets(cells: DataFrame, usable: DataFrame) -> DataFrame:
+    reason = (
+        F.when(~F.col("file_name").isin(*EXPORT_FILES), "not the name of an export")
+        .when(F.col("sheet_no") > 1, "not the first sheet")
+        .otherwise("no header, or no dated row below it")
+    )
+    used = usable.withColumn("sheet_no", F.lit(1))
+    sheets = cells.select(*used.columns, "sheet").distinct()
+    return sheets.join(used, used.columns, "left_anti").withColumn("reason", reason)
+
+
+def _newest_exports(edition: Edition, previous: Edition | None, files: DataFrame) -> DataFrame:
+    """Store the dated rows of each file's newest usable version, from this run or an earlier."""
+    cells = store_decoded(edition, files)["cells"]
+    rows = stored(outlets_from_cells(cells), "export-rows")
+    dated = rows.where(F.isnotnull("yearmonthshort"))
+    skipped = _skipped_sheets(cells, dated.select(*VERSION).distinct())
+    if previous:
+        earlier = previous.read("exports")
+        unseen = dated.join(earlier.select(*VERSION).distinct(), list(VERSION), "left_anti")
+        dated = earlier.union(unseen)
+    newest = dated.groupBy(*FILE).agg(F.max("modified_at").alias("modified_at"))
+    tables = {
+        "exports": dated.join(newest, list(VERSION), "left_semi"),
+        "skipped": skipped,
+        "undated": set_aside(rows, F.isnull("yearmonthshort"), "no month"),
+    }
+    return edition.write_all(tables)["exports"].drop(*VERSION)
+
+
 def charger_workbook_extracts(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store the rows of the workbooks in the charger folder as the table ``charger_outlets``."""
-    cells = read_table(spark, input_dir, "sheet_cells").where(F.col("folder") == CHARGER_FOLDER)
-    return publish(spark, output_dir, "charger_outlets", outlets_from_cells(cells))
+    """Decode the charger workbooks, and return the dated rows of each export's newest version.
+
+    The published ``charger_outlets`` holds these rows and the raw table's for all other sites, so
+    no delivery can blank it. Unreadable files go to ``quarantine``, unusable sheets to ``skipped``
+    and rows without a month, such as totals, to ``undated``. None of those replaces an export.
+    """
+    output = OutputFolder.for_job(spark, "charger_workbook_extracts", output_dir)
+    raw = RawTable(spark, input_dir, OUTLETS)
+    with output.new_edition() as edition:
+        files = read_inbox(spark, input_dir, "charger_workbooks")
+        exports = _newest_exports(edition, output.previous(edition), files)
+        delivered = exports.select("site_id", "export_name").distinct()
+        others = raw.rows().join(delivered, delivered.columns, "left_anti")
+        edition.write(OUTLETS, exports.unionByName(others))
+        raw.mark_merged(edition)
+    return exports

@@ -86,21 +86,39 @@ def _reported(cube: DataFrame, keep_suppressed: bool) -> DataFrame:
 
 @dataclass(frozen=True)
 class CubeCalendar:
-    """The last month with a count in each year of a cube, as (year, month) in order.
+    """The months in which a cube has a count, as (year, month) in order.
 
     It is looked up before a figure is planned, so that the figure's months are constants by which
     the scan can skip files and row groups. Four-digit years bound its size.
     """
 
-    year_ends: tuple[tuple[int, int], ...]
+    months: tuple[tuple[int, int], ...]
 
     @classmethod
     def of(cls, cube: DataFrame, keep_suppressed: bool = False) -> "CubeCalendar":
-        year, month = code_parts("tid")
         codes = _reported(cube, keep_suppressed).select("tid").distinct()
-        valid = F.collect_list(F.when(month.isNotNull(), F.array(year, month)))
-        (in_order,) = codes.agg(F.sort_array(valid)).first()
-        return cls(tuple(dict(in_order).items()))
+        return cls._gather(codes, *code_parts("tid"))
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame) -> "CubeCalendar":
+        """The calendar of rows that are dated in ``period``."""
+        return cls._gather(counts, F.year("period"), F.month("period"))
+
+    @classmethod
+    def _gather(cls, rows: DataFrame, year: Column, month: Column) -> "CubeCalendar":
+        valid = F.collect_set(F.when(month.isNotNull(), F.struct(year, month)))
+        (in_order,) = rows.agg(F.sort_array(valid)).first()
+        return cls(tuple(map(tuple, in_order)))
+
+    @property
+    def year_ends(self) -> list[tuple[int, int]]:
+        """The last month of each year."""
+        return list(dict(self.months).items())
+
+    def undated_rows(self, cube: DataFrame) -> DataFrame:
+        """Like :func:`undated_rows`, but Parquet can skip row groups with only the known months."""
+        known = F.col("tid").isin([f"{year:04d}M{month:02d}" for year, month in self.months])
+        return undated_rows(cube.where(~known | F.isnull("tid")))
 
     @property
     def year(self) -> Column:
@@ -156,6 +174,16 @@ def pooled_counts(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
     return unfold_years(sum_folded(folded_cells(cube, *keys), keys), "vehicles")
 
 
+def pooled_slice(cube: DataFrame, in_slice: Column, keys: Sequence[str]) -> DataFrame:
+    """The :func:`pooled_counts` of a slice, plus a row without keys for each month of the rest.
+
+    One pass thus gives both a figure's counts and the calendar of the whole cube.
+    """
+    codes = (F.when(in_slice, F.col(code)).alias(code) for code in _series_columns(cube, keys))
+    count = F.when(in_slice, F.col("indhold")).otherwise(0).alias("indhold")
+    return pooled_counts(cube.where(F.isnotnull("indhold")).select(*codes, "tid", count), keys)
+
+
 def fuel_group(label: str, keep_total: bool) -> Column:
     """The fuel group of a codebook label. Unlisted and missing labels are "other"."""
     named = [words.PETROL, words.DIESEL, words.ELECTRIC, *([words.ALL_FUELS] if keep_total else [])]

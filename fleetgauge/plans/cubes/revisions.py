@@ -1,17 +1,21 @@
 """Corrections to the stock cube: preview them, and merge them into the stored cube."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import code_parts, format_period
 from fleetgauge.operators.combine import union_padded
 from fleetgauge.operators.yearfold import fold_years, unfold_years
+from fleetgauge.parallel import run_together
 from fleetgauge.plans.cubes.cells import CELL, SERIES, dated_rows, scan_cube, undated_rows
 from fleetgauge.plans.vocabulary import ALL_USES
-from fleetgauge.sources.editions import OutputFolder
-from fleetgauge.sources.keyed import KeyedTable
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.editions import Edition, OutputFolder
+from fleetgauge.sources.folders import stored
+from fleetgauge.sources.tables import RawTable, read_table
 
+CUBE, REVISIONS = "stock_cube", "cube_revisions"
 CONTENT = ("omraade", "indhold", "hentet")
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
@@ -37,44 +41,78 @@ def winning_versions(rows: DataFrame) -> DataFrame:
     return best.select(*cell, "best.omraade", "best.version.indhold", "best.version.hentet")
 
 
-def revised_cells(stored: DataFrame, winners: DataFrame) -> DataFrame:
-    """The winning revisions that add a cell to ``stored`` or beat its version there."""
-    old = stored.withColumnsRenamed({c: f"old_{c}" for c in (*CONTENT, "action")})
-    # Narrowing the cube to the revised cells first lets Spark leave it in place when they are few.
-    touched = old.join(winners, list(CELL), "left_semi")
-    is_new = F.isnull("old_action")
-    action = F.when(is_new | (F.col("old_action") == INSERTED), INSERTED).otherwise(UPDATED)
+def changed_cells(cube: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The arrivals that add a cell to ``cube`` or beat its version there, with ``old_action``."""
+    old = cube.withColumnsRenamed({c: f"old_{c}" for c in (*CONTENT, "action")})
+    # Narrowing the cube to the arriving cells first lets Spark leave it in place when they are few.
+    touched = old.join(arrivals, list(CELL), "left_semi")
     return (
-        winners.join(touched, list(CELL), "left")
-        .where(is_new | (version() > version("old_")))
-        .select(*CELL, *CONTENT, action.alias("action"))
+        arrivals.join(touched, list(CELL), "left")
+        .where(F.isnull("old_action") | (version() > version("old_")))
+        .select(*CELL, *CONTENT, "old_action")
     )
 
 
+def _months(cells: DataFrame) -> list[str]:
+    """The valid month codes in use; four-digit years bound their number."""
+    return sorted(tid for (tid,) in dated_rows(cells).select("tid").distinct().collect())
+
+
+def _write_cube(edition: Edition, previous: Edition, arrivals: DataFrame, action: Column) -> None:
+    """Write the months in which ``arrivals``, one row per cell, change anything."""
+    cube = previous.read(CUBE)
+    # Once stored, arrivals and changes have a known size, by which Spark chooses how to join them.
+    changes = changed_cells(cube, stored(arrivals, "arrivals"))
+    changes = edition.write("changes", changes.select(*CELL, *CONTENT, action.alias("action")))
+    months = _months(changes)
+    unchanged = cube.where(F.col("tid").isin(months)).join(changes, list(CELL), "left_anti")
+    edition.replace_divisions(CUBE, unchanged.unionByName(changes), "tid", months, previous)
+
+
+def _take_in(output: OutputFolder, raw: RawTable, source: str, rows: DataFrame) -> None:
+    """Publish the cube with the ``rows`` of one input table merged in or quarantined."""
+    with output.new_edition() as edition:
+        previous = output.previous(edition)
+        reason = F.concat("reason", F.lit(f" in {source}"))
+        rejected = undated_rows(rows).withColumn("reason", reason)
+        if previous is None:
+            cells = distinct_cells(rows).withColumn("action", F.lit(KEPT))
+            write = partial(edition.replace_divisions, CUBE, cells, "tid", _months(rows), None)
+        else:
+            earlier = previous.read("quarantine")
+            rejected = earlier.union(rejected.exceptAll(earlier))
+            if source == CUBE:
+                arrivals, action = distinct_cells(rows), F.lit(KEPT)
+            else:
+                action = F.when(F.col("old_action") != INSERTED, UPDATED).otherwise(INSERTED)
+                arrivals = winning_versions(rows)
+            write = partial(_write_cube, edition, previous, arrivals, action)
+        run_together(output.spark, [write, partial(edition.write, "quarantine", rejected)])
+        raw.mark_merged(edition)
+
+
+def merge_revisions(output: OutputFolder, input_dir: str) -> DataFrame:
+    """Bring the cube in ``output`` up to date with both input tables, and return it."""
+    raw = RawTable(output.spark, input_dir, CUBE)
+    revisions = read_table(output.spark, input_dir, REVISIONS)
+    if (rows := raw.unmerged(next(output.editions(), None))) is not None:
+        _take_in(output, raw, CUBE, rows)
+    _take_in(output, raw, REVISIONS, revisions)
+    return output.read(CUBE)
+
+
 def cube_revision_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Upsert corrections and new months into the stored stock cube; the latest fetch wins.
 
-    The first run stores ``stock_cube``. Every run then writes only the cells that
-    ``cube_revisions`` changes, so it can be repeated, or fed the revisions in any batches.
-    ``action`` compares a cell with the cube as first stored.
+    The first run stores ``stock_cube`` by month, and a later one takes it in again if its files
+    have changed. Only the months in which a cell changes are rewritten, so a run can be repeated,
+    or fed the revisions in any batches. ``action`` says what the revisions did to a cell, and
+    ``quarantine`` holds the rejected rows of both tables from all runs.
     """
     output = OutputFolder.for_job(spark, "cube_revision_merge", output_dir)
-    table = KeyedTable(output, "stock_cube", CELL)
-    if not table.exists():
-        cube = read_table(spark, input_dir, "stock_cube")
-        with output.new_edition() as edition:
-            table.upsert(edition, distinct_cells(cube).withColumn("action", F.lit(KEPT)))
-            edition.write("quarantine", undated_rows(cube))
-    revisions = read_table(spark, input_dir, "cube_revisions")
-    with output.new_edition() as edition:
-        # Once stored, the winners have a known size, by which Spark chooses how to join them.
-        winners = edition.write_all(
-            {"revisions": winning_versions(revisions), "quarantine": undated_rows(revisions)}
-        )["revisions"]
-        table.upsert(edition, revised_cells(table.read(), winners))
-    return table.read().drop("omraade")
+    return merge_revisions(output, input_dir).drop("omraade")
 
 
 def revision_impact(spark: SparkSession, input_dir: str) -> DataFrame:

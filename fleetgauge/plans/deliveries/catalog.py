@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.periods import extract_date_range, extract_month_end
 from fleetgauge.operators.pick import dedupe_first
 from fleetgauge.operators.sheets import FILE, SHEET, sheet_rows
+from fleetgauge.sources.folders import stored
 from fleetgauge.sources.tables import read_table
 
 # The delivery folders. Rail operators have a subfolder per year.
@@ -86,8 +87,13 @@ def last_of_each_year(files: DataFrame) -> DataFrame:
 
 
 def rows_of_files(cells: DataFrame, files: DataFrame) -> DataFrame:
-    """The worksheet rows of the chosen files, each with its file's ``as_of``."""
-    return sheet_rows(cells).join(files.select(*FILE, "as_of"), list(FILE))
+    """The worksheet rows of the chosen files, each with its file's ``as_of``.
+
+    The choice is stored first, so Spark knows its size. While it is small enough to broadcast,
+    the cells of the other files are dropped as they are read.
+    """
+    chosen = stored(files.select(*FILE, "as_of"), "chosen-files")
+    return sheet_rows(cells.join(chosen, list(FILE)))
 
 
 def skipped_sheets(

@@ -5,26 +5,28 @@ from pyspark.sql import functions as F
 
 from fleetgauge.operators.aggregates import known_sum
 from fleetgauge.operators.sheets import FILE, SHEET
+from fleetgauge.sources import workbooks
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.folders import exists
-from fleetgauge.sources.tables import read_table, table_path
-from fleetgauge.sources.workbooks import decode_workbooks, scan_workbook_tree
+from fleetgauge.sources.tables import RawTable, read_table, table_path
 
 VERSION = (*FILE, "modified_at")
+STORE = "sheet_cells"
 
 
-def read_inbox(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Each delivered version once: from the table ``workbook_files`` or a folder tree so named."""
-    if exists(spark, table_path(input_dir, "workbook_files")):
-        return read_table(spark, input_dir, "workbook_files").dropDuplicates(list(VERSION))
-    return scan_workbook_tree(spark, f"{input_dir}/workbook_files")
+def read_inbox(spark: SparkSession, input_dir: str, name: str = "workbook_files") -> DataFrame:
+    """Each delivered version once: from the table ``name``, or else a folder tree so named."""
+    if not exists(spark, table_path(input_dir, name)):
+        return workbooks.scan_workbook_tree(spark, f"{input_dir}/{name}")
+    files = workbooks.with_origin(read_table(spark, input_dir, name))
+    return workbooks.fetch_files(files, workbooks.first_copies(files, VERSION))
 
 
 def store_decoded(edition: Edition, files: DataFrame) -> dict[str, DataFrame]:
     """Decode each file once into the edition's tables ``cells`` and ``quarantine``."""
     return edition.write_split(
         "decoded",
-        decode_workbooks(files),
+        workbooks.decode_workbooks(files),
         table=F.when(F.isnull("reason"), "cells").otherwise("quarantine"),
         columns={
             "cells": [*VERSION, "sheet_no", "sheet", "row_no", "col_no", "cell"],
@@ -54,24 +56,54 @@ def file_sizes(cells: DataFrame) -> DataFrame:
     )
 
 
+def _starting_point(previous: Edition | None, raw: RawTable) -> DataFrame:
+    """The stored cells. Changed raw cells replace their files, unless the inbox has done so."""
+    cells, file = raw.unmerged(previous), list(FILE)
+    if previous is None:
+        return cells
+    if cells is None:
+        return previous.read(STORE)
+    cells = cells.join(previous.read("deliveries"), file, "left_anti")
+    return previous.read(STORE).join(cells.select(*file).distinct(), file, "left_anti").union(cells)
+
+
+def merge_inbox(output: OutputFolder, input_dir: str) -> Edition:
+    """Publish the cells in ``output`` with the inbox merged in, and return that edition."""
+    raw, file = RawTable(output.spark, input_dir, STORE), list(FILE)
+    with output.new_edition() as edition:
+        previous = output.previous(edition)
+        store = _starting_point(previous, raw)
+        decoded = store_decoded(edition, read_inbox(output.spark, input_dir))["cells"]
+        known = store.select(*file).distinct().withColumn("action", F.lit("replaced"))
+        newest = decoded.groupBy(*file).agg(F.max("modified_at").alias("modified_at"))
+        newest = newest.join(known, file, "left").fillna({"action": "added"})
+        earlier = previous.read("deliveries") if previous else newest.limit(0)
+        compared = newest.join(earlier.toDF(*file, "merged_at", "first_action"), file, "left")
+        is_newer = F.isnull("merged_at") | (F.col("modified_at") > F.col("merged_at"))
+        action = F.coalesce("first_action", "action").alias("action")
+        accepted = edition.write("accepted", compared.where(is_newer).select(*VERSION, action))
+
+        delivered = decoded.join(accepted, list(VERSION), "left_semi").select(*store.columns)
+        edition.write_all(
+            {
+                STORE: store.join(accepted, file, "left_anti").unionByName(delivered),
+                "deliveries": earlier.join(accepted, file, "left_anti").unionByName(accepted),
+            }
+        )
+        raw.mark_merged(edition)
+    return edition
+
+
 def workbook_inbox_merge(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish ``sheet_cells`` with the inbox merged in, and say what became of each file.
 
     A file's newest readable version replaces the stored file whole, so cells that a correction
-    removed are gone. An unreadable delivery changes nothing.
+    removed are gone. ``deliveries`` remembers which version that is, so an older or unreadable
+    one changes nothing, in this run or a later one. ``action`` compares a file with the raw cells.
     """
-    store, file = read_table(spark, input_dir, "sheet_cells"), list(FILE)
-    with OutputFolder.for_job(spark, "workbook_inbox_merge", output_dir).new_edition() as edition:
-        decoded = store_decoded(edition, read_inbox(spark, input_dir))["cells"]
-        newest = decoded.groupBy(*file).agg(F.max("modified_at").alias("modified_at"))
-        known = store.select(*file).distinct().withColumn("action", F.lit("replaced"))
-        deliveries = edition.write(
-            "deliveries", newest.join(known, file, "left").fillna({"action": "added"})
-        )
-        delivered = decoded.join(deliveries, list(VERSION), "left_semi").select(*store.columns)
-        untouched = store.join(deliveries, file, "left_anti")
-        merged = edition.write("sheet_cells", untouched.unionByName(delivered))
-    summary = file_sizes(merged).join(deliveries, file, "left").fillna({"action": "kept"})
-    return summary.select(*file, "action", "sheets", "cells", "chars")
+    output = OutputFolder.for_job(spark, "workbook_inbox_merge", output_dir)
+    edition = merge_inbox(output, input_dir)
+    summary = file_sizes(edition.read(STORE)).join(edition.read("deliveries"), list(FILE), "left")
+    return summary.fillna({"action": "kept"}).select(*FILE, "action", "sheets", "cells", "chars")

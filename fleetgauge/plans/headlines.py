@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import percent
-from fleetgauge.operators.aggregates import headline_kpis
+from fleetgauge.operators.aggregates import aggregate_to_rows, headline_kpis, known_sum
 from fleetgauge.operators.pick import latest
 from fleetgauge.plans.vocabulary import is_electric
 
@@ -14,7 +14,7 @@ from fleetgauge.plans.vocabulary import is_electric
 def electric_headlines(counts: DataFrame, keys: Sequence[str], base_year: int) -> DataFrame:
     """Total and electric ``vehicles`` this year, last year, in a base year and the latest period.
 
-    ``counts`` is a flow, or a stock with one ``period`` per key and year. It is read twice.
+    ``counts`` is a flow, so a period without rows counts as 0. It is read twice.
     """
     year, vehicles = F.year("period"), F.col("vehicles")
     totals = headline_kpis(
@@ -29,3 +29,33 @@ def electric_headlines(counts: DataFrame, keys: Sequence[str], base_year: int) -
         measures={"total": vehicles, "electric": F.when(is_electric(), vehicles)},
     )
     return totals.withColumn("electric_share", percent("electric", "total", digits=1))
+
+
+def electric_stock_headlines(stock: DataFrame, keys: Sequence[str], base_year: int) -> DataFrame:
+    """The same four scopes for a stock, each with the day ``as_of`` that it was counted.
+
+    ``stock`` holds one snapshot per key and year, whose parts may bear different days. A year
+    without a snapshot is unknown and gives null. The latest period is each key's own last
+    snapshot, however far it lags. ``stock`` is read twice.
+    """
+    snapshot = {
+        "as_of": F.max("as_of"),
+        "total": F.sum("vehicles"),
+        "electric": known_sum("vehicles", is_electric()),
+    }
+    yearly = stock.groupBy(*keys, F.year("as_of").alias("aar")).agg(
+        *(value.alias(name) for name, value in snapshot.items())
+    )
+    year, this_year = F.col("aar"), F.col("this_year")
+    scopes = {
+        "this_year": F.when(year == this_year, year),
+        "last_year": F.when(year == this_year - 1, year),
+        "base_year": F.when(year == base_year, year),
+        "latest_period": year,
+    }
+    rows = [
+        {"scope": F.lit(scope), **{name: F.max_by(name, years) for name in snapshot}}
+        for scope, years in scopes.items()
+    ]
+    totals = aggregate_to_rows(yearly.withColumn("this_year", latest(yearly, "aar")), keys, rows)
+    return totals.withColumn("electric_share", percent("electric", "total", digits=1))

@@ -3,8 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.operators.pick import latest
+from fleetgauge.operators.series import MonthlySeries
 from fleetgauge.operators.shares import annual_with_latest, share_of_total
 from fleetgauge.plans.headlines import electric_headlines
 from fleetgauge.plans.imports.extracts import import_flow
@@ -26,6 +28,15 @@ def import_headlines(flow: DataFrame) -> DataFrame:
     return electric_headlines(flow, ["sender_id"], BASE_YEAR)
 
 
+def import_growth(flow: DataFrame) -> DataFrame:
+    """Each sender's imports in every finished year, and their growth on the year before."""
+    year = F.trunc("period", "year").alias("period")
+    yearly = flow.groupBy("sender_id", year).agg(F.sum("vehicles").alias("total"))
+    growth = MonthlySeries(["sender_id"]).pct_change("total", 12)
+    is_finished = F.add_months("period", 11) <= latest(flow, "period")
+    return yearly.where(is_finished).withColumn("growth_pct", growth)
+
+
 def used_import_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Used-car imports and fuel shares per sender, by year and for the latest delivery."""
     flow = import_flow(read_table(spark, input_dir, "sheet_cells"))

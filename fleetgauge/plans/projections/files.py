@@ -1,5 +1,7 @@
 """Load the projection from the text files it is delivered in."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,14 +18,16 @@ FILE_SCHEMA = (
 
 
 def projection_files_load(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, line_breaks: bool = True
 ) -> DataFrame:
     """Store the current edition's comma-separated files, and summarise them per district.
 
     ``input_dir`` holds one file or folder per dataset, such as ``bestand_kf25.csv``. Each dataset
     gets its own folder in the table ``datasets``. Lines that don't fit go to ``quarantine``.
+    Declare ``line_breaks=False`` if no field holds one; large files are then read in parallel.
     """
-    lines = scan_family(spark, input_dir, CURRENT_EDITION, FILE_SCHEMA, COMMA)
+    dialect = replace(COMMA, line_breaks=line_breaks)
+    lines = scan_family(spark, input_dir, CURRENT_EDITION, FILE_SCHEMA, dialect)
     with OutputFolder.for_job(spark, "projection_files_load", output_dir).new_edition() as edition:
         stored = edition.write_split(
             "loaded",

@@ -1,5 +1,7 @@
 """The long table of rail rates: read it, reduce it to one value per month, and export it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,11 +25,15 @@ LONG_DISTANCE, SUBURBAN = "fjern_og_regionaltog", "s_tog"
 RENAMED_STOCK = {"IC1-vogne": "IC1"}
 
 
-def read_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The table ``rail_rates``, or else the headed semicolon files at ``rail_rates.csv``."""
+def read_rates(spark: SparkSession, input_dir: str, line_breaks: bool = True) -> DataFrame:
+    """The table ``rail_rates``, or else the headed semicolon files at ``rail_rates.csv``.
+
+    Declare ``line_breaks=False`` if no field holds one; large files are then read in parallel.
+    """
     if exists(spark, table_path(input_dir, "rail_rates")):
         return read_table(spark, input_dir, "rail_rates")
-    return scan_delimited(spark, f"{input_dir}/rail_rates.csv", SCHEMAS["rail_rates"], SEMICOLON)
+    dialect = replace(SEMICOLON, line_breaks=line_breaks)
+    return scan_delimited(spark, f"{input_dir}/rail_rates.csv", SCHEMAS["rail_rates"], dialect)
 
 
 def _values(rates: DataFrame, dataset: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import percent
-from fleetgauge.functions.periods import mark_ytd, month_label, quarter_is_complete
+from fleetgauge.functions.periods import quarter_is_complete
 from fleetgauge.operators.aggregates import headline_kpis, known_sum, strict_sum
-from fleetgauge.operators.shares import YEAR_BUCKET, annual_with_latest, share_of_total
+from fleetgauge.operators.shares import annual_with_latest, bucket_label, share_of_total
 from fleetgauge.operators.yearfold import unfold_years
 from fleetgauge.plans.cubes.cells import CubeCalendar, folded_cells, pooled_counts, with_fuel
 from fleetgauge.plans.vocabulary import BASE_YEAR, is_electric, is_fossil
@@ -23,9 +23,7 @@ def fuel_mix(
     """Vehicles and fuel shares per year and for the latest month, from counts by ``driv``."""
     by_fuel = with_fuel(counts, codebook)
     buckets = annual_with_latest(by_fuel, [*keys, "fuel"], ["vehicles"], latest_month)
-    label = F.when(F.col("kind") == YEAR_BUCKET, mark_ytd("period", latest_month)).otherwise(
-        month_label("period")
-    )
+    label = bucket_label(latest_month)
     bucket = [*keys, "kind", "period"]
     share = share_of_total("vehicles", bucket, digits=1)
     return buckets.select(*bucket, "fuel", label.alias("label"), "vehicles", share.alias("share"))

@@ -8,9 +8,9 @@ from fleetgauge.operators.series import with_net_change
 from fleetgauge.plans.chargers import exports
 from fleetgauge.plans.chargers.figures import monthly_outlets
 from fleetgauge.plans.cubes.cells import electric_cars, from_month, pooled_counts
+from fleetgauge.plans.reports.layout import Figures, Inputs, publish_figures
 from fleetgauge.plans.vocabulary import FIRST_REPORT_YEAR
-from fleetgauge.sources.editions import OutputFolder
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.editions import Edition
 
 # The column of each power class.
 CLASS_COLUMNS = {
@@ -22,30 +22,32 @@ def _at_month_end(figure: DataFrame) -> DataFrame:
     return figure.select(F.last_day("period").alias("month_end"), *figure.drop("period").columns)
 
 
+def charger_figures(edition: Edition, read: Inputs) -> Figures:
+    rows, cube = read("charger_outlets"), from_month(read("stock_cube"), FIRST_REPORT_YEAR)
+    stored = edition.write_all(
+        {
+            "monthly_outlets": monthly_outlets(exports.spliced_outlets(rows), ["power_class"]),
+            "monthly_electric_cars": pooled_counts(electric_cars(cube), []),
+            "quarantine": exports.undated_outlets(rows),
+        }
+    )
+    by_class = stored["monthly_outlets"]
+    totals = monthly_outlets(by_class, [])
+    wide = by_class.groupBy("period").pivot("power_class", list(CLASS_COLUMNS)).sum("outlets")
+    cars = stored["monthly_electric_cars"].withColumnRenamed("vehicles", "electric_cars")
+    per_outlet = ratio_join(cars, totals, ["period"], "cars_per_outlet", digits=2, how="right")
+    return edition.write_all(
+        {
+            "totals": _at_month_end(with_net_change(totals, [], "outlets")),
+            "power_classes": _at_month_end(wide.withColumnsRenamed(CLASS_COLUMNS)),
+            "cars_per_outlet": _at_month_end(per_outlet.drop("outlets")),
+        }
+    )
+
+
 def charger_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the charger report: monthly outlets, their power classes and cars per outlet."""
-    rows = read_table(spark, input_dir, "charger_outlets")
-    cube = from_month(read_table(spark, input_dir, "stock_cube"), FIRST_REPORT_YEAR)
-    with OutputFolder.for_job(spark, "charger_report", output_dir).new_edition() as edition:
-        stored = edition.write_all(
-            {
-                "monthly_outlets": monthly_outlets(exports.spliced_outlets(rows), ["power_class"]),
-                "monthly_electric_cars": pooled_counts(electric_cars(cube), []),
-                "quarantine": exports.undated_outlets(rows),
-            }
-        )
-        by_class = stored["monthly_outlets"]
-        totals = monthly_outlets(by_class, [])
-        wide = by_class.groupBy("period").pivot("power_class", list(CLASS_COLUMNS)).sum("outlets")
-        cars = stored["monthly_electric_cars"].withColumnRenamed("vehicles", "electric_cars")
-        per_outlet = ratio_join(cars, totals, ["period"], "cars_per_outlet", digits=2, how="right")
-        figures = edition.write_all(
-            {
-                "totals": _at_month_end(with_net_change(totals, [], "outlets")),
-                "power_classes": _at_month_end(wide.withColumnsRenamed(CLASS_COLUMNS)),
-                "cars_per_outlet": _at_month_end(per_outlet.drop("outlets")),
-            }
-        )
+    figures = publish_figures(spark, input_dir, output_dir, charger_figures)
     return (
         figures["totals"]
         .join(figures["power_classes"], "month_end")

@@ -10,21 +10,21 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.periods import format_period
+from fleetgauge.functions.periods import format_period, month_start
 from fleetgauge.parallel import run_together
 from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock
 from fleetgauge.plans.buses.figures import bus_stock_headlines, new_bus_headlines
 from fleetgauge.plans.cubes.cells import pooled_counts
 from fleetgauge.plans.imports.extracts import import_flow
-from fleetgauge.plans.imports.figures import import_headlines
+from fleetgauge.plans.imports.figures import import_growth, import_headlines
 from fleetgauge.plans.registrations.mix import registration_headlines
 from fleetgauge.plans.registrations.sales import best_sales_year
-from fleetgauge.plans.registrations.shares import record_electric_month
+from fleetgauge.plans.registrations.shares import record_electric_month, van_usage_shares
 from fleetgauge.plans.reports.layout import over_all_senders, stack_figures
 from fleetgauge.plans.stock import changes
-from fleetgauge.plans.stock.snapshots import stock_growth_since_base
+from fleetgauge.plans.stock.snapshots import stock_growth_since_base, van_stock_shares
+from fleetgauge.plans.trucks import figures as trucks
 from fleetgauge.plans.trucks.extracts import truck_counts
-from fleetgauge.plans.trucks.figures import truck_key_figures
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.tables import read_table, table_path
 
@@ -35,6 +35,7 @@ CUBE_JOBS = (
     registration_headlines,
     record_electric_month,
     stock_growth_since_base,
+    van_stock_shares,
     changes.fastest_growth_year,
     changes.months_below_prior_year,
     changes.stock_change_records,
@@ -42,6 +43,7 @@ CUBE_JOBS = (
 
 # Each figure's quoted columns, with the column that dates the number, if any.
 _ELECTRIC = dict.fromkeys(["total", "electric", "electric_share"])
+_ELECTRIC_STOCK = dict.fromkeys(_ELECTRIC, "as_of")
 QUOTED: dict[str, Mapping[str, str | None]] = {
     "registration_headlines": {**_ELECTRIC, "fossil_share": None},
     "record_electric_month": {"share": "period"},
@@ -53,17 +55,25 @@ QUOTED: dict[str, Mapping[str, str | None]] = {
     "stock_change_records": {"lowest_change": "lowest_period", "highest_change": "highest_period"},
     "peak_sales_year": dict.fromkeys(["peak_year", "peak_total", "last_year_total"]),
     "used_imports": _ELECTRIC,
+    "used_import_growth": dict.fromkeys(["total", "growth_pct"], "period"),
+    "van_usage_shares": dict.fromkeys(
+        ["business", "business_share", "household_electric_share", "business_electric_share"],
+        "period",
+    ),
+    "van_stock_shares": dict.fromkeys(["usage_share", "electric_share", "fossil_share"], "period"),
     "trucks": {
         **dict.fromkeys(["stock", "electric", "electric_share", "light_share"], "as_of"),
         **dict.fromkeys(["electric_change", "new_total", "new_electric", "new_electric_last_year"]),
     },
+    "new_trucks": _ELECTRIC,
+    "truck_stock": {**_ELECTRIC_STOCK, "share_of_electric": "as_of"},
     "new_buses": _ELECTRIC,
-    "bus_stock": _ELECTRIC,
+    "bus_stock": _ELECTRIC_STOCK,
 }
 
 FACT_COLUMNS = (
-    "biltype string, brug string, fuel string, scope string, measure string, period date, "
-    "value double"
+    "biltype string, brug string, segment string, fuel string, scope string, measure string, "
+    "period date, value double"
 )
 
 
@@ -107,7 +117,13 @@ def _pool(edition: Edition, input_dir: str) -> dict[str, Callable[[], DataFrame]
         **{job.__name__: partial(job, spark, country_dir) for job in CUBE_JOBS},
         "peak_sales_year": partial(best_sales_year, new_cars, sent("imports")),
         "used_imports": partial(import_headlines, sent("imports")),
-        "trucks": partial(truck_key_figures, sent("trucks")),
+        "used_import_growth": partial(import_growth, sent("imports")),
+        "van_usage_shares": lambda: van_usage_shares(spark, country_dir).withColumn(
+            "period", month_start("aar", F.lit(1))
+        ),
+        "trucks": partial(trucks.truck_key_figures, sent("trucks")),
+        "new_trucks": partial(trucks.new_truck_headlines, sent("trucks")),
+        "truck_stock": partial(trucks.truck_stock_headlines, sent("trucks")),
         "new_buses": partial(new_bus_headlines, sent("new_buses")),
         "bus_stock": partial(bus_stock_headlines, sent("buses")),
     }

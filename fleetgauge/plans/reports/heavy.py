@@ -5,11 +5,16 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock, skipped_bus_sheets
 from fleetgauge.plans.buses.figures import bus_stock_mix, new_bus_mix
 from fleetgauge.plans.deliveries.catalog import REGISTRATIONS, STOCK
-from fleetgauge.plans.reports.layout import over_all_senders, stack_figures
+from fleetgauge.plans.reports.layout import (
+    Figures,
+    Inputs,
+    over_all_senders,
+    publish_figures,
+    stack_figures,
+)
 from fleetgauge.plans.trucks import figures as trucks
 from fleetgauge.plans.trucks.extracts import skipped_truck_sheets, truck_counts
-from fleetgauge.sources.editions import OutputFolder
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.editions import Edition
 
 TRUCK_COLUMNS = (
     "segment string, kind string, period date, fuel string, vehicles double, share double, "
@@ -21,43 +26,47 @@ BUS_COLUMNS = (
 )
 
 
+def truck_figures(edition: Edition, read: Inputs) -> Figures:
+    cells, projections = read("sheet_cells"), read("projections")
+    counts = edition.write_all(
+        {
+            "national_counts": over_all_senders(truck_counts(cells)),
+            "skipped": skipped_truck_sheets(cells),
+        }
+    )["national_counts"]
+    return edition.write_all(
+        {
+            "truck_registration_mix": trucks.new_truck_mix(counts, []),
+            "truck_year_end_stock": trucks.truck_stock_mix(counts, []),
+            "truck_vs_forecast": trucks.electric_trucks_vs_forecast(counts, projections),
+            "truck_ytd_change": trucks.truck_change_since_december(counts, []),
+        }
+    )
+
+
+def bus_figures(edition: Edition, read: Inputs) -> Figures:
+    cells = read("sheet_cells")
+    stored = edition.write_all(
+        {
+            "national_registrations": over_all_senders(bus_registrations(cells)),
+            "national_stock": over_all_senders(bus_stock(cells)),
+            "skipped": skipped_bus_sheets(cells, STOCK, REGISTRATIONS),
+        }
+    )
+    return edition.write_all(
+        {
+            "bus_registration_mix": new_bus_mix(stored["national_registrations"], []),
+            "bus_year_end_stock": bus_stock_mix(stored["national_stock"], []),
+        }
+    )
+
+
 def truck_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the truck report: new trucks and stock by segment, forecast and yearly change."""
-    cells = read_table(spark, input_dir, "sheet_cells")
-    projections = read_table(spark, input_dir, "projections")
-    with OutputFolder.for_job(spark, "truck_report", output_dir).new_edition() as edition:
-        counts = edition.write_all(
-            {
-                "national_counts": over_all_senders(truck_counts(cells)),
-                "skipped": skipped_truck_sheets(cells),
-            }
-        )["national_counts"]
-        figures = edition.write_all(
-            {
-                "truck_registration_mix": trucks.new_truck_mix(counts, []),
-                "truck_year_end_stock": trucks.truck_stock_mix(counts, []),
-                "truck_vs_forecast": trucks.electric_trucks_vs_forecast(counts, projections),
-                "truck_ytd_change": trucks.truck_change_since_december(counts, []),
-            }
-        )
+    figures = publish_figures(spark, input_dir, output_dir, truck_figures)
     return stack_figures(figures, TRUCK_COLUMNS)
 
 
 def bus_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the quarterly bus report: new buses and stock by fuel and usage."""
-    cells = read_table(spark, input_dir, "sheet_cells")
-    with OutputFolder.for_job(spark, "bus_report", output_dir).new_edition() as edition:
-        stored = edition.write_all(
-            {
-                "national_registrations": over_all_senders(bus_registrations(cells)),
-                "national_stock": over_all_senders(bus_stock(cells)),
-                "skipped": skipped_bus_sheets(cells, STOCK, REGISTRATIONS),
-            }
-        )
-        figures = edition.write_all(
-            {
-                "bus_registration_mix": new_bus_mix(stored["national_registrations"], []),
-                "bus_year_end_stock": bus_stock_mix(stored["national_stock"], []),
-            }
-        )
-    return stack_figures(figures, BUS_COLUMNS)
+    return stack_figures(publish_figures(spark, input_dir, output_dir, bus_figures), BUS_COLUMNS)

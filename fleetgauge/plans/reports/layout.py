@@ -1,15 +1,38 @@
 """What all reports share: pooling the senders, and showing the figures as one long table."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from fleetgauge.operators.combine import union_tagged
+from fleetgauge.sources.editions import Edition, OutputFolder
+from fleetgauge.sources.folders import scratch_folder
+from fleetgauge.sources.tables import read_table
 
 NOT_APPLICABLE = "-"
 
+# A report is built by a function that asks for its input tables by name, writes its tables to an
+# edition and returns the figures among them as stored.
+Inputs = Callable[[str], DataFrame]
+Figures = Mapping[str, DataFrame]
+FigureBuilder = Callable[[Edition, Inputs], Figures]
+
+
+def publish_figures(
+    spark: SparkSession, input_dir: str, output_dir: str | None, build: FigureBuilder
+) -> Figures:
+    """Publish a report on the tables of an input folder."""
+    with OutputFolder.for_job(spark, build.__name__, output_dir).new_edition() as edition:
+        return build(edition, partial(read_table, spark, input_dir))
+
+
+def working_figures(spark: SparkSession, build: FigureBuilder, inputs: Inputs) -> Figures:
+    """A report's figures for a job that goes on from them; nothing is published."""
+    return build(Edition(spark, f"{scratch_folder(spark, build.__name__)}/tables", 0), inputs)
+
 
 def over_all_senders(counts: DataFrame) -> DataFrame:
     """Sum ``vehicles`` over the senders, keeping every other column as a key."""
@@ -17,7 +40,7 @@ def over_all_senders(counts: DataFrame) -> DataFrame:
     return national.agg(F.sum("vehicles").alias("vehicles"))
 
 
-def stack_figures(figures: Mapping[str, DataFrame], schema: str) -> DataFrame:
+def stack_figures(figures: Figures, schema: str) -> DataFrame:
     """All figures' rows under ``figure`` and the columns of ``schema``.
 
     Where a figure lacks a column, text is ``-`` and anything else null.

@@ -33,10 +33,12 @@ def _write_figures(edition: Edition, rates: DataFrame) -> DataFrame:
     return stack_figures({name: stored[name] for name in figures}, FIGURE_COLUMNS)
 
 
-def rail_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def rail_report(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Publish the rail report: punctuality against target and over the years, and reliability."""
     with OutputFolder.for_job(spark, "rail_report", output_dir).new_edition() as edition:
-        return _write_figures(edition, read_rates(spark, input_dir))
+        return _write_figures(edition, read_rates(spark, input_dir, line_breaks))
 
 
 def workbook_rail_report(

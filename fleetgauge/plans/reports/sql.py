@@ -9,6 +9,7 @@ from fleetgauge.plans.registrations.sql import (
     CAR_TOTAL_SALES_MIX,
     RECORD_ELECTRIC_MONTH,
     REGISTRATION_HEADLINES,
+    VAN_USAGE_SHARES,
     best_sales_year,
     fuel_mix,
 )
@@ -18,7 +19,9 @@ from fleetgauge.plans.sql import (
     REGISTRATIONS,
     STOCK,
     electric_headlines,
+    electric_stock_headlines,
     january,
+    pct,
     rounded,
 )
 from fleetgauge.plans.stock import sql as stock
@@ -105,10 +108,25 @@ def _electric_facts(counts: str, day: str, base_year: int) -> str:
     return _facts(statement, "scope", "total electric electric_share")
 
 
+_IMPORT_GROWTH = f"""
+WITH used AS {USED_CARS}, y AS (
+    SELECT year(date_from) AS aar, sum(vehicles) AS total FROM used GROUP BY ALL
+)
+SELECT y.*, {pct("y.total - earlier.total", "earlier.total")} AS growth_pct
+FROM y LEFT JOIN y earlier ON earlier.aar = y.aar - 1
+WHERE make_date(y.aar, 12, 1) <= (SELECT max(date_from) FROM used)
+"""
+_ALL_BUSES = f"(SELECT * REPLACE (0 AS sender_id) FROM {buses.ORDINARY_STOCK})"
+
+
+def _dated(day: str, measures: str) -> dict[str, str]:
+    return dict.fromkeys(measures.split(), day)
+
+
 NATIONAL_HEADLINES = f"""
 WITH stock_cube AS {_country(STOCK)}, registration_cube AS {_country(REGISTRATIONS)}
 """ + _stack(
-    "biltype, brug, fuel, scope, measure, period, value",
+    "biltype, brug, segment, fuel, scope, measure, period, value",
     registration_headlines=_facts(
         REGISTRATION_HEADLINES, "biltype, brug, scope", "total electric electric_share fossil_share"
     ),
@@ -138,10 +156,38 @@ WITH stock_cube AS {_country(STOCK)}, registration_cube AS {_country(REGISTRATIO
         trucks.truck_key_figures(_COUNTRY),
         "sender_id",
         "electric_change new_total new_electric new_electric_last_year",
-        **dict.fromkeys(["stock", "electric", "electric_share", "light_share"], "as_of"),
+        **_dated("as_of", "stock electric electric_share light_share"),
     ),
     new_buses=_electric_facts(buses.ORDINARY_REGISTRATIONS, "period", 2021),
-    bus_stock=_electric_facts(buses.ORDINARY_STOCK, "as_of", 2020),
+    bus_stock=_facts(
+        electric_stock_headlines(_ALL_BUSES, "sender_id", 2020),
+        "scope",
+        **_dated("as_of", "total electric electric_share"),
+    ),
+    new_trucks=_facts(
+        trucks.NEW_TRUCK_HEADLINES, "segment, scope", "total electric electric_share"
+    ),
+    truck_stock=_facts(
+        trucks.TRUCK_STOCK_HEADLINES,
+        "segment, scope",
+        **_dated("as_of", "total electric electric_share share_of_electric"),
+    ),
+    used_import_growth=_facts(
+        _IMPORT_GROWTH, "aar", **_dated("make_date(aar, 1, 1)", "total growth_pct")
+    ),
+    van_usage_shares=_facts(
+        VAN_USAGE_SHARES,
+        "distrikt",
+        **_dated(
+            "make_date(aar, 1, 1)",
+            "business business_share household_electric_share business_electric_share",
+        ),
+    ),
+    van_stock_shares=_facts(
+        stock.VAN_STOCK_SHARES,
+        "brug",
+        **_dated("period", "usage_share electric_share fossil_share"),
+    ),
 )
 
 CHARGER_REPORT = f"""

@@ -6,6 +6,7 @@ edition. The figures are then computed from these small tables, so no input is s
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +16,25 @@ from fleetgauge.operators.shares import YEAR_BUCKET
 from fleetgauge.operators.targets import actual_vs_forecast
 from fleetgauge.parallel import run_together
 from fleetgauge.plans import vocabulary as words
-from fleetgauge.plans.cubes.cells import (
-    CubeCalendar,
-    pooled_counts,
-    slice_cube,
-    undated_rows,
-    with_fuel,
-)
+from fleetgauge.plans.cubes.cells import CubeCalendar, pooled_slice, slice_cube, with_fuel
 from fleetgauge.plans.imports.extracts import import_flow, skipped_import_sheets
 from fleetgauge.plans.imports.figures import import_mix
 from fleetgauge.plans.projections.figures import projected_electric_stock
 from fleetgauge.plans.registrations.mix import fuel_mix
 from fleetgauge.plans.registrations.sales import total_sales_mix
-from fleetgauge.plans.reports.layout import over_all_senders, stack_figures
+from fleetgauge.plans.reports.layout import (
+    Figures,
+    Inputs,
+    over_all_senders,
+    publish_figures,
+    stack_figures,
+)
 from fleetgauge.plans.stock.changes import change_since_december, seasonal_additions
 from fleetgauge.plans.stock.forecasts import PROJECTED_TYPES
 from fleetgauge.plans.stock.snapshots import year_end_mix
-from fleetgauge.plans.trucks.extracts import read_truck_counts
+from fleetgauge.plans.trucks.extracts import truck_counts
 from fleetgauge.plans.trucks.figures import new_electric_light_trucks
-from fleetgauge.sources.editions import Edition, OutputFolder
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.editions import Edition
 
 FIGURE_COLUMNS = (
     "kind string, period date, fuel string, label string, vehicles double, share double, "
@@ -42,21 +42,31 @@ FIGURE_COLUMNS = (
 )
 
 
+@dataclass(frozen=True)
+class _PooledCube:
+    """The stored national counts of a slice, and the whole cube's calendar and rejected rows."""
+
+    counts: DataFrame
+    calendar: CubeCalendar
+    rejected: DataFrame
+
+
 @dataclass(frozen=True)
 class _NationalFleet:
-    """The stored national counts of one vehicle type, and the calendars of the whole cubes."""
+    """What the figures on one vehicle type are computed from, and the edition that they go to."""
 
+    edition: Edition
+    stock: _PooledCube
+    registrations: _PooledCube
     tables: Mapping[str, DataFrame]
     codebook: DataFrame
-    stock_calendar: CubeCalendar
-    registration_calendar: CubeCalendar
 
     def registration_mix(self, keys: Sequence[str]) -> DataFrame:
-        latest = self.registration_calendar.latest
-        return fuel_mix(self.tables["monthly_registrations"], self.codebook, keys, latest)
+        latest = self.registrations.calendar.latest
+        return fuel_mix(self.registrations.counts, self.codebook, keys, latest)
 
     def stock_figures(self, year_end_keys: Sequence[str]) -> dict[str, DataFrame]:
-        stock, calendar = self.tables["monthly_stock"], self.stock_calendar
+        stock, calendar = self.stock.counts, self.stock.calendar
         all_uses = slice_cube(stock, brug=words.ALL_USES)
         return {
             "year_end_stock": year_end_mix(stock, self.codebook, year_end_keys, calendar),
@@ -67,66 +77,99 @@ class _NationalFleet:
                 value="vehicles",
                 latest_period=calendar.latest,
                 december_day=1,
-            ),
+            ).withColumn("is_latest", F.col("period") == calendar.latest),
             "stock_ytd_change": change_since_december(all_uses, self.codebook, [], calendar),
             "seasonal_profile": seasonal_additions(all_uses, self.codebook, [], calendar),
         }
 
+    def write(self, figures: Figures) -> Figures:
+        """Store the figures beside the cubes' rejected rows, and return the figures as stored."""
+        rejected = {
+            "quarantined_stock": self.stock.rejected,
+            "quarantined_registrations": self.registrations.rejected,
+        }
+        stored = self.edition.write_all({**figures, **rejected})
+        return {name: stored[name] for name in figures}
+
 
 def _pool_fleet(
-    edition: Edition, input_dir: str, vehicle_type: str, usages: Sequence[str], **further: DataFrame
+    edition: Edition, read: Inputs, vehicle_type: str, usages: Sequence[str], **further: DataFrame
 ) -> _NationalFleet:
-    """Store the national counts, the rejected cube rows and the ``further`` tables, all at once."""
-    stock, registrations, projections, codebook = (
-        read_table(edition.spark, input_dir, name)
-        for name in ("stock_cube", "registration_cube", "projections", "codebook")
-    )
+    """Store the national counts of both cubes and the ``further`` tables, all at once."""
+    in_slice = (F.col("biltype") == vehicle_type) & F.col("brug").isin(*usages)
+
+    def pool(cube_name: str, table: str) -> _PooledCube:
+        cube = read(cube_name)
+        counts = edition.write(table, pooled_slice(cube, in_slice, ["brug", "driv"]))
+        calendar = CubeCalendar.of_counts(counts)
+        return _PooledCube(counts.where(F.isnotnull("brug")), calendar, calendar.undated_rows(cube))
+
+    def write_others() -> dict[str, DataFrame]:
+        forecast = projected_electric_stock(read("projections"), PROJECTED_TYPES[vehicle_type])
+        yearly = forecast.groupBy("aar").agg(F.sum("vehicles").alias("vehicles"))
+        return edition.write_all({**further, "projected_stock": yearly})
 
-    def national(cube: DataFrame) -> DataFrame:
-        return pooled_counts(slice_cube(cube, biltype=vehicle_type, brug=usages), ["brug", "driv"])
-
-    forecast = projected_electric_stock(projections, PROJECTED_TYPES[vehicle_type])
-    tables = {
-        "monthly_stock": national(stock),
-        "monthly_registrations": national(registrations),
-        **further,
-        "projected_stock": forecast.groupBy("aar").agg(F.sum("vehicles").alias("vehicles")),
-        "quarantined_stock": undated_rows(stock),
-        "quarantined_registrations": undated_rows(registrations),
-    }
-    stored, stock_calendar, registration_calendar = run_together(
+    stock, registrations, tables, codebook = run_together(
         edition.spark,
         [
-            lambda: edition.write_all(tables),
-            lambda: CubeCalendar.of(stock),
-            lambda: CubeCalendar.of(registrations),
+            partial(pool, "stock_cube", "monthly_stock"),
+            partial(pool, "registration_cube", "monthly_registrations"),
+            write_others,
+            partial(read, "codebook"),
         ],
     )
-    return _NationalFleet(stored, codebook, stock_calendar, registration_calendar)
+    return _NationalFleet(edition, stock, registrations, tables, codebook)
+
+
+def car_figures(edition: Edition, read: Inputs) -> Figures:
+    cells = read("sheet_cells")
+    cars = _pool_fleet(
+        edition,
+        read,
+        words.CARS,
+        [words.ALL_USES],
+        used_imports=over_all_senders(import_flow(cells)),
+        skipped_imports=skipped_import_sheets(cells),
+    )
+    new_cars = with_fuel(cars.registrations.counts, cars.codebook)
+    return cars.write(
+        {
+            "registration_mix": cars.registration_mix([]),
+            "used_import_mix": import_mix(cars.tables["used_imports"], []),
+            "car_total_sales_mix": total_sales_mix(new_cars, cars.tables["used_imports"]),
+            **cars.stock_figures([]),
+        }
+    )
+
+
+def _van_figures(vans: _NationalFleet) -> dict[str, DataFrame]:
+    is_reported = F.year("period") >= words.FIRST_REPORT_YEAR
+    new_vans = vans.registration_mix(["brug"]).where(is_reported)
+    return {"registration_mix": new_vans, **vans.stock_figures(["brug"])}
+
+
+def van_cube_figures(edition: Edition, read: Inputs) -> Figures:
+    """The van figures that need no workbooks."""
+    vans = _pool_fleet(edition, read, words.VANS, words.USAGES)
+    return vans.write(_van_figures(vans))
+
+
+def van_figures(edition: Edition, read: Inputs) -> Figures:
+    light_trucks = new_electric_light_trucks(truck_counts(read("sheet_cells")))
+    vans = _pool_fleet(edition, read, words.VANS, words.USAGES, yearly_light_trucks=light_trucks)
+    calendar = vans.registrations.calendar
+    this_year = vans.tables["yearly_light_trucks"].agg(
+        F.lit(YEAR_BUCKET).alias("kind"),
+        F.trunc(calendar.latest, "year").alias("period"),
+        F.lit(words.ELECTRIC).alias("fuel"),
+        known_sum("vehicles", F.col("aar") == calendar.year).alias("vehicles"),
+    )
+    return vans.write(_van_figures(vans) | {"light_trucks": this_year})
 
 
 def car_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the car report: new cars, used imports, stock, forecast and seasonal changes."""
-    cells = read_table(spark, input_dir, "sheet_cells")
-    with OutputFolder.for_job(spark, "car_report", output_dir).new_edition() as edition:
-        cars = _pool_fleet(
-            edition,
-            input_dir,
-            words.CARS,
-            [words.ALL_USES],
-            used_imports=over_all_senders(import_flow(cells)),
-            skipped_imports=skipped_import_sheets(cells),
-        )
-        new_cars = with_fuel(cars.tables["monthly_registrations"], cars.codebook)
-        figures = edition.write_all(
-            {
-                "registration_mix": cars.registration_mix([]),
-                "used_import_mix": import_mix(cars.tables["used_imports"], []),
-                "car_total_sales_mix": total_sales_mix(new_cars, cars.tables["used_imports"]),
-                **cars.stock_figures([]),
-            }
-        )
-    return stack_figures(figures, FIGURE_COLUMNS)
+    return stack_figures(publish_figures(spark, input_dir, output_dir, car_figures), FIGURE_COLUMNS)
 
 
 def van_report(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -135,24 +178,5 @@ def van_report(spark: SparkSession, input_dir: str, output_dir: str | None = Non
     An electric van's battery can make it heavy enough to be registered as a light truck, so this
     year's electric light trucks are shown beside the vans.
     """
-    light_trucks = new_electric_light_trucks(read_truck_counts(spark, input_dir))
-    with OutputFolder.for_job(spark, "van_report", output_dir).new_edition() as edition:
-        vans = _pool_fleet(
-            edition, input_dir, words.VANS, words.USAGES, yearly_light_trucks=light_trucks
-        )
-        calendar = vans.registration_calendar
-        this_year = vans.tables["yearly_light_trucks"].agg(
-            F.lit(YEAR_BUCKET).alias("kind"),
-            F.trunc(calendar.latest, "year").alias("period"),
-            F.lit(words.ELECTRIC).alias("fuel"),
-            known_sum("vehicles", F.col("aar") == calendar.year).alias("vehicles"),
-        )
-        is_reported = F.year("period") >= words.FIRST_REPORT_YEAR
-        figures = edition.write_all(
-            {
-                "registration_mix": vans.registration_mix(["brug"]).where(is_reported),
-                **vans.stock_figures(["brug"]),
-                "light_trucks": this_year,
-            }
-        )
+    figures = publish_figures(spark, input_dir, output_dir, van_figures)
     return stack_figures(figures, f"brug string, {FIGURE_COLUMNS}")

@@ -109,3 +109,21 @@ def electric_headlines(counts: str, day: str, base_year: int, sender: str = "sen
         GROUP BY ALL
     )
     """
+
+
+def electric_stock_headlines(stock: str, key: str, base_year: int) -> str:
+    """``stock`` has one snapshot per ``key`` and year."""
+    return f"""
+    WITH y AS (
+        SELECT {key}, year(as_of) AS aar, max(as_of) AS counted, sum(vehicles)::bigint AS total,
+            sum(if(fuel = 'El', vehicles, 0))::bigint AS electric
+        FROM {stock} GROUP BY ALL
+    ), wanted AS (
+        SELECT {key}, unnest(['this_year', 'last_year', 'base_year', 'latest_period']) AS scope,
+            unnest([now, now - 1, {base_year}, own]) AS aar
+        FROM (SELECT {key}, max(aar) AS own, max(max(aar)) OVER () AS now FROM y GROUP BY {key})
+    )
+    SELECT {key}, scope, counted AS as_of, total, electric,
+        {rounded_pct("electric", "total")} AS electric_share
+    FROM wanted LEFT JOIN y USING ({key}, aar)
+    """

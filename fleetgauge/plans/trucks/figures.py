@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.numbers import change_direction
+from fleetgauge.functions.numbers import change_direction, percent
 from fleetgauge.functions.text import humanize_label
 from fleetgauge.operators.aggregates import known_sum, subset_share, sum_where, value_where
 from fleetgauge.operators.combine import splice_cutover
@@ -20,13 +20,14 @@ from fleetgauge.operators.series import ytd_change
 from fleetgauge.operators.shares import annual_with_latest, in_segments, share_of_total
 from fleetgauge.operators.targets import actual_vs_forecast
 from fleetgauge.plans.deliveries.catalog import HEAVY, LIGHT, REGISTRATIONS, STOCK
+from fleetgauge.plans.headlines import electric_headlines, electric_stock_headlines
 from fleetgauge.plans.projections.figures import PROJECTED_TRUCKS, projected_electric_stock
 from fleetgauge.plans.trucks.extracts import read_truck_counts
 from fleetgauge.plans.vocabulary import FIRST_REPORT_YEAR, SHEET_TOTAL, is_electric
 from fleetgauge.sources.folders import checkpointed
 from fleetgauge.sources.tables import read_table
 
-ALL_BODY_TYPES = "TOTAL"
+ALL_BODY_TYPES, ALL_WEIGHTS = "TOTAL", "all"
 
 # The body types that get a segment of their own.
 FEATURED_BODY_TYPES = (
@@ -59,7 +60,7 @@ def _fuel_details(counts: DataFrame, *kinds: str) -> DataFrame:
 def _by_segment(counts: DataFrame) -> DataFrame:
     body_type = F.col("body_type")
     segments = [
-        F.when(_is_every_body_type(), "all"),
+        F.when(_is_every_body_type(), ALL_WEIGHTS),
         F.when(_is_every_body_type(), F.col("weight")),
         F.when(body_type.isin(*FEATURED_BODY_TYPES), body_type),
     ]
@@ -132,7 +133,8 @@ def electric_trucks_vs_forecast(counts: DataFrame, projections: DataFrame) -> Da
         latest_period=latest(national, "period"),
         december_day=31,
     )
-    return points.withColumn("abs_gap", F.abs("gap"))
+    is_latest = F.col("period") == latest(national, "period")
+    return points.withColumns({"abs_gap": F.abs("gap"), "is_latest": is_latest})
 
 
 def new_electric_light_trucks(counts: DataFrame) -> DataFrame:
@@ -183,6 +185,32 @@ def truck_key_figures(counts: DataFrame) -> DataFrame:
     )
 
 
+def _by_weight(counts: DataFrame) -> DataFrame:
+    details = counts.where(_is_every_body_type() & (F.col("fuel") != SHEET_TOTAL))
+    return in_segments(details, [F.lit(ALL_WEIGHTS), F.when(_has_weight(), F.col("weight"))])
+
+
+def new_truck_headlines(counts: DataFrame) -> DataFrame:
+    """The country's new trucks in all and per weight class, in the periods that texts quote."""
+    flow = _fuel_details(counts, REGISTRATIONS).withColumnRenamed("date_from", "period")
+    return electric_headlines(_by_weight(flow), ["segment"], FIRST_REPORT_YEAR)
+
+
+def truck_stock_headlines(counts: DataFrame) -> DataFrame:
+    """The country's trucks in all and per weight class, on the last date of the quoted years.
+
+    ``share_of_electric`` is a weight class's part of all electric trucks on that date.
+    """
+    stock = counts.where(F.col("file_kind") == STOCK)
+    stock = _by_weight(splice_cutover(stock, _has_weight(), "as_of", METHOD_CUTOVER))
+    year_end = F.max("as_of").over(Window.partitionBy(F.year("as_of")))
+    year_ends = stock.withColumn("year_end", year_end).where(F.col("as_of") == F.col("year_end"))
+    all_electric = value_where("electric", F.col("segment") == ALL_WEIGHTS)
+    share = percent("electric", all_electric.over(Window.partitionBy("scope", "as_of")), digits=1)
+    headlines = electric_stock_headlines(year_ends, ["segment"], FIRST_REPORT_YEAR)
+    return headlines.withColumn("share_of_electric", share)
+
+
 def truck_registration_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """New trucks and fuel shares per sender and segment, by year and for the latest month."""
     return new_truck_mix(read_truck_counts(spark, input_dir), ["sender_id"])
@@ -206,7 +234,8 @@ def truck_ytd_change(spark: SparkSession, input_dir: str) -> DataFrame:
 def truck_vs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """The country's electric trucks, last December and now, against the next two forecasts."""
     projections = read_table(spark, input_dir, "projections")
-    return electric_trucks_vs_forecast(read_truck_counts(spark, input_dir), projections)
+    points = electric_trucks_vs_forecast(read_truck_counts(spark, input_dir), projections)
+    return points.drop("is_latest")
 
 
 def truck_headlines(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from fleetgauge.plans.sql import (
     FILLED_CELLS,
     SHEET_KEY,
     cell_count,
+    electric_headlines,
+    electric_stock_headlines,
     in_buckets,
     pct,
     rounded_pct,
@@ -120,6 +122,28 @@ def truck_key_figures(sender: str) -> str:
     """
 
 
+_BY_WEIGHT = f"""(
+    SELECT *, unnest(['all', weight]) AS segment FROM ({TRUCK_EXTRACTS})
+    WHERE body_type = 'TOTAL' AND fuel <> 'Total'
+)"""
+_NEW_BY_WEIGHT = f"(FROM {_BY_WEIGHT} WHERE file_kind = 'registrations' AND weight <> 'samlet')"
+_YEAR_ENDS_BY_WEIGHT = f"""(
+    FROM {_BY_WEIGHT}
+    WHERE file_kind = 'stock' AND segment <> 'samlet'
+        AND (weight = 'samlet') = (as_of < '2024-10-31')
+    QUALIFY as_of = max(as_of) OVER (PARTITION BY year(as_of))
+)"""
+
+NEW_TRUCK_HEADLINES = f"""
+SELECT sender_id AS segment, *
+FROM ({electric_headlines(_NEW_BY_WEIGHT, "date_from", 2020, "segment")})
+"""
+TRUCK_STOCK_HEADLINES = f"""
+WITH h AS ({electric_stock_headlines(_YEAR_ENDS_BY_WEIGHT, "segment", 2020)})
+SELECT h.*, {rounded_pct("h.electric", "a.electric")} AS share_of_electric
+FROM h LEFT JOIN (FROM h WHERE segment = 'all') a USING (scope, as_of)
+"""
+
 TRUCK_HEADLINES = truck_key_figures("sender_id")
 TRUCK_REGISTRATION_MIX = new_truck_mix("sender_id")
 TRUCK_YEAR_END_STOCK = truck_stock_mix("sender_id")

@@ -19,13 +19,21 @@ LINES_PER_FILE = 2_000_000
 # exists only inside the reader: in the files, null is an empty field and empty text is "".
 _NULL_WHILE_READING = "\uffffnull\uffff"
 
+# A record whose line breaks all lie between quotes.
+_CLOSED_QUOTES = r'^(?:[^"\r\n]++|"[^"]*+")*+\z'
+
 
 @dataclass(frozen=True)
 class Dialect:
-    """How a text file is laid out. With ``quote_all``, null text is read back as empty text."""
+    """How a text file is laid out. With ``quote_all``, null text is read back as empty text.
+
+    ``line_breaks`` says whether a quoted field may hold one. Only a file that is declared to have
+    none can be split between tasks.
+    """
 
     separator: str
     quote_all: bool = False
+    line_breaks: bool = True
 
     def options(self) -> dict[str, str | bool]:
         return {
@@ -58,7 +66,9 @@ def write_delimited(
 
 def _reader(spark: SparkSession, dialect: Dialect):
     null = "" if dialect.quote_all else _NULL_WHILE_READING
-    return spark.read.options(**dialect.options(), multiLine=True, nullValue=null)
+    reader = spark.read.options(**dialect.options(), multiLine=dialect.line_breaks, nullValue=null)
+    # Where fields may span lines, a stray quote would silently swallow the lines after it.
+    return reader.option("unescapedQuoteHandling", "RAISE_ERROR") if dialect.line_breaks else reader
 
 
 def scan_delimited(spark: SparkSession, path: str, schema: str, dialect: Dialect) -> DataFrame:
@@ -68,6 +78,11 @@ def scan_delimited(spark: SparkSession, path: str, schema: str, dialect: Dialect
     return rows.fillna("") if dialect.quote_all else rows
 
 
+def line_order() -> Column:
+    """Sorts the rows of :func:`scan_delimited` as they stand in files that aren't split."""
+    return F.struct("_metadata.file_name", F.monotonically_increasing_id().alias("position"))
+
+
 def names_below(spark: SparkSession, root: str) -> Column:
     """For a row of a file scan, the decoded names on the way from ``root`` down to its file."""
     path = F.regexp_replace(F.col("_metadata.file_path"), "^[^/]*(//[^/]*)?/", "")
@@ -81,7 +96,8 @@ def scan_family(
     """Read, in one scan, every file or subfolder of ``folder`` whose name ends in ``suffix``.
 
     ``dataset`` is that name without the suffix. A line that doesn't fit ``schema`` is kept whole
-    in ``malformed_line``, which is null for all other rows.
+    in ``malformed_line``, which is null for all other rows. A header that differs from the schema
+    is an error, and so is a stray quote that takes the following lines with it.
     """
     schema = f"{schema}, {MALFORMED_LINE} string"
     members = [name for name in list_names(spark, folder) if name.endswith(suffix)]
@@ -90,7 +106,14 @@ def scan_family(
     # Spark expands wildcards in paths, so those characters are escaped in the names.
     paths = [folder + "/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in members]
     member = names_below(spark, folder)[0]
-    rows = _reader(spark, dialect).schema(schema)
-    return rows.csv(paths, columnNameOfCorruptRecord=MALFORMED_LINE).withColumn(
-        "dataset", F.left(member, F.length(member) - len(suffix))
+    reader = _reader(spark, dialect).schema(schema)
+    rows = reader.csv(paths, columnNameOfCorruptRecord=MALFORMED_LINE, enforceSchema=False)
+    line = F.col(MALFORMED_LINE)
+    swallows_lines = line.rlike(r"[\r\n][^\r\n]") & ~line.rlike(_CLOSED_QUOTES)
+    complaint = F.concat(F.lit("unclosed quote in "), member, F.lit(": "), F.left(line, F.lit(200)))
+    return rows.withColumns(
+        {
+            MALFORMED_LINE: F.when(swallows_lines, F.raise_error(complaint)).otherwise(line),
+            "dataset": F.left(member, F.length(member) - len(suffix)),
+        }
     )

@@ -8,6 +8,9 @@ Every run writes its tables to a new subfolder, an edition, and ends by adding a
 Readers use the highest edition that has a manifest. A rerun thus replaces the output whole, and a
 run that stops leaves the previous one readable. Nothing is overwritten or deleted, and no folder
 is renamed, so this also holds on object stores.
+
+A table need not be written again for every edition. Its manifest entry can name ``earlier``
+editions that hold further rows of it, or those of its divisions that have not changed since.
 """
 
 import json
@@ -16,9 +19,11 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from functools import partial
+from functools import partial, reduce
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.parallel import run_together
@@ -42,14 +47,49 @@ class Edition:
     number: int
     tables: dict[str, dict] = field(default_factory=dict)
 
-    def table_path(self, name: str) -> str:
-        return f"{self.path}/{self.tables.get(name, {}).get('folder', name)}"
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    def table_path(self, name: str, edition: str | None = None) -> str:
+        """Where this edition, or the named earlier one, keeps its part of a table."""
+        root, folder = self.path.rpartition("/")[0], self.tables.get(name, {}).get("folder", name)
+        return f"{root}/{edition or self.name}/{folder}"
 
     def read(self, name: str) -> DataFrame:
         path, table = self.table_path(name), self.tables[name]
         if "dialect" in table:
             return scan_delimited(self.spark, path, table["schema"], Dialect(**table["dialect"]))
-        return self.spark.read.schema(table["schema"]).parquet(path).select(*table["columns"])
+
+        def scan(*editions: str) -> DataFrame:
+            paths = [self.table_path(name, edition) for edition in editions]
+            return self.spark.read.schema(table["schema"]).parquet(*paths).select(*table["columns"])
+
+        parts = [scan(self.name, *table.get("earlier", ()))]
+        for edition, divisions in table.get("divisions", {}).items():
+            if edition != self.name:
+                parts.append(scan(edition).where(F.col(table["divided_by"]).isin(divisions)))
+        return reduce(DataFrame.union, parts)
+
+    def extend(self, name: str, previous: Self | None) -> None:
+        """Let a table that this edition has written also hold all its rows of ``previous``."""
+        if previous:
+            earlier = previous.tables[name].get("earlier", ())
+            self.tables[name]["earlier"] = [previous.name, *earlier]
+
+    def replace_divisions(
+        self, name: str, df: DataFrame, column: str, values: Sequence[str], previous: Self | None
+    ) -> DataFrame:
+        """Write ``df`` as the divisions ``values`` of a table, and keep the others of ``previous``.
+
+        The whole table is returned. Reading it takes only scans, each limited to some folders.
+        """
+        self.write(name, df, [column])
+        earlier = previous.tables[name]["divisions"] if previous else {}
+        kept = {edition: sorted({*held} - {*values}) for edition, held in earlier.items()}
+        divisions = {edition: held for edition, held in kept.items() if held} | {self.name: values}
+        self.tables[name] |= {"divided_by": column, "divisions": divisions}
+        return self.read(name)
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, which cuts the lineage of ``df``."""
@@ -145,6 +185,10 @@ class OutputFolder:
                 yield Edition(self.spark, f"{self.path}/{name}", number, tables)
                 before = number
 
+    def previous(self, edition: Edition) -> Edition | None:
+        """The edition that ``edition`` follows, if any; an earlier attempt at it is ignored."""
+        return next(self.editions(before=edition.number), None)
+
     def has_edition(self) -> bool:
         return any(self.editions())
 
@@ -158,12 +202,6 @@ class OutputFolder:
         """A table of the current edition."""
         return self.current().read(name)
 
-    def read_appended(self, name: str) -> DataFrame:
-        """A Parquet table to which every edition has added rows."""
-        schema = self.current().tables[name]["schema"]
-        paths = [edition.table_path(name) for edition in self.editions()]
-        return self.spark.read.schema(schema).parquet(*paths)
-
     def _begun(self) -> list[tuple[int, str]]:
         matches = map(_EDITION_NAME.fullmatch, folders.list_names(self.spark, self.path))
         return [(int(match[1]), match[0]) for match in matches if match]

@@ -27,6 +27,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def stamp(spark: SparkSession, path: str) -> str | None:
+    """A text that changes when files at ``path`` come, go or are rewritten; none if absent."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return None
+    content = file_system.getContentSummary(located)
+    modified = file_system.getFileStatus(located).getModificationTime()
+    return f"{content.getFileCount()} files, {content.getLength()} bytes, modified at {modified}"
+
+
 def path_depth(spark: SparkSession, path: str) -> int:
     """The number of names in a path once it is made absolute: 2 for ``s3a://bucket/a/b``."""
     file_system, located = _locate(spark, path)
@@ -99,3 +109,11 @@ def checkpointed(df: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet, whose size and columns Spark can plan with."""
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, purpose)}/rows"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

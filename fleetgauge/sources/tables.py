@@ -1,15 +1,23 @@
 """The input tables. Each lies in an input folder as ``<name>.parquet``, a file or a folder."""
 
+from functools import lru_cache
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fleetgauge.sources.editions import OutputFolder
-from fleetgauge.sources.keyed import KeyedTable
+from fleetgauge.sources import folders
+from fleetgauge.sources.editions import Edition, OutputFolder
 
 _CUBE = (
     "distrikt bigint, omraade string, biltype string, brug string, driv string, tid string, "
     "indhold bigint, hentet timestamp_ntz"
 )
+_WORKBOOKS = (
+    "sender_id bigint, folder string, file_name string, modified_at timestamp_ntz, "
+    "file_bytes binary"
+)
 
 SCHEMAS = {
     "stock_cube": _CUBE,
@@ -20,10 +28,8 @@ SCHEMAS = {
         "sender_id bigint, folder string, file_name string, sheet string, row_no int, "
         "col_no int, cell string"
     ),
-    "workbook_files": (
-        "sender_id bigint, folder string, file_name string, modified_at timestamp_ntz, "
-        "file_bytes binary"
-    ),
+    "workbook_files": _WORKBOOKS,
+    "charger_workbooks": _WORKBOOKS,
     "report_pages": "sender_id bigint, doc_name string, page_no int, page_text string",
     "rail_rates": (
         "operator_id bigint, dataset string, tog_type string, type_navn string, aar int, "
@@ -41,54 +47,90 @@ SCHEMAS = {
     "link_pages": "url string, html string",
 }
 
-# The inputs that a job can keep up to date, with the key of those that are updated row by row.
-MAINTAINED = {
-    "stock_cube": ("distrikt", "biltype", "brug", "driv", "tid"),
-    "sheet_cells": (),
-    "charger_outlets": (),
-}
+# The inputs that a job can keep up to date.
+MAINTAINED = ("stock_cube", "sheet_cells", "charger_outlets")
+# Where a maintained table's manifest entry notes the state of the raw files that it includes.
+_RAW_STAMP = "raw_stamp"
 
 
 class SchemaMismatch(ValueError):
     """An input table lacks a declared column or stores it with another type."""
 
 
+class UnmergedInput(RuntimeError):
+    """A table's raw files have changed since the job that maintains it last took them in."""
+
+
 def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
-def _maintained(spark: SparkSession, input_dir: str, name: str) -> DataFrame | None:
-    if name not in MAINTAINED:
-        return None
-    table = KeyedTable(OutputFolder(spark, f"{input_dir}/{name}"), name, MAINTAINED[name])
-    return table.read() if table.exists() else None
+def _require_columns(name: str, stored: DataFrame) -> None:
+    """Whether a timestamp is marked as having a zone depends on its writer, so both kinds pass."""
+    types = {column.lower(): kind for column, kind in stored.dtypes}
+    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
+    problems = [
+        f"{column} should be {kind} but is {types.get(column, 'missing')}"
+        for column, kind in declared.items()
+        if types.get(column) not in (kind, kind.removesuffix("_ntz"))
+    ]
+    if problems:
+        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+
+
+@lru_cache(maxsize=256)
+def _check_files(spark: SparkSession, path: str, name: str, stamp: str | None) -> None:
+    """Raise :class:`SchemaMismatch` for undeclared types or missing columns, once per ``stamp``.
+
+    A declared schema alone would read a renamed column as all nulls. If only some files renamed
+    it, the new name shows as an extra column; then one file of each kind is looked at by itself.
+    """
+    merged = spark.read.parquet(path, mergeSchema=True)
+    _require_columns(name, merged)
+    if len(merged.columns) > len(StructType.fromDDL(SCHEMAS[name])):
+        filled = F.array(*(F.count(F.col(f"`{column}`")) > 0 for column in merged.columns))
+        files = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(filled.alias("kind"))
+        for _, file in files.groupBy("kind").agg(F.min("file")).toLocalIterator():
+            _require_columns(name, spark.read.parquet(unquote(file)))
+
+
+def _read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    path = table_path(input_dir, name)
+    _check_files(spark, path, name, folders.stamp(spark, path))
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema.
+    """Read an input table with its declared schema, which its files must have.
 
     Once a job has published the table in the output folder ``input_dir/<name>``, that is read
-    instead. This is how merged workbooks and cube revisions reach the reports.
+    instead. This is how merged workbooks and cube revisions reach the reports. Raw files that
+    have changed since then raise :class:`UnmergedInput` until that job has run again.
     """
-    if (published := _maintained(spark, input_dir, name)) is not None:
-        return published.select(*StructType.fromDDL(SCHEMAS[name]).names)
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(input_dir, name))
+    published = OutputFolder(spark, f"{input_dir}/{name}")
+    if name not in MAINTAINED or not published.has_edition():
+        return _read_raw(spark, input_dir, name)
+    edition, raw = published.current(), table_path(input_dir, name)
+    if folders.stamp(spark, raw) not in (None, edition.tables[name][_RAW_STAMP]):
+        raise UnmergedInput(f"{raw} has changed; rerun the job that publishes {published.path}")
+    return edition.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
 
 
-def check_table(spark: SparkSession, input_dir: str, name: str) -> None:
-    """Raise :class:`SchemaMismatch` unless the stored table has the declared columns and types.
+class RawTable:
+    """The raw files of a maintained table, as a job that merges into it finds them at its start."""
 
-    A declared schema alone would read a renamed column as all nulls. Whether a timestamp is
-    marked as having a zone depends on the tool that wrote it, so both kinds pass.
-    """
-    if _maintained(spark, input_dir, name) is not None:
-        return
-    stored = dict(spark.read.parquet(table_path(input_dir, name)).dtypes)
-    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(SCHEMAS[name])}
-    problems = [
-        f"{column} should be {kind} but is {stored.get(column, 'missing')}"
-        for column, kind in declared.items()
-        if stored.get(column) not in (kind, kind.removesuffix("_ntz"))
-    ]
-    if problems:
-        raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
+    def __init__(self, spark: SparkSession, input_dir: str, name: str):
+        self.spark, self.input_dir, self.name = spark, input_dir, name
+        self.stamp = folders.stamp(spark, table_path(input_dir, name))
+
+    def rows(self) -> DataFrame:
+        return _read_raw(self.spark, self.input_dir, self.name)
+
+    def unmerged(self, previous: Edition | None) -> DataFrame | None:
+        """The rows to take in, unless the job's ``previous`` edition has them all."""
+        if previous is None:
+            return read_table(self.spark, self.input_dir, self.name)
+        return None if self.stamp in (None, previous.tables[self.name][_RAW_STAMP]) else self.rows()
+
+    def mark_merged(self, edition: Edition) -> None:
+        edition.tables[self.name][_RAW_STAMP] = self.stamp

@@ -1,47 +1,92 @@
 """Workbook files as a table of bytes, and those bytes as a long table of cells."""
 
+from collections.abc import Sequence
+from functools import partial, reduce
+
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from fleetgauge.sources import xlsx
-from fleetgauge.sources.delimited import names_below
+from fleetgauge.sources import trees, xlsx
+from fleetgauge.sources.folders import stored
 
 # Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(trees)
 cloudpickle.register_pickle_by_value(xlsx)
 
+# Decoding takes far longer than the few zipped bytes suggest, so tasks are sized by their files.
+FILES_PER_TASK = 2_000
+ORIGIN = "origin"
+
+
+def _task_count(files: DataFrame) -> int:
+    count = files.count()
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(count, cores), -(-count // FILES_PER_TASK))
+
+
+def _list_tree(spark: SparkSession, root: str) -> DataFrame:
+    """``path`` and ``modified_at`` of every file. The executors list one level at a time."""
+    entry = from_arrow_schema(trees.ENTRY, prefer_timestamp_ntz=True)
+    levels, pending = [], spark.range(1).select(F.lit("").alias("path"))
+    while not pending.isEmpty():
+        spread = pending.repartition(_task_count(pending), "path")
+        entries = spread.mapInArrow(partial(trees.list_folders, root), entry)
+        levels.append(stored(entries, "listing"))
+        pending = levels[-1].where("is_folder").select("path")
+    return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
+
 
 def scan_workbook_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read ``root/<sender_id>/<folder>/<name>.xlsx`` into the columns of ``workbook_files``.
+    """Read every file of ``root/<sender_id>/<folder>/`` into the columns of ``workbook_files``.
 
     The folder may have several levels, as in ``Tog/2024``. If the first level is not a number it
-    belongs to the folder, and the sender is 0. ``modified_at`` is in UTC. Spark passes over files
-    of zero bytes and names that start with ``_`` or a point.
+    belongs to the folder, and the sender is 0. ``modified_at`` is in UTC.
     """
-    reader = spark.read.format("binaryFile")
-    files = reader.load(root, recursiveFileLookup=True, pathGlobFilter="*.[xX][lL][sS][xX]")
-    names = F.col("names")
-    sender = F.when(names[0].rlike(r"^[0-9]+\z"), names[0].try_cast("bigint"))
+    listed = _list_tree(spark, root)
+    files = listed.repartition(_task_count(listed), "path").mapInArrow(
+        partial(trees.read_files, root, xlsx.ZIP_SIGNATURE),
+        "path string, modified_at timestamp_ntz, file_bytes binary",
+    )
+    names = F.split("path", "/")
+    sender = F.when(F.col("path").rlike("^[0-9]+/"), names[0].try_cast("bigint"))
     folder_from = F.when(sender.isNull(), 1).otherwise(2)
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return files.withColumn("names", names_below(spark, root)).select(
+    return files.select(
         F.zeroifnull(sender).alias("sender_id"),
         F.array_join(F.slice(names, folder_from, F.size(names) - folder_from), "/").alias("folder"),
         F.element_at(names, -1).alias("file_name"),
-        F.timestamp_add("MICROSECOND", F.unix_micros("modificationTime"), epoch).alias(
-            "modified_at"
-        ),
-        F.col("content").alias("file_bytes"),
+        "modified_at",
+        "file_bytes",
     )
 
 
+def with_origin(scan: DataFrame) -> DataFrame:
+    """Add the Parquet file and row that each row of a scan, or of a stream of drops, comes from."""
+    return scan.withColumn(ORIGIN, F.struct("_metadata.file_path", "_metadata.row_index"))
+
+
+def first_copies(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct ``keys``, each with the origin of one of its rows. No bytes are touched."""
+    return files.groupBy(*keys).agg(F.min(ORIGIN).alias(ORIGIN))
+
+
+def fetch_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The files at the ``chosen`` origins, dealt out evenly for decoding.
+
+    The bytes move once and are never sorted, and even the copies of one file are spread out.
+    """
+    tasks = _task_count(files)
+    wanted = chosen.select(ORIGIN).repartition(tasks, ORIGIN).hint("shuffle_hash")
+    return files.repartition(tasks, ORIGIN).join(wanted, ORIGIN, "left_semi").drop(ORIGIN)
+
+
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Replace ``file_bytes`` by one row per cell that holds a value; other columns are repeated.
 
     A file that yields no cell gets a single row in which only ``reason`` is filled, so that one
-    pass finds both the cells and the broken files. A task holds one workbook's cells at a time.
+    pass finds both the cells and the broken files. A task holds one batch of cells at a time.
     """
     fields = files.drop("file_bytes").schema.fields + from_arrow_schema(xlsx.DECODED_FIELDS).fields
     return files.mapInArrow(xlsx.decode_batches, StructType(fields))

@@ -9,6 +9,7 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from itertools import batched, islice
 from xml.etree.ElementTree import Element, ParseError, iterparse
 
 import pyarrow as pa
@@ -25,6 +26,7 @@ DECODED_FIELDS = pa.schema(
     }
 )
 ROWS_PER_BATCH = 50_000
+ZIP_SIGNATURE = b"PK"
 
 _CELL_ADDRESS = re.compile(r"([A-Z]{1,3})([0-9]{1,7})")
 _CHARACTER_ESCAPES = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
@@ -130,38 +132,40 @@ def _workbook_cells(content: bytes) -> Iterator[tuple[int, str, int, int, str]]:
                 yield sheet_no, name, *cell
 
 
-def decode_workbook(content: bytes | None) -> list[tuple]:
-    """Rows of :data:`DECODED_FIELDS`: all of a file's cells, or one row that says why not."""
+def decode_workbook(content: bytes | None) -> Iterable[tuple]:
+    """Rows of :data:`DECODED_FIELDS`: all of a file's cells, or one row that says why not.
+
+    Damage anywhere voids the whole file. So a file with more cells than a batch is read twice,
+    first only to see that it is sound, instead of being held in memory.
+    """
     if content is None:
         reason = "no content"
     elif not content:
         reason = "empty file"
     else:
         try:
-            if cells := [(*cell, None) for cell in _workbook_cells(content)]:
-                return cells
+            cells = _workbook_cells(content)
+            if first := list(islice(cells, ROWS_PER_BATCH)):
+                further = sum(1 for _ in cells)
+                return ((*cell, None) for cell in (_workbook_cells(content) if further else first))
             reason = "no cell holds a value"
         except _DAMAGE as error:
-            kind = "damaged workbook" if content.startswith(b"PK") else "not a workbook"
+            kind = "damaged workbook" if content.startswith(ZIP_SIGNATURE) else "not a workbook"
             reason = f"{kind}: {ascii(error)}"
     return [(None, None, None, None, None, reason)]
 
 
-def _as_batch(files: pa.RecordBatch, owners: list[int], rows: list[tuple]) -> pa.RecordBatch:
-    batch = files.take(owners)
-    for field, values in zip(DECODED_FIELDS, zip(*rows, strict=True), strict=True):
-        batch = batch.append_column(field, pa.array(values, field.type))
-    return batch
-
-
 def decode_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each row's ``file_bytes`` by its decoded rows, repeating the other columns."""
-    for batch in batches:
-        files, owners, rows = batch.drop_columns("file_bytes"), [], []
-        for place, content in enumerate(batch.column("file_bytes")):
-            decoded = decode_workbook(content.as_py())
-            rows += decoded
-            owners += [place] * len(decoded)
-            if len(rows) >= ROWS_PER_BATCH or place == batch.num_rows - 1:
-                yield _as_batch(files, owners, rows)
-                owners, rows = [], []
+    for files in batches:
+        rows = (
+            (place, *row)
+            for place, content in enumerate(files.column("file_bytes"))
+            for row in decode_workbook(content.as_py())
+        )
+        for some_rows in batched(rows, ROWS_PER_BATCH):
+            owners, *columns = zip(*some_rows, strict=True)
+            batch = files.drop_columns("file_bytes").take(list(owners))
+            for field, values in zip(DECODED_FIELDS, columns, strict=True):
+                batch = batch.append_column(field, pa.array(values, field.type))
+            yield batch

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.periods import is_period_code, parse_period
+from fleetgauge.functions.periods import parse_period
 from fleetgauge.operators.combine import union_padded
 from fleetgauge.operators.pick import earliest, latest
 from fleetgauge.operators.yearfold import REPORTED, YEAR, sum_folded, unfold_years, without_months
@@ -20,7 +20,7 @@ from fleetgauge.plans.cubes.revisions import version
 from fleetgauge.plans.registrations.mix import fuel_mix
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
-from fleetgauge.streaming.drops import publish_batches, thin_copies
+from fleetgauge.streaming.drops import publish_batches
 
 
 def _store_new_cells(batch: DataFrame, output: OutputFolder, edition: Edition) -> DataFrame:
@@ -52,7 +52,7 @@ def start_registration_mix(
 
     def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
         counts = _store_new_cells(batch, output, edition)
-        if previous := next(output.editions(before=edition.number), None):
+        if previous := output.previous(edition):
             counts = union_padded(counts, previous.read("national_totals"))
         totals = edition.write("national_totals", sum_folded(counts, codes))
         monthly = unfold_years(totals, "vehicles")
@@ -116,25 +116,30 @@ def start_revision_upsert(
 ) -> StreamingQuery:
     """Maintain the winning version of every revised cell, and its number of distinct versions.
 
-    Each distinct row with an invalid month code is appended to ``quarantine``.
+    Every distinct row is appended to the table ``versions``, so the executors hold no state, and
+    those with an invalid month code also to ``quarantine``.
     """
-    # A rejected row forms a group of its own, so it passes through the aggregation exactly once.
-    rejected = F.when(~is_period_code("tid"), F.struct("omraade", "hentet", "indhold"))
-    changed = (
-        thin_copies(revisions)
-        .withColumn("rejected", rejected)
-        .dropDuplicates([*CELL, "hentet", "indhold", "rejected"])
-        .groupBy(*CELL, "rejected")
-        .agg(F.max(version()).alias("best"), F.count("*").alias("versions"))
-        .select(*CELL, "rejected.omraade", "best.indhold", "best.hentet", "versions")
-    )
 
     def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
-        arrived = edition.write("arrived", batch)
-        _revised_cells(output).upsert(edition, dated_rows(arrived).drop("omraade"))
-        edition.write("quarantine", undated_rows(arrived).drop("versions"))
-
-    return publish_batches(changed, output_dir, "update", write_batch, interval)
+        previous, arrived = output.previous(edition), edition.write("arrived", batch.distinct())
+        known = arrived.limit(0)
+        if previous:
+            of_these_cells = previous.read("versions").join(arrived, list(CELL), "left_semi")
+            known = edition.write("known", of_these_cells.select(*arrived.columns))
+        new = edition.write("versions", arrived.subtract(known))
+        edition.write("quarantine", undated_rows(new))
+        for name in ("versions", "quarantine"):
+            edition.extend(name, previous)
+        cells = (
+            dated_rows(known.union(new))
+            .select(*CELL, version().alias("version"))
+            .groupBy(*CELL)
+            .agg(F.max("version").alias("best"), F.count_distinct("version").alias("versions"))
+            .select(*CELL, "best.indhold", "best.hentet", "versions")
+        )
+        _revised_cells(output).upsert(edition, cells)
+
+    return publish_batches(revisions, output_dir, "append", write_batch, interval)
 
 
 def read_revised_cells(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -142,22 +147,14 @@ def read_revised_cells(spark: SparkSession, output_dir: str) -> DataFrame:
     return _revised_cells(OutputFolder(spark, output_dir)).read()
 
 
-def raised_triggers(batch: DataFrame, reached: DataFrame | None) -> DataFrame:
-    """The months in a batch that take their district beyond every month it had before.
-
-    ``reached`` has each district's newest ``tid`` from earlier batches.
-    """
-    arrivals = dated_rows(batch).groupBy("distrikt", "tid")
-    months = arrivals.agg(F.min("hentet").alias("triggered_at"))
-    if reached is not None:
-        months = union_padded(months, reached)
-    # Earlier batches have no time and sort first. Of months that arrive together, the newest
-    # sorts first and so keeps the others from triggering.
+def raised_triggers(arrivals: DataFrame) -> DataFrame:
+    """The months that reached their district, at ``triggered_at``, before every later month did."""
+    months = arrivals.groupBy("distrikt", "tid").agg(F.min("triggered_at").alias("triggered_at"))
+    # Of months that arrive together, the newest sorts first, so the others raise nothing.
     in_order = Window.partitionBy("distrikt").orderBy("triggered_at", F.desc("tid"))
     newest_before = F.max("tid").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     is_newer = F.coalesce(F.col("tid") > F.col("previous_tid"), F.lit(True))
-    compared = months.withColumn("previous_tid", newest_before)
-    return compared.where(F.isnotnull("triggered_at") & is_newer)
+    return months.withColumn("previous_tid", newest_before).where(is_newer)
 
 
 def start_refresh_triggers(
@@ -165,18 +162,23 @@ def start_refresh_triggers(
 ) -> StreamingQuery:
     """Append a trigger whenever a district's stock reaches a newer month.
 
-    Batches must follow ``hentet``, with equal times in the same batch.
+    If batches split one fetch or don't follow ``hentet``, a later batch can show that a trigger
+    was premature. :func:`read_refresh_triggers` leaves those out, so batching has no effect on it.
     """
 
     def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
-        newest = KeyedTable(output, "newest_month", ["distrikt"])
-        triggers = edition.write("triggers", raised_triggers(batch, newest.read_before(edition)))
-        newest.upsert(edition, triggers.groupBy("distrikt").agg(F.max("tid").alias("tid")))
-
-    arrivals = stock.select("distrikt", "tid", "hentet")
+        previous = output.previous(edition)
+        arrived = edition.write("arrived", raised_triggers(batch))
+        raised = previous.read("triggers") if previous else arrived.limit(0)
+        raised = raised.join(arrived, "distrikt", "left_semi")
+        new = raised_triggers(arrived.union(raised)).join(raised, batch.columns, "left_anti")
+        edition.write("triggers", new)
+        edition.extend("triggers", previous)
+
+    arrivals = dated_rows(stock).select("distrikt", "tid", F.col("hentet").alias("triggered_at"))
     return publish_batches(arrivals, output_dir, "append", write_batch, interval)
 
 
 def read_refresh_triggers(spark: SparkSession, output_dir: str) -> DataFrame:
-    """Every trigger raised so far."""
-    return OutputFolder(spark, output_dir).read_appended("triggers")
+    """Every trigger raised so far that still stands."""
+    return raised_triggers(OutputFolder(spark, output_dir).read("triggers"))

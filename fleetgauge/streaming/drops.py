@@ -1,8 +1,7 @@
 """Read file drops as a stream, and run a stream into an output folder."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,6 +11,16 @@ from fleetgauge.sources.tables import SCHEMAS
 # A stream's offsets and state lie beside its editions, so the two are kept or moved together.
 PROGRESS_FOLDER = "progress"
 
+# State never expires and would outgrow an executor's heap, so it is kept on disk, and each batch
+# uploads only its changes. A session's own choices go first.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def watch_drops(
     spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
@@ -26,21 +35,6 @@ def watch_drops(
     return reader.parquet(folder)
 
 
-def thin_copies(stream: DataFrame) -> DataFrame:
-    """Drop the copies of a row that a task reads close together; call it before ``dropDuplicates``.
-
-    On a stream, ``dropDuplicates`` has no map-side step, so every copy of a much repeated row would
-    travel to the same task. This leaves at most one copy per Arrow batch.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return stream.mapInArrow(distinct, stream.schema)
-
-
 def publish_batches(
     stream: DataFrame,
     output_dir: str,
@@ -59,6 +53,9 @@ def publish_batches(
         with output.new_edition(batch_id) as edition:
             write_batch(batch, output, edition)
 
+    settings = stream.sparkSession.conf
+    for name, value in STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, None) or value)
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(publish)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return writer.trigger(**trigger).start(checkpointLocation=f"{output_dir}/{PROGRESS_FOLDER}")

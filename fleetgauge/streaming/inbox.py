@@ -9,7 +9,8 @@ from fleetgauge.operators.sheets import FILE
 from fleetgauge.plans.deliveries.inbox import VERSION, store_decoded
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
-from fleetgauge.streaming.drops import publish_batches, thin_copies
+from fleetgauge.sources.workbooks import ORIGIN, fetch_files, first_copies, with_origin
+from fleetgauge.streaming.drops import publish_batches
 
 
 def _status(output: OutputFolder) -> KeyedTable:
@@ -25,17 +26,32 @@ def _status_of_versions(cells: DataFrame, quarantine: DataFrame) -> DataFrame:
     return union_padded(readable, unreadable).withColumn("versions", F.lit(1))
 
 
+def _new_versions(batch: DataFrame, output: OutputFolder, edition: Edition) -> DataFrame:
+    """One copy of each version that no earlier batch had, and a record that it came."""
+    ledger = KeyedTable(output, "versions_seen", VERSION)
+    unseen = edition.write("arrived", first_copies(batch, VERSION))
+    if (earlier := ledger.read_before(edition)) is not None:
+        # Narrowing the ledger to the arrivals first lets Spark leave it in place.
+        seen = earlier.join(unseen, list(VERSION), "left_semi")
+        unseen = edition.write("unseen", unseen.join(seen, list(VERSION), "left_anti"))
+    ledger.upsert(edition, unseen.drop(ORIGIN))
+    return fetch_files(batch, unseen)
+
+
 def start_workbook_inbox(
     files: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
     """Decode each new version once, and maintain a status row per file.
 
-    Readable versions are appended to ``cells`` and the others to ``quarantine``. The state holds
-    the key of each version seen, not its bytes.
+    Readable versions are appended to ``cells`` and the others to ``quarantine``. Repeats are known
+    from a stored table of the versions' keys, so the executors hold no state.
     """
 
     def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
-        status, rows = _status(output), _status_of_versions(**store_decoded(edition, batch))
+        decoded = store_decoded(edition, _new_versions(batch, output, edition))
+        for name in decoded:
+            edition.extend(name, output.previous(edition))
+        status, rows = _status(output), _status_of_versions(**decoded)
         if (earlier := status.read_before(edition)) is not None:
             rows = rows.unionByName(earlier.join(rows, list(FILE), "left_semi"))
         changed = rows.groupBy(*FILE).agg(
@@ -46,8 +62,7 @@ def start_workbook_inbox(
         )
         status.upsert(edition, changed)
 
-    new_versions = thin_copies(files).dropDuplicates(list(VERSION))
-    return publish_batches(new_versions, output_dir, "append", write_batch, interval)
+    return publish_batches(with_origin(files), output_dir, "append", write_batch, interval)
 
 
 def read_inbox_status(spark: SparkSession, output_dir: str) -> DataFrame:

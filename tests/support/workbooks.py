@@ -3,6 +3,7 @@
 import io
 import re
 import zipfile
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from xml.dom import minidom
 from xml.sax.saxutils import escape, quoteattr
@@ -59,6 +60,16 @@ def workbook(**sheets: Sequence[str]) -> bytes:
     )
 
 
+def grid_workbook(**sheets: Sequence[Sequence[str]]) -> bytes:
+    """A workbook whose sheets have the given lines of texts, from cell A1."""
+    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
+
+    def row(texts: Sequence[str]) -> str:
+        return f"<row>{''.join(cell.format(escape(text)) for text in texts)}</row>"
+
+    return workbook_from_xml({name: "".join(map(row, lines)) for name, lines in sheets.items()})
+
+
 def _text_of(element, tag: str) -> str:
     return "".join(n.data for e in element.getElementsByTagName(tag) for n in e.childNodes)
 
@@ -96,6 +107,19 @@ def decoded_inbox(input_dir: str) -> dict[tuple, list[tuple]]:
     return {tuple(version): read_cells(content) for *version, content in versions}
 
 
+def merged_by_hand(input_dir: str) -> tuple[dict, dict]:
+    """Each file's cells after the merge, and what happened to it."""
+    store = defaultdict(list)
+    for row in sql_rows(input_dir, "FROM sheet_cells"):
+        store[row[:3]].append(row[3:])
+    merged, actions = dict(store), dict.fromkeys(store, "kept")
+    for version, cells in decoded_inbox(input_dir).items():
+        if cells:
+            merged[version[:3]] = [cell[1:] for cell in cells]
+            actions[version[:3]] = "replaced" if version[:3] in store else "added"
+    return merged, actions
+
+
 def inbox_status(versions: dict[tuple, list[tuple]]) -> list[tuple]:
     """Per file: its versions, the unreadable ones, and the newest readable one's time and size."""
     status = {}

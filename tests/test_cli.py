@@ -52,6 +52,22 @@ def test_a_query_is_published_under_its_name(command, tmp_path):
     assert file.read_text().splitlines()[1].startswith("2024M05;1;2024-05-01;")
 
 
+def test_the_merged_cube_and_a_download_are_exported_in_order(command, tmp_path):
+    cube = [cube_row("2024M02", 5), cube_row("2024M01", 5)]
+    outlets = [(1, "main", datetime(2024, month, 3), None, "001", 1, None, "2") for month in (1, 2)]
+    tables = {"cube_revisions": [cube_row("2024M02", 6)], "charger_outlets": outlets}
+    input_dir = write_tables(tmp_path, stock_cube=cube, **tables)
+
+    def exported(job: str, table: str, field: int) -> list[str]:
+        command("run", job, "--input", input_dir, "--output", tmp_path / job)
+        command("export", table, "--output", tmp_path / job, "--to", tmp_path / "text")
+        (file,) = (tmp_path / "text" / table).glob("*.csv")
+        return [line.split(";")[field] for line in file.read_text().splitlines()[1:]]
+
+    assert exported("cube_revision_merge", "stock_cube", 6) == ["5", "6"]
+    assert exported("charger_download_tables", "Figur 1", 0) == ["jan 2024", "feb 2024"]
+
+
 def test_a_refresh_logs_the_given_time(command, spark, tmp_path):
     outlets = [(1, "main", datetime(2024, 9, 3), None, "001", 7, None, "2")]
     input_dir = write_tables(tmp_path, charger_outlets=outlets)

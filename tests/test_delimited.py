@@ -95,6 +95,38 @@ def test_a_family_is_chosen_by_suffix_and_bad_lines_are_set_aside(spark, tmp_pat
     assert Path(output.current().table_path("datasets"), "dataset=bestand").is_dir()
 
 
+GOOD_LINES = "1,,Biler,,El,2025,1\n" * 100
+STRAY_QUOTE = '1,,"Biler,,El,2025,1\n'
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        f"aar,sektor,type_navn,underkat,drivmiddel,distrikt,vaerdi\n{GOOD_LINES}",
+        f"{PROJECTION_HEADER}\n{STRAY_QUOTE}{GOOD_LINES}",
+        f"{PROJECTION_HEADER}\n{STRAY_QUOTE}{GOOD_LINES * 1000}",
+        f"{PROJECTION_HEADER}\n{STRAY_QUOTE}{GOOD_LINES}{STRAY_QUOTE}",
+    ],
+    ids=["swapped header", "stray quote", "stray quote in a long file", "two stray quotes"],
+)
+def test_a_family_that_would_be_misread_is_not_published(spark, tmp_path, text):
+    (tmp_path / "salg_kf25.csv").write_text(text)
+    with pytest.raises(Exception, match="header does not conform|unclosed quote|Unescaped quote"):
+        projection_files_load(spark, str(tmp_path), str(tmp_path / "out"))
+    assert not OutputFolder(spark, str(tmp_path / "out")).has_edition()
+
+
+def test_a_file_declared_without_line_breaks_is_split_and_loses_only_its_bad_line(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    (tmp_path / "salg_kf25.csv").write_text(f"{PROJECTION_HEADER}\n{STRAY_QUOTE}{GOOD_LINES * 2}")
+    output = OutputFolder(session, str(tmp_path / "out"))
+    summary = projection_files_load(session, str(tmp_path), output.path, line_breaks=False)
+    assert rows_of(summary.select("row_count")) == [(200,)]
+    assert rows_of(output.read("quarantine")) == [("salg", STRAY_QUOTE.strip())]
+    assert len(output.read("datasets").inputFiles()) > 3
+
+
 def test_a_family_without_members_is_empty(spark, tmp_path):
     assert projection_files_load(spark, str(tmp_path)).isEmpty()
 

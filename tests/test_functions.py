@@ -63,7 +63,7 @@ def test_quarter_headers(spark):
 
 def test_serial_dates(spark):
     cases = {"45413": datetime(2024, 5, 1), "45413.7500001": datetime(2024, 5, 1, 18)}
-    check(spark, periods.parse_serial_time, cases | dict.fromkeys(["maj", "9" * 30, None]))
+    check(spark, periods.parse_serial_time, cases | dict.fromkeys(["maj", "0", "9" * 30, None]))
 
 
 def test_a_quarter_is_complete_on_its_last_day(spark):

@@ -16,6 +16,7 @@ WITHOUT_SQL = {
     "district_fuel_clusters",
     "electric_registration_forecast",
     "electric_share_quantiles",
+    "monthly_report_update",
     "pdf_download_manifest",
     "projection_files_load",
     "registration_seasonal_factors",

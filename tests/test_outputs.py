@@ -58,7 +58,8 @@ def test_a_replayed_batch_is_appended_once(spark, output):
     for number in (0, 1, 1):
         with output.new_edition(number) as edition:
             edition.write("log", pairs(spark, batch=number))
-    assert_same_rows(output.read_appended("log"), [("batch", 0), ("batch", 1)])
+            edition.extend("log", output.previous(edition))
+    assert_same_rows(output.read("log"), [("batch", 0), ("batch", 1)])
 
 
 def test_upserts_write_only_changes_until_a_new_full_copy_is_due(spark, output):

@@ -2,13 +2,16 @@
 
 import inspect
 import re
+from collections import defaultdict
+from functools import cache
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetgauge.jobs import JOBS
 from fleetgauge.operators.pick import dedupe_first, latest
+from fleetgauge.plans.deliveries.inbox import read_inbox
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
 from fleetgauge.sources.tables import read_table
@@ -18,14 +21,17 @@ QUERIES = [
     name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters
 ]
 
+RUNNING_OTHER_JOBS = {"monthly_report_update", "report_refresh", "national_headlines"}
+READING_TEXT = {"projection_files_load"}
+PUBLISHING = [name for name in JOBS if name not in {*QUERIES, *RUNNING_OTHER_JOBS, *READING_TEXT}]
+
 FITTED_IN_PYTHON = {"adoption_curve_fit", "registration_seasonal_factors"}
 
 # These end with a window over one row per month, per municipality or per point of a chart.
 NATIONAL_WINDOWS = {"growth_curve_tracking", "municipality_scorecard", "truck_vs_forecast"}
 
 
-@pytest.fixture(scope="module")
-def cluster_like(spark):
+def without_broadcasts(spark):
     """A session that broadcasts nothing unasked, as when every table is large."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -33,6 +39,11 @@ def cluster_like(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def cluster_like(spark):
+    return without_broadcasts(spark)
+
+
 def steps_of(df: DataFrame) -> list[str]:
     plan = df._jdf.queryExecution().executedPlan().toString()
     return [re.sub(r"#\d+L?", "", line).lstrip(" :+-") for line in plan.splitlines()]
@@ -58,6 +69,76 @@ def test_nothing_is_paired_broadcast_or_sent_through_one_task(request, planned,
             assert re.match(r"\w+Aggregate\(keys?=\[\]", feeding)
 
 
+@pytest.fixture(scope="module")
+def written_by(spark, small_dir):
+    """Runs a publishing job without broadcasts, and returns the steps of each Parquet write."""
+    plans, write = defaultdict(dict), DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options) -> None:
+        plans[writer._df.sparkSession][path] = steps_of(writer._df)
+        write(writer, path, **options)
+
+    @cache
+    def run(name: str) -> dict[str, list[str]]:
+        session = without_broadcasts(spark)
+        JOBS[name](session, small_dir)
+        return plans[session]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", record)
+        yield run
+
+
+@pytest.fixture(scope="module")
+def published(request, written_by):
+    with run_ahead(request, lambda name: written_by(name)) as started:
+        yield started
+
+
+@pytest.mark.parametrize("name", PUBLISHING)
+def test_no_input_is_paired_or_sent_through_one_task_while_publishing(
+    request, published, small_dir, name
+):
+    for steps in published[request.node.nodeid].result().values():
+        assert not starting(steps, "CartesianProduct", "BroadcastNestedLoop", "BatchEvalPython")
+        scans = [scan for scan in starting(steps, "FileScan") if small_dir in scan]
+        if any("codebook" not in scan and "projections" not in scan for scan in scans):
+            for exchange, feeding in zip(steps, steps[1:], strict=False):
+                if exchange.startswith("Exchange SinglePartition"):
+                    assert re.match(r"\w+Aggregate\(keys?=\[(age)?\]", feeding)
+
+
+@pytest.mark.parametrize("cube", ["stock_cube", "registration_cube"])
+def test_a_vehicle_report_reads_a_cube_once_and_then_only_for_unknown_months(written_by, cube):
+    steps = [step for plan in written_by("car_report").values() for step in plan]
+    counts, rejects = (scan for scan in starting(steps, "FileScan") if f"{cube}.parquet" in scan)
+    assert "hentet" not in counts
+    assert re.search(r"PushedFilters: \[[^]]*Not\(In\(tid, \[\d{4}M", rejects)
+
+
+def test_a_merged_cube_is_read_by_plain_scans(cluster_like, small_dir):
+    steps = steps_of(JOBS["cube_revision_merge"](cluster_like, small_dir).where("tid = '2024M05'"))
+    assert not [step for step in steps if re.search("Exchange|Join", step)]
+    scans = [step for step in steps if "FileScan" in step]
+    assert scans and all(re.search(r"PartitionFilters: \[[^]]*2024M05", scan) for scan in scans)
+
+
+def test_workbook_bytes_move_once_unsorted_and_are_decoded_on_all_cores(spark, medium_dir):
+    files = read_inbox(spark, medium_dir)
+    steps = steps_of(files)
+    moves = [s for s in starting(steps, "Exchange", "Sort ") if "sender_id" not in s]
+    assert len(moves) == 2 and all("Exchange hashpartitioning(origin" in step for step in moves)
+    tasks = files.select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(8, spark.sparkContext.defaultParallelism)
+
+
+def test_files_are_chosen_before_their_rows_are_gathered(spark, small_dir):
+    steps = steps_of(JOBS["bus_year_end_stock"](spark, small_dir))
+    (gathering,) = [n for n, step in enumerate(steps) if "partial_collect_list" in step]
+    assert starting(steps[gathering:], "BroadcastHashJoin")
+    assert not starting(steps[gathering:], "Exchange")
+
+
 def test_a_snapshots_codes_and_months_reach_the_scan(cluster_like, small_dir):
     steps = steps_of(JOBS["stock_vs_forecast"](cluster_like, small_dir))
     (scan,) = [step for step in starting(steps, "FileScan") if "stock_cube" in step]

@@ -2,11 +2,9 @@
 
 from datetime import date
 
-from pyspark.sql import functions as F
 
 from fleetgauge.operators import sheets
 from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock, bus_stock_extracts
-from fleetgauge.plans.chargers.workbooks import charger_workbook_extracts
 from fleetgauge.plans.imports.extracts import used_import_extracts
 from fleetgauge.plans.trucks.extracts import truck_extracts
 from fleetgauge.sources.editions import OutputFolder
@@ -112,20 +110,3 @@ def test_an_unfinished_bus_quarter_is_left_out(spark):
     cells = sheet("Bus", "Nyregistreringer, 01-01-2020 - 31-08-2024.xlsx", lines)
     registrations = bus_registrations(frame(spark, "sheet_cells", cells))
     assert rows_of(registrations) == [(1, date(2024, 4, 1), "Rute", "Øvrige drivmidler", 2)]
-
-
-def test_charger_workbooks_become_export_rows(spark, tmp_path):
-    lines = {1: ["Region"], 3: ["Sum af Outlets", "YearMonthShort", "pwr-range", "Site id"]}
-    lines |= {4: ["12", "45413.5", "A 0-22kW", "7"], 5: ["99", "I alt"]}
-    cells = sheet("Ladestander", "udtraek_prew.xlsx", lines, sender=3)
-    cells += sheet("Ladestander", "udtraek.xlsx", {3: ["Noter"], 4: ["x"]})
-    cells += sheet("Bus", "udtraek.xlsx", lines)
-    outlets = charger_workbook_extracts(spark, write_tables(tmp_path, sheet_cells=cells))
-    assert outlets.dtypes == frame(spark, "charger_outlets", []).dtypes
-    assert_same_rows(
-        outlets.withColumn("yearmonthshort", F.col("yearmonthshort").cast("string")),
-        [
-            (7, "supplement", "2024-05-01 12:00:00", None, None, 3, "A 0-22kW", "12"),
-            (None, "supplement", None, None, None, 3, None, "99"),
-        ],
-    )

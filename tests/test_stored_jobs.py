@@ -11,11 +11,15 @@ from fleetgauge.plans.cubes.sql import CUBE_REVISION_MERGE
 from fleetgauge.plans.rail.sql import RAIL_RELIABILITY_RECENT, RAIL_TARGET_BREACHES
 from fleetgauge.plans.sql import valid_code
 from fleetgauge.sources.editions import OutputFolder
-from fleetgauge.sources.tables import SchemaMismatch
+from fleetgauge.sources.tables import SchemaMismatch, UnmergedInput, read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
-from tests.support.tables import CARS, cube_row, frame, write_tables
+from tests.support.tables import CARS, cube_row, frame, write_file, write_tables
 from tests.support.workbooks import workbook
 
+REJECTED_BY_THE_MERGE = (
+    f"(FROM stock_cube UNION ALL FROM cube_revisions) WHERE NOT {valid_code('tid')}"
+)
+
 
 @pytest.fixture
 def output(spark, tmp_path) -> OutputFolder:
@@ -26,7 +30,7 @@ def output(spark, tmp_path) -> OutputFolder:
     ("job", "table", "rejected"),
     [
         ("stock_cube_load", "quarantine", f"stock_cube WHERE NOT {valid_code('tid')}"),
-        ("cube_revision_merge", "quarantine", f"cube_revisions WHERE NOT {valid_code('tid')}"),
+        ("cube_revision_merge", "quarantine", REJECTED_BY_THE_MERGE),
         ("van_report", "quarantined_stock", f"stock_cube WHERE NOT {valid_code('tid')}"),
         ("charger_splice", "quarantine", "charger_outlets WHERE yearmonthshort IS NULL"),
         ("charger_report", "quarantine", "charger_outlets WHERE yearmonthshort IS NULL"),
@@ -114,7 +118,48 @@ def test_revisions_may_come_in_any_batches_and_twice(spark, tmp_path, output, aw
         input_dir = write_tables(tmp_path / str(number), stock_cube=cube, cube_revisions=batch)
         merged = JOBS["cube_revision_merge"](spark, input_dir, output.path)
     assert_matches_sql(merged, awkward_dir, CUBE_REVISION_MERGE)
-    assert output.read("stock_cube_changes").isEmpty()
+    assert output.read("changes").isEmpty()
+    quarantine = output.read("quarantine").drop("reason")
+    assert assert_matches_sql(quarantine, awkward_dir, f"FROM {REJECTED_BY_THE_MERGE}") > 0
+
+
+def test_only_the_revised_months_are_rewritten(spark, tmp_path, output):
+    cube = [cube_row(f"2024M0{month}", 5, distrikt=d) for month in (1, 2, 3) for d in (1, 2)]
+    revisions = [cube_row("2024M02", 6), cube_row("2024M03", 5)]
+    input_dir = write_tables(tmp_path / "in", stock_cube=cube, cube_revisions=revisions)
+    JOBS["cube_revision_merge"](spark, input_dir, output.path)
+    written = Path(output.current().table_path("stock_cube")).glob("tid=*")
+    assert [path.name for path in written] == ["tid=2024M02"]
+    assert sorted(n for (n,) in rows_of(output.read("stock_cube")[["indhold"]])) == [5] * 5 + [6]
+
+
+def test_a_raw_month_added_after_a_merge_stops_the_jobs_until_it_is_merged(spark, tmp_path):
+    input_dir, cube = str(tmp_path), tmp_path / "stock_cube.parquet"
+    write_file(cube / "1.parquet", "stock_cube", [cube_row("2024M12", 5)])
+    write_file(tmp_path / "cube_revisions.parquet", "cube_revisions", [cube_row("2024M12", 7)])
+    JOBS["cube_revision_merge"](spark, input_dir, f"{input_dir}/stock_cube")
+    write_file(cube / "2.parquet", "stock_cube", [cube_row("2025M01", 9)])
+    write_file(tmp_path / "cube_revisions.parquet", "cube_revisions", [])
+    with pytest.raises(UnmergedInput, match="rerun"):
+        JOBS["series_coverage"](spark, input_dir)
+    merged = JOBS["cube_revision_merge"](spark, input_dir, f"{input_dir}/stock_cube")
+    assert_same_rows(merged.select("indhold", "action"), [(7, "updated"), (9, "kept")])
+    assert read_table(spark, input_dir, "stock_cube").count() == 2
+
+
+def test_a_column_renamed_in_one_file_stops_a_report_but_an_extra_one_does_not(
+    spark, tmp_path, output
+):
+    for name in ("charger_outlets", "stock_cube"):
+        write_file(tmp_path / f"{name}.parquet" / "first file.parquet", name, [])
+    cube = frame(spark, "stock_cube", [cube_row("2024M12", 1)])
+    path = f"{tmp_path}/stock_cube.parquet"
+    cube.withColumn("note", F.lit("extra")).write.parquet(path, mode="append")
+    JOBS["charger_report"](spark, str(tmp_path), output.path)
+    cube.withColumnRenamed("indhold", "antal").write.parquet(path, mode="append")
+    with pytest.raises(SchemaMismatch, match="indhold .* missing"):
+        JOBS["charger_report"](spark, str(tmp_path), output.path)
+    assert output.current().number == 0
 
 
 def test_revisions_merged_into_the_input_folder_reach_the_figures(spark, tmp_path):

@@ -1,5 +1,6 @@
 """The streams, stopped and restarted between drops, against batch results and worked cases."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 from pathlib import Path
@@ -12,7 +13,7 @@ from fleetgauge.plans.sql import valid_code
 from fleetgauge.sources import folders
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.streaming import chargers, cubes, inbox, rail
-from fleetgauge.streaming.drops import thin_copies, watch_drops
+from fleetgauge.streaming.drops import watch_drops
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.tables import CODEBOOK, cube_row, frame, write_file
 from tests.support.workbooks import decoded_inbox, inbox_status
@@ -56,9 +57,21 @@ def day(number: int) -> datetime:
     return datetime(2025, 1, number)
 
 
-def test_copies_are_thinned_before_they_are_shuffled(spark):
-    rows = frame(spark, "k int, v binary", [(1, None), (1, b"x")] * 500).coalesce(1)
-    assert_same_rows(thin_copies(rows), [(1, None), (1, b"x")])
+@pytest.mark.parametrize(
+    ("table", "start"),
+    [
+        ("stock_cube", cubes.start_latest_stock),
+        ("cube_revisions", cubes.start_revision_upsert),
+        ("workbook_files", inbox.start_workbook_inbox),
+        ("rail_rates", rail.start_breach_alerts),
+    ],
+)
+def test_no_state_lies_on_the_heap_of_an_unconfigured_session(spark, tmp_path, table, start):
+    write_file(tmp_path / "drops" / "0.parquet", table, [])
+    stream = watch_drops(spark.newSession(), str(tmp_path / "drops"), table)
+    query = start(stream, str(tmp_path / "output"))
+    query.awaitTermination()
+    assert all("rocksdbSstFileSize" in s.customMetrics for s in query.lastProgress.stateOperators)
 
 
 def test_the_registration_mix_equals_the_batch_result(spark, feed, awkward_dir):
@@ -100,7 +113,7 @@ def test_revisions_end_as_their_winning_versions(spark, feed, awkward_dir):
             first(indhold ORDER BY hentet DESC, indhold DESC NULLS LAST), max(hentet), count(*)
         FROM (SELECT DISTINCT * FROM cube_revisions) WHERE {valid_code("tid")} GROUP BY ALL"""
     assert_same_rows(cubes.read_revised_cells(spark, stream.output), sql_rows(awkward_dir, winners))
-    quarantine = OutputFolder(spark, stream.output).read_appended("quarantine")
+    quarantine = OutputFolder(spark, stream.output).read("quarantine")
     columns = ", ".join(quarantine.drop("reason").columns)
     rejected = f"SELECT DISTINCT {columns} FROM cube_revisions WHERE NOT {valid_code('tid')}"
     assert assert_matches_sql(quarantine.drop("reason"), awkward_dir, rejected) > 0
@@ -112,14 +125,26 @@ def test_only_a_newer_month_raises_a_trigger(spark, feed):
     second = [("2024M04", 4), ("2024M03", 4), ("2024M05", 5), ("2024M05", 6)]
     stream.deliver([cube_row(tid, None, fetched=day(number)) for tid, number in first])
     stream.deliver_and_crash([cube_row(tid, 1, fetched=day(number)) for tid, number in second])
-    assert_same_rows(
-        cubes.read_refresh_triggers(spark, stream.output),
-        [
-            (1, "2024M02", day(1), None),
-            (1, "2024M04", day(2), "2024M02"),
-            (1, "2024M05", day(5), "2024M04"),
-        ],
-    )
+    expected = [
+        (1, "2024M02", day(1), None),
+        (1, "2024M04", day(2), "2024M02"),
+        (1, "2024M05", day(5), "2024M04"),
+    ]
+    assert_same_rows(cubes.read_refresh_triggers(spark, stream.output), expected)
+    assert_same_rows(OutputFolder(spark, stream.output).read("triggers"), expected)
+
+
+@pytest.mark.parametrize("batch_bytes", [None, 1])
+def test_the_size_of_batches_does_not_change_the_triggers(spark, tmp_path, batch_bytes):
+    drops, output = tmp_path / "drops", str(tmp_path / "output")
+    for number, (tid, at) in enumerate([("2024M01", 2), ("2024M02", 2), ("2023M12", 1)]):
+        write_file(drops / f"{number}.parquet", "stock_cube", [cube_row(tid, 1, fetched=day(at))])
+        os.utime(drops / f"{number}.parquet", (0, 1000 + number))
+    stream = watch_drops(spark, str(drops), "stock_cube", batch_bytes)
+    cubes.start_refresh_triggers(stream, output).awaitTermination()
+    assert OutputFolder(spark, output).current().number == (2 if batch_bytes else 0)
+    expected = [(1, "2023M12", day(1), None), (1, "2024M02", day(2), "2023M12")]
+    assert_same_rows(cubes.read_refresh_triggers(spark, output), expected)
 
 
 def test_each_delivery_is_decoded_and_counted_once(spark, feed, awkward_dir):
@@ -131,9 +156,9 @@ def test_each_delivery_is_decoded_and_counted_once(spark, feed, awkward_dir):
     assert_same_rows(inbox.read_inbox_status(spark, stream.output), inbox_status(versions))
     output = OutputFolder(spark, stream.output)
     cells = [(*version, *cell) for version in versions for cell in versions[version]]
-    assert_same_rows(output.read_appended("cells"), cells)
+    assert_same_rows(output.read("cells"), cells)
     unreadable = [version for version in versions if not versions[version]]
-    assert_same_rows(output.read_appended("quarantine").drop("reason"), unreadable)
+    assert_same_rows(output.read("quarantine").drop("reason"), unreadable)
 
 
 def test_supplementary_outlets_are_withdrawn_when_the_main_export_catches_up(spark, feed):

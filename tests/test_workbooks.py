@@ -1,7 +1,7 @@
 """Decoding workbook files and merging the inbox. The damaged files are made up for the tests."""
 
 import os
-from collections import defaultdict
+import tracemalloc
 from datetime import UTC, datetime
 from random import Random
 
@@ -11,9 +11,17 @@ import pytest
 from fleetgauge.plans.deliveries.inbox import workbook_decode, workbook_inbox_merge
 from fleetgauge.sources import xlsx
 from fleetgauge.sources.editions import OutputFolder
+from fleetgauge.sources.tables import UnmergedInput, read_table
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.tables import write_tables
-from tests.support.workbooks import decoded_inbox, workbook, workbook_from_xml, zipped
+from tests.support.tables import sheet, write_tables
+from tests.support.workbooks import (
+    decoded_inbox,
+    grid_workbook,
+    merged_by_hand,
+    workbook,
+    workbook_from_xml,
+    zipped,
+)
 
 
 def cells_in(rows: str, shared_strings: str = "") -> list[tuple]:
@@ -78,7 +86,19 @@ def test_no_corrupted_byte_raises_an_error():
 def test_decoded_rows_leave_in_batches(monkeypatch):
     monkeypatch.setattr(xlsx, "ROWS_PER_BATCH", 3)
     files = pa.record_batch({"id": [1, 2, 3], "file_bytes": [workbook(A=["a", "b"])] * 3})
-    assert [b["id"].to_pylist() for b in xlsx.decode_batches([files])] == [[1, 1, 2, 2], [3, 3]]
+    assert [b["id"].to_pylist() for b in xlsx.decode_batches([files])] == [[1, 1, 2], [2, 3, 3]]
+
+
+def test_a_long_workbook_is_not_held_whole_and_late_damage_still_voids_it(monkeypatch):
+    monkeypatch.setattr(xlsx, "ROWS_PER_BATCH", 100)
+    content = grid_workbook(A=[[f"{n:0200}" for n in range(100)]] * 300)
+    tracemalloc.start()
+    count = sum(1 for _ in xlsx.decode_workbook(content))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert count == 30_000 and peak < 30_000 * 200 / 4
+    damaged = workbook_from_xml({"A": "<row><c><v>1</v></c></row>" * 500, "B": "<row>"})
+    assert [row[0] for row in xlsx.decode_workbook(damaged)] == [None]
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
@@ -91,29 +111,25 @@ def test_the_inbox_decodes_as_an_independent_reader_does(request, spark, tmp_pat
     assert_same_rows(quarantine, [version for version in inbox if not inbox[version]])
 
 
-def test_the_inbox_may_be_a_folder_tree(spark, tmp_path):
-    modified = datetime(2025, 9, 1, 12, 30)
-    files = [(17, "Tog/2024", "Data, 50% + 05 2024.xlsx"), (0, "Bus", "Å.XLSX"), (0, "", "x.xlsx")]
-    for name in ("17/Tog/2024/Data, 50% + 05 2024.xlsx", "Bus/Å.XLSX", "x.xlsx", "17/x.txt"):
+def test_every_file_of_a_folder_tree_is_decoded_or_quarantined(spark, tmp_path):
+    modified, output = datetime(2025, 9, 1, 12, 30), OutputFolder(spark, str(tmp_path / "out"))
+    readable = {
+        "17/Tog/2024/Data, 50% + 05 2024.xlsx": (17, "Tog/2024", "Data, 50% + 05 2024.xlsx"),
+        "17/_ny/_ok.xlsx": (17, "_ny", "_ok.xlsx"),
+        "Bus/.Å.XLSX": (0, "Bus", ".Å.XLSX"),
+        "5": (0, "", "5"),
+    }
+    contents = dict.fromkeys(readable, workbook(Ark=["a"])) | {"17/tom.xlsx": b"", "x.txt": b"hej"}
+    for name, content in contents.items():
         path = tmp_path / "my input" / "workbook_files" / name
         path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(workbook(Ark=["a"]))
+        path.write_bytes(content)
         os.utime(path, (0, modified.replace(tzinfo=UTC).timestamp()))
-    cells = workbook_decode(spark, str(tmp_path / "my input"))
-    assert_same_rows(cells, [(*file, modified, 1, "Ark", 1, 1, "a") for file in files])
-
-
-def merged_by_hand(input_dir: str) -> tuple[dict, dict]:
-    """Each file's cells after the merge, and what happened to it."""
-    store = defaultdict(list)
-    for row in sql_rows(input_dir, "FROM sheet_cells"):
-        store[row[:3]].append(row[3:])
-    merged, actions = dict(store), dict.fromkeys(store, "kept")
-    for version, cells in decoded_inbox(input_dir).items():
-        if cells:
-            merged[version[:3]] = [cell[1:] for cell in cells]
-            actions[version[:3]] = "replaced" if version[:3] in store else "added"
-    return merged, actions
+    for input_dir in (f"{tmp_path}/my input", f"file://{tmp_path}/my input"):
+        cells = workbook_decode(spark, input_dir, output.path)
+        assert_same_rows(cells, [(*f, modified, 1, "Ark", 1, 1, "a") for f in readable.values()])
+        reasons = rows_of(output.read("quarantine").selectExpr("file_name", "left(reason, 10)"))
+        assert_same_rows(reasons, [("tom.xlsx", "empty file"), ("x.txt", "not a work")])
 
 
 @pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
@@ -138,3 +154,28 @@ def test_merging_into_the_merged_store_changes_nothing(spark, tmp_path, awkward_
     again = write_tables(tmp_path / "in", sheet_cells=once, workbook_files=inbox)
     workbook_inbox_merge(spark, again, output.path)
     assert_same_rows(output.read("sheet_cells"), once)
+
+
+def test_an_older_version_that_comes_late_changes_nothing(spark, tmp_path):
+    output = OutputFolder(spark, str(tmp_path / "out"))
+
+    def deliver(day: int, *texts: str) -> list[tuple]:
+        delivery = (1, "Bus", "a.xlsx", datetime(2025, 9, day), workbook(Ark=texts))
+        input_dir = write_tables(tmp_path / "in", workbook_files=[delivery])
+        return rows_of(workbook_inbox_merge(spark, input_dir, output.path)["action", "cells"])
+
+    assert deliver(2, "a", "b") == deliver(1, "old") == [("added", 2)]
+    assert deliver(3, "new") == [("added", 1)]
+
+
+def test_raw_cells_added_after_a_merge_are_taken_in_without_undoing_it(spark, tmp_path):
+    delivery = (1, "Bus", "a.xlsx", datetime(2025, 9, 1), workbook(Ark=["corrected"]))
+    cells = sheet("Bus", "a.xlsx", {1: ["raw"]})
+    input_dir = write_tables(tmp_path, sheet_cells=cells, workbook_files=[delivery])
+    workbook_inbox_merge(spark, input_dir, f"{input_dir}/sheet_cells")
+    write_tables(tmp_path, sheet_cells=cells + sheet("Bus", "b.xlsx", {1: ["later"]}))
+    with pytest.raises(UnmergedInput):
+        read_table(spark, input_dir, "sheet_cells")
+    workbook_inbox_merge(spark, input_dir, f"{input_dir}/sheet_cells")
+    merged = read_table(spark, input_dir, "sheet_cells")
+    assert_same_rows(merged.select("cell"), [("corrected",), ("later",)])
