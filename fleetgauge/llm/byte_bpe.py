@@ -1,5 +1,6 @@
 """Byte-level BPE, run by a sentencepiece model that is written straight from a rank file."""
 
+import re
 from collections.abc import Mapping
 from functools import cached_property
 from struct import pack
@@ -20,6 +21,20 @@ from fleetgauge.llm.workers import WordCache, annotate
 # The pre-tokens that the public byte-level rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers that are newer than Unicode 16, by which tiktoken splits. The regex module
+# may know them already, so they are masked while splitting. The first class only speeds it up.
+_AFTER_UNICODE_16 = re.compile(
+    "[\u0558-\U0003fc3f](?<=["
+    "\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd-\ua7f1"
+    "\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010eee\U00011b0a"
+    "\U00011db0-\U00011df1\U0001246f-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016ed3"
+    "\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda\U00018d09-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001dfff"
+    "\U0001e6c0-\U0001e6ff\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead"
+    "\U000323b0-\U0003fc3f])"
+)
+_PRIVATE_USE = "\ue000"
+
 # sentencepiece merges characters, so every byte but visible ASCII stands in as a letter.
 _BYTE_TO_CHAR = [byte if 0x20 < byte < 0x7F else 0x100 + byte for byte in range(256)]
 _CHAR_TO_BYTE = {char: byte for byte, char in enumerate(_BYTE_TO_CHAR)}
@@ -59,11 +74,17 @@ class ByteCodec:
         self.ranks = {token: rank for token, rank in ranks.items() if token}
         self.piece_ranks = list(self.ranks.values())
         self.model = serialize_model(self.ranks)
-        self.split = regex.compile(split_pattern)
+        self.pattern = regex.compile(split_pattern)
+
+    def pre_tokens(self, text: str) -> list[str]:
+        masked, n_masked = _AFTER_UNICODE_16.subn(_PRIVATE_USE, text)
+        if n_masked or self.pattern.groups:
+            return [text[slice(*match.span())] for match in self.pattern.finditer(masked)]
+        return self.pattern.findall(text)
 
     def encode_batch(self, texts: pa.Array) -> list[pa.Array]:
         packed_ids = self._encoded.__getitem__
-        packed = [b"".join(map(packed_ids, self.split.findall(t))) for t in texts.to_pylist()]
+        packed = [b"".join(map(packed_ids, self.pre_tokens(t))) for t in texts.to_pylist()]
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         ids = np.frombuffer(b"".join(packed), np.int32)
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)]

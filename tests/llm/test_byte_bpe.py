@@ -1,4 +1,5 @@
 from hashlib import sha256
+from itertools import chain
 
 import pyarrow as pa
 import pytest
@@ -15,7 +16,7 @@ SINGLE_BYTES = {bytes([byte]): byte for byte in range(256)}
 
 
 def library_for(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +47,13 @@ def test_any_text_encodes_as_in_the_library(codec, library, text):
     assert decoded.to_pylist() == [text.encode()]
 
 
+def test_every_code_point_is_split_as_in_the_library(codec, library):
+    planes = chain(range(0xD800), range(0xE000, 0x40000))
+    text = "".join(f"{chr(code)}'s" for code in planes)
+    (ids,) = codec.encode_batch(pa.array([text]))
+    assert ids.equals(pa.array([library.encode_ordinary(text)], ids.type))
+
+
 def test_lowest_rank_merges_first_and_leftmost_on_ties():
     codec = ByteCodec(SINGLE_BYTES | {b"bc": 300, b"ab": 400, b"aa": 500, b"xyz": 600})
     (ids,) = codec.encode_batch(pa.array(["abc", "aaa", "xyz", "xyzx"]))
