@@ -1,11 +1,14 @@
-"""From raw documents to token ids for training.
+"""From raw documents to token ids for training: ``corpus_pipeline.py INPUT_DIR OUTPUT_DIR``.
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder.
-Its result is stored as Parquet in the shared folder and read back, so a lost executor costs at
-most part of one stage. Every stage ignores columns other than those of ``documents`` and turns an
-empty table into an empty table.
+Its result is stored as Parquet and read back, so a lost executor costs at most part of one stage.
+
+Every stage reads texts of any length whole, drops columns other than those of ``documents``
+whatever their names, accepts a null in any column and turns an empty table into an empty table.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +18,9 @@ from fleetgauge.llm.language_id import fit_languages, identify_languages
 from fleetgauge.llm.queries import BYTE_RANKS, held_out, read_input, token_digests
 from fleetgauge.llm.secret_scan import redact_secrets
 from fleetgauge.llm.simhash import drop_near_duplicates
-from fleetgauge.llm.tables import stored
 from fleetgauge.llm.vocabularies import tokenizer_file
+from fleetgauge.session import build_session
+from fleetgauge.sources.editions import OutputFolder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 # The winning language must be at least as likely as all others together.
@@ -24,10 +28,10 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, null texts among them, or without a clear language.
+    """Drop the documents without a letter, null and empty ones too, or without a clear language.
 
-    The others stay as they are, repeats and null labels included. If no document has a label to
-    learn from, only those without a letter go.
+    The others stay as they are, repeated rows and null labels included. A tie is unclear unless
+    only two languages are known. With no label to learn from, only texts without a letter go.
     """
     model = fit_languages(docs.where(~held_out(4)))
     clear = F.col("score") >= MIN_LANGUAGE_SCORE if model.samples else F.col("text").rlike(r"\p{L}")
@@ -35,25 +39,38 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group, the one with the smallest id; repeated rows are a group."""
+    """Keep one row of each SimHash group: that with the smallest id, nulls last.
+
+    Repeated rows are one group, as are all null and empty texts. Tied ids are settled by content.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS), shingle_words=3, max_distance=3)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows with a twentieth or more of their words from the benchmark; null texts stay."""
+    """Drop the rows with a twentieth or more of their words from the benchmark.
+
+    Exactly a twentieth goes too. Null and empty texts stay, and repeated rows stay or go together.
+    """
     decontaminator = Decontaminator(read_input(spark, sf_dir, "benchmark"))
     return decontaminator.clean(docs.select(*DOCUMENT_COLUMNS))
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder and recount those texts. Every row stays."""
+    """Replace credentials by a placeholder and recount those texts.
+
+    Every row stays, repeats too, and null, empty and clean texts are unchanged. Secrets that
+    overlap or tie in their start share one placeholder.
+    """
     redacted = redact_secrets(docs.select(*DOCUMENT_COLUMNS, F.col("text").alias("original")))
-    n_chars = F.when(F.col("text") != F.col("original"), F.length("text")).otherwise(F.col("n_chars"))
+    n_chars = F.coalesce(F.when(F.col("text") != F.col("original"), F.length("text")), "n_chars")
     return redacted.withColumn("n_chars", n_chars).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ids, none for a null text, with digests of the ids and of their decoding."""
+    """Each row's token ids, with digests of the ids and of what they decode to.
+
+    Null and empty texts have no ids, repeated rows repeat, and of tied merges the leftmost wins.
+    """
     encoded = encode_texts(docs, tokenizer_file(BYTE_RANKS), round_trip=True)
     return encoded.select("doc_id", *token_digests(), "lang", "source", "token_ids")
 
@@ -67,9 +84,18 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``. The result lasts as long as the session."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the folder's ``documents``, publish their tables and return the last."""
     docs = read_input(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with OutputFolder.for_job(spark, "corpus_pipeline", output_dir).new_edition() as edition:
+        for name, stage in STAGES:
+            docs = edition.write(name, stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into token ids for training.")
+    parser.add_argument("input_dir", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="the folder in which each stage's table is published")
+    arguments = parser.parse_args()
+    run(build_session("corpus_pipeline"), arguments.input_dir, arguments.output_dir)

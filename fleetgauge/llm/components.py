@@ -7,8 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.tables import lookup, stored
+from fleetgauge.llm.tables import lookup
 from fleetgauge.llm.workers import prepare_workers
+from fleetgauge.sources.folders import stored
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -32,7 +33,7 @@ def _forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def spanning_links(neighbours: DataFrame) -> DataFrame:
-    """Turn rows of ``node`` and ``others`` into as few links per batch as connect the same nodes."""
+    """Reduce each batch of ``node`` and ``others`` to the fewest links that connect them alike."""
     prepare_workers(neighbours.sparkSession)
     return neighbours.mapInArrow(_forests, "node long, other long")
 

@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.tables import join_on_key, lookup, stored, without_keys
+from fleetgauge.llm.tables import join_on_key, lookup, without_keys
 from fleetgauge.llm.texts import document_key, whole_text, words_of
+from fleetgauge.sources.folders import stored
 
 # The sieve has at most this many rows of 64 bits, however large the benchmark is.
 SIEVE_SLOTS = 1 << 20
@@ -135,7 +136,7 @@ class Decontaminator:
 
     def measure(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Add ``n_words``, ``hit_words`` (indices from 0), ``item_ids`` and ``contaminated``."""
-        overlaps = self._overlaps(docs, id_col, text_col).drop("n_words")
+        overlaps = stored(self._overlaps(docs, id_col, text_col).drop("n_words"), "overlaps")
         counted = docs.withColumn("n_words", F.size(words_of(whole_text(text_col))).cast("long"))
         joined = join_on_key(counted, document_key(id_col, text_col), overlaps, "left")
         lists = {name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")}

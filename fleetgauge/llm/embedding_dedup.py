@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.components import label_components, merge_roots
 from fleetgauge.llm.cosine_tiles import SLACK, Tile, similar_pairs
-from fleetgauge.llm.tables import lookup, numbered, stored
+from fleetgauge.llm.tables import lookup, numbered
 from fleetgauge.llm.workers import annotate, prepare_workers, share
+from fleetgauge.sources.folders import stored
 
 # The first axis, from -1 to 1, is counted in this many bins per label.
 BINS = 1024
@@ -117,10 +118,11 @@ def dedupe_embeddings(
     label_col: str | None = "label",
     tile_rows: int = 4096,
 ) -> DataFrame:
-    """Link the vectors with equal labels, or all without ``label_col``, from a cosine of ``threshold``.
+    """Link the vectors whose labels are equal and whose cosine is at least ``threshold``.
 
     Each row gives its id, ``n_links`` to other rows, ``component_id``, the smallest id that links
     reach, and ``kept``, whether that is its own. A cosine that ties with the threshold links.
+    Without ``label_col``, all vectors are compared.
 
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a
     null or non-finite value. Vectors may have any length, but different lengths never link.

@@ -15,9 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.tables import lookup, stored
+from fleetgauge.llm.tables import lookup
 from fleetgauge.llm.texts import folding_table, whole_text
 from fleetgauge.llm.workers import annotate
+from fleetgauge.sources.folders import stored
 
 UNDETERMINED = "und"
 # Texts are parsed as blocks of this many bytes, all blocks of a batch in step. A phrase ends with
@@ -159,12 +160,13 @@ def fit_languages(
     # About twice as many texts as needed pass the draw, so the window below sees few rows.
     drawn = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * sample_rows + 32
     start = F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
+    by_draw = Window.partitionBy("lang").orderBy("draw", "text")
     passages = (
         lookup(texts, sizes, ["lang"], "draw", "inner")
         .where(drawn)
         .select("lang", "draw", F.substring("text", start.cast("int"), passage_chars).alias("text"))
         .distinct()
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text")))
+        .withColumn("place", F.row_number().over(by_draw))
         .where(F.col("place") <= sample_rows)
     )
     samples = defaultdict(list)

@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.lattice import PieceLattice
-from fleetgauge.llm.tables import numbered, stored
+from fleetgauge.llm.tables import numbered
 from fleetgauge.llm.texts import whole_text
 from fleetgauge.llm.vocabularies import read_piece_model
 from fleetgauge.llm.workers import annotate, prepare_workers, share
+from fleetgauge.sources.folders import stored
 
 # The token that ends every document. It is white space, so no word can equal it.
 END = "\n"

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.pii_mentions import find_mentions
-from fleetgauge.llm.tables import join_on_key, lookup, stored
+from fleetgauge.llm.tables import join_on_key, lookup
 from fleetgauge.llm.texts import document_key, whole_text
+from fleetgauge.sources.folders import stored
 
 # Confidences are decimals, so that their sums do not depend on the order of the rows.
 _CONFIDENCE = "decimal(7, 6)"
@@ -105,6 +106,6 @@ def find_personal_data(
         F.coalesce(F.col("confidence").cast("double"), F.lit(1.0)).alias("confidence"),
         F.col("confidence").isNotNull().alias("learned"),
     )
-    spans = certain.unionByName(learned, allowMissingColumns=True).groupBy("key")
-    found = join_on_key(docs, key, spans.agg(F.sort_array(F.collect_list(span)).alias("pii")), "left")
-    return found.withColumn("pii", F.coalesce("pii", F.array()))
+    by_text = certain.unionByName(learned, allowMissingColumns=True).groupBy("key")
+    spans = stored(by_text.agg(F.sort_array(F.collect_list(span)).alias("pii")), "pii-spans")
+    return join_on_key(docs, key, spans, "left").withColumn("pii", F.coalesce("pii", F.array()))

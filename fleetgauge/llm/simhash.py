@@ -5,14 +5,15 @@ from itertools import combinations, islice, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from fleetgauge.llm.components import label_components, spanning_links
-from fleetgauge.llm.tables import is_small, join_on_key, lookup, numbered, stored, without_keys
+from fleetgauge.llm.tables import is_small, join_on_key, lookup, numbered, without_keys
 from fleetgauge.llm.texts import document_key, whole_text
 from fleetgauge.llm.workers import annotate
+from fleetgauge.sources.folders import stored
 
 BITS = 64
 SEED = 42
@@ -76,12 +77,14 @@ def hamming_neighbours(
         .groupBy(*bucket, F.pmod(F.xxhash64("node"), parts).alias("part"))
         .agg(F.collect_list("node").alias("members"))
     )
-    probes = _probes(entries, -(-BITS // segments), max_distance // segments)
-    probes = lookup(probes, crowded, bucket, "node")
-    probes = probes.select("node", *bucket, F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
-    near = F.filter(
-        "members", lambda other: F.bit_count(other.bitwiseXOR(F.col("node"))).between(1, max_distance)
-    )
+    balls = _probes(entries, -(-BITS // segments), max_distance // segments)
+    every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+    probes = lookup(balls, crowded, bucket, "node").select("node", *bucket, every_part)
+
+    def is_near(other: Column) -> Column:
+        return F.bit_count(other.bitwiseXOR(F.col("node"))).between(1, max_distance)
+
+    near = F.filter("members", is_near)
     matches = probes.join(table, [*bucket, "part"]).select("node", near.alias("others"))
     return matches.where(F.size("others") > 0)
 
@@ -121,7 +124,7 @@ def simhash_groups(
     """
     texts = docs.select(F.col(id_col).alias("id"), whole_text(text_col).alias("text"))
     rows = _components(texts, shingle_words, max_distance, segments, bucket_rows)
-    return rows.select(F.col("id").alias(id_col), F.col("node").alias("fingerprint"), "component_id")
+    return rows.select("id", "node", "component_id").toDF(id_col, "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

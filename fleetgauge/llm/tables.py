@@ -6,21 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.sources import folders
+from fleetgauge.sources.folders import stored
 
 BROADCAST_BYTES_SETTING = "spark.fleetgauge.broadcastBytes"
 BROADCAST_BYTES = 16 << 20
 SALTS = 4096
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Compute ``df`` once into the shared folder, where it outlives the loss of any executor."""
-    spark = df.sparkSession
-    path = f"{folders.scratch_folder(spark, purpose)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def numbered(df: DataFrame, purpose: str, column: str = "row") -> DataFrame:
     """Store ``df`` with a unique number for each row, which no recomputation can then change."""
     return stored(df.withColumn(column, F.monotonically_increasing_id()), purpose)
@@ -52,7 +44,11 @@ def lookup(
 
 
 def join_on_key(docs: DataFrame, key: Column, found: DataFrame, how: str) -> DataFrame:
-    """Join documents to what was ``found`` for each ``key``; its columns replace namesakes."""
+    """Join documents to what was ``found`` for each ``key``; its columns replace namesakes.
+
+    Only repeated rows share a key. ``found`` is a stored table, so that adaptive execution can
+    split the join where one row is repeated very often.
+    """
     name = f"key_{uuid.uuid4().hex}"
     replaced = [column for column in found.columns if column != "key"]
     keyed = docs.withColumn(name, key).drop(*replaced)

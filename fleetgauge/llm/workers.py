@@ -5,7 +5,9 @@ import weakref
 import zipfile
 from collections.abc import Callable, Sequence
 from importlib import resources
+from threading import Lock
 from typing import Any
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import Broadcast
@@ -21,7 +23,7 @@ BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = "8m"
 
 _PACKAGE = __name__.partition(".")[0]
-_shipped = weakref.WeakSet()
+_shipped, _shipping = weakref.WeakSet(), Lock()
 
 
 def _zipped_package() -> bytes:
@@ -41,11 +43,12 @@ def prepare_workers(spark: SparkSession) -> None:
     """Let the executors import this library, and keep Arrow batches small unless told otherwise."""
     if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
         spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
-    if spark.sparkContext not in _shipped:
-        path = f"{folders.scratch_folder(spark, 'code')}/{_PACKAGE}-workers.zip"
-        folders.create_bytes(spark, path, _zipped_package())
-        spark.sparkContext.addPyFile(path)
-        _shipped.add(spark.sparkContext)
+    with _shipping:
+        if spark.sparkContext not in _shipped:
+            path = f"{folders.scratch_folder(spark, 'code')}/{_PACKAGE}-workers.zip"
+            folders.create_bytes(spark, path, _zipped_package())
+            spark.sparkContext.addPyFile(quote(path, safe=":/@"))
+            _shipped.add(spark.sparkContext)
 
 
 def share(spark: SparkSession, model: Any) -> Broadcast:

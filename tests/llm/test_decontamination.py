@@ -36,8 +36,8 @@ def plain_overlap(text, items):
 @pytest.mark.parametrize(("broadcasts", "shingle_words"), [(True, 3), (False, 3), (True, 1)])
 def test_the_join_finds_what_sliding_every_window_finds(spark, broadcasts, shingle_words):
     item = prose(1, 30).split()
-    items = [(9, " ".join(item)), (10, " ".join(item[5:20])), (9, " ".join(item)), (2, "Two, WORDS")]
-    items += [(3, "x"), (4, None), (5, "?!"), (None, "école"), (6, "again and " * 9)]
+    items = [(9, " ".join(item)), (10, " ".join(item[5:20])), (9, " ".join(item)), (3, "x")]
+    items += [(2, "Two, WORDS"), (4, None), (5, "?!"), (None, "école"), (6, "again and " * 9)]
     items += [(20 + seed, prose(seed, 4 + seed, "a b")) for seed in range(12)]
     texts = [*ODD_TEXTS, *(" ".join(item[at : at + n]) for at, n in [(0, 12), (0, 13), (17, 13)])]
     texts += ["-".join(item).upper(), "-".join(item), " ".join(reversed(item))]

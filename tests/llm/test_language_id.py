@@ -50,7 +50,8 @@ def test_unequal_samples_and_the_whole_text_decide(spark):
     model = fit_languages(labelled(spark, rows), sample_rows=50, passage_chars=100)
     assert list(model.samples) == ["aa", "bb", "cc", "tiny"]
     assert 4000 < len(model.samples["aa"]) <= 50 * 101 + 1
-    assert model.samples == fit_languages(labelled(spark, rows[::-1] * 2), "text", "lang", 50, 100).samples
+    again = fit_languages(labelled(spark, rows[::-1] * 2), sample_rows=50, passage_chars=100)
+    assert again.samples == model.samples
 
     texts = [prose(-1, 12, syllables).upper() for syllables in SYLLABLES.values()]
     texts.append(f"{prose(-2, 20_000, SYLLABLES['aa'])} {prose(-3, 80_000, SYLLABLES['bb'])}")

@@ -64,7 +64,7 @@ def test_unusable_markup_is_refused(markup):
     [
         (BSD.format(third=""), {"bsd-2", "all-rights-reserved"}),
         (BSD.format(third=THIRD_CLAUSE), {"bsd-3", "all-rights-reserved"}),
-        (BSD.format(third="").replace("are permitted", "are not permitted"), {"all-rights-reserved"}),
+        (BSD.format(third="").replace("permitted", "not permitted"), {"all-rights-reserved"}),
         ("This work is licensed under the GNU General Public License, version 3.", {"gpl-3"}),
         ("Distributed under the terms of the GNU Lesser General Public Licence v2.1", {"lgpl-2.1"}),
         ("Licensed under CC BY-NC 4.0.", {"cc-by-nc"}),

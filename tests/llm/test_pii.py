@@ -37,7 +37,7 @@ def test_query_finds_the_spans_of_the_plain_patterns(spark, small_dir, tmp_path)
     chance = random.Random(2)
     parts = ["a@b.c", "_", "@", ".", "-", " ", "+", "(", ")", "🙂", "\n", "0", "25", "256", "1.2.3"]
     parts += ["4111 1111 1111 1111", "4222222222222", "+45 20 30", "x"]
-    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1.1 001.02.3.0000000000000000000004"]
+    texts = [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8 999.1.1.1.1 001.02.3.00000000000004"]
     texts += ["".join(chance.choices(parts, k=25)) for _ in range(1500)]
     texts += [doc.text for doc in queries.read_input(spark, small_dir, "documents").collect()]
     documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")

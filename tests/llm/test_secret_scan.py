@@ -13,8 +13,9 @@ from fleetgauge.llm.secret_scan import RULES, SecretScanner, redact_secrets, sca
 from fleetgauge.llm.trigrams import EVERY_TEXT, TrigramIndex, trigram_mask, trigram_query
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose
 
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 PLAIN_RULES = [
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 6),
+    ("assign", ASSIGNMENT, 2, 6),
     ("access", "AKIA[A-Z0-9]+", 0, 20),
     ("hex", "[0-9a-f]+", 0, 24),
 ]

@@ -93,4 +93,4 @@ def test_query_matches_comparing_all_pairs(spark, small_dir):
     prints = {doc.doc_id: plain_fingerprint(doc.text) for doc in docs}
     groups = plain_groups(prints)
     expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()]
-    assert [tuple(row) for row in in_order(queries.simhash_duplicates(spark, small_dir))] == expected
+    assert in_order(queries.simhash_duplicates(spark, small_dir)) == expected
