@@ -64,7 +64,7 @@ def scan_workbook_tree(spark: SparkSession, root: str) -> DataFrame:
 
 def with_origin(scan: DataFrame) -> DataFrame:
     """Add the Parquet file and row that each row of a scan, or of a stream of drops, comes from."""
-    return scan.withColumn(ORIGIN, F.struct("_metadata.file_path", "_metadata.row_index"))
+    return scan.withColumn(ORIGIN, F.concat_ws(" ", "_metadata.file_path", "_metadata.row_index"))
 
 
 def first_copies(files: DataFrame, keys: Sequence[str]) -> DataFrame:
