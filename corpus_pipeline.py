@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_bpe import encode_texts
 from fleetgauge.llm.decontamination import Decontaminator
-from fleetgauge.llm.language_id import fit_languages, identify_languages
+from fleetgauge.llm.language_id import drop_unidentified, fit_languages
 from fleetgauge.llm.queries import BYTE_RANKS, held_out, read_input, token_digests
 from fleetgauge.llm.secret_scan import redact_secrets
 from fleetgauge.llm.simhash import drop_near_duplicates
@@ -23,19 +23,16 @@ from fleetgauge.session import build_session
 from fleetgauge.sources.editions import OutputFolder
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-# The winning language must be at least as likely as all others together.
-MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents without a letter, null and empty ones too, or without a clear language.
+    """Drop the documents without a letter, null and empty ones too, or in no language learned.
 
-    The others stay as they are, repeated rows and null labels included. A tie is unclear unless
-    only two languages are known. With no label to learn from, only texts without a letter go.
+    The others stay as they are: repeated rows, null labels and ties between languages included.
+    With no label to learn from, only texts without a letter go.
     """
-    model = fit_languages(docs.where(~held_out(4)))
-    clear = F.col("score") >= MIN_LANGUAGE_SCORE if model.samples else F.col("text").rlike(r"\p{L}")
-    return identify_languages(docs, model).where(clear).select(*DOCUMENT_COLUMNS)
+    docs = docs.select(*DOCUMENT_COLUMNS)
+    return drop_unidentified(docs, fit_languages(docs.where(~held_out(4))))
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

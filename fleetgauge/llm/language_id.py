@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 # its block, which costs each language at most one more phrase per block.
 BLOCK_BYTES = 512
 
+_LETTER = r"\p{L}"
 _LETTERS_ONLY = folding_table(string.ascii_lowercase)
 _PADDING, _FOREIGN = 0, 1
 
@@ -123,10 +124,12 @@ class LanguageModel:
         entropy = np.full(len(texts), None)
         if lettered and self.samples:
             rows, bits = list(lettered), self.code_lengths(list(lettered.values()))
-            fewest = bits.min(axis=1)
-            language[rows] = np.array(list(self.samples), object)[bits.argmin(axis=1)]
+            fewest, winner = bits.min(axis=1), bits.argmin(axis=1)
+            language[rows] = np.array(list(self.samples), object)[winner]
             score[rows] = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
-            entropy[rows] = fewest / [len(text) for text in lettered.values()]
+            # The end of a text cuts its last phrase short, which says nothing about the language.
+            last_phrase = np.array([parser.bits_per_phrase for parser in self._parsers])[winner]
+            entropy[rows] = (fewest - last_phrase) / [len(text) for text in lettered.values()]
         return [language, score, entropy]
 
     @cached_property
@@ -151,7 +154,7 @@ def fit_languages(
     """
     texts = labelled.select(F.col(lang_col).cast("string"), whole_text(text_col))
     texts = texts.toDF("lang", "text").where(F.col("lang").isNotNull())
-    texts = texts.where(F.col("text").rlike(r"\p{L}")).withColumn("draw", F.xxhash64("text"))
+    texts = texts.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
     sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     sizes = stored(sizes, "language-sizes")
     if sizes.count() > max_languages:
@@ -186,3 +189,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
     """
     schema = "lang_pred string, score double, bits_per_byte double"
     return annotate(docs, whole_text(text_col), model.predict_batch, schema)
+
+
+def drop_unidentified(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", max_bits_per_byte: float = 8
+) -> DataFrame:
+    """The rows, unchanged, whose text has a letter and fits one of the model's languages.
+
+    By default a text fits if its phrases take no more room than its bytes. One that fits several
+    languages equally well stays. A model without languages rejects only texts without a letter.
+    """
+    if not model.samples:
+        return docs.where(whole_text(text_col).rlike(_LETTER))
+    packed = docs.select(F.struct("*").alias("document"), whole_text(text_col).alias("text"))
+    fits = F.col("bits_per_byte") <= max_bits_per_byte
+    return identify_languages(packed, model).where(fits).select("document.*")

@@ -10,6 +10,7 @@ from fleetgauge.llm import queries
 from fleetgauge.llm.language_id import (
     BLOCK_BYTES,
     LanguageModel,
+    drop_unidentified,
     fit_languages,
     identify_languages,
     normalize,
@@ -66,6 +67,14 @@ def test_ties_and_texts_without_letters(spark):
     assert [(row.lang_pred, row.score) for row in rows] == [("xx", 0.5), *[("und", 0.0)] * 3]
 
 
+def test_texts_that_fit_no_language_are_dropped_but_short_and_mixed_ones_stay(spark):
+    model = LanguageModel({k: normalize(prose(1, 3000, SYLLABLES[k])) for k in ("aa", "bb")})
+    fitting = ["Ta.", "A", prose(2, 50, SYLLABLES["aa"]) + prose(2, 50, SYLLABLES["bb"])]
+    unfit = [prose(3, 50, SYLLABLES["cc"]), prose(3, 50, "x q z v w j"), "12 !", "", None]
+    kept = drop_unidentified(documents(spark, fitting + unfit), model)
+    assert in_order(kept) == list(enumerate(fitting))
+
+
 def test_without_labels_nothing_is_determined_and_with_too_many_fitting_stops(spark):
     model = fit_languages(labelled(spark, [("words", None)]))
     assert identify_languages(documents(spark, ["words"]), model).first()[2:] == ("und", 0.0, None)

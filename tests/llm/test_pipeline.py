@@ -25,7 +25,8 @@ def planted(spark):
         29: prose(29, 100, "ta re mi") + LEAK,
     }
     rows = [(n, t, "aa" if n % 2 else "bb", None, t and len(t)) for n, t in texts.items()]
-    return texts, spark.createDataFrame([*rows, rows[0]], SCHEMA)
+    foreign = (30, "да не то ли", None, None, 11)
+    return texts, spark.createDataFrame([*rows, rows[0], foreign], SCHEMA)
 
 
 @pytest.fixture(scope="module")
