@@ -83,11 +83,12 @@ def _check_files(spark: SparkSession, path: str, name: str, stamp: str | None) -
     """Raise :class:`SchemaMismatch` for undeclared types or missing columns, once per ``stamp``.
 
     A declared schema alone would read a renamed column as all nulls. If only some files renamed
-    it, the new name shows as an extra column; then one file of each kind is looked at by itself.
+    it, their columns differ. Only then are rows read, to find one file of each kind and check it.
     """
     merged = spark.read.parquet(path, mergeSchema=True)
     _require_columns(name, merged)
-    if len(merged.columns) > len(StructType.fromDDL(SCHEMAS[name])):
+    has_extras = len(merged.columns) > len(StructType.fromDDL(SCHEMAS[name]))
+    if has_extras and len(merged.columns) > len(spark.read.parquet(path).columns):
         filled = F.array(*(F.count(F.col(f"`{column}`")) > 0 for column in merged.columns))
         files = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(filled.alias("kind"))
         for _, file in files.groupBy("kind").agg(F.min("file")).toLocalIterator():
