@@ -20,7 +20,7 @@ from fleetgauge.sources import folders
 
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # An operator's working arrays are many times as large as the batch of texts they come from.
-BATCH_BYTES = "8m"
+BATCH_BYTES = "2m"
 
 _PACKAGE = __name__.partition(".")[0]
 _shipped, _shipping = weakref.WeakSet(), Lock()
@@ -82,16 +82,19 @@ def annotate(
 
 
 class WordCache(dict):
-    """Remembers ``compute(word)`` for short words, and starts afresh when it is full."""
+    """Remembers what a model's ``method`` gives for short words, and starts afresh when it is full.
+
+    The model is held weakly, so that it and its cache are freed as soon as a worker lets it go.
+    """
 
     LONGEST_WORD = 48
 
-    def __init__(self, compute: Callable[[str], Any], capacity: int = 690_000):
+    def __init__(self, method: Callable[[str], Any], capacity: int = 690_000):
         super().__init__()
-        self.compute, self.capacity = compute, capacity
+        self.method, self.capacity = weakref.WeakMethod(method), capacity
 
     def __missing__(self, word: str) -> Any:
-        result = self.compute(word)
+        result = self.method()(word)
         if len(word) <= self.LONGEST_WORD:
             if len(self) >= self.capacity:
                 self.clear()

@@ -1,3 +1,5 @@
+import weakref
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -49,8 +51,16 @@ def test_a_model_that_would_be_miscounted_is_refused(spark, piece_model):
         MergeCounter(model)
 
 
-def test_the_cache_stays_bounded_and_right():
-    cache = WordCache(len, capacity=3)
+def test_the_cache_stays_bounded_and_right(counter):
+    cache = WordCache(counter.count_segment, capacity=3)
     words = ["a", "bb", "ccc", "dddd", "a", "e" * 100]
-    assert [cache[word] for word in words] == [len(word) for word in words]
+    assert [cache[word] for word in words] == [counter.count_segment(word) for word in words]
     assert set(cache) == {"dddd", "a"}
+
+
+def test_a_used_model_is_freed_without_waiting_for_the_garbage_collector(spark, piece_model):
+    counter = MergeCounter(read_piece_model(spark, piece_model))
+    counter.count("some words")
+    still_alive = weakref.ref(counter)
+    del counter
+    assert still_alive() is None
