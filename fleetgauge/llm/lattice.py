@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from fleetgauge.llm.vocabularies import SPACE_MARK
 
-# Words of one length go through the recursion together, up to this many bytes at a time.
+# Stretches of one length go through the recursion together, up to this many bytes at a time.
 _BYTES_AT_ONCE = 1 << 16
 _DEAD, _ROOT = 0, 1
 
@@ -41,10 +42,10 @@ class PieceLattice:
         return cls(list(weights), np.array(list(weights.values())))
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
-        """For each non-empty word, the natural log of the sum over all its segmentations."""
+        """For each word, the natural log of the sum over all its segmentations."""
         result = np.zeros(len(words))
         for rows, edges in self._lattices(words):
-            result[rows] = self._forward(edges)[-1]
+            np.add.at(result, rows, self._forward(edges)[-1])
         return result
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
@@ -75,19 +76,28 @@ class PieceLattice:
         return forward
 
     def _lattices(self, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Sets of equally long words, as their row numbers and their edges."""
+        """Sets of equally long stretches of words, as their words' row numbers and their edges.
+
+        A lattice falls apart between two bytes that no piece joins. Cutting there changes no sum,
+        and keeps the recursion short even for scripts that are written without spaces.
+        """
         words = words.cast(pa.large_binary())
         _, offsets, data = words.buffers()
-        starts = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
-        lengths = np.diff(starts)
+        bounds = np.frombuffer(offsets, np.int64)[words.offset : words.offset + len(words) + 1]
+        if not len(words) or bounds[0] == bounds[-1]:
+            return
+        data, bounds = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+        is_cut = np.r_[True, ~self._joined[data[:-1], data[1:]], True]
+        is_cut[bounds] = True
+        starts = np.flatnonzero(is_cut)
+        lengths, rows = np.diff(starts), np.searchsorted(bounds, starts, side="right") - 1
         for length in np.unique(lengths):
             alike, step = np.flatnonzero(lengths == length), max(1, _BYTES_AT_ONCE // length)
-            for rows in np.split(alike, range(step, len(alike), step)):
-                places = starts[rows] + np.arange(length)[:, None]
-                yield rows, self._edges(np.frombuffer(data, np.uint8)[places])
+            for some in np.split(alike, range(step, len(alike), step)):
+                yield rows[some], self._edges(data[starts[some] + np.arange(length)[:, None]])
 
     def _edges(self, spelled: np.ndarray) -> np.ndarray:
-        """The trie node of each substring, by its last byte, its length (falling) and its word."""
+        """The trie node of each substring, by its last byte, its length (falling) and stretch."""
         trie, _ = self._trie
         nodes, levels = np.full(spelled.shape, _ROOT, trie.dtype), []
         while (nodes := trie[nodes, spelled[len(levels) :]]).any():
@@ -111,6 +121,14 @@ class PieceLattice:
                 trie[nodes[prefix[:-1]], prefix[-1]] = node
         return trie, np.array([nodes[piece] for piece in self.pieces])
 
+    @cached_property
+    def _joined(self) -> np.ndarray:
+        """For two bytes, whether some piece holds the one right after the other."""
+        joined = np.zeros((256, 256), bool)
+        for pair in {pair for piece in self.pieces for pair in pairwise(piece)}:
+            joined[pair] = True
+        return joined
+
     @cached_property
     def _log_weights(self) -> np.ndarray:
         trie, piece_nodes = self._trie
