@@ -21,7 +21,9 @@ SEED_PATTERNS = {
 CANDIDATE_PATTERNS = {
     "address": _MAILBOX + rf"(?:@|{_AT})[A-Za-z0-9-]++(?:(?:\.|{_DOT})[A-Za-z0-9-]++)*+",
     "code": (
-        r"(?<![A-Za-z0-9])[+(]?(?:[A-Z]{1,4}-|[A-Za-z]{0,4}+)[0-9][A-Za-z0-9]*+"
+        r"(?<![A-Za-z0-9])[+(]?(?:[A-Z]{1,4}-|[A-Za-z]{0,4}+)[0-9]"
+        # Everyday numbers, without four more digits close by, never become rows.
+        r"(?=(?:[A-Za-z()./: -]{0,6}+[0-9]){4})[A-Za-z0-9]*+"
         r"(?:[-./:]{1,2}[A-Za-z0-9]++|(?<=[0-9])(?:\) ?| \(?)[0-9][A-Za-z0-9]*+)*+"
     ),
 }
