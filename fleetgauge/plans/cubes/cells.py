@@ -102,12 +102,13 @@ class CubeCalendar:
     @classmethod
     def of_counts(cls, counts: DataFrame) -> "CubeCalendar":
         """The calendar of rows that are dated in ``period``."""
-        return cls._gather(counts, F.year("period"), F.month("period"))
+        return cls._gather(counts.select("period").distinct(), F.year("period"), F.month("period"))
 
     @classmethod
-    def _gather(cls, rows: DataFrame, year: Column, month: Column) -> "CubeCalendar":
-        valid = F.collect_set(F.when(month.isNotNull(), F.struct(year, month)))
-        (in_order,) = rows.agg(F.sort_array(valid)).first()
+    def _gather(cls, distinct: DataFrame, year: Column, month: Column) -> "CubeCalendar":
+        # With collect_set, Catalyst would drop the distinct and parse the month of every row.
+        valid = F.collect_list(F.when(month.isNotNull(), F.array(year, month)))
+        (in_order,) = distinct.agg(F.sort_array(valid)).first()
         return cls(tuple(map(tuple, in_order)))
 
     @property
