@@ -16,7 +16,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from fleetgauge.llm.texts import whole_text
 from fleetgauge.llm.vocabularies import read_ranks
-from fleetgauge.llm.workers import WordCache, annotate
+from fleetgauge.llm.workers import annotate
 
 # The pre-tokens that the public byte-level rank files were made for.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -41,6 +41,9 @@ _CHAR_TO_BYTE = {char: byte for byte, char in enumerate(_BYTE_TO_CHAR)}
 # A model must have an unknown piece. No mapped text has a space, so this one never occurs.
 _UNKNOWN = "<no token>"
 
+# A worker remembers the ids of so many pre-tokens of up to so many bytes, then starts afresh.
+_REMEMBERED, _LONGEST_REMEMBERED = 600_000, 48
+
 
 def _to_piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_BYTE_TO_CHAR)
@@ -75,16 +78,21 @@ class ByteCodec:
         self.piece_ranks = list(self.ranks.values())
         self.model = serialize_model(self.ranks)
         self.pattern = regex.compile(split_pattern)
+        self._known: dict[bytes, bytes] = {}
 
     def pre_tokens(self, text: str) -> list[str]:
         masked, n_masked = _AFTER_UNICODE_16.subn(_PRIVATE_USE, text)
         if n_masked or self.pattern.groups:
             return [text[slice(*match.span())] for match in self.pattern.finditer(masked)]
-        return self.pattern.findall(text)
+        return self.pattern.findall(text, concurrent=False)
 
     def encode_batch(self, texts: pa.Array) -> list[pa.Array]:
-        packed_ids = self._encoded.__getitem__
-        packed = [b"".join(map(packed_ids, self.pre_tokens(t))) for t in texts.to_pylist()]
+        split = [pa.array(self.pre_tokens(text), pa.binary()) for text in texts.to_pylist()]
+        pre_tokens = pa.chunked_array(split, pa.binary()).combine_chunks().dictionary_encode()
+        distinct = self._packed_ids(pre_tokens.dictionary.to_numpy(zero_copy_only=False).tolist())
+        in_order = pa.array(distinct, pa.binary()).take(pre_tokens.indices)
+        per_text = pa.ListArray.from_arrays(np.cumsum([0, *map(len, split)]), in_order)
+        packed = pc.binary_join(per_text, pa.scalar(b"")).to_pylist()
         offsets = np.cumsum([0, *map(len, packed)]) // 4
         ids = np.frombuffer(b"".join(packed), np.int32)
         return [pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), ids)]
@@ -100,22 +108,23 @@ class ByteCodec:
         (token_ids,) = self.encode_batch(texts)
         return [token_ids, *self.decode_batch(token_ids)]
 
-    def _encode_pre_token(self, pre_token: str) -> bytes:
-        """Its ids as packed integers. A pre-token that is itself a token needs no merging."""
-        raw = pre_token.encode()
-        if (rank := self.ranks.get(raw)) is not None:
-            return pack("i", rank)
-        pieces = self._processor.encode(_to_piece(raw))
-        return pack(f"{len(pieces)}i", *map(self.piece_ranks.__getitem__, pieces))
+    def _packed_ids(self, pre_tokens: list[bytes]) -> list[bytes]:
+        """The ids of each as packed integers. A pre-token that is itself a token is not merged."""
+        if not 0 < len(self._known) < len(self.ranks) + _REMEMBERED:
+            self._known = {token: pack("i", rank) for token, rank in self.ranks.items()}
+        packed = list(map(self._known.get, pre_tokens))
+        new = [place for place, ids in enumerate(packed) if ids is None]
+        merged = self._processor.encode([_to_piece(pre_tokens[place]) for place in new])
+        for place, pieces in zip(new, merged, strict=True):
+            packed[place] = pack(f"{len(pieces)}i", *map(self.piece_ranks.__getitem__, pieces))
+            if len(pre_tokens[place]) <= _LONGEST_REMEMBERED:
+                self._known[pre_tokens[place]] = packed[place]
+        return packed
 
     @cached_property
     def _processor(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self.model, num_threads=1)
 
-    @cached_property
-    def _encoded(self) -> WordCache:
-        return WordCache(self._encode_pre_token)
-
     @cached_property
     def _tokens(self) -> pa.Array:
         """The bytes of each id, mapped back from the model's pieces; null for an unused id."""
