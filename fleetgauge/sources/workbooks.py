@@ -79,7 +79,8 @@ def fetch_files(files: DataFrame, chosen: DataFrame) -> DataFrame:
     """
     tasks = _task_count(files)
     wanted = chosen.select(ORIGIN).repartition(tasks, ORIGIN).hint("shuffle_hash")
-    return files.repartition(tasks, ORIGIN).join(wanted, ORIGIN, "left_semi").drop(ORIGIN)
+    # Catalyst would push a semi-join below the repartition, and the bytes would move twice.
+    return files.repartition(tasks, ORIGIN).join(wanted, ORIGIN).drop(ORIGIN)
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:
