@@ -82,14 +82,14 @@ def annotate(
 
 
 class WordCache(dict):
-    """Remembers what a model's ``method`` gives for short words, and starts afresh when it is full.
+    """Remembers what a model's ``method`` gives for short words, and starts afresh when full.
 
     The model is held weakly, so that it and its cache are freed as soon as a worker lets it go.
     """
 
     LONGEST_WORD = 48
 
-    def __init__(self, method: Callable[[str], Any], capacity: int = 690_000):
+    def __init__(self, method: Callable[[str], Any], capacity: int = 2_000_000):
         super().__init__()
         self.method, self.capacity = weakref.WeakMethod(method), capacity
 
