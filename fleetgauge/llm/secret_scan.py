@@ -39,21 +39,24 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
 )
+_KEY_MARK = r"[A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+# Headers, escapes and quotes may stand between a key's marks, so only another mark ends the search.
+_WHOLE_KEY = rf"(?:[^-]++|-(?!----))*+-----END {_KEY_MARK}"
+# A key that was cut off reaches as far as its headers and its lines of base 64 do.
+_KEY_LINE = r"[A-Za-z0-9+/=]{16,}+|(?:Proc-Type|DEK-Info|Version|Comment): [^\r\n\\]*+"
+_CUT_KEY = rf"(?:(?:\s|\\[nr])*+(?:{_KEY_LINE}))*+"
+
 # Publicly documented formats of keys and tokens.
 RULES = (
     *BASE_RULES,
-    Rule(
-        "private_key",
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+"
-        r"(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?",
-    ),
+    Rule("private_key", rf"-----BEGIN {_KEY_MARK}(?:{_WHOLE_KEY}|{_CUT_KEY})"),
     Rule("github", r"\b(?:gh[pousr]_[A-Za-z0-9]{36,}|github_pat_\w{60,})"),
     Rule("slack", r"\bxox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("stripe", r"\b[rs]k_live_[A-Za-z0-9]{16,}"),
     Rule("google", r"\bAIza[\w-]{35}"),
     Rule("jwt", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"(?i)\bauthorization: *(?:bearer|basic) +[\w.~+/=-]{12,}"),
-    Rule("url_password", r"(?<=[a-z0-9])://[^\s:/@]++:[^\s/@]++@"),
+    Rule("url_password", r"(?<=[a-z0-9])://[^\s:/@]*+:[^\s/@]++@"),
 )
 
 _Span = tuple[str, int, int]

@@ -62,6 +62,7 @@ def test_postings_are_intersected_and_rules_without_trigrams_scan_everything():
         ("jwt", "eyJxxxxxxxx.eyJxxxxxxxx.xxxxxxxx"),
         ("bearer", "Authorization: Bearer xxxxxxxxxxxx"),
         ("url_password", "://kim:xxxx@"),
+        ("url_password", "://:xxxx@"),
     ],
 )
 def test_known_formats(kind, secret):
@@ -69,6 +70,24 @@ def test_known_formats(kind, secret):
     assert SecretScanner(RULES).scan([f"{before}{secret};"]) == [[(kind, 7, 7 + len(secret))]]
 
 
+@pytest.mark.parametrize("line_break", ["\n", "\r\n", r"\n"])
+@pytest.mark.parametrize("is_whole", [True, False])
+@pytest.mark.parametrize(
+    ("name", "headers"),
+    [
+        ("PRIVATE KEY", []),
+        ("RSA PRIVATE KEY", ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,XXXX", ""]),
+        ("PGP PRIVATE KEY BLOCK", ["Version: X 1.0", ""]),
+    ],
+)
+def test_a_private_key_is_covered_to_its_last_line_only(name, headers, is_whole, line_break):
+    lines = [f"-----BEGIN {name}-----", *headers, "xX+/" * 16, "xX+/" * 5 + "xx=="]
+    key = line_break.join(lines + [f"-----END {name}-----"] * is_whole)
+    text = f"{key}{line_break}Keep it safe. "
+    spans = [("private_key", start, start + len(key)) for start in (0, len(text))]
+    assert SecretScanner(RULES).scan([text * 2]) == [spans]
+
+
 def test_query_finds_the_spans_of_the_plain_patterns(spark, tmp_path):
     chance = random.Random(4)
     parts = ["token", "PassWord", "passwd", "api_key", "APIKEY", "ſecret", "toKen", "=", ":"]
