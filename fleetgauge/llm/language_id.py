@@ -7,7 +7,7 @@ text is to the language, the longer the phrases and the fewer of them it needs.
 import math
 import string
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 
 import numpy as np
@@ -21,8 +21,8 @@ from fleetgauge.llm.workers import annotate
 from fleetgauge.sources.folders import stored
 
 UNDETERMINED = "und"
-# Texts are parsed as blocks of this many bytes, all blocks of a batch in step. A phrase ends with
-# its block, which costs each language at most one more phrase per block.
+# Texts are parsed as blocks of this many bytes, all blocks of a batch in step. Phrases run on from
+# one block into the next, so the size changes the cost and not the result.
 BLOCK_BYTES = 512
 
 _LETTER = r"\p{L}"
@@ -81,19 +81,37 @@ class PhraseParser:
         for symbol, target in moves[0].items():
             table[begun[symbol]] = table[target]
         self.table = (table * width).ravel()
-        self.first_begun, self.start = len(moves) * width, begun[_FOREIGN] * width
+        self.first_begun, self.start = len(moves) * width, int(begun[_FOREIGN]) * width
         # Naming a phrase takes a place in the sample or, failing that, a literal byte.
         self.bits_per_phrase = math.log2(len(sample) + 256)
 
-    def count_phrases(self, interleaved: bytes) -> np.ndarray:
-        """Phrases per block, given the first byte of every block, then the second, and so on."""
-        steps = np.frombuffer(interleaved.translate(self.symbols), np.uint8)
+    def count_phrases(self, interleaved: bytes, continued: Sequence[int]) -> list[int]:
+        """Phrases begun per block, given the first byte of every block, then the second, and so on.
+
+        Each block is first parsed as if a text began with it. The ``continued`` ones are then
+        parsed from where the block before them ended, but only until the two parses meet.
+        """
+        steps, table = memoryview(interleaved.translate(self.symbols)), memoryview(self.table)
+        phrases, ends = self._parse_apart(steps)
+        for block in continued:
+            assumed, actual = self.start, ends[block - 1]
+            for symbol in steps[block :: len(ends)]:
+                assumed, actual = table[assumed + symbol], table[actual + symbol]
+                if assumed == actual:
+                    break
+                phrases[block] += (actual >= self.first_begun) - (assumed >= self.first_begun)
+            else:
+                ends[block] = actual
+        return phrases
+
+    def _parse_apart(self, steps: memoryview) -> tuple[list[int], list[int]]:
+        """The number of phrases and the last state of every block, parsed by itself."""
         states = np.full(len(steps) // BLOCK_BYTES, self.start, np.int32)
         phrases = np.zeros(len(states), np.int16)
-        for symbols in steps.reshape(BLOCK_BYTES, -1):
+        for symbols in np.frombuffer(steps, np.uint8).reshape(BLOCK_BYTES, -1):
             states = self.table.take(states + symbols)
             phrases += states >= self.first_begun
-        return phrases
+        return phrases.tolist(), states.tolist()
 
 
 class LanguageModel:
@@ -108,11 +126,10 @@ class LanguageModel:
         padded = b"".join(text.ljust(n * BLOCK_BYTES, b"\0") for text, n in zip(texts, blocks))
         interleaved = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.tobytes()
         owner = np.repeat(np.arange(len(texts)), blocks)
-        bits = [
-            np.bincount(owner, parser.count_phrases(interleaved)) * parser.bits_per_phrase
-            for parser in self._parsers
-        ]
-        return np.column_stack(bits)
+        continued = (np.flatnonzero(owner[1:] == owner[:-1]) + 1).tolist()
+        per_block = (parser.count_phrases(interleaved, continued) for parser in self._parsers)
+        phrases = np.column_stack([np.bincount(owner, counts) for counts in per_block])
+        return phrases * [parser.bits_per_phrase for parser in self._parsers]
 
     def predict_batch(self, texts: pa.Array) -> list[np.ndarray]:
         lettered = {

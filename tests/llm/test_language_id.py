@@ -29,7 +29,7 @@ def plain_phrases(text, sample):
     phrases = start = 0
     while start < len(text):
         end = start + 1
-        while end < len(text) and end % BLOCK_BYTES and text[start : end + 1] in sample:
+        while end < len(text) and text[start : end + 1] in sample:
             end += 1
         phrases, start = phrases + 1, end
     return phrases
@@ -44,6 +44,15 @@ def test_the_automaton_finds_the_longest_matches(sample, text, n):
     assert bits == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("sample", [b"aaaaaaa", b"a" * 1500, normalize(prose(1, 900))], ids=len)
+def test_phrases_run_on_across_blocks_but_not_across_texts(sample):
+    runs = [b"a" * n for n in (BLOCK_BYTES, BLOCK_BYTES + 1, 1, 9 * BLOCK_BYTES - 1)]
+    texts = [*runs, sample, sample[3:] * 3, normalize(prose(2, 2000))]
+    bits = LanguageModel({"x": sample}).code_lengths(texts)[:, 0]
+    phrases = bits / math.log2(len(sample) + 256)
+    assert phrases == pytest.approx([plain_phrases(text, sample) for text in texts])
+
+
 def test_unequal_samples_and_the_whole_text_decide(spark):
     sizes = {"aa": 400, "bb": 6, "cc": 20}
     rows = [(prose(n, 60, SYLLABLES[lang]), lang) for lang in sizes for n in range(sizes[lang])]
