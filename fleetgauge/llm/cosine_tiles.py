@@ -1,6 +1,7 @@
 """Compare two tiles of vectors, leading principal components first, giving up on pairs early."""
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,10 @@ class Tile:
     def suffix_norms(self, start: int) -> np.ndarray:
         return np.linalg.norm(self.rotated[:, start:], axis=1)
 
+    def abridged(self, stop: int) -> np.ndarray:
+        """The leading coordinates and the norm of the rest, whose dot products bound cosines."""
+        return np.column_stack([self.rotated[:, :stop], self.suffix_norms(stop)])
+
 
 def _dots(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
@@ -55,16 +60,18 @@ def similar_pairs(left: Tile, right: Tile, threshold: float) -> Iterator[tuple[n
         (part, left.suffix_norms(part.stop), right.suffix_norms(part.stop))
         for part in _stages(left.rotated.shape[1])
     ]
+    left_abridged, right_abridged = cache(left.abridged), cache(right.abridged)
     step = max(1, _PAIRS_AT_ONCE // len(right.rotated))
     for first in range(0, len(left.rotated), step):
-        rows, remaining, dots = slice(first, first + step), iter(stages), 0.0
+        rows, remaining = slice(first, first + step), iter(stages)
         for part, left_rest, right_rest in remaining:
-            dots += left.rotated[rows, part] @ right.rotated[:, part].T
-            hopeful = dots + np.outer(left_rest[rows], right_rest) >= threshold - SLACK
+            bounds = left_abridged(part.stop)[rows] @ right_abridged(part.stop).T
+            hopeful = bounds >= threshold - SLACK
             if np.count_nonzero(hopeful) < _SPARSE_SHARE * hopeful.size:
                 break
-        i, j = np.nonzero(hopeful)
-        i, dots = i + first, dots[hopeful]
+        cells = np.flatnonzero(hopeful)
+        i, j = np.divmod(cells + first * len(right_rest), len(right_rest))
+        dots = bounds.take(cells) - left_rest[i] * right_rest[j]
         for part, left_rest, right_rest in remaining:
             dots += _dots(left.rotated[i, part], right.rotated[j, part])
             hopeful = dots + left_rest[i] * right_rest[j] >= threshold - SLACK
