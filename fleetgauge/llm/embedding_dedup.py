@@ -25,6 +25,8 @@ from fleetgauge.sources.folders import stored
 BINS = 1024
 # Only this many coordinates are rotated, which bounds the axes at 8 MB. All are compared.
 MAX_AXES = 1024
+# A tile of long vectors has fewer rows, so that it stays about this large at most.
+TILE_BYTES = 16 << 20
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -79,8 +81,9 @@ def _visits(points: DataFrame, axes: np.ndarray, threshold: float, tile_rows: in
     bins = stored(bins.withColumns({n: points_up_to(k) for n, k in ranks.items()}), "vector-bins")
     # A hash stands in for the order inside a bin, which also splits a bin larger than a tile.
     rank = F.col("before") + F.pmod(F.xxhash64("node"), "count")
+    per_tile = F.least(F.lit(tile_rows), F.ceil(TILE_BYTES / 8 / F.size("vector")))
     own, lowest, highest = (
-        F.floor(position / tile_rows)
+        F.floor(position / per_tile)
         for position in (rank, F.col("too_low"), F.col("not_too_high") - 1)
     )
     return lookup(binned, bins, ["block", "bin"], "node", "inner").select(
@@ -116,7 +119,7 @@ def dedupe_embeddings(
     id_col: str = "vec_id",
     vector_col: str = "embedding",
     label_col: str | None = "label",
-    tile_rows: int = 4096,
+    tile_rows: int = 32_768,
 ) -> DataFrame:
     """Link the vectors whose labels are equal and whose cosine is at least ``threshold``.
 
@@ -127,7 +130,10 @@ def dedupe_embeddings(
     A row links with nothing if its label is null or its vector is null, empty, zero or holds a
     null or non-finite value. Vectors may have any length, but different lengths never link.
     Repeated rows repeat and link with each other. A null id links but is not kept. Other columns
-    are ignored, and an empty table gives no rows. ``tile_rows`` changes only the cost.
+    are ignored, and an empty table gives no rows.
+
+    ``tile_rows`` changes only the cost: a vector is shuffled once for every tile near it, so larger
+    tiles move less data and make fewer, longer tasks.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")

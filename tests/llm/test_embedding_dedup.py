@@ -4,7 +4,7 @@ import duckdb
 import numpy as np
 import pytest
 
-from fleetgauge.llm import queries, sql
+from fleetgauge.llm import embedding_dedup, queries, sql
 from fleetgauge.llm.cosine_tiles import Tile, similar_pairs
 from fleetgauge.llm.embedding_dedup import dedupe_embeddings, principal_axes
 from tests.llm.corpus import bag, in_order, smallest_reachable, without_broadcasts
@@ -56,6 +56,14 @@ def test_tiles_match_comparing_all_pairs(spark, tile_rows, label_col):
     ]
 
 
+def test_tiles_of_longer_vectors_have_fewer_rows(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE_BYTES", 8 * 1000)
+    rows = [(str(length), n, 1, [1.0] * length) for length in (2, 50) for n in range(100)]
+    points = spark.createDataFrame(rows, ["block", "node", "copies", "vector"])
+    visits = embedding_dedup._visits(points, np.eye(2), threshold=0.98, tile_rows=50)
+    assert dict(visits.groupBy("block").count().collect()) == {"2": 2 * 100, "50": 5 * 100}
+
+
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(100 + n, vector, 1) for n, vector in enumerate(unusable * 2)]
