@@ -116,10 +116,14 @@ class CubeCalendar:
         """The last month of each year."""
         return list(dict(self.months).items())
 
+    @property
+    def has_code(self) -> Column:
+        """Whether ``tid`` is one of the months, in a form that reaches the scan."""
+        return F.col("tid").isin([f"{year:04d}M{month:02d}" for year, month in self.months])
+
     def undated_rows(self, cube: DataFrame) -> DataFrame:
         """Like :func:`undated_rows`, but Parquet can skip row groups with only the known months."""
-        known = F.col("tid").isin([f"{year:04d}M{month:02d}" for year, month in self.months])
-        return undated_rows(cube.where(~known | F.isnull("tid")))
+        return undated_rows(cube.where(~self.has_code | F.isnull("tid")))
 
     @property
     def year(self) -> Column:

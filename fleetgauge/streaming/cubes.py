@@ -11,6 +11,7 @@ from fleetgauge.operators.yearfold import REPORTED, YEAR, sum_folded, unfold_yea
 from fleetgauge.plans.cubes.cells import (
     CELL,
     SERIES,
+    CubeCalendar,
     counted_rows,
     dated_rows,
     folded_cells,
@@ -111,6 +112,14 @@ def _revised_cells(output: OutputFolder) -> KeyedTable:
     return KeyedTable(output, "revised_cells", CELL)
 
 
+def earlier_versions(previous: Edition, arrived: DataFrame) -> DataFrame:
+    """The stored rows of the cells that have ``arrived``; Parquet can skip all other months."""
+    calendar = CubeCalendar.of(arrived, keep_suppressed=True)
+    dated = previous.read("versions").where(calendar.has_code)
+    stored = union_padded(dated, previous.read("quarantine"))
+    return stored.join(arrived, list(CELL), "left_semi").select(*arrived.columns)
+
+
 def start_revision_upsert(
     revisions: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -124,9 +133,8 @@ def start_revision_upsert(
         previous, arrived = output.previous(edition), edition.write("arrived", batch.distinct())
         known = arrived.limit(0)
         if previous:
-            of_these_cells = previous.read("versions").join(arrived, list(CELL), "left_semi")
-            known = edition.write("known", of_these_cells.select(*arrived.columns))
-        new = edition.write("versions", arrived.subtract(known))
+            known = edition.write("known", earlier_versions(previous, arrived))
+        new = edition.write("versions", arrived.subtract(known).sortWithinPartitions("tid"))
         edition.write("quarantine", undated_rows(new))
         for name in ("versions", "quarantine"):
             edition.extend(name, previous)
