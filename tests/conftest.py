@@ -12,8 +12,6 @@ from tests.support.tables import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
-        # Generated code runs on a few rows here, so the optimising compiler would never pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone far from UTC whose clocks have jumped at midnight; no result may depend on it.
