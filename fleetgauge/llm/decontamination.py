@@ -3,15 +3,17 @@
 Each window of a benchmark item is a set of shingles, ordered by how rare they are in the corpus.
 A document must hold all of them to contain the window, so the necessary prefix is the rarest one.
 Documents are joined to those prefixes alone, the bounds place the window in the document, and the
-words at that place are compared exactly.
+words at that place are compared exactly. A window that many items share, such as an instruction,
+is searched for once; its items are looked up afterwards, once for each document that holds it.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.tables import join_on_key, lookup, without_keys
+from fleetgauge.llm.tables import join_on_key, lookup, numbered, without_keys
 from fleetgauge.llm.texts import document_key, whole_text, words_of
 from fleetgauge.sources.folders import stored
 
@@ -69,18 +71,17 @@ def _prefixes(texts: DataFrame, widths: Sequence[int], members: DataFrame) -> Da
     return chosen.select("window", "length", "rarest.shingle", "rarest.offset")
 
 
-def _overlaps(
-    texts: DataFrame, items: DataFrame, window_words: int, shingle_words: int
-) -> DataFrame:
-    """``key``, ``n_words``, ``hit_words`` and ``item_ids`` of the texts that contain a window."""
-    if min(window_words, shingle_words) < 1:
-        raise ValueError("windows and shingles need at least one word")
-    windows = stored(_windows(items, window_words), "benchmark-windows")
+def _search(
+    texts: DataFrame, windows: DataFrame, window_words: int, shingle_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The texts that contain any of the ``windows``, and each ``window`` with its ``window_no``.
+
+    A text comes as ``key``, ``n_words``, ``hit_words`` and the ``window_nos`` that occur in it.
+    """
     members = stored(_window_shingles(windows, shingle_words), "benchmark-shingles")
     in_use = members.select(F.least("length", F.lit(shingle_words))).distinct().collect()
     widths = sorted(width for (width,) in in_use) or [shingle_words]
-    prefixes = stored(_prefixes(texts, widths, members), "benchmark-prefixes")
-    index = stored(lookup(windows, prefixes, ["window"], "item_id", "inner"), "benchmark-index")
+    prefixes = numbered(_prefixes(texts, widths, members), "benchmark-prefixes", "window_no")
 
     # A place carries only the words that a window around it can reach, never its whole text.
     first = F.greatest(F.col("at") - window_words + 1, F.lit(0))
@@ -96,15 +97,24 @@ def _overlaps(
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     found = F.when(fits, F.array_join(F.slice("nearby", start - F.col("first") + 1, length), " "))
     covered = F.flatten(F.collect_set(F.sequence(start, start + length - 1)))
-    return (
-        lookup(places, index, ["shingle"], "key", "inner")
+    overlaps = (
+        lookup(places, prefixes, ["shingle"], "key", "inner")
         .where(found == F.col("window"))
         .groupBy("key", "n_words")
         .agg(
             F.sort_array(F.array_distinct(covered)).alias("hit_words"),
-            F.sort_array(F.collect_set("item_id")).alias("item_ids"),
+            F.collect_set("window_no").alias("window_nos"),
         )
     )
+    return overlaps, prefixes.select("window", "window_no")
+
+
+def _with_items(overlaps: DataFrame, owners: DataFrame) -> DataFrame:
+    """Replace ``window_nos`` by the sorted ``item_ids`` of those windows' ``owners``."""
+    occurring = overlaps.select("key", F.explode("window_nos").alias("window_no"))
+    owned = lookup(occurring, owners, ["window_no"], "key", "inner")
+    items = owned.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    return overlaps.drop("window_nos").join(items, "key")
 
 
 class Decontaminator:
@@ -129,6 +139,8 @@ class Decontaminator:
         min_percent: float = 5,
         shingle_words: int = 3,
     ):
+        if min(window_words, shingle_words) < 1:
+            raise ValueError("windows and shingles need at least one word")
         words = words_of(whole_text("text")).alias("words")
         self.items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), words)
         self.window_words, self.shingle_words = window_words, shingle_words
@@ -136,7 +148,10 @@ class Decontaminator:
 
     def measure(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Add ``n_words``, ``hit_words`` (indices from 0), ``item_ids`` and ``contaminated``."""
-        overlaps = stored(self._overlaps(docs, id_col, text_col).drop("n_words"), "overlaps")
+        overlaps, numbers = self._search(docs, id_col, text_col)
+        owners = lookup(self._windows, numbers, ["window"], "item_id", "inner").drop("window")
+        overlaps = stored(overlaps.drop("n_words"), "overlaps")
+        overlaps = stored(_with_items(overlaps, stored(owners, "window-owners")), "overlap-items")
         counted = docs.withColumn("n_words", F.size(words_of(whole_text(text_col))).cast("long"))
         joined = join_on_key(counted, document_key(id_col, text_col), overlaps, "left")
         lists = {name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")}
@@ -144,13 +159,18 @@ class Decontaminator:
 
     def clean(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """The rows that are not contaminated, unchanged."""
-        keys = self._overlaps(docs, id_col, text_col).where(self._contaminated()).select("key")
+        overlaps, _ = self._search(docs, id_col, text_col)
+        keys = overlaps.where(self._contaminated()).select("key")
         return without_keys(docs, document_key(id_col, text_col), stored(keys, "contaminated"))
 
-    def _overlaps(self, docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    @cached_property
+    def _windows(self) -> DataFrame:
+        return stored(_windows(self.items, self.window_words), "benchmark-windows")
+
+    def _search(self, docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
         texts = docs.select(document_key(id_col, text_col), words_of(whole_text(text_col)))
         texts = texts.toDF("key", "words")
-        return _overlaps(texts, self.items, self.window_words, self.shingle_words)
+        return _search(texts, self._windows, self.window_words, self.shingle_words)
 
     def _contaminated(self) -> Column:
         hits, words = F.size("hit_words").cast("long"), F.col("n_words").cast("long")

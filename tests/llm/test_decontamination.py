@@ -58,6 +58,15 @@ def test_a_twentieth_contaminates_and_each_text_is_judged_by_itself(spark):
     assert bag(clean) == {(1, below): 2, (None, "ok"): 1, (2, None): 1}
 
 
+def test_an_instruction_that_all_items_share_is_not_compared_once_per_item(spark):
+    instruction, n_items, repeats = prose(1, 20), 20_000, 5_000
+    items = benchmark(spark, [(n, f"{instruction} question{n}") for n in range(n_items)])
+    docs = documents(spark, [f"{instruction} " * repeats, "clean"])
+    quoting, clean = in_order(Decontaminator(items).measure(docs))
+    assert quoting.hit_words == list(range(20 * repeats))
+    assert quoting.item_ids == sorted(map(str, range(n_items))) and clean.item_ids == []
+
+
 def test_an_empty_benchmark_hits_nothing(spark):
     measured = Decontaminator(benchmark(spark, [])).measure(documents(spark, ["a b", None]))
     assert [row[2:] for row in in_order(measured)] == [(2, [], [], False), (0, [], [], False)]
