@@ -5,8 +5,9 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of lower-case letters, digits and anything outside ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of lower-case letters, digits and anything outside ASCII. Java matches this several times
+# faster than the same class written as a negation.
+WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
 
 
 def whole_text(column: str) -> Column:
