@@ -1,6 +1,6 @@
 """The corpus operators with their production settings, applied to the tables of an input folder.
 
-Each query gives one row per document or vector. Long outputs such as token ids and lists of spans
+Most queries give one row per document or vector. Long outputs such as token ids and lists of spans
 are reduced to SHA-256 digests, so that two runs are cheap to compare.
 """
 
@@ -10,11 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.byte_bpe import encode_texts
+from fleetgauge.llm.collocations import mine_collocations
 from fleetgauge.llm.decontamination import Decontaminator
 from fleetgauge.llm.embedding_dedup import dedupe_embeddings
 from fleetgauge.llm.language_id import fit_languages, identify_languages
 from fleetgauge.llm.licenses import scan_licenses
 from fleetgauge.llm.lm_scoring import score_documents
+from fleetgauge.llm.mixing import SourceMix
+from fleetgauge.llm.periodic_runs import find_runs
 from fleetgauge.llm.pii import find_personal_data
 from fleetgauge.llm.pii_mentions import SEED_PATTERNS
 from fleetgauge.llm.secret_scan import BASE_RULES, scan_secrets
@@ -26,6 +29,7 @@ from fleetgauge.sources.tables import table_path
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 CONTEXT_TOKENS = 4096
+MIX_WEIGHTS, MIX_BUDGETS = (5, 2, 1), (0.5, 1.0, 1.5)
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
@@ -162,3 +166,48 @@ def document_secrets(spark: SparkSession, input_dir: str) -> DataFrame:
     scanned = scan_secrets(read_input(spark, input_dir, "documents"))
     base = F.filter("secrets", lambda span: span["kind"].isin(kinds))
     return scanned.select("doc_id", *_span_summary(F.col("secrets"), base, kinds))
+
+
+def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The words that a mix of 150 percent of the corpus takes of each document.
+
+    The sources weigh 5, 2 and 1 in turn, and none is used more than twice. The last two columns
+    are for the mixes of 50 and 100 percent that lie inside this one, for shorter training runs.
+    """
+    docs = read_input(spark, input_dir, "documents")
+    half, whole, full = (F.col("size") * F.col("copies")[n] for n in range(len(MIX_BUDGETS)))
+    ledger = SourceMix(docs, MIX_WEIGHTS, MIX_BUDGETS, max_epochs=2).ledger()
+    return ledger.select(
+        "doc_id",
+        "size",
+        "source_size",
+        F.element_at("targets", -1).alias("target"),
+        full.alias("taken"),
+        half.alias("taken_at_50"),
+        whole.alias("taken_at_100"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest phrases of up to five words that occur a hundred times."""
+    docs = read_input(spark, input_dir, "documents")
+    return mine_collocations(docs, min_count=100, max_words=5, top=2000).drop("cut")
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """Each document's longest periodic run, and digests of all its runs and its collapsed text."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", run["start"], run["length"], run["period"]), F.lit("\n"))
+
+    # Runs are ordered by start and period, so of tied lengths the first is the one to show.
+    place = F.array_position("runs.length", F.array_max("runs.length")).cast("int")
+    found = find_runs(docs, min_length=6, min_repeats=4)
+    return found.withColumn("longest", F.element_at("runs", place)).select(
+        "doc_id",
+        _count("runs").alias("n_runs"),
+        "longest.*",
+        F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+        _digest(F.transform("runs", line), "").alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -46,3 +46,42 @@ SELECT vec_id, (SELECT count(*) FROM links l WHERE l.vec_id = r.vec_id) AS n_lin
     min(other) AS component_id, vec_id = min(other) AS kept
 FROM reached r GROUP BY vec_id
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (
+        SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+            translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[.,;:!?\x0A-\x0D]')) AS piece
+        FROM documents
+    )
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), counts AS (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (
+        SELECT lang, unnest([array_to_string(words[i + 1 : i + width], ' ')
+            FOR i IN range(len(words) - width + 1)]) AS phrase
+        FROM pieces, range(1, 6) AS widths(width)
+    )
+    GROUP BY lang, phrase HAVING f >= 100
+), cuts AS (
+    SELECT c.lang, c.phrase, c.f AS a, head.f AS l, tail.f AS r, n,
+        (1000::HUGEINT * c.f * n // (head.f::HUGEINT * tail.f))::BIGINT AS score
+    FROM (SELECT *, unnest(range(1, len(words))) AS k FROM counts) c
+    JOIN counts head ON head.lang = c.lang AND head.words = c.words[: k]
+    JOIN counts tail ON tail.lang = c.lang AND tail.words = c.words[k + 1 :]
+    JOIN totals ON totals.lang = c.lang
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM cuts
+WHERE NOT EXISTS (
+    FROM counts longer
+    WHERE longer.lang = cuts.lang AND longer.f >= a AND longer.phrase <> cuts.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || cuts.phrase || ' ')
+)
+QUALIFY rank <= 2000
+"""

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # A run of lower-case letters, digits and anything outside ASCII. Java matches this several times
 # faster than the same class written as a negation.
 WORD = r"[a-z0-9\x{80}-\x{10FFFF}]+"
+# The language of a text that has none, or whose language is unknown.
+UNDETERMINED = "und"
 
 
 def whole_text(column: str) -> Column:
