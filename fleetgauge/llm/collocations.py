@@ -1,18 +1,17 @@
 """Mine the phrases whose words stand together far more often than chance would have it."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.phrase_counts import count_phrases
 from fleetgauge.llm.tables import lookup
 from fleetgauge.llm.texts import UNDETERMINED, whole_text
+from fleetgauge.operators.numbering import number_rows
 from fleetgauge.sources.folders import stored
 
 # Punctuation and line ends, which no phrase crosses.
 BREAKS = r"[.,;:!?\x0A-\x0D]"
 SCORE_UNIT = 1000
-# A ranking is narrowed within this many parts of a language, then fewer, and last within all of it.
-_RANKING_PARTS = (4096, 64, 1)
 
 
 def _exact(column: str) -> Column:
@@ -59,15 +58,6 @@ def _weakest_cuts(parts: DataFrame, max_words: int) -> DataFrame:
     return phrases.select("group", "phrase", "a", "n", "weakest.*")
 
 
-def _best(phrases: DataFrame, top: int) -> DataFrame:
-    """Each group's ``top`` phrases with their ``rank``. No task sees all those of a group."""
-    for parts in _RANKING_PARTS:
-        part = Window.partitionBy("group", F.pmod(F.xxhash64("phrase"), F.lit(parts)))
-        rank = F.row_number().over(part.orderBy(F.desc("score"), F.desc("a"), "phrase"))
-        phrases = phrases.withColumn("rank", rank).where(F.col("rank") <= top)
-    return phrases.withColumn("rank", F.col("rank").cast("long"))
-
-
 def mine_collocations(
     docs: DataFrame,
     min_count: int = 100,
@@ -101,5 +91,6 @@ def mine_collocations(
     absorbed = parts.where(100 * F.col("a") >= absorbed_percent * F.col("count"))
     absorbed = absorbed.select("group", F.col("part").alias("phrase")).distinct()
     phrases = _weakest_cuts(parts, max_words).join(absorbed, ["group", "phrase"], "left_anti")
-    ranked = _best(phrases, top).withColumnRenamed("group", "lang")
+    ranked = number_rows(phrases, ["group"], [F.desc("score"), F.desc("a"), "phrase"], "rank")
+    ranked = ranked.where(F.col("rank") <= top).withColumnRenamed("group", "lang")
     return ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score", "cut")

@@ -32,8 +32,9 @@ PLANNING_STRIDE = 1024
 # This bounds the broadcast plan at 8 MB. Any further beginning stays on one route.
 MAX_CROWDED = 1 << 20
 
-# A block is the distinct suffixes, one per line, that a batch sends down a route by ``lead`` words.
-_BLOCKS = "route long, group string, lead long, suffixes string, weights array<int>"
+# A block is a batch's suffixes with the same ``lead`` words that each stand for ``weight`` equal
+# ones. Its first line has those words, and every further line the rest of a suffix.
+_BLOCKS = "route long, group string, lead long, weight long, lines string"
 _COUNTS = "group string, phrase string, count long"
 _COUNT_NAMES = ["group", "phrase", "count"]
 _TALLY = -1
@@ -68,27 +69,31 @@ class _Suffixes:
         return mixed ^ (mixed >> np.uint64(32))
 
     def blocks(
-        self, starts: np.ndarray, lengths: np.ndarray, routes: np.ndarray, lead: int
-    ) -> pa.RecordBatch:
-        """Pack the suffixes by route and group. Equal ones become one, with a weight."""
-        keys = {"block": routes.astype(np.int64) * len(self.group_names) + self.groups[starts]}
+        self, starts: np.ndarray, lengths: np.ndarray, hashes: np.ndarray, lead: int, routes: int
+    ) -> dict[str, np.ndarray | pa.Array]:
+        """The columns of the blocks for some suffixes, whose leading words have these hashes."""
+        keys = {"group": self.groups[starts]}
         for depth in range(lengths.max()):
             following = self.words.numbers.take(starts + depth, mode="clip")
             keys[f"word_{depth}"] = np.where(depth < lengths, following, END)
         equal = pa.table(keys | {"at": np.arange(len(starts))}).group_by([*keys], use_threads=False)
         distinct = equal.aggregate([("at", "min"), ("at", "count")])
-        order = np.argsort(distinct["block"].to_numpy())
-        block, at, times = (distinct[c].to_numpy()[order] for c in ("block", "at_min", "at_count"))
-        offsets = np.flatnonzero(np.diff(block, prepend=-1, append=-1))
-        route, group = np.divmod(block[offsets[:-1]], len(self.group_names))
-        columns = {
-            "route": route,
-            "group": self.group_names.take(group),
-            "lead": np.full(len(route), lead),
-            "suffixes": join_groups(self.words.spell(starts[at], lengths[at]), offsets, "\n"),
-            "weights": pa.ListArray.from_arrays(offsets, times.astype(np.int32)),
+        at, weights = distinct["at_min"].to_numpy(), distinct["at_count"].to_numpy()
+        order = np.argsort(hashes[at] + weights.astype(np.uint64))
+        at, weights = at[order], weights[order]
+
+        shared = [weights, *(key[at] for key in [*keys.values()][: lead + 1])]
+        firsts = np.flatnonzero(np.diff(shared, prepend=0).any(axis=0))
+        heads, offsets = starts[at[firsts]], np.append(firsts, len(at))
+        line_starts = np.insert(starts[at] + lead, firsts, heads)
+        lines = self.words.spell(line_starts, np.insert(lengths[at] - lead, firsts, lead))
+        return {
+            "route": ((hashes[at[firsts]] >> 32) * routes >> 32).astype(np.int64),
+            "group": self.group_names.take(self.groups[heads]),
+            "lead": np.full(len(heads), lead),
+            "weight": weights[firsts],
+            "lines": join_groups(lines, offsets + np.arange(len(offsets)), "\n"),
         }
-        return pa.record_batch(columns)
 
 
 @dataclass(frozen=True)
@@ -127,12 +132,13 @@ class Router:
             starts, hashes = suffixes.starts, suffixes.group_hashes(suffixes.starts)
             for lead in range(self.max_words + 1):
                 crowded = self._is_crowded(hashes) if lead else np.ones(len(starts), bool)
-                if len(sent := starts[~crowded]):
-                    routes = hashes[~crowded] % np.uint64(self.routes)
-                    yield suffixes.blocks(sent, suffixes.lengths[sent], routes, lead)
-                if len(held := starts[crowded]):
-                    lengths, routes = np.full(len(held), lead), np.full(len(held), tally_route)
-                    yield suffixes.blocks(held, lengths, routes, _TALLY)
+                for chosen, is_tally in ((~crowded, False), (crowded, True)):
+                    if len(some := starts[chosen]):
+                        lengths = np.full(len(some), lead) if is_tally else suffixes.lengths[some]
+                        blocks = suffixes.blocks(some, lengths, hashes[chosen], lead, self.routes)
+                        if is_tally:
+                            blocks["route"][:], blocks["lead"][:] = tally_route, _TALLY
+                        yield pa.record_batch(blocks)
                 longer = crowded & (suffixes.lengths[starts] > lead)
                 starts = starts[longer]
                 hashes = suffixes.extended(hashes[longer], starts + lead)
@@ -152,24 +158,21 @@ def plan_routes(texts: DataFrame, router: Router) -> Router:
     return replace(router, routes=routes, crowded=np.sort(hashes.view(np.uint64)))
 
 
-def _unpacked(blocks: pa.Table) -> tuple[np.ndarray, pa.Array, np.ndarray]:
-    """For every suffix: the number of its block, its text and its weight."""
-    lines = pc.split_pattern(blocks["suffixes"].combine_chunks(), "\n")
-    weights = blocks["weights"].combine_chunks().flatten().to_numpy().astype(np.int64)
-    return pc.list_parent_indices(lines).to_numpy(), lines.flatten(), weights
-
-
 def _sorted_counts(blocks: pa.Table, min_count: int) -> pa.Table:
-    blocks = blocks.sort_by([("group", "ascending"), ("lead", "ascending")])
     groups, leads = blocks["group"].combine_chunks(), blocks["lead"].to_numpy()
-    block_of, suffixes, weights = _unpacked(blocks)
     kinds = groups.dictionary_encode().indices.to_numpy() * (leads.max() + 1) + leads
-    sizes = np.bincount(kinds[block_of])
+    lines = pc.split_pattern(blocks["lines"].combine_chunks(), "\n")
+    tails = pc.list_slice(lines, 1)
+    block_of = pc.list_parent_indices(tails).to_numpy()
+    heads = pc.list_element(lines, 0).take(block_of)
+    suffixes = pc.binary_join_element_wise(heads, tails.flatten(), pa.scalar(" ", heads.type))
 
     words = Words.of(suffixes)
     pointers = words.offsets[:-1] + np.arange(len(suffixes))
     words = words._replace(numbers=np.insert(words.numbers, words.offsets[1:], END))
-    steps = frequent_prefixes(words.numbers, pointers, weights * 1.0, sizes[sizes > 0], min_count)
+    order, sizes = np.argsort(kinds[block_of], kind="stable"), np.bincount(kinds[block_of])
+    weights = blocks["weight"].to_numpy()[block_of[order]].astype(float)
+    steps = frequent_prefixes(words.numbers, pointers[order], weights, sizes[sizes > 0], min_count)
     starts, lengths, counts = map(np.concatenate, zip(*steps, strict=True))
     origins = block_of[np.searchsorted(pointers, starts)]
     # A phrase shorter than the words that it was routed by is crowded, and has been tallied.
@@ -182,8 +185,8 @@ def _count_route(blocks: pa.Table, min_count: int) -> pa.Table:
     """The whole counts of a route's frequent phrases, and the tallies that came this way."""
     is_tally = pc.field("lead") == _TALLY
     tallies, routed = blocks.filter(is_tally), blocks.filter(~is_tally)
-    block_of, phrases, weights = _unpacked(tallies)
-    counts = pa.table([tallies["group"].take(block_of), phrases, weights], _COUNT_NAMES)
+    phrases = pc.ascii_rtrim(tallies["lines"], "\n")
+    counts = pa.table([tallies["group"], phrases, tallies["weight"]], _COUNT_NAMES)
     return pa.concat_tables([counts, _sorted_counts(routed, min_count)]) if len(routed) else counts
 
 

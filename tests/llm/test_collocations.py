@@ -84,7 +84,8 @@ def test_crowded_beginnings_are_spread_over_routes_and_still_counted_exactly(spa
     texts = frame(spark, "group string, text string", rows).repartition(4)
     router = plan_routes(texts, Router(BREAKS, 5))
     blocks = texts.mapInArrow(router.deal, phrase_counts._BLOCKS)
-    loads = [n for _, n in blocks.groupBy("route").agg(F.sum(F.size("weights"))).collect()]
+    suffixes = F.sum(F.regexp_count("lines", F.lit("\n")))
+    loads = [n for _, n in blocks.groupBy("route").agg(suffixes).collect()]
     assert len(loads) == router.routes > 50 and max(loads) < 3 * sum(loads) / len(loads)
     expected = [("en", " ".join(p), n) for p, n in plain_counts(rows, 5)["en"].items() if n >= 20]
     assert sorted(map(tuple, count_phrases(texts, 20, 5, BREAKS).collect())) == sorted(expected)
