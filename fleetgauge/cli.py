@@ -114,7 +114,7 @@ def _parser() -> ArgumentParser:
         "--run-time",
         type=datetime.fromisoformat,
         default=datetime.now().replace(microsecond=0),
-        help="the time that report_refresh logs (default: now)",
+        help="the time that a refresh logs (default: now)",
     )
     run.add_argument(
         "--no-line-breaks",

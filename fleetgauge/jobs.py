@@ -10,7 +10,7 @@ from fleetgauge.plans.chargers import exports
 from fleetgauge.plans.chargers import figures as chargers
 from fleetgauge.plans.chargers.workbooks import charger_workbook_extracts
 from fleetgauge.plans.cubes import load, quality, revisions
-from fleetgauge.plans.deliveries import catalog, downloads, headers, inbox
+from fleetgauge.plans.deliveries import catalog, downloads, gaps, headers, inbox, store
 from fleetgauge.plans.downloads.chargers import charger_download_tables
 from fleetgauge.plans.downloads.heavy import bus_download_tables, truck_download_tables
 from fleetgauge.plans.downloads.vehicles import car_download_tables, van_download_tables
@@ -18,16 +18,16 @@ from fleetgauge.plans.imports import extracts as import_extracts
 from fleetgauge.plans.imports import figures as imports
 from fleetgauge.plans.models import curves, forecast, peers
 from fleetgauge.plans.projections import figures as projections
-from fleetgauge.plans.projections import files
+from fleetgauge.plans.projections import files, review
 from fleetgauge.plans.rail import documents, history, rates, workbooks
 from fleetgauge.plans.rail import figures as rail
-from fleetgauge.plans.refresh import log, monthly, rebuild, staleness
+from fleetgauge.plans.refresh import current, log, monthly, rebuild, staleness
 from fleetgauge.plans.registrations import download, mix, sales, shares
 from fleetgauge.plans.reports.chargers import charger_report
 from fleetgauge.plans.reports.headlines import national_headlines
 from fleetgauge.plans.reports.heavy import bus_report, truck_report
 from fleetgauge.plans.reports.projections import projection_report
-from fleetgauge.plans.reports.rail import rail_report, workbook_rail_report
+from fleetgauge.plans.reports.rail import rail_download_table, rail_report, workbook_rail_report
 from fleetgauge.plans.reports.vehicles import car_report, van_report
 from fleetgauge.plans.stock import changes, comparisons, forecasts, snapshots
 from fleetgauge.plans.trucks import extracts as truck_extracts
@@ -53,8 +53,10 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         truck_download_tables,
         bus_download_tables,
         charger_download_tables,
+        rail_download_table,
     ),
     "Refresh": (
+        current.refresh_from_sources,
         monthly.monthly_report_update,
         rebuild.report_refresh,
         staleness.stale_reports,
@@ -63,7 +65,8 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
     ),
     "Deliveries": (
         inbox.workbook_decode,
-        inbox.workbook_inbox_merge,
+        store.workbook_inbox_merge,
+        gaps.delivery_gaps,
         catalog.file_catalog,
         headers.header_inventory,
         downloads.pdf_download_manifest,
@@ -143,6 +146,7 @@ SUBJECTS: dict[str, tuple[Job, ...]] = {
         files.projection_files_load,
         projections.projection_chart_series,
         projections.emission_reduction,
+        review.projection_edition_review,
     ),
     "Rail": (
         workbooks.rail_sheet_tables,

@@ -1,11 +1,14 @@
 """Tidy the bus workbooks: yearly stock files, and a registration file that holds all quarters."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import count_or_zero
 from fleetgauge.functions.periods import parse_quarter, quarter_is_complete
 from fleetgauge.operators.sheets import (
+    FILE,
     cell_at,
     column_named,
     promote_header,
@@ -50,36 +53,58 @@ def _detail_rows(rows: DataFrame, header_row: int, **layout: Column) -> DataFram
     )
 
 
-def bus_stock(cells: DataFrame) -> DataFrame:
-    """Buses by usage and fuel in each sender's last stock file of every year."""
+def yearly_stock_files(named: DataFrame) -> DataFrame:
+    """Each sender's last stock file of every year, among the files that the rows name."""
+    return catalog.last_of_each_year(catalog.describe_files(_bus_cells(named, catalog.STOCK)))
+
+
+def newest_registration_files(named: DataFrame) -> DataFrame:
+    """Each sender's newest registration file, among the files that the rows name."""
+    files = catalog.describe_files(_bus_cells(named, catalog.REGISTRATIONS))
+    return catalog.newest_files(files, ["sender_id"])
+
+
+def stock_rows(cells: DataFrame, choose: Callable = catalog.describe_files) -> DataFrame:
+    """The buses of each detail row in the stock files that ``choose`` picks, by default all."""
     stock_cells = _bus_cells(cells, catalog.STOCK)
-    files = catalog.last_of_each_year(catalog.describe_files(stock_cells))
-    rows = trim_footer(catalog.rows_of_files(stock_cells, files))
-    return (
-        _detail_rows(rows, HEADER_ROW, stock_column=column_named("cells", STOCK_HEADING))
-        .where(F.isnotnull("stock_column"))
-        .groupBy("sender_id", "as_of", "anvendelse", "fuel")
-        .agg(F.sum(count_or_zero(cell_at("stock_column"))).alias("vehicles"))
-    )
+    rows = trim_footer(catalog.rows_of_files(stock_cells, choose(stock_cells)))
+    details = _detail_rows(rows, HEADER_ROW, stock_column=column_named("cells", STOCK_HEADING))
+    vehicles = count_or_zero(cell_at("stock_column")).alias("vehicles")
+    counted = details.where(F.isnotnull("stock_column"))
+    return counted.select(*FILE, "as_of", "anvendelse", "fuel", vehicles)
 
 
-def bus_registrations(cells: DataFrame) -> DataFrame:
-    """New buses by usage and fuel in each finished quarter of each sender's newest file."""
+def registration_rows(cells: DataFrame, choose: Callable = catalog.describe_files) -> DataFrame:
+    """The same for each finished quarter of the registration files."""
     registration_cells = _bus_cells(cells, catalog.REGISTRATIONS)
-    files = catalog.newest_files(catalog.describe_files(registration_cells), ["sender_id"])
     details = _detail_rows(
-        catalog.rows_of_files(registration_cells, files),
+        catalog.rows_of_files(registration_cells, choose(registration_cells)),
         BUS_REGISTRATIONS_HEADER_ROW,
         quarters=F.transform_values("cells", lambda _, heading: parse_quarter(heading)),
     )
     return (
         unpivot_columns(details.where(F.col("label") != TOTAL_LABEL), "quarters", "period")
         .where(quarter_is_complete("period", "as_of"))
-        .groupBy("sender_id", "period", "anvendelse", "fuel")
-        .agg(F.sum(count_or_zero("cell")).alias("vehicles"))
+        .select(*FILE, "period", "anvendelse", "fuel", count_or_zero("cell").alias("vehicles"))
     )
 
 
+def per_sender(rows: DataFrame) -> DataFrame:
+    """Add up the chosen files' rows by sender, date, usage and fuel."""
+    keys = rows.drop("folder", "file_name", "vehicles").columns
+    return rows.groupBy(*keys).agg(F.sum("vehicles").alias("vehicles"))
+
+
+def bus_stock(cells: DataFrame) -> DataFrame:
+    """Buses by usage and fuel in each sender's last stock file of every year."""
+    return per_sender(stock_rows(cells, yearly_stock_files))
+
+
+def bus_registrations(cells: DataFrame) -> DataFrame:
+    """New buses by usage and fuel in each finished quarter of each sender's newest file."""
+    return per_sender(registration_rows(cells, newest_registration_files))
+
+
 def skipped_bus_sheets(cells: DataFrame, *kinds: str) -> DataFrame:
     """The sheets of the given kinds that lack a date or a needed column."""
     is_stock = catalog.file_kind() == catalog.STOCK

@@ -9,10 +9,9 @@ from fleetgauge.functions.periods import quarter_label, snapshot_label, year_lab
 from fleetgauge.operators.combine import union_tagged
 from fleetgauge.operators.pick import latest
 from fleetgauge.operators.shares import YEAR_BUCKET, annual_with_latest, in_segments, share_of_total
-from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock
+from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.headlines import electric_headlines, electric_stock_headlines
 from fleetgauge.sources.folders import checkpointed
-from fleetgauge.sources.tables import read_table
 
 ALL_USAGES, USAGE_PREFIX = "all", "use:"
 
@@ -86,20 +85,20 @@ def bus_stock_headlines(stock: DataFrame) -> DataFrame:
 
 def bus_registration_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """New buses and fuel shares per sender and usage, by year and for the latest quarter."""
-    cells = read_table(spark, input_dir, "sheet_cells")
-    return new_bus_mix(checkpointed(bus_registrations(cells)), ["sender_id"])
+    registers = Registers.of(spark, input_dir)
+    return new_bus_mix(checkpointed(registers.bus_registrations()), ["sender_id"])
 
 
 def bus_year_end_stock(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bus stock and fuel shares per sender and main usage, at each year's last snapshot."""
-    return bus_stock_mix(bus_stock(read_table(spark, input_dir, "sheet_cells")), ["sender_id"])
+    return bus_stock_mix(Registers.of(spark, input_dir).bus_stock(), ["sender_id"])
 
 
 def bus_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each sender's total and electric buses, new and in stock, in the periods that texts quote."""
-    cells = read_table(spark, input_dir, "sheet_cells")
+    registers = Registers.of(spark, input_dir)
     measures = {
-        "registrations": new_bus_headlines(checkpointed(bus_registrations(cells))),
-        "stock": bus_stock_headlines(checkpointed(bus_stock(cells))),
+        "registrations": new_bus_headlines(checkpointed(registers.bus_registrations())),
+        "stock": bus_stock_headlines(checkpointed(registers.bus_stock())),
     }
     return union_tagged(measures, "measure").select("measure", *measures["stock"].columns)

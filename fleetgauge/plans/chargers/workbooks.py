@@ -1,20 +1,31 @@
 """Read charger exports that arrive as workbooks, and add them to the table of outlets."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.categories import recode
 from fleetgauge.functions.periods import parse_serial_time
+from fleetgauge.operators.combine import union_padded
 from fleetgauge.operators.pick import set_aside
 from fleetgauge.operators.sheets import FILE, cell_at, column_named, promote_header, sheet_rows
+from fleetgauge.parallel import run_together
 from fleetgauge.plans.chargers.exports import MAIN, SUPPLEMENT
-from fleetgauge.plans.deliveries.inbox import VERSION, read_inbox, store_decoded
+from fleetgauge.plans.deliveries.inbox import VERSION, Inbox, newer_versions, with_further_versions
+from fleetgauge.sources.divided import DividedTable, hashed
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.folders import stored
-from fleetgauge.sources.tables import RawTable
+from fleetgauge.sources.ledger import SOURCE
+from fleetgauge.sources.tables import OutsideMerge, RawTable, read_raw
 
 OUTLETS = "charger_outlets"
 
+# The sender of an export is its district, so these three are divided alike.
+_EXPORTS = DividedTable("exports", hashed(["sender_id"]))
+_OUTLETS, _WITHOUT_SITE = (DividedTable(n, hashed(["distrikt"])) for n in (OUTLETS, "without_site"))
+_SKIPPED, _UNDATED = DividedTable("skipped"), DividedTable("undated")
+
 # The export that each file name stands for.
 EXPORT_FILES = {"kommuner_ladeeffekt.xlsx": MAIN, "kommuner_ladeeffekt_prew.xlsx": SUPPLEMENT}
 
@@ -66,23 +77,75 @@ def _skipped_sheets(cells: DataFrame, usable: DataFrame) -> DataFrame:
     return sheets.join(used, used.columns, "left_anti").withColumn("reason", reason)
 
 
-def _newest_exports(edition: Edition, previous: Edition | None, files: DataFrame) -> DataFrame:
-    """Store the dated rows of each file's newest usable version, from this run or an earlier."""
-    cells = store_decoded(edition, files)["cells"]
+def _dated_rows(edition: Edition, cells: DataFrame) -> DataFrame:
+    """The usable rows of newly decoded exports. All else is added to ``skipped`` or ``undated``."""
     rows = stored(outlets_from_cells(cells), "export-rows")
     dated = rows.where(F.isnotnull("yearmonthshort"))
-    skipped = _skipped_sheets(cells, dated.select(*VERSION).distinct())
-    if previous:
-        earlier = previous.read("exports")
-        unseen = dated.join(earlier.select(*VERSION).distinct(), list(VERSION), "left_anti")
-        dated = earlier.union(unseen)
-    newest = dated.groupBy(*FILE).agg(F.max("modified_at").alias("modified_at"))
-    tables = {
-        "exports": dated.join(newest, list(VERSION), "left_semi"),
-        "skipped": skipped,
-        "undated": set_aside(rows, F.isnull("yearmonthshort"), "no month"),
+    unusable = {
+        _SKIPPED: _skipped_sheets(cells, dated.select(*VERSION).distinct()),
+        _UNDATED: set_aside(rows, F.isnull("yearmonthshort"), "no month"),
     }
-    return edition.write_all(tables)["exports"].drop(*VERSION)
+    run_together(edition.spark, [partial(t.append, edition, df) for t, df in unusable.items()])
+    return dated
+
+
+def _store_exports(edition: Edition, offered: DataFrame) -> DataFrame:
+    """Replace each export by a newer version, and return the rows that have come or gone."""
+    previous, file = edition.previous, list(FILE)
+    files = offered.select(*FILE).distinct()
+    held = _EXPORTS.lookup(previous, files, FILE) if previous else offered.limit(0)
+    accepted = edition.write("accepted", newer_versions(offered, held))
+    rows = offered.join(accepted, list(VERSION), "left_semi")
+    divisions = _EXPORTS.divisions_of(accepted)
+    _EXPORTS.replace(edition, rows, divisions, lambda old: old.join(accepted, file, "left_anti"))
+    return rows.unionByName(held.join(accepted, file, "left_semi"))
+
+
+def _overlapping(rows: DataFrame, others: DataFrame, place: str, how: str) -> DataFrame:
+    """Keep or drop the rows for whose site or district, export and month ``others`` have one."""
+    month, keys = F.trunc(F.to_date("yearmonthshort"), "month"), [place, "export_name", "month"]
+    covered = others.withColumn("month", month).select(*keys).distinct()
+    return rows.withColumn("month", month).join(covered, keys, how).select(*rows.columns)
+
+
+def _store_outlets(edition: Edition, raw: RawTable, changed: DataFrame) -> None:
+    """Rebuild the divisions that the ``changed`` export rows or raw files have a bearing on."""
+    raw_rows, new_rows = read_raw(edition.spark, raw.input_dir, OUTLETS), raw.new_rows()
+    # The raw table may have a site under another district than the one that delivers it.
+    same_sites = raw_rows.join(changed.select("site_id").distinct(), "site_id", "left_semi")
+    affected = (rows.select("distrikt") for rows in (changed, same_sites, new_rows))
+    divisions = _OUTLETS.divisions_of(union_padded(*affected)) | raw.gone_divisions
+
+    in_raw = raw_rows.where(_OUTLETS.division_of_row().isin(list(divisions)))
+    delivered = _EXPORTS.read(edition, divisions).drop(*VERSION)
+    unplaced = delivered.where(F.isnull("site_id"))
+    outlets = union_padded(
+        _overlapping(in_raw, _EXPORTS.read(edition), "site_id", "left_anti"),
+        delivered.where(F.isnotnull("site_id")),
+        _overlapping(unplaced, in_raw, "distrikt", "left_anti"),
+    )
+    doubtful = _overlapping(unplaced, in_raw, "distrikt", "left_semi")
+    steps = [
+        partial(_OUTLETS.replace, edition, outlets, divisions),
+        partial(_WITHOUT_SITE.replace, edition, doubtful, divisions),
+        partial(raw.record, edition, new_rows.select(SOURCE, _OUTLETS.division_of_row())),
+    ]
+    run_together(edition.spark, steps)
+
+
+def merge_exports(output: OutputFolder, input_dir: str) -> Edition:
+    """Bring the outlets in ``output`` up to date with the input folder; return their edition."""
+    spark, edition = output.spark, output.begin()
+    raw = RawTable(spark, input_dir, OUTLETS, edition.previous)
+    inbox = Inbox(spark, input_dir, "charger_workbooks", edition.previous)
+    outside = OutsideMerge(edition, input_dir, OUTLETS, _EXPORTS.name)
+    if edition.previous and not (outside.new_parts or inbox.has_changed() or raw.changed_file):
+        return edition.previous
+    offered = _dated_rows(edition, inbox.take_in(edition))
+    if outside.new_parts:
+        offered = with_further_versions(offered, outside.new_rows())
+    _store_outlets(edition, raw, _store_exports(edition, offered))
+    return output.publish(edition)
 
 
 def charger_workbook_extracts(
@@ -90,17 +153,13 @@ def charger_workbook_extracts(
 ) -> DataFrame:
     """Decode the charger workbooks, and return the dated rows of each export's newest version.
 
-    The published ``charger_outlets`` holds these rows and the raw table's for all other sites, so
-    no delivery can blank it. Unreadable files go to ``quarantine``, unusable sheets to ``skipped``
-    and rows without a month, such as totals, to ``undated``. None of those replaces an export.
+    In the published ``charger_outlets``, these rows replace the raw ones of the same site, export
+    and month, and no others. A row that names no site could double a raw row of its district,
+    export and month; if there is one, it goes to ``without_site`` instead.
+
+    Unreadable files go to ``quarantine``, unusable sheets to ``skipped`` and rows without a month,
+    such as totals, to ``undated``. None of those replaces an export. Each version is decoded once,
+    and only the divisions of the districts that change are rewritten.
     """
     output = OutputFolder.for_job(spark, "charger_workbook_extracts", output_dir)
-    raw = RawTable(spark, input_dir, OUTLETS)
-    with output.new_edition() as edition:
-        files = read_inbox(spark, input_dir, "charger_workbooks")
-        exports = _newest_exports(edition, output.previous(edition), files)
-        delivered = exports.select("site_id", "export_name").distinct()
-        others = raw.rows().join(delivered, delivered.columns, "left_anti")
-        edition.write(OUTLETS, exports.unionByName(others))
-        raw.mark_merged(edition)
-    return exports
+    return _EXPORTS.read(merge_exports(output, input_dir)).drop(*VERSION)

@@ -22,10 +22,12 @@ from fleetgauge.operators.combine import decode_labels
 from fleetgauge.operators.pick import set_aside
 from fleetgauge.operators.yearfold import fold_years, sum_folded, unfold_years
 from fleetgauge.plans import vocabulary as words
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import Inputs, read_table
 
 SERIES = ("distrikt", "biltype", "brug", "driv")
 CELL = (*SERIES, "tid")
+# The note in which a merged cube has the codes of the months with a count.
+COUNTED_MONTHS = "counted_months"
 
 
 def slice_cube(cube: DataFrame, **codes: str | Sequence[str]) -> DataFrame:
@@ -145,6 +147,16 @@ class CubeCalendar:
         return [month_start(F.lit(y), F.lit(m)) for y, m in self.year_ends if y >= first_year]
 
 
+def read_stock(spark: SparkSession, input_dir: str) -> tuple[DataFrame, CubeCalendar]:
+    """The stock cube and its calendar. That of a merged cube is known without reading a row."""
+    inputs = Inputs(spark, input_dir)
+    cube, merged = inputs("stock_cube"), inputs.store("stock_cube")
+    if not merged:
+        return cube, CubeCalendar.of(cube)
+    codes = merged.notes[COUNTED_MONTHS]
+    return cube, CubeCalendar(tuple((int(code[:4]), int(code[5:])) for code in codes))
+
+
 def _series_columns(cube: DataFrame, attributes: Sequence[str]) -> list[str]:
     return [column for column in cube.columns if column in SERIES or column in attributes]
 

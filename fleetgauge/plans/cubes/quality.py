@@ -8,7 +8,7 @@ from fleetgauge.operators.aggregates import value_where
 from fleetgauge.operators.combine import union_tagged
 from fleetgauge.operators.series import MonthlySeries, with_net_change
 from fleetgauge.operators.yearfold import aggregate_months
-from fleetgauge.plans.cubes.cells import SERIES, CubeCalendar, cube_cells, folded_cells, scan_cube
+from fleetgauge.plans.cubes.cells import SERIES, cube_cells, folded_cells, read_stock, scan_cube
 from fleetgauge.plans.vocabulary import ALL_FUELS_CODE, ALL_USES, USAGES
 from fleetgauge.sources.editions import publish
 from fleetgauge.sources.tables import read_table
@@ -69,7 +69,7 @@ def cube_total_check(
 
 def series_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
     """Describe each stock series: its span, latest value, gaps and how far it lags the cube."""
-    cube = read_table(spark, input_dir, "stock_cube")
+    cube, calendar = read_stock(spark, input_dir)
     series = MonthlySeries(SERIES)
     steps = cube_cells(cube, together=SERIES).withColumns(
         {
@@ -77,7 +77,7 @@ def series_coverage(spark: SparkSession, input_dir: str) -> DataFrame:
             "gap": F.zeroifnull(series.index - series.previous_observed(series.index) - 1),
         }
     )
-    behind = periods.month_index(CubeCalendar.of(cube).latest) - F.max(series.index)
+    behind = periods.month_index(calendar.latest) - F.max(series.index)
     return steps.groupBy(*SERIES).agg(
         F.min("period").alias("first_period"),
         F.max("period").alias("latest_period"),

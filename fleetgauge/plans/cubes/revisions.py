@@ -1,24 +1,43 @@
-"""Corrections to the stock cube: preview them, and merge them into the stored cube."""
+"""Corrections to the stock cube: preview them, and merge them into the stored cube.
 
+The stored cube has the winning version of each cell. The versions that lost lie in ``superseded``,
+and both tables say which raw file a version came from. When that file is rewritten or removed, its
+cells can thus be settled anew without reading any other.
+"""
+
+from collections.abc import Collection, Mapping
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import code_parts, format_period
-from fleetgauge.operators.combine import union_padded
+from fleetgauge.operators.combine import union_padded, union_tagged
 from fleetgauge.operators.yearfold import fold_years, unfold_years
 from fleetgauge.parallel import run_together
-from fleetgauge.plans.cubes.cells import CELL, SERIES, dated_rows, scan_cube, undated_rows
+from fleetgauge.plans.cubes.cells import (
+    CELL,
+    COUNTED_MONTHS,
+    SERIES,
+    dated_rows,
+    scan_cube,
+    undated_rows,
+)
 from fleetgauge.plans.vocabulary import ALL_USES
+from fleetgauge.sources.divided import DividedTable
 from fleetgauge.sources.editions import Edition, OutputFolder
-from fleetgauge.sources.folders import stored
-from fleetgauge.sources.tables import RawTable, read_table
+from fleetgauge.sources.folders import release, stored
+from fleetgauge.sources.ledger import SOURCE
+from fleetgauge.sources.tables import OutsideMerge, RawTable
 
-CUBE, REVISIONS = "stock_cube", "cube_revisions"
+CUBE, SUPERSEDED, REVISIONS = "stock_cube", "superseded", "cube_revisions"
 CONTENT = ("omraade", "indhold", "hentet")
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
+_BY_MONTH = {name: DividedTable(name, "tid") for name in (CUBE, SUPERSEDED)}
+_VERSION = [*CELL, *CONTENT, SOURCE]
+_STORED = [*_VERSION, "action"]
+
 
 def version(prefix: str = "") -> Column:
     """Orders the versions of a cell: the later fetch wins, then the greater count, null lowest."""
@@ -26,11 +45,11 @@ def version(prefix: str = "") -> Column:
 
 
 def distinct_cells(cube: DataFrame) -> DataFrame:
-    """Each dated cell of a cube once, with all its columns."""
+    """Each dated cell of a raw cube once per file that has it."""
     values = ("indhold", "hentet")
-    folded = fold_years(cube, [*SERIES, "omraade"], *code_parts("tid"), *values)
+    folded = fold_years(cube, [*SERIES, "omraade", SOURCE], *code_parts("tid"), *values)
     cells = unfold_years(folded, *values).withColumn("tid", format_period("period"))
-    return cells.select(*CELL, *CONTENT)
+    return cells.select(*_VERSION)
 
 
 def winning_versions(rows: DataFrame) -> DataFrame:
@@ -41,64 +60,105 @@ def winning_versions(rows: DataFrame) -> DataFrame:
     return best.select(*cell, "best.omraade", "best.version.indhold", "best.version.hentet")
 
 
-def changed_cells(cube: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """The arrivals that add a cell to ``cube`` or beat its version there, with ``old_action``."""
-    old = cube.withColumnsRenamed({c: f"old_{c}" for c in (*CONTENT, "action")})
-    # Narrowing the cube to the arriving cells first lets Spark leave it in place when they are few.
-    touched = old.join(arrivals, list(CELL), "left_semi")
-    return (
-        arrivals.join(touched, list(CELL), "left")
-        .where(F.isnull("old_action") | (version() > version("old_")))
-        .select(*CELL, *CONTENT, "old_action")
-    )
-
+def _settled(versions: DataFrame) -> DataFrame:
+    """Give each version its ``table``, and each winner its ``action``.
 
-def _months(cells: DataFrame) -> list[str]:
-    """The valid month codes in use; four-digit years bound their number."""
-    return sorted(tid for (tid,) in dated_rows(cells).select("tid").distinct().collect())
-
-
-def _write_cube(edition: Edition, previous: Edition, arrivals: DataFrame, action: Column) -> None:
-    """Write the months in which ``arrivals``, one row per cell, change anything."""
-    cube = previous.read(CUBE)
-    # Once stored, arrivals and changes have a known size, by which Spark chooses how to join them.
-    changes = changed_cells(cube, stored(arrivals, "arrivals"))
-    changes = edition.write("changes", changes.select(*CELL, *CONTENT, action.alias("action")))
-    months = _months(changes)
-    unchanged = cube.where(F.col("tid").isin(months)).join(changes, list(CELL), "left_anti")
-    edition.replace_divisions(CUBE, unchanged.unionByName(changes), "tid", months, previous)
-
-
-def _take_in(output: OutputFolder, raw: RawTable, source: str, rows: DataFrame) -> None:
-    """Publish the cube with the ``rows`` of one input table merged in or quarantined."""
-    with output.new_edition() as edition:
-        previous = output.previous(edition)
-        reason = F.concat("reason", F.lit(f" in {source}"))
-        rejected = undated_rows(rows).withColumn("reason", reason)
-        if previous is None:
-            cells = distinct_cells(rows).withColumn("action", F.lit(KEPT))
-            write = partial(edition.replace_divisions, CUBE, cells, "tid", _months(rows), None)
-        else:
-            earlier = previous.read("quarantine")
-            rejected = earlier.union(rejected.exceptAll(earlier))
-            if source == CUBE:
-                arrivals, action = distinct_cells(rows), F.lit(KEPT)
-            else:
-                action = F.when(F.col("old_action") != INSERTED, UPDATED).otherwise(INSERTED)
-                arrivals = winning_versions(rows)
-            write = partial(_write_cube, edition, previous, arrivals, action)
-        run_together(output.spark, [write, partial(edition.write, "quarantine", rejected)])
-        raw.mark_merged(edition)
-
-
-def merge_revisions(output: OutputFolder, input_dir: str) -> DataFrame:
-    """Bring the cube in ``output`` up to date with both input tables, and return it."""
-    raw = RawTable(output.spark, input_dir, CUBE)
-    revisions = read_table(output.spark, input_dir, REVISIONS)
-    if (rows := raw.unmerged(next(output.editions(), None))) is not None:
-        _take_in(output, raw, CUBE, rows)
-    _take_in(output, raw, REVISIONS, revisions)
-    return output.read(CUBE)
+    A revision has no source and loses a tie. A version that one of the same source beats could
+    never win again, and is dropped. One range shuffle serves the window and the monthly folders.
+    """
+    cell, source = ["tid", *SERIES], F.col(SOURCE)
+    best_first = Window.partitionBy(*cell).orderBy(*map(F.desc, ("hentet", "indhold", SOURCE)))
+    whole_cell = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    wins, is_in_raw = F.row_number().over(best_first) == 1, F.count(source).over(whole_cell) > 0
+    action = F.when(source.isNotNull(), KEPT).when(is_in_raw, UPDATED).otherwise(INSERTED)
+    may_return = ~F.lag(source).over(best_first).eqNullSafe(source)
+    ranked = versions.repartitionByRange(*cell).select(
+        *_VERSION,
+        F.when(wins, action).alias("action"),
+        F.when(wins, CUBE).when(may_return, SUPERSEDED).alias("table"),
+    )
+    return ranked.where(F.isnotnull("table"))
+
+
+def _read_months(edition: Edition, months: Mapping[str, Collection[str]]) -> DataFrame:
+    """The given months of each table."""
+    tables = {name: table.read(edition, months[name]) for name, table in _BY_MONTH.items()}
+    return union_tagged(tables, "table")
+
+
+def _write_months(edition: Edition, rows: DataFrame, months: Mapping[str, Collection[str]]) -> None:
+    """Store settled rows in place of the given months of each table, and note the calendar."""
+    edition.write_split("cells", rows, F.col("table"), dict.fromkeys(_BY_MONTH, _STORED), ["tid"])
+    for name, table in _BY_MONTH.items():
+        table.adopt(edition, months.get(name, ()))
+    written = _BY_MONTH[CUBE].read(edition, months.get(CUBE))
+    counted = _BY_MONTH[CUBE].divisions_of(written.where(F.isnotnull("indhold")))
+    if edition.previous:
+        counted |= {*edition.previous.notes[COUNTED_MONTHS]} - {*months[CUBE]}
+    edition.notes[COUNTED_MONTHS] = sorted(counted)
+
+
+def _load(edition: Edition, arrivals: DataFrame) -> None:
+    _write_months(edition, _settled(arrivals), {})
+    edition.write("changes", edition.read(CUBE).where(F.col("action") != KEPT).hint("rebalance"))
+
+
+def _update(edition: Edition, arrivals: DataFrame, raw: RawTable) -> None:
+    """Settle the cells that gain or lose a version, and rewrite the months that this changes."""
+    # Once stored, these few rows have a known size, by which Spark can leave the months in place.
+    arrivals = stored(arrivals, "arrivals")
+    reached = _BY_MONTH[CUBE].divisions_of(arrivals) | raw.gone_divisions
+    old, touched = _read_months(edition.previous, dict.fromkeys(_BY_MONTH, reached)), arrivals
+    if raw.gone_divisions:
+        touched = union_padded(arrivals, old.join(raw.gone, SOURCE, "left_semi"))
+    before = stored(old.join(touched, list(CELL), "left_semi"), "cells-before")
+    after = stored(_settled(union_padded(raw.without_gone(before), arrivals)), "cells-after")
+
+    differing = after.exceptAll(before).union(before.exceptAll(after))
+    changed = differing.select("table", "tid").distinct().collect()
+    months = {name: [tid for table, tid in changed if table == name] for name in _BY_MONTH}
+    is_rewritten = F.concat("table", "tid").isin([table + tid for table, tid in changed])
+    untouched = _read_months(edition.previous, months).join(before, list(CELL), "left_anti")
+    _write_months(edition, untouched.unionByName(after.where(is_rewritten)), months)
+    won, had_won = (t.where(F.col("table") == CUBE).drop(SOURCE, "table") for t in (after, before))
+    edition.write("changes", won.exceptAll(had_won))
+    release(arrivals, before, after)
+
+
+def _rejected(edition: Edition, raw: RawTable, cells: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The undated rows of the raw files as they are now, and those of all revisions ever seen."""
+    from_raw, from_revisions = (
+        undated_rows(rows).withColumn("reason", F.concat("reason", F.lit(f" in {table}")))
+        for table, rows in ((CUBE, cells), (REVISIONS, revisions))
+    )
+    if not edition.previous:
+        return from_raw.union(from_revisions)
+    earlier = raw.without_gone(edition.previous.scan("quarantine"))
+    return earlier.union(from_raw).union(from_revisions.exceptAll(earlier)).hint("rebalance")
+
+
+def merge_revisions(output: OutputFolder, input_dir: str) -> Edition:
+    """Bring the cube in ``output`` up to date with the input folder, and return its edition."""
+    spark, edition = output.spark, output.begin()
+    raw, inbox = (RawTable(spark, input_dir, name, edition.previous) for name in (CUBE, REVISIONS))
+    outside = OutsideMerge(edition, input_dir, CUBE)
+    if edition.previous and not (outside.new_parts or inbox.changed_file or raw.changed_file):
+        return edition.previous
+
+    cells, revisions = run_together(spark, [raw.new_rows, inbox.new_rows])
+    offered = revisions = revisions.withColumn(SOURCE, F.lit(None).cast("long"))
+    if outside.new_parts:
+        offered = union_padded(revisions, outside.new_rows().where(F.isnull(SOURCE)))
+    arrivals = union_padded(distinct_cells(cells), winning_versions(offered))
+    settle = partial(_update, raw=raw) if edition.previous else _load
+    steps = [
+        partial(settle, edition, arrivals),
+        partial(edition.write, "quarantine", _rejected(edition, raw, cells, revisions)),
+        partial(raw.record, edition, dated_rows(cells).select(SOURCE, "tid")),
+        partial(inbox.record, edition),
+    ]
+    run_together(spark, steps)
+    return output.publish(edition)
 
 
 def cube_revision_merge(
@@ -106,13 +166,14 @@ def cube_revision_merge(
 ) -> DataFrame:
     """Upsert corrections and new months into the stored stock cube; the latest fetch wins.
 
-    The first run stores ``stock_cube`` by month, and a later one takes it in again if its files
-    have changed. Only the months in which a cell changes are rewritten, so a run can be repeated,
-    or fed the revisions in any batches. ``action`` says what the revisions did to a cell, and
-    ``quarantine`` holds the rejected rows of both tables from all runs.
+    The result is that of the raw ``stock_cube`` as it is now and of all revisions ever delivered,
+    in whatever batches. A run reads only the input files that are new or rewritten, compares only
+    the months they reach, and rewrites only those in which a cell changes. With nothing new, it
+    writes nothing. ``action`` says what the revisions did to a cell, ``changes`` has the cells that
+    the last run altered, and ``quarantine`` the rejected rows of both tables.
     """
     output = OutputFolder.for_job(spark, "cube_revision_merge", output_dir)
-    return merge_revisions(output, input_dir).drop("omraade")
+    return merge_revisions(output, input_dir).read(CUBE).drop("omraade")
 
 
 def revision_impact(spark: SparkSession, input_dir: str) -> DataFrame:

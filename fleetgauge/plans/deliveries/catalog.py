@@ -9,12 +9,16 @@ from fleetgauge.functions.periods import extract_date_range, extract_month_end
 from fleetgauge.operators.pick import dedupe_first
 from fleetgauge.operators.sheets import FILE, SHEET, sheet_rows
 from fleetgauge.sources.folders import stored
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import Inputs
+
+# The table of cells, and the one in which a merged store has a row per file.
+CELLS, FILES = "sheet_cells", "files"
 
 # The delivery folders. Rail operators have a subfolder per year.
 IMPORT_FOLDER = "Personbil"
 TRUCK_FOLDER = "Lastbil"
 BUS_FOLDER = "Bus"
+REGISTER_FOLDERS = (IMPORT_FOLDER, TRUCK_FOLDER, BUS_FOLDER)
 RAIL_FOLDER_PREFIX = "Tog/"
 
 # The kinds of file, and the words by which a register extract's name shows its kind.
@@ -62,13 +66,19 @@ def file_dates() -> dict[str, Column]:
     }
 
 
-def describe_files(cells: DataFrame) -> DataFrame:
-    """One row per file, with its ``file_kind``, ``weight`` and dates."""
+def named_files(read: Inputs) -> DataFrame:
+    """The key of every workbook: once each from a merged store, or else once per raw cell."""
+    merged = read.store(CELLS)
+    return (merged.read(FILES) if merged else read(CELLS)).select(*FILE)
+
+
+def describe_files(named: DataFrame) -> DataFrame:
+    """One row per file that the rows name, with its ``file_kind``, ``weight`` and dates."""
     dates = F.struct(*(value.alias(name) for name, value in file_dates().items()))
     # The dates come out of a generator. As plain columns, a later filter on them would be pushed
     # below the distinct, and every cell would have its file's name parsed.
     return (
-        cells.select(*FILE)
+        named.select(*FILE)
         .distinct()
         .withColumns({"file_kind": file_kind(), "weight": weight_class()})
         .select("*", F.inline(F.array(dates)))
@@ -113,6 +123,6 @@ def skipped_sheets(
 
 def file_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """Catalogue the delivered workbooks: kind, weight class, dates and each year's last file."""
-    files = describe_files(read_table(spark, input_dir, "sheet_cells"))
+    files = describe_files(named_files(Inputs(spark, input_dir)))
     last = last_of_each_year(files).select(*FILE, F.lit(True).alias("last_of_year"))
     return files.join(last, list(FILE), "left").fillna({"last_of_year": False})

@@ -1,109 +1,117 @@
-"""Decode the inbox of workbook files and merge it into the stored cells."""
+"""Decode an inbox of workbook files: all of it, or the versions that a job has not seen yet."""
+
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetgauge.operators.aggregates import known_sum
-from fleetgauge.operators.sheets import FILE, SHEET
+from fleetgauge.operators.sheets import FILE
+from fleetgauge.parallel import run_together
 from fleetgauge.sources import workbooks
+from fleetgauge.sources.divided import DividedTable
 from fleetgauge.sources.editions import Edition, OutputFolder
-from fleetgauge.sources.folders import exists
+from fleetgauge.sources.folders import exists, stored
+from fleetgauge.sources.ledger import SOURCE
 from fleetgauge.sources.tables import RawTable, read_table, table_path
 
+INBOX = "workbook_files"
 VERSION = (*FILE, "modified_at")
-STORE = "sheet_cells"
+
+# New deliveries have recent times, so looking for their repeats opens few of these divisions.
+SEEN = DividedTable("versions_seen", "year(modified_at) * 100 + month(modified_at)")
+DECODED, UNREADABLE = DividedTable("cells"), DividedTable("quarantine")
 
 
-def read_inbox(spark: SparkSession, input_dir: str, name: str = "workbook_files") -> DataFrame:
-    """Each delivered version once: from the table ``name``, or else a folder tree so named."""
-    if not exists(spark, table_path(input_dir, name)):
-        return workbooks.scan_workbook_tree(spark, f"{input_dir}/{name}")
-    files = workbooks.with_origin(read_table(spark, input_dir, name))
+def read_inbox(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each delivered version once: from the table ``workbook_files``, or a folder tree so named."""
+    if not exists(spark, table_path(input_dir, INBOX)):
+        tree = f"{input_dir}/{INBOX}"
+        return workbooks.read_listed(tree, workbooks.list_workbook_tree(spark, tree))
+    files = workbooks.with_origin(read_table(spark, input_dir, INBOX))
     return workbooks.fetch_files(files, workbooks.first_copies(files, VERSION))
 
 
-def store_decoded(edition: Edition, files: DataFrame) -> dict[str, DataFrame]:
-    """Decode each file once into the edition's tables ``cells`` and ``quarantine``."""
-    return edition.write_split(
+def store_decoded(edition: Edition, files: DataFrame) -> DataFrame:
+    """Decode each file once into the tables ``cells`` and ``quarantine``, and return the cells."""
+    edition.write_split(
         "decoded",
-        workbooks.decode_workbooks(files),
-        table=F.when(F.isnull("reason"), "cells").otherwise("quarantine"),
+        workbooks.decode_workbooks(files).withColumn("division", DECODED.division_of_row()),
+        table=F.when(F.isnull("reason"), DECODED.name).otherwise(UNREADABLE.name),
         columns={
-            "cells": [*VERSION, "sheet_no", "sheet", "row_no", "col_no", "cell"],
-            "quarantine": [*VERSION, "reason"],
+            DECODED.name: [*VERSION, "sheet_no", "sheet", "row_no", "col_no", "cell"],
+            UNREADABLE.name: [*VERSION, "reason"],
         },
+        partition_by=["division"],
     )
+    return edition.read(DECODED.name)
 
 
-def workbook_decode(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Decode the inbox into one long table of cells; unreadable files go to ``quarantine``."""
-    with OutputFolder.for_job(spark, "workbook_decode", output_dir).new_edition() as edition:
-        return store_decoded(edition, read_inbox(spark, input_dir))["cells"]
+def unseen_versions(arrived: DataFrame, merged: Edition | None) -> DataFrame:
+    """The stored rows ``arrived`` whose version no edition up to ``merged`` has decoded."""
+    if not merged:
+        return arrived
+    return arrived.join(SEEN.lookup(merged, arrived, VERSION), list(VERSION), "left_anti")
 
 
-def file_sizes(cells: DataFrame) -> DataFrame:
-    """How many sheets, cells and characters each file has, not counting empty cells."""
-    length = F.length("cell")
-    per_sheet = cells.groupBy(*SHEET).agg(
-        F.count_if(length > 0).alias("cells"), known_sum(length).alias("chars")
-    )
-    return per_sheet.groupBy(*FILE).agg(
-        F.count_if(F.col("cells") > 0).alias("sheets"),
-        F.sum("cells").alias("cells"),
-        F.sum("chars").alias("chars"),
+def newer_versions(offered: DataFrame, held: DataFrame) -> DataFrame:
+    """Each file's newest version among the ``offered`` rows, unless as new a one is ``held``."""
+    newest, known = (
+        rows.groupBy(*FILE).agg(F.max("modified_at").alias(name))
+        for rows, name in ((offered, "modified_at"), (held, "held_at"))
     )
+    is_newer = F.isnull("held_at") | (F.col("modified_at") > F.col("held_at"))
+    return newest.join(known, list(FILE), "left").where(is_newer).select(*VERSION)
+
+
+def with_further_versions(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """``rows``, and those of ``others`` that belong to versions which they lack."""
+    further = others.join(rows.select(*VERSION).distinct(), list(VERSION), "left_anti")
+    return rows.unionByName(further.select(*rows.columns))
+
+
+class Inbox:
+    """The deliveries in the table or folder tree ``name`` that ``merged`` has not decoded."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, name: str, merged: Edition | None):
+        self._table, tree = RawTable(spark, input_dir, name, merged), f"{input_dir}/{name}"
+        self._tree = tree if not self._table.exists and exists(spark, tree) else None
+
+    @cached_property
+    def _new_rows(self) -> DataFrame:
+        return workbooks.with_origin(self._table.new_rows()).drop(SOURCE)
+
+    @cached_property
+    def _unseen(self) -> DataFrame:
+        """Each unseen version with the place of one copy. No workbook's bytes are read for it."""
+        if self._tree:
+            arrived = workbooks.list_workbook_tree(self._table.spark, self._tree)
+        else:
+            arrived = stored(workbooks.first_copies(self._new_rows, VERSION), "arrived-versions")
+        return unseen_versions(arrived, self._table.merged)
+
+    def has_changed(self) -> bool:
+        return not self._unseen.isEmpty() if self._tree else bool(self._table.changed_file)
+
+    def unseen_files(self) -> DataFrame:
+        if self._tree:
+            return workbooks.read_listed(self._tree, self._unseen)
+        return workbooks.fetch_files(self._new_rows, self._unseen)
+
+    def take_in(self, edition: Edition) -> DataFrame:
+        """Decode the unseen versions and note that; ``quarantine`` grows by the unreadable ones."""
+        cells = store_decoded(edition, self.unseen_files())
+        steps = [
+            partial(UNREADABLE.extend, edition),
+            partial(SEEN.append, edition, self._unseen.select(*VERSION)),
+            partial(self._table.record, edition),
+        ]
+        run_together(edition.spark, steps)
+        return cells
 
 
-def _starting_point(previous: Edition | None, raw: RawTable) -> DataFrame:
-    """The stored cells. Changed raw cells replace their files, unless the inbox has done so."""
-    cells, file = raw.unmerged(previous), list(FILE)
-    if previous is None:
-        return cells
-    if cells is None:
-        return previous.read(STORE)
-    cells = cells.join(previous.read("deliveries"), file, "left_anti")
-    return previous.read(STORE).join(cells.select(*file).distinct(), file, "left_anti").union(cells)
-
-
-def merge_inbox(output: OutputFolder, input_dir: str) -> Edition:
-    """Publish the cells in ``output`` with the inbox merged in, and return that edition."""
-    raw, file = RawTable(output.spark, input_dir, STORE), list(FILE)
-    with output.new_edition() as edition:
-        previous = output.previous(edition)
-        store = _starting_point(previous, raw)
-        decoded = store_decoded(edition, read_inbox(output.spark, input_dir))["cells"]
-        known = store.select(*file).distinct().withColumn("action", F.lit("replaced"))
-        newest = decoded.groupBy(*file).agg(F.max("modified_at").alias("modified_at"))
-        newest = newest.join(known, file, "left").fillna({"action": "added"})
-        earlier = previous.read("deliveries") if previous else newest.limit(0)
-        compared = newest.join(earlier.toDF(*file, "merged_at", "first_action"), file, "left")
-        is_newer = F.isnull("merged_at") | (F.col("modified_at") > F.col("merged_at"))
-        action = F.coalesce("first_action", "action").alias("action")
-        accepted = edition.write("accepted", compared.where(is_newer).select(*VERSION, action))
-
-        delivered = decoded.join(accepted, list(VERSION), "left_semi").select(*store.columns)
-        edition.write_all(
-            {
-                STORE: store.join(accepted, file, "left_anti").unionByName(delivered),
-                "deliveries": earlier.join(accepted, file, "left_anti").unionByName(accepted),
-            }
-        )
-        raw.mark_merged(edition)
-    return edition
-
-
-def workbook_inbox_merge(
+def workbook_decode(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish ``sheet_cells`` with the inbox merged in, and say what became of each file.
-
-    A file's newest readable version replaces the stored file whole, so cells that a correction
-    removed are gone. ``deliveries`` remembers which version that is, so an older or unreadable
-    one changes nothing, in this run or a later one. ``action`` compares a file with the raw cells.
-    """
-    output = OutputFolder.for_job(spark, "workbook_inbox_merge", output_dir)
-    edition = merge_inbox(output, input_dir)
-    summary = file_sizes(edition.read(STORE)).join(edition.read("deliveries"), list(FILE), "left")
-    return summary.fillna({"action": "kept"}).select(*FILE, "action", "sheets", "cells", "chars")
+    """Decode the inbox into one long table of cells; unreadable files go to ``quarantine``."""
+    with OutputFolder.for_job(spark, "workbook_decode", output_dir).new_edition() as edition:
+        return store_decoded(edition, read_inbox(spark, input_dir))

@@ -17,7 +17,7 @@ from fleetgauge.parallel import run_together
 from fleetgauge.plans.reports.layout import FigureBuilder, Figures, working_figures
 from fleetgauge.sources.delimited import SEMICOLON, line_order
 from fleetgauge.sources.editions import OutputFolder
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import Inputs
 
 # How a download names the projection and its edition.
 FORECAST_SOURCE, FORECAST_EDITION = "KF", "KF25"
@@ -88,7 +88,7 @@ def publish_download(
     A field has its ``sheet``, ``line_no`` and ``col_no`` (both from 1) and ``header``. A number is
     in ``amount`` and anything else in ``label``; both are null for a missing value.
     """
-    sheets = lay_out(working_figures(spark, build, partial(read_table, spark, input_dir)))
+    sheets = lay_out(working_figures(spark, build, Inputs(spark, input_dir)))
     with OutputFolder.for_job(spark, "download", output_dir).new_edition() as edition:
         writes = [partial(edition.write_text, n, s.lines(), SEMICOLON) for n, s in sheets.items()]
         written = dict(zip(sheets, run_together(spark, writes), strict=True))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import count_or_zero
 from fleetgauge.operators.pick import dedupe_first
-from fleetgauge.operators.sheets import cell_at, promote_header, sheet_rows
+from fleetgauge.operators.sheets import SHEET, cell_at, promote_header, sheet_rows
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.plans.deliveries.catalog import IMPORT_FOLDER, file_dates, skipped_sheets
 from fleetgauge.plans.deliveries.headers import IMPORT_FUEL_COLUMN
@@ -31,26 +31,30 @@ def _import_cells(cells: DataFrame) -> DataFrame:
     return cells.where(F.col("folder") == IMPORT_FOLDER)
 
 
-def import_counts(cells: DataFrame) -> DataFrame:
-    """One row per delivery and label, with its ``fuel`` group and ``vehicles``.
+def import_rows(cells: DataFrame) -> DataFrame:
+    """The ``label`` and ``vehicles`` of each row below the header of a dated import sheet."""
+    wanted = _import_cells(cells).where(F.col("col_no").isin(IMPORT_FUEL_COLUMN, COUNT_COLUMN))
+    rows = sheet_rows(wanted).withColumn("label", cell_at(IMPORT_FUEL_COLUMN))
+    body = promote_header(rows, F.isnotnull("label"), **file_dates())
+    vehicles = count_or_zero(cell_at(COUNT_COLUMN)).alias("vehicles")
+    labelled = body.dropna(subset=["label", *DELIVERY])
+    return labelled.select(*SHEET, "row_no", "date_from", "as_of", "label", vehicles)
+
+
+def import_counts(rows: DataFrame) -> DataFrame:
+    """One of the :func:`import_rows` per delivery and label, with its ``fuel`` group.
 
     Copies of a file are removed by the label as written. Removing them by fuel group would lose
     a count wherever two labels share a group.
     """
-    wanted = _import_cells(cells).where(F.col("col_no").isin(IMPORT_FUEL_COLUMN, COUNT_COLUMN))
-    rows = sheet_rows(wanted).withColumn("label", cell_at(IMPORT_FUEL_COLUMN))
-    body = promote_header(rows, F.isnotnull("label"), **file_dates())
-    counts = body.dropna(subset=["label", *DELIVERY]).withColumn(
-        "vehicles", count_or_zero(cell_at(COUNT_COLUMN))
-    )
-    once = dedupe_first(counts, [*DELIVERY, "label"], ["file_name", "sheet", "row_no"])
+    once = dedupe_first(rows, [*DELIVERY, "label"], ["file_name", "sheet", "row_no"])
     fuel = words.register_fuel(F.col("label"), IMPORT_FUELS)
     return once.select(*DELIVERY, fuel.alias("fuel"), "vehicles")
 
 
-def import_flow(cells: DataFrame) -> DataFrame:
+def import_flow(rows: DataFrame) -> DataFrame:
     """Imports without the total rows, dated in ``period`` by the day their delivery starts."""
-    details = import_counts(cells).where(F.col("fuel") != words.SHEET_TOTAL)
+    details = import_counts(rows).where(F.col("fuel") != words.SHEET_TOTAL)
     return details.select("sender_id", F.col("date_from").alias("period"), "fuel", "vehicles")
 
 
@@ -65,6 +69,7 @@ def used_import_extracts(
 ) -> DataFrame:
     """Store used-car imports by sender, date range and fuel; unusable files go to ``skipped``."""
     cells = read_table(spark, input_dir, "sheet_cells")
-    tidy = import_counts(cells).groupBy(*DELIVERY, "fuel").agg(F.sum("vehicles").alias("vehicles"))
+    counts = import_counts(import_rows(cells))
+    tidy = counts.groupBy(*DELIVERY, "fuel").agg(F.sum("vehicles").alias("vehicles"))
     skipped = skipped_import_sheets(cells)
     return publish(spark, output_dir, "used_import_extracts", tidy, skipped=skipped)

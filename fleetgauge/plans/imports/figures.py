@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 from fleetgauge.operators.pick import latest
 from fleetgauge.operators.series import MonthlySeries
 from fleetgauge.operators.shares import annual_with_latest, share_of_total
+from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.headlines import electric_headlines
-from fleetgauge.plans.imports.extracts import import_flow
 from fleetgauge.plans.vocabulary import BASE_YEAR
 from fleetgauge.sources.folders import checkpointed
-from fleetgauge.sources.tables import read_table
 
 
 def import_mix(flow: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,10 +38,10 @@ def import_growth(flow: DataFrame) -> DataFrame:
 
 def used_import_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Used-car imports and fuel shares per sender, by year and for the latest delivery."""
-    flow = import_flow(read_table(spark, input_dir, "sheet_cells"))
+    flow = Registers.of(spark, input_dir).import_flow()
     return import_mix(checkpointed(flow), ["sender_id"])
 
 
 def used_import_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each sender's total and electric used-car imports in the four periods that texts quote."""
-    return import_headlines(checkpointed(import_flow(read_table(spark, input_dir, "sheet_cells"))))
+    return import_headlines(checkpointed(Registers.of(spark, input_dir).import_flow()))

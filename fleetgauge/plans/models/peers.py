@@ -1,11 +1,11 @@
 """Peer groups of districts whose cars run on a similar mix of fuels."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.aggregates import subset_share
 from fleetgauge.operators.clustering import KMeans
-from fleetgauge.plans.cubes.cells import CubeCalendar, all_cars, snapshot_cells, with_fuel
+from fleetgauge.plans.cubes.cells import all_cars, read_stock, snapshot_cells, with_fuel
 from fleetgauge.plans.vocabulary import DIESEL, ELECTRIC, PETROL
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import read_table
@@ -16,9 +16,9 @@ MIX = {"electric": ELECTRIC, "petrol": PETROL, "diesel": DIESEL}
 PEER_GROUPS = KMeans(features=tuple(MIX), clusters=4, tolerance=0.05)
 
 
-def fuel_mixes(cube: DataFrame, codebook: DataFrame) -> DataFrame:
-    """The percentages of each district's cars, in the cube's latest month, on the main fuels."""
-    cells = snapshot_cells(all_cars(cube), [CubeCalendar.of(cube).latest])
+def fuel_mixes(cube: DataFrame, codebook: DataFrame, month: Column) -> DataFrame:
+    """The percentages of each district's cars, in the given month, on the main fuels."""
+    cells = snapshot_cells(all_cars(cube), [month])
     shares = (subset_share("vehicles", F.col("fuel") == fuel).alias(n) for n, fuel in MIX.items())
     districts = with_fuel(cells, codebook).groupBy("distrikt")
     mixes = districts.agg(F.sum("vehicles").alias("cars"), *shares)
@@ -29,9 +29,10 @@ def district_fuel_clusters(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Group the districts into four clusters by fuel mix, and store the clusters' ``centres``."""
-    cube, codebook = (read_table(spark, input_dir, name) for name in ("stock_cube", "codebook"))
+    cube, calendar = read_stock(spark, input_dir)
+    codebook = read_table(spark, input_dir, "codebook")
     with OutputFolder.for_job(spark, "district_fuel_clusters", output_dir).new_edition() as edition:
-        mixes = edition.write("fuel_mixes", fuel_mixes(cube, codebook))
+        mixes = edition.write("fuel_mixes", fuel_mixes(cube, codebook, calendar.latest))
         districts = PEER_GROUPS.assign(mixes, identity="distrikt")
         centres = districts.groupBy("cluster").agg(
             F.count("*").alias("districts"), *(F.avg(share).alias(share) for share in MIX)

@@ -46,20 +46,20 @@ UNDEFINED_SOURCE = "defineret|definieret"
 TONNES_PER_UNIT = 1_000_000
 
 
-def _is_usable() -> Column:
+def is_usable() -> Column:
     return F.isnotnull("aar") & F.isnotnull("vaerdi") & is_finite("vaerdi")
 
 
 def current_rows(projections: DataFrame, dataset: str) -> DataFrame:
     """The current edition's rows of one dataset that have a year and a value."""
-    return projections.where((F.col("file_name") == dataset + CURRENT_EDITION) & _is_usable())
+    return projections.where((F.col("file_name") == dataset + CURRENT_EDITION) & is_usable())
 
 
 def unusable_rows(projections: DataFrame) -> DataFrame:
     """The current edition's rows that lack a year or a value."""
     reason = F.when(F.isnull("aar"), "no year").otherwise("no finite value")
     current = projections.where(F.col("file_name").endswith(CURRENT_EDITION))
-    return set_aside(current, ~_is_usable(), reason)
+    return set_aside(current, ~is_usable(), reason)
 
 
 def projected_electric_stock(projections: DataFrame, *vehicle_types: str) -> DataFrame:

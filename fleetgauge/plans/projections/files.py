@@ -29,7 +29,7 @@ def projection_files_load(
     dialect = replace(COMMA, line_breaks=line_breaks)
     lines = scan_family(spark, input_dir, CURRENT_EDITION, FILE_SCHEMA, dialect)
     with OutputFolder.for_job(spark, "projection_files_load", output_dir).new_edition() as edition:
-        stored = edition.write_split(
+        edition.write_split(
             "loaded",
             lines,
             table=F.when(F.isnull(MALFORMED_LINE), "datasets").otherwise("quarantine"),
@@ -40,7 +40,7 @@ def projection_files_load(
             partition_by=["dataset"],
         )
     # A folder cannot be named after empty text, so a nameless dataset is read back as null.
-    loaded = stored["datasets"].fillna({"dataset": ""})
+    loaded = edition.read("datasets").fillna({"dataset": ""})
     return loaded.groupBy("dataset", "distrikt").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("aar")).alias("null_years"),

@@ -1,6 +1,6 @@
 """The projection jobs' results in DuckDB SQL."""
 
-from fleetgauge.plans.sql import pct
+from fleetgauge.plans.sql import STOCK, pct
 
 USABLE_PROJECTIONS = "(FROM projections WHERE aar IS NOT NULL AND isfinite(vaerdi))"
 
@@ -38,3 +38,26 @@ SELECT distrikt, sektor, aar, tonnes,
     {pct("base - tonnes", "base")} AS reduction_pct
 FROM totals LEFT JOIN bases USING (distrikt, sektor)
 """
+
+PROJECTION_EDITION_REVIEW = f"""
+WITH projected AS (
+    SELECT distrikt, type_navn, regexp_replace(trim(drivmiddel, ' '), ' +', ' ', 'g') AS fuel, aar,
+        sum(vaerdi) FILTER (file_name = 'bestand_kf24.csv') AS old_vehicles,
+        sum(vaerdi) FILTER (file_name = 'bestand_kf25.csv') AS new_vehicles
+    FROM {USABLE_PROJECTIONS}
+    WHERE file_name IN ('bestand_kf24.csv', 'bestand_kf25.csv') AND type_navn IS NOT NULL
+        AND fuel <> 'Total'
+    GROUP BY ALL
+), observed AS (
+    SELECT distrikt, year(period) AS aar, sum(indhold)::bigint AS actual,
+        CASE biltype WHEN '4000101002' THEN 'Personbiler' WHEN '4000102000' THEN 'Varebiler' END
+            AS type_navn,
+        CASE WHEN fuel_label IN ('Benzin', 'Diesel', 'El') THEN fuel_label
+            WHEN contains(fuel_label, 'hybrid') THEN 'Plug-in Hybrid' ELSE 'Øvrige' END AS fuel
+    FROM {STOCK} WHERE brug = '1000' AND driv <> '20200' AND month(period) = 12 GROUP BY ALL
+)
+SELECT *, new_vehicles / nullif(old_vehicles, 0) AS new_to_old,
+    old_vehicles / nullif(actual, 0) AS old_to_actual,
+    new_vehicles / nullif(actual, 0) AS new_to_actual
+FROM projected LEFT JOIN observed USING (distrikt, type_navn, fuel, aar)
+"""

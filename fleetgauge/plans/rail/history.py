@@ -20,7 +20,7 @@ from fleetgauge.plans.rail.rates import ACTUAL, PUNCTUALITY, RELIABILITY, TARGET
 from fleetgauge.plans.rail.workbooks import month_rank, table_rows, unpivot_periods
 from fleetgauge.sources.delimited import SEMICOLON
 from fleetgauge.sources.editions import OutputFolder
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import Inputs
 
 # Punctuality, and the sheet that holds it, had another name before this year.
 RENAMED_IN = 2017
@@ -38,10 +38,11 @@ TITLE_TAIL = r"(?<=tog)\p{L}+"
 WORKBOOK, TEXT = "workbook", "text"
 
 
-def _yearly_rows(cells: DataFrame, *sheets: str) -> DataFrame:
+def _yearly_rows(read: Inputs, *sheets: str) -> DataFrame:
     """The named sheets' table rows in each operator's last workbook of every year, ``aar``."""
-    rail = cells.where(catalog.in_rail_folder())
-    files = catalog.last_of_each_year(catalog.describe_files(rail))
+    in_rail_folder = catalog.in_rail_folder()
+    rail, named = read(catalog.CELLS).where(in_rail_folder), catalog.named_files(read)
+    files = catalog.last_of_each_year(catalog.describe_files(named.where(in_rail_folder)))
     wanted = catalog.rows_of_files(rail.where(F.col("sheet").isin(*sheets)), files)
     return table_rows(wanted).withColumn("aar", F.year("as_of"))
 
@@ -64,7 +65,7 @@ def _values(rows: DataFrame, name: str, digits: int) -> DataFrame:
     return values.withColumn(name, round_even("amount", digits))
 
 
-def tidy_punctuality(cells: DataFrame, pages: DataFrame) -> DataFrame:
+def tidy_punctuality(read: Inputs) -> DataFrame:
     """One ``pct`` per operator, train series, metric and month, and its ``source``."""
     label = F.col("label")
     sheet_of_year = F.when(F.col("aar") < RENAMED_IN, FORMER_NAME).otherwise(ACTUAL)
@@ -78,34 +79,35 @@ def tidy_punctuality(cells: DataFrame, pages: DataFrame) -> DataFrame:
         "type_navn": rename_labels(metric, {FORMER_NAME: ACTUAL}),
     }
     rows = (
-        _yearly_rows(cells, FORMER_NAME, ACTUAL)
+        _yearly_rows(read, FORMER_NAME, ACTUAL)
         .where((F.col("sheet") == sheet_of_year) & F.isnotnull("title"))
         .where(~_is_new_layout() | is_followed)
         .withColumns(series)
     )
     workbook = _values(rows, "pct", digits=1).select("sender_id", *series, "aar", "maaned", "pct")
-    newest = punctuality_lines(pages).where("newest").withColumn("type_navn", F.lit(ACTUAL))
+    lines = punctuality_lines(read("report_pages"))
+    newest = lines.where("newest").withColumn("type_navn", F.lit(ACTUAL))
     return _merge(workbook, newest.select(*workbook.columns), list(series), "pct")
 
 
-def tidy_reliability(cells: DataFrame, pages: DataFrame) -> DataFrame:
+def tidy_reliability(read: Inputs) -> DataFrame:
     """One ``km`` between failures per operator, rolling stock and month, and its ``source``."""
     # The older layout has a table per kind of train, named on the second line of its corner cell.
     train_type = F.concat(F.lit("t_"), underscore(F.lower(text_part("corner", "\n", 2)), "-,&. "))
-    rows = _yearly_rows(cells, RELIABILITY_SHEET).withColumns(
+    rows = _yearly_rows(read, RELIABILITY_SHEET).withColumns(
         {"type_navn": F.col("label"), "tog_type": F.when(~_is_new_layout(), train_type)}
     )
     shared = ["sender_id", "type_navn", "aar", "maaned", "km"]
     workbook = _values(rows, "km", digits=0).select(*shared, "tog_type")
-    newest = reliability_lines(pages).where("newest").select(*shared)
+    newest = reliability_lines(read("report_pages")).where("newest").select(*shared)
     return _merge(workbook, newest, ["type_navn"], "km", F.asc_nulls_last("tog_type"))
 
 
-def history_as_rates(cells: DataFrame, pages: DataFrame) -> DataFrame:
+def history_as_rates(read: Inputs) -> DataFrame:
     """Both histories in the columns of the table ``rail_rates``."""
     histories = {
-        PUNCTUALITY: tidy_punctuality(cells, pages).withColumnRenamed("pct", "vaerdi"),
-        RELIABILITY: tidy_reliability(cells, pages).withColumnRenamed("km", "vaerdi"),
+        PUNCTUALITY: tidy_punctuality(read).withColumnRenamed("pct", "vaerdi"),
+        RELIABILITY: tidy_reliability(read).withColumnRenamed("km", "vaerdi"),
     }
     rates = union_tagged(histories, "dataset").drop("source")
     return rates.withColumnRenamed("sender_id", "operator_id")
@@ -123,9 +125,9 @@ def rail_punctuality_etl(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each operator's punctuality and its targets as sorted semicolon text."""
-    cells, pages = (read_table(spark, input_dir, t) for t in ("sheet_cells", "report_pages"))
+    read = Inputs(spark, input_dir)
     output = OutputFolder.for_job(spark, "rail_punctuality_etl", output_dir)
-    history = tidy_punctuality(cells, pages)
+    history = tidy_punctuality(read)
     return _publish_sorted(output, "punctuality", history, ["tog_type", "type_navn"])
 
 
@@ -133,6 +135,6 @@ def rail_reliability_etl(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish each operator's kilometres between failures as sorted semicolon text."""
-    cells, pages = (read_table(spark, input_dir, t) for t in ("sheet_cells", "report_pages"))
+    read = Inputs(spark, input_dir)
     output = OutputFolder.for_job(spark, "rail_reliability_etl", output_dir)
-    return _publish_sorted(output, "reliability", tidy_reliability(cells, pages), ["type_navn"])
+    return _publish_sorted(output, "reliability", tidy_reliability(read), ["type_navn"])

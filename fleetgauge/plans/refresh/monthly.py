@@ -6,33 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.aggregates import value_where
-from fleetgauge.operators.combine import union_padded
+from fleetgauge.operators.combine import union_tagged
 from fleetgauge.parallel import run_together
-from fleetgauge.plans.cubes.revisions import CUBE, merge_revisions
-from fleetgauge.plans.deliveries.inbox import STORE, merge_inbox
-from fleetgauge.plans.reports.heavy import TRUCK_COLUMNS, bus_figures, truck_figures
-from fleetgauge.plans.reports.layout import Figures, stack_figures, working_figures
-from fleetgauge.plans.reports.vehicles import car_figures, van_figures
-from fleetgauge.sources.editions import OutputFolder, publish
-from fleetgauge.sources.tables import read_table
+from fleetgauge.plans.refresh.current import (
+    VEHICLE_REPORTS,
+    ReportRun,
+    merge_sources,
+    published_points,
+    source_versions,
+)
+from fleetgauge.sources.editions import Edition, OutputFolder, publish
+from fleetgauge.sources.tables import MAINTAINED, Inputs, last_merge
 
-VEHICLE_REPORTS = {
-    "car_report": car_figures,
-    "van_report": van_figures,
-    "truck_report": truck_figures,
-    "bus_report": bus_figures,
-}
-INPUTS = (CUBE, STORE, "registration_cube", "codebook", "projections")
 POINT = ("report", "figure", "segment", "kind", "period", "fuel")
 VALUES = ("vehicles", "share", "net_change", "gap")
 
 
-def _points(report: str, edition: str, figures: Figures) -> DataFrame:
-    segmented = {name: rows.withColumnRenamed("brug", "segment") for name, rows in figures.items()}
-    points = stack_figures(segmented, TRUCK_COLUMNS)
-    return points.withColumns({"report": F.lit(report), "edition": F.lit(edition)})
-
-
 def compare_editions(points: DataFrame) -> DataFrame:
     """One row per point: its new values, its ``old_`` ones, and the ``edition`` that has it."""
     is_new = F.col("edition") == "new"
@@ -43,37 +32,32 @@ def compare_editions(points: DataFrame) -> DataFrame:
     )
 
 
+def _old_editions(run: ReportRun, given: Inputs, root: str) -> dict[str, Edition]:
+    """The reports on the ``given`` inputs. Those that stand published are not built again."""
+    versions = source_versions(given, VEHICLE_REPORTS)
+    standing = {n: run.current[n] for n in versions if run.is_built_from(n, versions[n])}
+    others = ReportRun(given.spark, f"{root}/before_merge", VEHICLE_REPORTS)
+    others.republish(given, {n: sources for n, sources in versions.items() if n not in standing})
+    return others.current | standing
+
+
 def monthly_report_update(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Merge revisions and workbooks, republish the four vehicle reports, and compare editions.
 
     ``output_dir`` gets a folder for each of the two merged tables, each report and the
-    ``comparison``. Every one of them changes whole or not at all, and a run can be repeated. The
-    old edition is that of the input folder as it was before the run. With the input folder as
-    ``output_dir``, that is the previous run's, and all other jobs see the merged tables too.
+    ``comparison``. Every one of them changes whole or not at all, and a table or report whose
+    sources are as before is left alone. The old edition is that of the input folder as the run
+    finds it: its merged tables if it has any, however the raw files have changed since. With the
+    input folder as ``output_dir``, those are the previous run's, and all other jobs see them too.
     """
     root = OutputFolder.for_job(spark, "monthly_report_update", output_dir).path
-    given = {name: read_table(spark, input_dir, name) for name in INPUTS}
-
-    def old_points(report: str) -> DataFrame:
-        figures = working_figures(spark, VEHICLE_REPORTS[report], given.__getitem__)
-        return _points(report, "old", figures)
-
-    cube, cells, *old = run_together(
-        spark,
-        [
-            partial(merge_revisions, OutputFolder(spark, f"{root}/{CUBE}"), input_dir),
-            partial(merge_inbox, OutputFolder(spark, f"{root}/{STORE}"), input_dir),
-            *(partial(old_points, report) for report in VEHICLE_REPORTS),
-        ],
-    )
-    merged = given | {CUBE: cube.select(*given[CUBE].columns), STORE: cells.read(STORE)}
-
-    def new_points(report: str) -> DataFrame:
-        with OutputFolder(spark, f"{root}/{report}").new_edition() as edition:
-            return _points(report, "new", VEHICLE_REPORTS[report](edition, merged.__getitem__))
-
-    new = run_together(spark, [partial(new_points, report) for report in VEHICLE_REPORTS])
-    comparison = compare_editions(union_padded(*old, *new))
+    run = ReportRun(spark, root, VEHICLE_REPORTS)
+    given = Inputs(spark, input_dir, {n: last_merge(spark, input_dir, n) for n in MAINTAINED})
+    merge = partial(merge_sources, spark, input_dir, root, chargers=False)
+    merged, old = run_together(spark, [merge, partial(_old_editions, run, given, root)])
+    run.republish(merged, source_versions(merged, VEHICLE_REPORTS))
+    editions = {"old": published_points(old), "new": published_points(run.current)}
+    comparison = compare_editions(union_tagged(editions, "edition"))
     return publish(spark, f"{root}/comparison", "comparison", comparison)

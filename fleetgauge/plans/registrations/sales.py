@@ -15,7 +15,7 @@ from fleetgauge.plans.cubes.cells import (
     pooled_counts,
     with_fuel,
 )
-from fleetgauge.plans.imports.extracts import import_flow
+from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.vocabulary import RECENT_YEARS
 from fleetgauge.sources.folders import checkpointed
 from fleetgauge.sources.tables import read_table
@@ -73,11 +73,11 @@ def car_total_sales_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     new_cars = pooled_counts(all_cars(read_table(spark, input_dir, "registration_cube")), ["driv"])
     return total_sales_mix(
         with_fuel(new_cars, read_table(spark, input_dir, "codebook")),
-        import_flow(read_table(spark, input_dir, "sheet_cells")),
+        Registers.of(spark, input_dir).import_flow(),
     )
 
 
 def peak_sales_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each district's best recent year for car sales, new plus used, beside last year's total."""
-    used_cars = import_flow(read_table(spark, input_dir, "sheet_cells"))
+    used_cars = Registers.of(spark, input_dir).import_flow()
     return best_sales_year(read_table(spark, input_dir, "registration_cube"), used_cars)

@@ -8,9 +8,10 @@ from fleetgauge.operators.series import with_net_change
 from fleetgauge.plans.chargers import exports
 from fleetgauge.plans.chargers.figures import monthly_outlets
 from fleetgauge.plans.cubes.cells import electric_cars, from_month, pooled_counts
-from fleetgauge.plans.reports.layout import Figures, Inputs, publish_figures
+from fleetgauge.plans.reports.layout import Figures, publish_figures
 from fleetgauge.plans.vocabulary import FIRST_REPORT_YEAR
 from fleetgauge.sources.editions import Edition
+from fleetgauge.sources.tables import Inputs
 
 # The column of each power class.
 CLASS_COLUMNS = {

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import format_period, month_start
 from fleetgauge.parallel import run_together
-from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock
 from fleetgauge.plans.buses.figures import bus_stock_headlines, new_bus_headlines
 from fleetgauge.plans.cubes.cells import pooled_counts
-from fleetgauge.plans.imports.extracts import import_flow
+from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.imports.figures import import_growth, import_headlines
 from fleetgauge.plans.registrations.mix import registration_headlines
 from fleetgauge.plans.registrations.sales import best_sales_year
@@ -24,7 +23,6 @@ from fleetgauge.plans.reports.layout import over_all_senders, stack_figures
 from fleetgauge.plans.stock import changes
 from fleetgauge.plans.stock.snapshots import stock_growth_since_base, van_stock_shares
 from fleetgauge.plans.trucks import figures as trucks
-from fleetgauge.plans.trucks.extracts import truck_counts
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.tables import read_table, table_path
 
@@ -93,19 +91,20 @@ def whole_country(cube: DataFrame) -> DataFrame:
 def _pool(edition: Edition, input_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """Store the pooled inputs, and return what computes each figure from them."""
     spark, country_dir = edition.spark, f"{edition.path}/country"
-    stock, registrations, codebook, cells = (
+    stock, registrations, codebook = (
         read_table(spark, input_dir, name)
-        for name in ("stock_cube", "registration_cube", "codebook", "sheet_cells")
+        for name in ("stock_cube", "registration_cube", "codebook")
     )
+    registers = Registers.of(spark, input_dir)
     stored = edition.write_all(
         {
             table_path("country", "stock_cube"): whole_country(stock),
             table_path("country", "registration_cube"): whole_country(registrations),
             table_path("country", "codebook"): codebook,
-            "country/imports": over_all_senders(import_flow(cells)),
-            "country/trucks": over_all_senders(truck_counts(cells)),
-            "country/new_buses": over_all_senders(bus_registrations(cells)),
-            "country/buses": over_all_senders(bus_stock(cells)),
+            "country/imports": over_all_senders(registers.import_flow()),
+            "country/trucks": over_all_senders(registers.truck_counts()),
+            "country/new_buses": over_all_senders(registers.bus_registrations()),
+            "country/buses": over_all_senders(registers.bus_stock()),
         }
     )
 

@@ -2,19 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock, skipped_bus_sheets
 from fleetgauge.plans.buses.figures import bus_stock_mix, new_bus_mix
-from fleetgauge.plans.deliveries.catalog import REGISTRATIONS, STOCK
+from fleetgauge.plans.deliveries.catalog import BUS_FOLDER, TRUCK_FOLDER
+from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.reports.layout import (
     Figures,
-    Inputs,
     over_all_senders,
     publish_figures,
     stack_figures,
 )
 from fleetgauge.plans.trucks import figures as trucks
-from fleetgauge.plans.trucks.extracts import skipped_truck_sheets, truck_counts
 from fleetgauge.sources.editions import Edition
+from fleetgauge.sources.tables import Inputs
 
 TRUCK_COLUMNS = (
     "segment string, kind string, period date, fuel string, vehicles double, share double, "
@@ -27,11 +26,11 @@ BUS_COLUMNS = (
 
 
 def truck_figures(edition: Edition, read: Inputs) -> Figures:
-    cells, projections = read("sheet_cells"), read("projections")
+    registers, projections = Registers(read), read("projections")
     counts = edition.write_all(
         {
-            "national_counts": over_all_senders(truck_counts(cells)),
-            "skipped": skipped_truck_sheets(cells),
+            "national_counts": over_all_senders(registers.truck_counts()),
+            "skipped": registers.skipped(TRUCK_FOLDER),
         }
     )["national_counts"]
     return edition.write_all(
@@ -45,12 +44,12 @@ def truck_figures(edition: Edition, read: Inputs) -> Figures:
 
 
 def bus_figures(edition: Edition, read: Inputs) -> Figures:
-    cells = read("sheet_cells")
+    registers = Registers(read)
     stored = edition.write_all(
         {
-            "national_registrations": over_all_senders(bus_registrations(cells)),
-            "national_stock": over_all_senders(bus_stock(cells)),
-            "skipped": skipped_bus_sheets(cells, STOCK, REGISTRATIONS),
+            "national_registrations": over_all_senders(registers.bus_registrations()),
+            "national_stock": over_all_senders(registers.bus_stock()),
+            "skipped": registers.skipped(BUS_FOLDER),
         }
     )
     return edition.write_all(

@@ -1,7 +1,6 @@
 """What all reports share: pooling the senders, and showing the figures as one long table."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +9,12 @@ from pyspark.sql.types import StringType, StructField, StructType
 from fleetgauge.operators.combine import union_tagged
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.folders import scratch_folder
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import Inputs
 
 NOT_APPLICABLE = "-"
 
 # A report is built by a function that asks for its input tables by name, writes its tables to an
 # edition and returns the figures among them as stored.
-Inputs = Callable[[str], DataFrame]
 Figures = Mapping[str, DataFrame]
 FigureBuilder = Callable[[Edition, Inputs], Figures]
 
@@ -26,7 +24,7 @@ def publish_figures(
 ) -> Figures:
     """Publish a report on the tables of an input folder."""
     with OutputFolder.for_job(spark, build.__name__, output_dir).new_edition() as edition:
-        return build(edition, partial(read_table, spark, input_dir))
+        return build(edition, Inputs(spark, input_dir))
 
 
 def working_figures(spark: SparkSession, build: FigureBuilder, inputs: Inputs) -> Figures:

@@ -1,17 +1,42 @@
 """The rail report, with figures for every operator."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fleetgauge.functions.danish import MONTH_ABBREVIATIONS
+from fleetgauge.operators.numbering import number_rows
 from fleetgauge.plans.rail import figures as rail
 from fleetgauge.plans.rail.history import history_as_rates
-from fleetgauge.plans.rail.rates import monthly_punctuality, read_rates, reliability_values
+from fleetgauge.plans.rail.rates import (
+    LONG_DISTANCE,
+    monthly_punctuality,
+    read_rates,
+    reliability_values,
+)
 from fleetgauge.plans.reports.layout import stack_figures
+from fleetgauge.sources.delimited import SEMICOLON, line_order
 from fleetgauge.sources.editions import Edition, OutputFolder
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import Inputs
 
 FIGURE_COLUMNS = (
     "operator_id bigint, tog_type string, type_navn string, aar int, month_no int, pct double"
 )
+DOWNLOAD = "Figur 1"
+
+
+def _download_lines(last_12: DataFrame) -> DataFrame:
+    """The long-distance series in the order of their lines, under the download's headers."""
+    month = F.element_at(F.lit(list(MONTH_ABBREVIATIONS)), F.col("month_no"))
+    shown = last_12.where(F.col("tog_type").contains(LONG_DISTANCE))
+    return shown.orderBy("operator_id", "tog_type", "type_navn", "aar", "month_no").select(
+        "operator_id",
+        F.col("type_navn").alias("type"),
+        "aar",
+        month.alias("maaned"),
+        "pct",
+        "tog_type",
+        F.concat_ws(" ", month, "aar").alias("aar_md"),
+    )
 
 
 def _write_figures(edition: Edition, rates: DataFrame) -> DataFrame:
@@ -30,6 +55,7 @@ def _write_figures(edition: Edition, rates: DataFrame) -> DataFrame:
     }
     breaches = rail.breaches_by_span(monthly, anchors)
     stored = edition.write_all({**figures, "rail_target_breaches": breaches})
+    edition.write_text(DOWNLOAD, _download_lines(stored["last_12"]), SEMICOLON)
     return stack_figures({name: stored[name] for name in figures}, FIGURE_COLUMNS)
 
 
@@ -41,10 +67,28 @@ def rail_report(
         return _write_figures(edition, read_rates(spark, input_dir, line_breaks))
 
 
+def rail_download_table(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Publish the rail report, and return the lines of its download as they are read back.
+
+    That is the semicolon text ``Figur 1``: each operator's last twelve months of long-distance
+    targets and punctuality. ``line_no`` is a line's place among its operator's, from 1.
+    """
+    output = OutputFolder.for_job(spark, "rail_download_table", output_dir)
+    with output.new_edition() as edition:
+        _write_figures(edition, read_rates(spark, input_dir, line_breaks))
+    lines = edition.read(DOWNLOAD).withColumn("place", line_order())
+    numbered = number_rows(lines, ["operator_id"], ["place"], "line_no")
+    fields = lines.drop("operator_id", "place").columns
+    in_order = numbered.select("operator_id", F.col("line_no").cast("int"), *fields)
+    return in_order.withColumnRenamed("type", "type_navn")
+
+
 def workbook_rail_report(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the rail report for the operators who deliver workbooks instead of long tables."""
-    cells, pages = (read_table(spark, input_dir, t) for t in ("sheet_cells", "report_pages"))
+    rates = history_as_rates(Inputs(spark, input_dir))
     with OutputFolder.for_job(spark, "workbook_rail_report", output_dir).new_edition() as edition:
-        return _write_figures(edition, edition.write("rail_rates", history_as_rates(cells, pages)))
+        return _write_figures(edition, edition.write("rail_rates", rates))

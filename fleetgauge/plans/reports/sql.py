@@ -17,6 +17,7 @@ from fleetgauge.plans.sql import (
     IS_CAR,
     IS_ELECTRIC_CAR,
     REGISTRATIONS,
+    SHORT_MONTH_NAMES,
     STOCK,
     electric_headlines,
     electric_stock_headlines,
@@ -247,6 +248,15 @@ def _rail_figures(rates: str) -> str:
 
 RAIL_REPORT = _rail_figures("rail_rates")
 
+RAIL_DOWNLOAD_TABLE = f"""
+SELECT operator_id,
+    row_number() OVER (PARTITION BY operator_id ORDER BY tog_type, type_navn, aar, month_no)::int
+        AS line_no,
+    type_navn, aar, {SHORT_MONTH_NAMES}[month_no] AS maaned, pct, tog_type,
+    maaned || ' ' || aar AS aar_md
+FROM ({RAIL_REPORT}) WHERE figure = 'last_12' AND contains(tog_type, 'fjern_og_regionaltog')
+"""
+
 WORKBOOK_RAIL_REPORT = _rail_figures(f"""(
     SELECT sender_id AS operator_id, 'punktlighed' AS dataset, tog_type, type_navn, aar, maaned,
         pct AS vaerdi

@@ -17,14 +17,14 @@ from fleetgauge.operators.targets import actual_vs_forecast
 from fleetgauge.parallel import run_together
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.plans.cubes.cells import CubeCalendar, pooled_slice, slice_cube, with_fuel
-from fleetgauge.plans.imports.extracts import import_flow, skipped_import_sheets
+from fleetgauge.plans.deliveries.catalog import IMPORT_FOLDER
+from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.imports.figures import import_mix
 from fleetgauge.plans.projections.figures import projected_electric_stock
 from fleetgauge.plans.registrations.mix import fuel_mix
 from fleetgauge.plans.registrations.sales import total_sales_mix
 from fleetgauge.plans.reports.layout import (
     Figures,
-    Inputs,
     over_all_senders,
     publish_figures,
     stack_figures,
@@ -32,9 +32,9 @@ from fleetgauge.plans.reports.layout import (
 from fleetgauge.plans.stock.changes import change_since_december, seasonal_additions
 from fleetgauge.plans.stock.forecasts import PROJECTED_TYPES
 from fleetgauge.plans.stock.snapshots import year_end_mix
-from fleetgauge.plans.trucks.extracts import truck_counts
 from fleetgauge.plans.trucks.figures import new_electric_light_trucks
 from fleetgauge.sources.editions import Edition
+from fleetgauge.sources.tables import Inputs
 
 FIGURE_COLUMNS = (
     "kind string, period date, fuel string, label string, vehicles double, share double, "
@@ -122,14 +122,14 @@ def _pool_fleet(
 
 
 def car_figures(edition: Edition, read: Inputs) -> Figures:
-    cells = read("sheet_cells")
+    registers = Registers(read)
     cars = _pool_fleet(
         edition,
         read,
         words.CARS,
         [words.ALL_USES],
-        used_imports=over_all_senders(import_flow(cells)),
-        skipped_imports=skipped_import_sheets(cells),
+        used_imports=over_all_senders(registers.import_flow()),
+        skipped_imports=registers.skipped(IMPORT_FOLDER),
     )
     new_cars = with_fuel(cars.registrations.counts, cars.codebook)
     return cars.write(
@@ -155,7 +155,7 @@ def van_cube_figures(edition: Edition, read: Inputs) -> Figures:
 
 
 def van_figures(edition: Edition, read: Inputs) -> Figures:
-    light_trucks = new_electric_light_trucks(truck_counts(read("sheet_cells")))
+    light_trucks = new_electric_light_trucks(Registers(read).truck_counts())
     vans = _pool_fleet(edition, read, words.VANS, words.USAGES, yearly_light_trucks=light_trucks)
     calendar = vans.registrations.calendar
     this_year = vans.tables["yearly_light_trucks"].agg(

@@ -22,6 +22,7 @@ from fleetgauge.plans.cubes.cells import (
     folded_cells,
     from_month,
     pooled_counts,
+    read_stock,
     slice_cube,
     with_fuel,
 )
@@ -63,8 +64,7 @@ def seasonal_additions(
 
 def stock_ytd_change(spark: SparkSession, input_dir: str) -> DataFrame:
     """The year-to-date change in stock per municipality, beside the same span of earlier years."""
-    cube = read_table(spark, input_dir, "stock_cube")
-    calendar = CubeCalendar.of(cube)
+    cube, calendar = read_stock(spark, input_dir)
     _, month = code_parts("tid")
     history = from_month(slice_cube(cube, brug=words.ALL_USES), words.FIRST_REPORT_YEAR - 1, 12)
     endpoints = history.where(month.isin(calendar.month, 12))
@@ -86,8 +86,7 @@ def fastest_growth_year(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, input_dir: str) -> DataFrame:
     """Monthly net additions per municipality: this year, last year and a five-year mean."""
-    cube = read_table(spark, input_dir, "stock_cube")
-    calendar = CubeCalendar.of(cube)
+    cube, calendar = read_stock(spark, input_dir)
     history = from_month(cube, calendar.year - SEASONAL_YEARS - 1, 12)
     counts = pooled_counts(slice_cube(history, brug=words.ALL_USES), [*MUNICIPAL_FLEET, "driv"])
     codebook = read_table(spark, input_dir, "codebook")
@@ -131,8 +130,7 @@ def _changes_since_last_year(
 
 def months_below_prior_year(spark: SparkSession, input_dir: str) -> DataFrame:
     """Count this year's months in which a stock changed by less than in that month last year."""
-    cube = read_table(spark, input_dir, "stock_cube")
-    calendar = CubeCalendar.of(cube)
+    cube, calendar = read_stock(spark, input_dir)
     changes = _changes_since_last_year(cube, read_table(spark, input_dir, "codebook"), calendar)
     is_below = F.col("current") < F.col("previous")
     return (
@@ -149,10 +147,10 @@ def months_below_prior_year(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stock_change_records(spark: SparkSession, input_dir: str) -> DataFrame:
     """The months of each district's largest fall and largest rise in stock, this year and last."""
-    cube = read_table(spark, input_dir, "stock_cube")
+    cube, calendar = read_stock(spark, input_dir)
     codebook = read_table(spark, input_dir, "codebook")
     return (
-        _changes_since_last_year(cube, codebook, CubeCalendar.of(cube))
+        _changes_since_last_year(cube, codebook, calendar)
         .where(F.isnotnull("net_change"))
         .groupBy(*DISTRICT_SERIES)
         .agg(

@@ -11,11 +11,11 @@ from fleetgauge.operators.series import MonthlySeries, by_calendar_month, with_n
 from fleetgauge.operators.targets import GrowthCurve, actual_vs_forecast, curve_deviation
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.plans.cubes.cells import (
-    CubeCalendar,
     cube_cells,
     electric_cars,
     from_month,
     pooled_counts,
+    read_stock,
     slice_cube,
     snapshot_cells,
 )
@@ -37,8 +37,8 @@ TRACKED_YEARS = (2023, 2026)
 
 def stock_vs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each district's electric cars and vans, last December and now, against two forecasts."""
-    cube = read_table(spark, input_dir, "stock_cube")
-    latest = CubeCalendar.of(cube).latest
+    cube, calendar = read_stock(spark, input_dir)
+    latest = calendar.latest
     electric = slice_cube(
         cube, biltype=tuple(PROJECTED_TYPES), brug=words.ALL_USES, driv=words.ELECTRIC_CODE
     )
@@ -60,8 +60,7 @@ def year_end_outlook(spark: SparkSession, input_dir: str) -> DataFrame:
     The outlook is today's stock plus, for each month left, the district's mean change in that
     calendar month.
     """
-    cube = read_table(spark, input_dir, "stock_cube")
-    calendar = CubeCalendar.of(cube)
+    cube, calendar = read_stock(spark, input_dir)
     cars = electric_cars(cube)
     history = cube_cells(from_month(cars, calendar.year - SEASONAL_YEARS - 1, 12), ["distrikt"])
     changes = with_net_change(history, ["distrikt"], "vehicles")

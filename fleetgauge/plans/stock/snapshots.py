@@ -15,6 +15,7 @@ from fleetgauge.plans.cubes.cells import (
     CubeCalendar,
     drop_fuel_total,
     electric_cars,
+    read_stock,
     slice_cube,
     snapshot_cells,
     with_fuel,
@@ -38,8 +39,7 @@ def year_end_mix(
 
 def year_end_stock(spark: SparkSession, input_dir: str) -> DataFrame:
     """One stock snapshot per year and municipality, with fuel shares."""
-    cube = read_table(spark, input_dir, "stock_cube")
-    calendar = CubeCalendar.of(cube)
+    cube, calendar = read_stock(spark, input_dir)
     cells = snapshot_cells(cube, calendar.year_ends_from(words.BASE_YEAR), "omraade")
     codebook = read_table(spark, input_dir, "codebook")
     return year_end_mix(cells, codebook, ["omraade", "biltype", "brug"], calendar)
@@ -50,8 +50,8 @@ def van_stock_shares(spark: SparkSession, input_dir: str) -> DataFrame:
 
     ``usage_share`` is the usage's part of the supplied total for all uses.
     """
-    cube = read_table(spark, input_dir, "stock_cube")
-    year_ends = CubeCalendar.of(cube).year_ends_from(words.BASE_YEAR)
+    cube, calendar = read_stock(spark, input_dir)
+    year_ends = calendar.year_ends_from(words.BASE_YEAR)
     vans = slice_cube(cube, biltype=words.VANS, brug=words.USAGES)
     cells = snapshot_cells(vans, year_ends, "omraade")
     all_uses = value_where("vehicles", F.col("brug") == words.ALL_USES)
@@ -70,8 +70,8 @@ def van_stock_shares(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def stock_growth_since_base(spark: SparkSession, input_dir: str) -> DataFrame:
     """Growth of each district's fleet since the end of the base year, and its electric share."""
-    cube = read_table(spark, input_dir, "stock_cube")
-    base, latest = month_start(F.lit(words.BASE_YEAR), F.lit(12)), CubeCalendar.of(cube).latest
+    cube, calendar = read_stock(spark, input_dir)
+    base, latest = month_start(F.lit(words.BASE_YEAR), F.lit(12)), calendar.latest
     then, now = (F.when(F.col("period") == month, F.col("vehicles")) for month in (base, latest))
     growth = F.sum(now) - F.sum(then)
     return (
@@ -89,8 +89,8 @@ def stock_growth_since_base(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def headline_figures_text(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each municipality's electric cars and their change since December, as Danish text."""
-    cube = read_table(spark, input_dir, "stock_cube")
-    latest = CubeCalendar.of(cube).latest
+    cube, calendar = read_stock(spark, input_dir)
+    latest = calendar.latest
     months = {"now": latest, "december": december_before(latest)}
     levels = (
         snapshot_cells(electric_cars(cube), list(months.values()), "omraade")

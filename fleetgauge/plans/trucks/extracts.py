@@ -7,6 +7,7 @@ from fleetgauge.functions.numbers import count_or_zero
 from fleetgauge.functions.text import normalize_name
 from fleetgauge.operators.aggregates import known_sum, sum_where
 from fleetgauge.operators.sheets import (
+    FILE,
     cell_at,
     column_named,
     promote_header,
@@ -40,7 +41,7 @@ def _truck_cells(cells: DataFrame) -> DataFrame:
     return cells.where((F.col("folder") == catalog.TRUCK_FOLDER) & is_extract)
 
 
-def truck_counts(cells: DataFrame) -> DataFrame:
+def truck_rows(cells: DataFrame) -> DataFrame:
     """One row per count in the dated truck sheets, not yet summed; an unreadable count is 0.
 
     Filters on ``file_kind`` and ``weight`` reach the scan, so a figure reads only its own files.
@@ -62,14 +63,10 @@ def truck_counts(cells: DataFrame) -> DataFrame:
         }
     )
     return unpivot_columns(described, "body_types", "body_type").select(
-        "sender_id", *COUNT_COLUMN, "fuel", count_or_zero("cell").alias("vehicles")
+        *FILE, *COUNT_COLUMN, "fuel", count_or_zero("cell").alias("vehicles")
     )
 
 
-def read_truck_counts(spark: SparkSession, input_dir: str) -> DataFrame:
-    return truck_counts(read_table(spark, input_dir, "sheet_cells"))
-
-
 def skipped_truck_sheets(cells: DataFrame) -> DataFrame:
     """The truck sheets that lack their dates or a fuel column."""
     header = [is_heading(FUEL_HEADING)]
@@ -79,7 +76,7 @@ def skipped_truck_sheets(cells: DataFrame) -> DataFrame:
 def truck_extracts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store trucks by sender, date, weight, body type and fuel, and list unusable sheets."""
     cells = read_table(spark, input_dir, "sheet_cells")
-    counts = truck_counts(cells).groupBy("sender_id", *COUNT_COLUMN, "fuel")
+    counts = truck_rows(cells).groupBy("sender_id", *COUNT_COLUMN, "fuel")
     tidy = counts.agg(F.sum("vehicles").alias("vehicles"))
     return publish(spark, output_dir, "truck_extracts", tidy, skipped=skipped_truck_sheets(cells))
 
@@ -88,7 +85,7 @@ def truck_total_check(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find the truck columns whose total row is missing or disagrees with the sum of the fuels."""
     is_total = F.col("fuel") == words.SHEET_TOTAL
     return (
-        read_truck_counts(spark, input_dir)
+        truck_rows(read_table(spark, input_dir, "sheet_cells"))
         .groupBy("sender_id", *COUNT_COLUMN)
         .agg(
             sum_where("vehicles", is_total).alias("stated"),

@@ -20,9 +20,9 @@ from fleetgauge.operators.series import ytd_change
 from fleetgauge.operators.shares import annual_with_latest, in_segments, share_of_total
 from fleetgauge.operators.targets import actual_vs_forecast
 from fleetgauge.plans.deliveries.catalog import HEAVY, LIGHT, REGISTRATIONS, STOCK
+from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.headlines import electric_headlines, electric_stock_headlines
 from fleetgauge.plans.projections.figures import PROJECTED_TRUCKS, projected_electric_stock
-from fleetgauge.plans.trucks.extracts import read_truck_counts
 from fleetgauge.plans.vocabulary import FIRST_REPORT_YEAR, SHEET_TOTAL, is_electric
 from fleetgauge.sources.folders import checkpointed
 from fleetgauge.sources.tables import read_table
@@ -213,39 +213,39 @@ def truck_stock_headlines(counts: DataFrame) -> DataFrame:
 
 def truck_registration_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """New trucks and fuel shares per sender and segment, by year and for the latest month."""
-    return new_truck_mix(read_truck_counts(spark, input_dir), ["sender_id"])
+    return new_truck_mix(Registers.of(spark, input_dir).truck_counts(), ["sender_id"])
 
 
 def truck_year_end_stock(spark: SparkSession, input_dir: str) -> DataFrame:
     """Truck stock and fuel shares per sender and segment, each December and at the latest date."""
-    return truck_stock_mix(read_truck_counts(spark, input_dir), ["sender_id"])
+    return truck_stock_mix(Registers.of(spark, input_dir).truck_counts(), ["sender_id"])
 
 
 def truck_stock_history(spark: SparkSession, input_dir: str) -> DataFrame:
     """One truck stock series across the change from single files to light and heavy ones."""
-    return continuous_stock(read_truck_counts(spark, input_dir), ["sender_id"])
+    return continuous_stock(Registers.of(spark, input_dir).truck_counts(), ["sender_id"])
 
 
 def truck_ytd_change(spark: SparkSession, input_dir: str) -> DataFrame:
     """The year-to-date change in truck stock per sender, beside the same span of earlier years."""
-    return truck_change_since_december(read_truck_counts(spark, input_dir), ["sender_id"])
+    return truck_change_since_december(Registers.of(spark, input_dir).truck_counts(), ["sender_id"])
 
 
 def truck_vs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """The country's electric trucks, last December and now, against the next two forecasts."""
     projections = read_table(spark, input_dir, "projections")
-    points = electric_trucks_vs_forecast(read_truck_counts(spark, input_dir), projections)
+    points = electric_trucks_vs_forecast(Registers.of(spark, input_dir).truck_counts(), projections)
     return points.drop("is_latest")
 
 
 def truck_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each sender's latest truck stock, its change since the snapshot before, and new trucks."""
-    return truck_key_figures(read_truck_counts(spark, input_dir))
+    return truck_key_figures(Registers.of(spark, input_dir).truck_counts())
 
 
 def truck_body_type_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The country's new trucks by year and body type, ranked by how many are electric."""
-    flow = _fuel_details(read_truck_counts(spark, input_dir), REGISTRATIONS)
+    flow = _fuel_details(Registers.of(spark, input_dir).truck_counts(), REGISTRATIONS)
     # This ranks national totals, one row per body type.
     ranking = Window.partitionBy("aar").orderBy(F.desc("electric"), "body_type")
     return (

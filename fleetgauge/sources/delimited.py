@@ -1,14 +1,17 @@
 """Headed UTF-8 text files that return exactly what was written to them."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName
-from fleetgauge.sources.folders import list_names, path_depth
+from fleetgauge.sources import folders, trees
+
+# Executors then need no installed copy of this package.
+cloudpickle.register_pickle_by_value(trees)
 
 MALFORMED_LINE = "malformed_line"
 
@@ -87,26 +90,62 @@ def names_below(spark: SparkSession, root: str) -> Column:
     """For a row of a file scan, the decoded names on the way from ``root`` down to its file."""
     path = F.regexp_replace(F.col("_metadata.file_path"), "^[^/]*(//[^/]*)?/", "")
     names = F.split(F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), "/")
-    return F.slice(names, path_depth(spark, root) + 1, F.size(names))
+    return F.slice(names, folders.path_depth(spark, root) + 1, F.size(names))
+
+
+def _hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """The files of a family whose names start with ``_`` or a point, which Spark passes over.
+
+    Inside a member folder those are the ones with the family's extension, unlike ``_SUCCESS``.
+    """
+    folder, ending = map(folders.literal_pattern, (folder, suffix))
+    found, level = folders.matching(spark, f"{folder}/*{ending}"), f"{folder}/*{ending}/*"
+    while entries := folders.matching(spark, level):
+        found += [path for path in entries if path.endswith(suffix[suffix.rfind(".") :])]
+        level = f"{level[:-1]}[^_.]*/*"
+    hidden = (path for path in found if path.rpartition("/")[2].startswith(("_", ".")))
+    return [path for path in hidden if folders.is_file(spark, path)]
+
+
+def _visible_copies(spark: SparkSession, folder: str, files: Sequence[str]) -> str:
+    """A scratch folder laid out like ``folder``, to which the executors copy the hidden files."""
+    scratch = folders.scratch_folder(spark, "hidden-files")
+    depth, pairs = folders.path_depth(spark, folder), []
+    for number, path in enumerate(files):
+        member = path.split("/")[depth - folders.path_depth(spark, path)]
+        folders.create_folder(spark, f"{scratch}/{member}")
+        pairs.append((path, f"{scratch}/{member}/part-{number}-{path.rpartition('/')[2]}"))
+    copies = spark.createDataFrame(pairs, "source string, copy string")
+    copies.mapInArrow(trees.copy_files, copies.schema).write.format("noop").mode("append").save()
+    return scratch
 
 
 def scan_family(
     spark: SparkSession, folder: str, suffix: str, schema: str, dialect: Dialect
 ) -> DataFrame:
-    """Read, in one scan, every file or subfolder of ``folder`` whose name ends in ``suffix``.
+    """Read every file or subfolder of ``folder`` whose name ends in ``suffix``, however it starts.
 
     ``dataset`` is that name without the suffix. A line that doesn't fit ``schema`` is kept whole
     in ``malformed_line``, which is null for all other rows. A header that differs from the schema
     is an error, and so is a stray quote that takes the following lines with it.
     """
+    rows = _scan_members(spark, folder, suffix, schema, dialect)
+    if hidden := _hidden_files(spark, folder, suffix):
+        copies = _visible_copies(spark, folder, hidden)
+        rows = rows.union(_scan_members(spark, copies, suffix, schema, dialect))
+    return rows
+
+
+def _scan_members(
+    spark: SparkSession, folder: str, suffix: str, schema: str, dialect: Dialect
+) -> DataFrame:
     schema = f"{schema}, {MALFORMED_LINE} string"
-    members = [name for name in list_names(spark, folder) if name.endswith(suffix)]
+    members = [name for name in folders.list_names(spark, folder) if name.endswith(suffix)]
     if not members:
         return spark.createDataFrame([], f"{schema}, dataset string")
-    # Spark expands wildcards in paths, so those characters are escaped in the names.
-    paths = [folder + "/" + re.sub(r"([\\*?\[\]{}])", r"\\\1", name) for name in members]
+    paths = [folders.literal_pattern(f"{folder}/{name}") for name in members]
     member = names_below(spark, folder)[0]
-    reader = _reader(spark, dialect).schema(schema)
+    reader = _reader(spark, dialect).schema(schema).option("recursiveFileLookup", True)
     rows = reader.csv(paths, columnNameOfCorruptRecord=MALFORMED_LINE, enforceSchema=False)
     line = F.col(MALFORMED_LINE)
     swallows_lines = line.rlike(r"[\r\n][^\r\n]") & ~line.rlike(_CLOSED_QUOTES)

@@ -9,8 +9,8 @@ Readers use the highest edition that has a manifest. A rerun thus replaces the o
 run that stops leaves the previous one readable. Nothing is overwritten or deleted, and no folder
 is renamed, so this also holds on object stores.
 
-A table need not be written again for every edition. Its manifest entry can name ``earlier``
-editions that hold further rows of it, or those of its divisions that have not changed since.
+A table need not be written again for every edition: its manifest entry can list ``parts`` that lie
+in earlier ones. See :mod:`fleetgauge.sources.divided`.
 """
 
 import json
@@ -20,10 +20,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetgauge.functions.columns import ColumnOrName
 from fleetgauge.parallel import run_together
@@ -31,6 +29,9 @@ from fleetgauge.sources import folders
 from fleetgauge.sources.delimited import Dialect, scan_delimited, write_delimited
 
 MANIFEST = "_manifest.json"
+# Marks an edition that is about to be published.
+_INTENT = "_publishing"
+_NOTES = "_notes"
 _EDITION_NAME = re.compile(r"edition-([0-9]+)-[0-9a-f]+")
 
 
@@ -38,70 +39,73 @@ class NothingPublished(LookupError):
     """An output folder has no finished edition yet."""
 
 
+class Overtaken(RuntimeError):
+    """Another run has published in the same output folder since this one began."""
+
+
 @dataclass
 class Edition:
-    """The tables of one run. ``tables`` is the manifest: how to read each of them."""
+    """The tables of one run. ``tables`` says how to read them, and ``notes`` is the job's own.
+
+    While an edition is being written, ``previous`` is the one that it starts from, if any.
+    """
 
     spark: SparkSession
     path: str
     number: int
     tables: dict[str, dict] = field(default_factory=dict)
+    notes: dict = field(default_factory=dict)
+    previous: "Edition | None" = None
 
     @property
     def name(self) -> str:
         return self.path.rpartition("/")[2]
 
-    def table_path(self, name: str, edition: str | None = None) -> str:
-        """Where this edition, or the named earlier one, keeps its part of a table."""
-        root, folder = self.path.rpartition("/")[0], self.tables.get(name, {}).get("folder", name)
-        return f"{root}/{edition or self.name}/{folder}"
+    def table_path(self, name: str) -> str:
+        """Where this edition has written its rows of a table."""
+        return f"{self.path}/{self.tables.get(name, {}).get('folder', name)}"
 
     def read(self, name: str) -> DataFrame:
+        """A table, without the bookkeeping columns whose names start with an underscore."""
         path, table = self.table_path(name), self.tables[name]
         if "dialect" in table:
             return scan_delimited(self.spark, path, table["schema"], Dialect(**table["dialect"]))
-
-        def scan(*editions: str) -> DataFrame:
-            paths = [self.table_path(name, edition) for edition in editions]
-            return self.spark.read.schema(table["schema"]).parquet(*paths).select(*table["columns"])
-
-        parts = [scan(self.name, *table.get("earlier", ()))]
-        for edition, divisions in table.get("divisions", {}).items():
-            if edition != self.name:
-                parts.append(scan(edition).where(F.col(table["divided_by"]).isin(divisions)))
-        return reduce(DataFrame.union, parts)
-
-    def extend(self, name: str, previous: Self | None) -> None:
-        """Let a table that this edition has written also hold all its rows of ``previous``."""
-        if previous:
-            earlier = previous.tables[name].get("earlier", ())
-            self.tables[name]["earlier"] = [previous.name, *earlier]
-
-    def replace_divisions(
-        self, name: str, df: DataFrame, column: str, values: Sequence[str], previous: Self | None
-    ) -> DataFrame:
-        """Write ``df`` as the divisions ``values`` of a table, and keep the others of ``previous``.
-
-        The whole table is returned. Reading it takes only scans, each limited to some folders.
-        """
-        self.write(name, df, [column])
-        earlier = previous.tables[name]["divisions"] if previous else {}
-        kept = {edition: sorted({*held} - {*values}) for edition, held in earlier.items()}
-        divisions = {edition: held for edition, held in kept.items() if held} | {self.name: values}
-        self.tables[name] |= {"divided_by": column, "divisions": divisions}
-        return self.read(name)
+        hidden = [column for column in table["columns"] if column.startswith("_")]
+        return self.scan(name).drop(*hidden) if hidden else self.scan(name)
+
+    def scan(self, name: str, parts: Sequence[dict] | None = None) -> DataFrame:
+        """All stored columns of a Parquet table, or of the given parts of it."""
+        table, root = self.tables[name], self.path.rpartition("/")[0]
+        parts = table.get("parts") if parts is None else parts
+
+        def parquet(*paths: str, **options: str) -> DataFrame:
+            reader = self.spark.read.schema(table["schema"]).options(**options)
+            return reader.parquet(*paths).select(*table["columns"])
+
+        if parts is None:
+            return parquet(self.table_path(name))
+        column, held = table["division_column"], {}
+        for part in parts:
+            base = f"{root}/{part['folder']}"
+            held[base] = [f"{base}/{column}={division}" for division in part["divisions"]]
+        if not held or column not in table["columns"]:
+            return parquet(*(path for paths in held.values() for path in paths))
+        # Spark can take a column from the names of folders only below one base path at a time.
+        return reduce(DataFrame.union, (parquet(*held[base], basePath=base) for base in held))
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write a Parquet table and return it as stored, which cuts the lineage of ``df``."""
         df.write.partitionBy(*partition_by).parquet(self.table_path(name))
-        return self._record(name, df)
+        self.record(name, df)
+        return self.scan(name)
 
     def write_text(
         self, name: str, df: DataFrame, dialect: Dialect, order: Sequence[ColumnOrName] = ()
     ) -> DataFrame:
         """Write a table as delimited text and return it as read back."""
         write_delimited(df, self.table_path(name), dialect, order)
-        return self._record(name, df, dialect=asdict(dialect))
+        self.record(name, df, dialect=asdict(dialect))
+        return self.read(name)
 
     def write_all(
         self,
@@ -120,25 +124,22 @@ class Edition:
         table: Column,
         columns: Mapping[str, Sequence[str]],
         partition_by: Sequence[str] = (),
-    ) -> dict[str, DataFrame]:
-        """Deal the rows of ``df`` out to several tables in one pass, and return them as stored.
+    ) -> None:
+        """Deal the rows of ``df`` out to several tables in one pass.
 
         ``table`` names each row's table, and ``columns`` gives every table's columns.
         """
         writer = df.withColumn("table", table).write.partitionBy("table", *partition_by)
         writer.parquet(f"{self.path}/{folder}")
-        stored = {}
         for name, kept in columns.items():
             subfolder = f"{folder}/table={name}"
-            if not folders.exists(self.spark, f"{self.path}/{subfolder}"):
-                df.limit(0).write.parquet(f"{self.path}/{subfolder}")
-            stored[name] = self._record(name, df.select(*kept), folder=subfolder)
-        return stored
+            folders.create_folder(self.spark, f"{self.path}/{subfolder}")
+            self.record(name, df.select(*kept), folder=subfolder)
 
-    def _record(self, name: str, df: DataFrame, **details) -> DataFrame:
+    def record(self, name: str, df: DataFrame, **details) -> None:
+        """Enter a table that has been written with the columns of ``df`` in the manifest."""
         schema = ", ".join(f"`{column}` {kind}" for column, kind in df.dtypes)
         self.tables[name] = {"schema": schema, "columns": df.columns, **details}
-        return self.read(name)
 
 
 @dataclass(frozen=True)
@@ -153,19 +154,46 @@ class OutputFolder:
         """``output_dir``, or else a new folder named after the job in the shared folder."""
         return cls(spark, output_dir or folders.fresh_folder(spark, job))
 
-    @contextmanager
-    def new_edition(self, number: int | None = None) -> Iterator[Edition]:
-        """An edition to write to, which is published if the block ends without an error.
+    def draft(self, number: int, previous: Edition | None) -> Edition:
+        """An empty edition with the given number. It leaves no trace until it is written to."""
+        path = f"{self.path}/edition-{number:08d}-{uuid.uuid4().hex[:8]}"
+        return Edition(self.spark, path, number, previous=previous)
+
+    def begin(self) -> Edition:
+        """An empty edition that starts from the current one."""
+        previous = next(self.editions(), None)
+        return self.draft(max((number for number, _ in self._begun()), default=-1) + 1, previous)
+
+    def seal(self, edition: Edition) -> Edition:
+        """Publish without regard to other runs. A stream may, as Spark lets only one of it run."""
+        manifest = json.dumps(edition.tables | {_NOTES: edition.notes}, indent=2, sort_keys=True)
+        folders.create_text(self.spark, f"{edition.path}/{MANIFEST}", manifest)
+        edition.previous = None
+        return edition
 
-        A stream passes its batch id as ``number``, so that a replayed batch counts only once.
+    def publish(self, edition: Edition) -> Edition:
+        """Make an edition current, or raise :class:`Overtaken` if it would hide or be hidden.
+
+        This needs no lock. A run declares its intent before it looks for a newer edition, and looks
+        for a higher intent after it has published. Of two that race, one thus sees the other.
         """
-        if number is None:
-            number = max((begun for begun, _ in self._begun()), default=-1) + 1
-        path = f"{self.path}/edition-{number:08d}-{uuid.uuid4().hex[:8]}"
-        edition = Edition(self.spark, path, number)
+        overtaken = Overtaken(f"another run has published in {self.path}; run this one again")
+        folders.create_folder(self.spark, f"{edition.path}/{_INTENT}")
+        current, start = next(self.editions(), None), edition.previous
+        if (current and current.name) != (start and start.name):
+            raise overtaken
+        self.seal(edition)
+        higher = [begun[1] for begun in self._begun() if begun > (edition.number, edition.name)]
+        if any(folders.exists(self.spark, f"{self.path}/{name}/{_INTENT}") for name in higher):
+            raise overtaken
+        return edition
+
+    @contextmanager
+    def new_edition(self) -> Iterator[Edition]:
+        """An edition to write to, which is published if the block ends without an error."""
+        edition = self.begin()
         yield edition
-        manifest = json.dumps(edition.tables, indent=2, sort_keys=True)
-        folders.create_text(self.spark, f"{path}/{MANIFEST}", manifest)
+        self.publish(edition)
 
     def write_bundle(
         self,
@@ -182,13 +210,10 @@ class OutputFolder:
             manifest = f"{self.path}/{name}/{MANIFEST}"
             if (before is None or number < before) and folders.exists(self.spark, manifest):
                 tables = json.loads(folders.read_text(self.spark, manifest))
-                yield Edition(self.spark, f"{self.path}/{name}", number, tables)
+                notes = tables.pop(_NOTES, {})
+                yield Edition(self.spark, f"{self.path}/{name}", number, tables, notes)
                 before = number
 
-    def previous(self, edition: Edition) -> Edition | None:
-        """The edition that ``edition`` follows, if any; an earlier attempt at it is ignored."""
-        return next(self.editions(before=edition.number), None)
-
     def has_edition(self) -> bool:
         return any(self.editions())
 

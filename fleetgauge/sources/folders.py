@@ -1,16 +1,26 @@
 """Small file operations on any file system Spark can reach, and the cluster's shared folder."""
 
+import re
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The scratch folder that was made for each working table.
+_made_for: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def _hadoop(spark: SparkSession, name: str):
+    """A Hadoop class. Reaching it one package at a time would ask the JVM about each of them."""
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")
+
 
 def _locate(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as a Hadoop object."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = _hadoop(spark, "fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
@@ -19,6 +29,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def literal_pattern(path: str) -> str:
+    """A path with the characters escaped that Spark's readers would take as wildcards."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder doesn't exist."""
     file_system, located = _locate(spark, folder)
@@ -27,8 +42,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The full paths that match a pattern with wildcards, hidden names included."""
+    file_system, located = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(located) or ()]
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, located = _locate(spark, path)
+    return file_system.getFileStatus(located).isFile()
+
+
 def stamp(spark: SparkSession, path: str) -> str | None:
-    """A text that changes when files at ``path`` come, go or are rewritten; none if absent."""
+    """A cheap hint, good enough for a cache, that the files at ``path`` are still the same."""
     file_system, located = _locate(spark, path)
     if not file_system.exists(located):
         return None
@@ -56,6 +82,12 @@ def read_text(spark: SparkSession, path: str) -> str:
     return read_bytes(spark, path).decode()
 
 
+def create_folder(spark: SparkSession, path: str) -> None:
+    file_system, located = _locate(spark, path)
+    if not file_system.mkdirs(located):
+        raise OSError(f"could not create {path}")
+
+
 def create_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears either complete or not at all."""
     file_system, located = _locate(spark, path)
@@ -114,6 +146,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Like :func:`checkpointed`, but as Parquet, whose size and columns Spark can plan with."""
     spark = df.sparkSession
-    path = f"{scratch_folder(spark, purpose)}/rows"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = scratch_folder(spark, purpose)
+    df.write.parquet(f"{folder}/rows")
+    table = spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    _made_for[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove working tables that :func:`stored` returned, once nothing will read them again."""
+    for table in tables:
+        file_system, located = _locate(table.sparkSession, _made_for.pop(table))
+        file_system.delete(located, True)
+        file_system.cancelDeleteOnExit(located)

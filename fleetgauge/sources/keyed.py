@@ -1,78 +1,41 @@
 """A stored table that takes upserts without being rewritten for each of them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Collection, Sequence
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.pick import dedupe_first
-from fleetgauge.sources.editions import Edition, NothingPublished, OutputFolder
+from fleetgauge.sources.divided import DividedTable
+from fleetgauge.sources.editions import Edition
+
+_CHANGED_IN = "changed_in"
 
 
 @dataclass(frozen=True)
-class KeyedTable:
-    """One row per key, kept as a full copy plus the rows that later editions changed.
+class KeyedTable(DividedTable):
+    """One row per key, stored as a log of changes from which compaction drops the outdated ones.
 
-    An upsert costs as much as the rows it changes. Once ``max_pending`` editions of changes have
-    piled up, the next upsert writes a new full copy, which keeps reading cheap. Keys are not null.
+    Keys are not null, and they decide a row's division.
     """
 
-    output: OutputFolder
-    name: str
+    _: KW_ONLY
     keys: Sequence[str]
-    partition_by: Sequence[str] = ()
-    max_pending: int = 16
-
-    @property
-    def _changes_name(self) -> str:
-        return f"{self.name}_changes"
-
-    def exists(self) -> bool:
-        return bool(self._editions(before=None))
-
-    def read(self) -> DataFrame:
-        """The table as last published."""
-        editions = self._editions(before=None)
-        if not editions:
-            raise NothingPublished(f"{self.output.path} has no table {self.name}")
-        return self._merge(editions)
-
-    def read_before(self, edition: Edition) -> DataFrame | None:
-        """The table that ``edition`` starts from, if any; an earlier attempt at it is ignored."""
-        editions = self._editions(before=edition.number)
-        return self._merge(editions) if editions else None
 
     def upsert(self, edition: Edition, changes: DataFrame) -> None:
         """Insert or replace the rows ``changes``, one per key, when ``edition`` is published."""
-        earlier = self._editions(before=edition.number)
-        if not earlier:
-            edition.write(self.name, changes, self.partition_by)
-            return
-        edition.write(self._changes_name, changes, self.partition_by)
-        if len(earlier) > self.max_pending:
-            edition.write(self.name, self._merge([edition, *earlier]), self.partition_by)
-
-    def _editions(self, before: int | None) -> list[Edition]:
-        """The editions with changes, newest first, and last the one with the full copy."""
-        found = []
-        for edition in self.output.editions(before):
-            if self.name in edition.tables:
-                return [*found, edition]
-            if self._changes_name in edition.tables:
-                found.append(edition)
-        if found:
-            raise NothingPublished(f"{self.output.path} has lost the full copy of {self.name}")
-        return []
-
-    def _merge(self, editions: Sequence[Edition]) -> DataFrame:
-        *pending, full = editions
-        rows = full.read(self.name)
-        if not pending:
-            return rows
-        versions = (e.read(self._changes_name).withColumn("_n", F.lit(e.number)) for e in pending)
-        changes = reduce(DataFrame.unionByName, versions)
-        newest = dedupe_first(changes, self.keys, [F.desc("_n")]).drop("_n")
-        unchanged = rows.join(changes, list(self.keys), "left_anti").select(*rows.columns)
-        return unchanged.unionByName(newest)
+        self.append(edition, changes.withColumn(_CHANGED_IN, F.lit(edition.number).cast("long")))
+
+    def read(self, edition: Edition, divisions: Collection[str] | None = None) -> DataFrame:
+        """The current rows. The oldest part, which has most of them, need not be shuffled."""
+        parts = self.parts(edition, divisions)
+        rows = edition.scan(self.name, parts[-1:])
+        if len(parts) > 1:
+            changes = edition.scan(self.name, parts[:-1])
+            unchanged = rows.join(changes, list(self.keys), "left_anti")
+            rows = self._compacted(changes).unionByName(unchanged)
+        return rows.drop(_CHANGED_IN)
+
+    def _compacted(self, rows: DataFrame) -> DataFrame:
+        return dedupe_first(rows, self.keys, [F.desc(_CHANGED_IN)])

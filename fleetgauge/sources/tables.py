@@ -1,6 +1,9 @@
 """The input tables. Each lies in an input folder as ``<name>.parquet``, a file or a folder."""
 
+import json
+from collections.abc import Mapping, Sequence
 from functools import lru_cache
+from hashlib import sha256
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.sources import folders
 from fleetgauge.sources.editions import Edition, OutputFolder
+from fleetgauge.sources.ledger import SOURCE, FileLedger, fingerprint, source_of_row
 
 _CUBE = (
     "distrikt bigint, omraade string, biltype string, brug string, driv string, tid string, "
@@ -49,8 +53,6 @@ SCHEMAS = {
 
 # The inputs that a job can keep up to date.
 MAINTAINED = ("stock_cube", "sheet_cells", "charger_outlets")
-# Where a maintained table's manifest entry notes the state of the raw files that it includes.
-_RAW_STAMP = "raw_stamp"
 
 
 class SchemaMismatch(ValueError):
@@ -65,6 +67,10 @@ def table_path(input_dir: str, name: str) -> str:
     return f"{input_dir}/{name}.parquet"
 
 
+def column_names(name: str) -> list[str]:
+    return [column.split()[0] for column in SCHEMAS[name].split(", ")]
+
+
 def _require_columns(name: str, stored: DataFrame) -> None:
     """Whether a timestamp is marked as having a zone depends on its writer, so both kinds pass."""
     types = {column.lower(): kind for column, kind in stored.dtypes}
@@ -78,60 +84,131 @@ def _require_columns(name: str, stored: DataFrame) -> None:
         raise SchemaMismatch(f"{name}: {'; '.join(problems)}")
 
 
-@lru_cache(maxsize=256)
-def _check_files(spark: SparkSession, path: str, name: str, stamp: str | None) -> None:
-    """Raise :class:`SchemaMismatch` for undeclared types or missing columns, once per ``stamp``.
+def _check_files(spark: SparkSession, name: str, paths: Sequence[str], **options: str) -> None:
+    """Raise :class:`SchemaMismatch` for undeclared types or missing columns.
 
     A declared schema alone would read a renamed column as all nulls. If only some files renamed
     it, their columns differ. Only then are rows read, to find one file of each kind and check it.
     """
-    merged = spark.read.parquet(path, mergeSchema=True)
+
+    def inferred(*files: str, merge: bool = False) -> DataFrame:
+        return spark.read.options(**options).parquet(*files, mergeSchema=merge)
+
+    merged = inferred(*paths, merge=True)
     _require_columns(name, merged)
-    has_extras = len(merged.columns) > len(StructType.fromDDL(SCHEMAS[name]))
-    if has_extras and len(merged.columns) > len(spark.read.parquet(path).columns):
+    has_extras = len(merged.columns) > len(column_names(name))
+    if has_extras and len(merged.columns) > len(inferred(*paths).columns):
         filled = F.array(*(F.count(F.col(f"`{column}`")) > 0 for column in merged.columns))
         files = merged.groupBy(F.col("_metadata.file_path").alias("file")).agg(filled.alias("kind"))
         for _, file in files.groupBy("kind").agg(F.min("file")).toLocalIterator():
-            _require_columns(name, spark.read.parquet(unquote(file)))
+            _require_columns(name, inferred(folders.literal_pattern(unquote(file))))
 
 
-def _read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+@lru_cache(maxsize=256)
+def _check_once(spark: SparkSession, name: str, path: str, stamp: str | None) -> None:
+    _check_files(spark, name, [path])
+
+
+def read_raw(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read ``<name>.parquet`` with its declared schema, whether or not it has been merged."""
     path = table_path(input_dir, name)
-    _check_files(spark, path, name, folders.stamp(spark, path))
+    _check_once(spark, name, path, folders.stamp(spark, path))
     return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """Read an input table with its declared schema, which its files must have.
+def last_merge(spark: SparkSession, input_dir: str, name: str) -> Edition | None:
+    """What a job last published for a table in the output folder ``input_dir/<name>``."""
+    if name not in MAINTAINED:
+        return None
+    return next(OutputFolder(spark, f"{input_dir}/{name}").editions(), None)
 
-    Once a job has published the table in the output folder ``input_dir/<name>``, that is read
-    instead. This is how merged workbooks and cube revisions reach the reports. Raw files that
-    have changed since then raise :class:`UnmergedInput` until that job has run again.
+
+class RawTable(FileLedger):
+    """The files of an input table that are new or gone since ``merged`` took the table in."""
+
+    def __init__(self, spark: SparkSession, input_dir: str, name: str, merged: Edition | None):
+        super().__init__(spark, table_path(input_dir, name), f"{name}_ledger", merged)
+        self.spark, self.input_dir, self.name = spark, input_dir, name
+
+    def new_rows(self) -> DataFrame:
+        """The rows of the new and rewritten files, each with its file's number."""
+        path = table_path(self.input_dir, self.name)
+        if not self.exists and not self.merged:
+            if not (archive := last_merge(self.spark, self.input_dir, self.name)):
+                raise FileNotFoundError(path)
+            rows = archive.scan(self.name).where(F.isnotnull(SOURCE))
+            return rows.select(*column_names(self.name), SOURCE)
+        paths, options = list(map(folders.literal_pattern, self.new_paths)), {}
+        if paths:
+            # Below a base path, columns may also come from the names of subfolders.
+            options = {} if folders.is_file(self.spark, path) else {"basePath": path}
+            _check_files(self.spark, self.name, paths, **options)
+        reader = self.spark.read.schema(SCHEMAS[self.name]).options(**options)
+        return reader.parquet(*paths).select(*column_names(self.name), source_of_row())
+
+
+class OutsideMerge:
+    """What another job has merged into the input folder's own copy of a maintained table.
+
+    Deliveries that it took in may have left the inbox since, so a job that keeps the table in a
+    folder of its own gets them from that copy's ``table``.
     """
-    published = OutputFolder(spark, f"{input_dir}/{name}")
-    if name not in MAINTAINED or not published.has_edition():
-        return _read_raw(spark, input_dir, name)
-    edition, raw = published.current(), table_path(input_dir, name)
-    if folders.stamp(spark, raw) not in (None, edition.tables[name][_RAW_STAMP]):
-        raise UnmergedInput(f"{raw} has changed; rerun the job that publishes {published.path}")
-    return edition.read(name).select(*StructType.fromDDL(SCHEMAS[name]).names)
 
+    def __init__(self, edition: Edition, input_dir: str, name: str, table: str | None = None):
+        self._table, previous = table or name, edition.previous
+        self._other = last_merge(edition.spark, input_dir, name)
+        if self._other and previous and self._other.name == previous.name:
+            self._other = None
+        parts = self._other.tables[self._table]["parts"] if self._other else []
+        seen = previous.notes["outside_parts"] if previous else []
+        self.new_parts = [part for part in parts if part["folder"] not in seen]
+        edition.notes["outside_parts"] = [part["folder"] for part in parts]
 
-class RawTable:
-    """The raw files of a maintained table, as a job that merges into it finds them at its start."""
+    def new_rows(self) -> DataFrame:
+        """The rows of the ``new_parts``, of which there must be some."""
+        return self._other.scan(self._table, self.new_parts)
 
-    def __init__(self, spark: SparkSession, input_dir: str, name: str):
-        self.spark, self.input_dir, self.name = spark, input_dir, name
-        self.stamp = folders.stamp(spark, table_path(input_dir, name))
 
-    def rows(self) -> DataFrame:
-        return _read_raw(self.spark, self.input_dir, self.name)
+class Inputs:
+    """The tables of an input folder. Calling it with a table's name reads that table.
 
-    def unmerged(self, previous: Edition | None) -> DataFrame | None:
-        """The rows to take in, unless the job's ``previous`` edition has them all."""
-        if previous is None:
-            return read_table(self.spark, self.input_dir, self.name)
-        return None if self.stamp in (None, previous.tables[self.name][_RAW_STAMP]) else self.rows()
+    Once a job has published a table in the output folder ``input_dir/<name>``, that is read instead
+    of the raw files. This is how merged workbooks and cube revisions reach the reports. Raw files
+    that have changed since then raise :class:`UnmergedInput` until that job has run again.
+    ``stores`` names the merged editions to use instead, or none for the raw files.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        input_dir: str,
+        stores: Mapping[str, Edition | None] | None = None,
+    ):
+        self.spark, self.input_dir, self._stores = spark, input_dir, dict(stores or {})
+
+    def store(self, name: str) -> Edition | None:
+        """The edition that holds the merged table, if it has been merged."""
+        if name not in self._stores:
+            merged = last_merge(self.spark, self.input_dir, name)
+            if merged and (file := RawTable(self.spark, self.input_dir, name, merged).changed_file):
+                job = f"the job that publishes {self.input_dir}/{name}"
+                raise UnmergedInput(f"{file} has changed; rerun {job}")
+            self._stores[name] = merged
+        return self._stores[name]
+
+    def __call__(self, name: str) -> DataFrame:
+        if merged := self.store(name):
+            return merged.read(name).select(*column_names(name))
+        return read_raw(self.spark, self.input_dir, name)
+
+    def version(self, name: str) -> str:
+        """A text that changes whenever the table's rows may have."""
+        if merged := self.store(name):
+            parts = json.dumps(merged.tables[name]["parts"], sort_keys=True)
+            return f"merged, digest {sha256(parts.encode()).hexdigest()[:16]}"
+        return fingerprint(self.spark, table_path(self.input_dir, name))
 
-    def mark_merged(self, edition: Edition) -> None:
-        edition.tables[self.name][_RAW_STAMP] = self.stamp
+
+def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
+    """Read an input table, merged if it has been, with the declared schema; see :class:`Inputs`."""
+    return Inputs(spark, input_dir)(name)

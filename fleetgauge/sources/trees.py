@@ -1,11 +1,13 @@
-"""List and read a folder tree inside Spark tasks.
+"""List, read and copy files inside Spark tasks.
 
-Spark's own file sources pass over empty files and names that start with ``_`` or a point, so an
-inbox is read through PyArrow's file systems instead: local or mounted folders, HDFS, S3, GCS and
+Spark's own file sources pass over empty files and names that start with ``_`` or a point, so
+those are read through PyArrow's file systems instead: local or mounted folders, HDFS, S3, GCS and
 Azure. This module imports nothing from the package, so Spark can send it to executors by value.
 """
 
 import os
+import re
+import shutil
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -16,7 +18,9 @@ ENTRY = pa.schema(
 )
 
 
-def _open(root: str) -> fs.FileSystem:
+def open_root(root: str) -> fs.FileSystem:
+    """The files below a folder that is named as Spark would name it."""
+    root = re.sub("^file:(//)?", "", root)
     if "://" not in root:
         return fs.SubTreeFileSystem(os.path.abspath(root), fs.LocalFileSystem())
     file_system, path = fs.FileSystem.from_uri(root.replace("s3a://", "s3://").replace(" ", "%20"))
@@ -25,7 +29,7 @@ def _open(root: str) -> fs.FileSystem:
 
 def list_folders(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The entries directly inside each folder ``path``. Paths are below ``root``, times in UTC."""
-    tree = _open(root)
+    tree = open_root(root)
     for batch in batches:
         for folder in batch["path"].to_pylist():
             entries = tree.get_file_info(fs.FileSelector(folder))
@@ -41,10 +45,26 @@ def read_files(
     root: str, signature: bytes, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Add each ``path``'s ``file_bytes``. Of a file without the signature, the start suffices."""
-    tree = _open(root)
+    tree = open_root(root)
     for batch in batches:
         for place, path in enumerate(batch["path"].to_pylist()):
             with tree.open_input_stream(path, compression=None) as stream:
                 if (content := stream.read(len(signature))) == signature:
                     content += stream.read()
             yield batch.slice(place, 1).append_column("file_bytes", pa.array([content]))
+
+
+def copy_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream each file ``source`` to the new file ``copy``, whose folder exists."""
+    for batch in batches:
+        for paths in zip(batch["source"].to_pylist(), batch["copy"].to_pylist(), strict=True):
+            (source, _, name), (copy, _, new_name) = (path.rpartition("/") for path in paths)
+            try:
+                with (
+                    open_root(source).open_input_stream(name, compression=None) as reading,
+                    open_root(copy).open_output_stream(new_name, compression=None) as writing,
+                ):
+                    shutil.copyfileobj(reading, writing)
+            except (OSError, pa.ArrowException) as error:
+                raise OSError(f"cannot read {paths[0]}, whose name hides it from Spark") from error
+        yield batch

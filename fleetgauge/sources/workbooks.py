@@ -39,29 +39,32 @@ def _list_tree(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.union, levels).where("NOT is_folder").drop("is_folder")
 
 
-def scan_workbook_tree(spark: SparkSession, root: str) -> DataFrame:
-    """Read every file of ``root/<sender_id>/<folder>/`` into the columns of ``workbook_files``.
+def list_workbook_tree(spark: SparkSession, root: str) -> DataFrame:
+    """The ``path`` of every file in ``root/<sender_id>/<folder>/``, with its name and version.
 
     The folder may have several levels, as in ``Tog/2024``. If the first level is not a number it
     belongs to the folder, and the sender is 0. ``modified_at`` is in UTC.
     """
-    listed = _list_tree(spark, root)
-    files = listed.repartition(_task_count(listed), "path").mapInArrow(
-        partial(trees.read_files, root, xlsx.ZIP_SIGNATURE),
-        "path string, modified_at timestamp_ntz, file_bytes binary",
-    )
     names = F.split("path", "/")
     sender = F.when(F.col("path").rlike("^[0-9]+/"), names[0].try_cast("bigint"))
     folder_from = F.when(sender.isNull(), 1).otherwise(2)
-    return files.select(
+    return _list_tree(spark, root).select(
         F.zeroifnull(sender).alias("sender_id"),
         F.array_join(F.slice(names, folder_from, F.size(names) - folder_from), "/").alias("folder"),
         F.element_at(names, -1).alias("file_name"),
         "modified_at",
-        "file_bytes",
+        "path",
     )
 
 
+def read_listed(root: str, listed: DataFrame) -> DataFrame:
+    """Some files of :func:`list_workbook_tree`, read into the columns of ``workbook_files``."""
+    schema = StructType(list(listed.schema)).add("file_bytes", "binary")
+    spread = listed.repartition(_task_count(listed), "path")
+    read = partial(trees.read_files, root, xlsx.ZIP_SIGNATURE)
+    return spread.mapInArrow(read, schema).drop("path")
+
+
 def with_origin(scan: DataFrame) -> DataFrame:
     """Add the Parquet file and row that each row of a scan, or of a stream of drops, comes from."""
     return scan.withColumn(ORIGIN, F.concat_ws(" ", "_metadata.file_path", "_metadata.row_index"))

@@ -22,7 +22,7 @@ def start_charger_totals(
     per_export = dated_outlets(exports).groupBy("omraade", "period", "export_name")
     totals = per_export.agg(F.sum("outlets").alias("outlets"))
 
-    def write_batch(batch: DataFrame, _: OutputFolder, edition: Edition) -> None:
+    def write_batch(batch: DataFrame, edition: Edition) -> None:
         spliced = splice_exports(edition.write("totals_by_export", batch))
         reported = spliced.where(F.year("period") >= FIRST_REPORT_YEAR)
         edition.write("charger_totals", with_net_change(reported, ["omraade"], "outlets"))

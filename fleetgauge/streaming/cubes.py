@@ -6,12 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.periods import parse_period
 from fleetgauge.operators.combine import union_padded
-from fleetgauge.operators.pick import earliest, latest
+from fleetgauge.operators.pick import latest
 from fleetgauge.operators.yearfold import REPORTED, YEAR, sum_folded, unfold_years, without_months
 from fleetgauge.plans.cubes.cells import (
     CELL,
     SERIES,
-    CubeCalendar,
     counted_rows,
     dated_rows,
     folded_cells,
@@ -19,26 +18,35 @@ from fleetgauge.plans.cubes.cells import (
 )
 from fleetgauge.plans.cubes.revisions import version
 from fleetgauge.plans.registrations.mix import fuel_mix
+from fleetgauge.sources.divided import DividedTable, hashed
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
 from fleetgauge.streaming.drops import publish_batches
 
+# Rows with an invalid month code share one division.
+_BY_MONTH = r"if(tid RLIKE r'^[0-9]{4}M(0[1-9]|1[0-2])\z', tid, 'undated')"
 
-def _store_new_cells(batch: DataFrame, output: OutputFolder, edition: Edition) -> DataFrame:
+_MONTHS_SEEN = KeyedTable("months_seen_changes", YEAR, keys=(*SERIES, YEAR))
+_LATEST_STOCK = KeyedTable("latest_stock_changes", keys=SERIES)
+_VERSIONS, _REJECTED = DividedTable("versions", _BY_MONTH), DividedTable("quarantine")
+_REVISED_CELLS = KeyedTable("revised_cell_changes", keys=CELL)
+_TRIGGERS = DividedTable("triggers", hashed(["distrikt"]))
+
+
+def _store_new_cells(batch: DataFrame, edition: Edition) -> DataFrame:
     """The batch's cells that no earlier batch had, folded by year, and a record that they came.
 
     A series' year takes one stored row of twelve bits, where ``dropDuplicates`` would hold twelve
     entries in executor state. Only the years that the batch reaches into are read.
     """
-    keys = [*SERIES, YEAR]
-    ledger = KeyedTable(output, "months_seen", keys, partition_by=[YEAR])
+    keys = list(_MONTHS_SEEN.keys)
     cells = edition.write("arrived", folded_cells(batch))
     seen = F.lit(0)
-    if (earlier := ledger.read_before(edition)) is not None:
-        cells = cells.join(earlier.where(F.col(YEAR) >= earliest(cells, YEAR)), keys, "left")
-        seen = F.zeroifnull("seen")
+    if edition.previous:
+        earlier = _MONTHS_SEEN.read(edition.previous, _MONTHS_SEEN.divisions_of(cells))
+        cells, seen = cells.join(earlier, keys, "left"), F.zeroifnull("seen")
     new_cells = without_months(cells, seen).withColumn("seen", seen.bitwiseOR(F.col(REPORTED)))
-    ledger.upsert(edition, new_cells.select(*keys, "seen"))
+    _MONTHS_SEEN.upsert(edition, new_cells.select(*keys, "seen"))
     return new_cells
 
 
@@ -51,10 +59,10 @@ def start_registration_mix(
     """
     codes = ["biltype", "brug", "driv"]
 
-    def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
-        counts = _store_new_cells(batch, output, edition)
-        if previous := output.previous(edition):
-            counts = union_padded(counts, previous.read("national_totals"))
+    def write_batch(batch: DataFrame, edition: Edition) -> None:
+        counts = _store_new_cells(batch, edition)
+        if edition.previous:
+            counts = union_padded(counts, edition.previous.read("national_totals"))
         totals = edition.write("national_totals", sum_folded(counts, codes))
         monthly = unfold_years(totals, "vehicles")
         mix = fuel_mix(monthly, codebook, ["biltype", "brug"], latest(monthly, "period"))
@@ -68,10 +76,6 @@ def read_registration_mix(spark: SparkSession, output_dir: str) -> DataFrame:
     return OutputFolder(spark, output_dir).read("registration_mix")
 
 
-def _latest_stock(output: OutputFolder) -> KeyedTable:
-    return KeyedTable(output, "latest_stock", SERIES)
-
-
 def start_latest_stock(
     stock: DataFrame, output_dir: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -97,27 +101,20 @@ def start_latest_stock(
         F.when(is_adjacent, now["count"] - before["count"]).alias("net_change"),
     )
 
-    def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
-        _latest_stock(output).upsert(edition, batch)
+    def write_batch(batch: DataFrame, edition: Edition) -> None:
+        _LATEST_STOCK.upsert(edition, batch)
 
     return publish_batches(changed, output_dir, "update", write_batch, interval)
 
 
 def read_latest_stock(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per series seen so far."""
-    return _latest_stock(OutputFolder(spark, output_dir)).read()
-
-
-def _revised_cells(output: OutputFolder) -> KeyedTable:
-    return KeyedTable(output, "revised_cells", CELL)
+    return _LATEST_STOCK.read(OutputFolder(spark, output_dir).current())
 
 
 def earlier_versions(previous: Edition, arrived: DataFrame) -> DataFrame:
-    """The stored rows of the cells that have ``arrived``; Parquet can skip all other months."""
-    calendar = CubeCalendar.of(arrived, keep_suppressed=True)
-    dated = previous.read("versions").where(calendar.has_code)
-    stored = union_padded(dated, previous.read("quarantine"))
-    return stored.join(arrived, list(CELL), "left_semi").select(*arrived.columns)
+    """The stored rows of the cells that have ``arrived``. No other month's files are opened."""
+    return _VERSIONS.lookup(previous, arrived, CELL)
 
 
 def start_revision_upsert(
@@ -129,15 +126,14 @@ def start_revision_upsert(
     those with an invalid month code also to ``quarantine``.
     """
 
-    def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
-        previous, arrived = output.previous(edition), edition.write("arrived", batch.distinct())
+    def write_batch(batch: DataFrame, edition: Edition) -> None:
+        arrived = edition.write("arrived", batch.distinct())
         known = arrived.limit(0)
-        if previous:
-            known = edition.write("known", earlier_versions(previous, arrived))
-        new = edition.write("versions", arrived.subtract(known).sortWithinPartitions("tid"))
-        edition.write("quarantine", undated_rows(new))
-        for name in ("versions", "quarantine"):
-            edition.extend(name, previous)
+        if edition.previous:
+            known = edition.write("known", earlier_versions(edition.previous, arrived))
+        new = edition.write("new", arrived.subtract(known))
+        _VERSIONS.append(edition, new)
+        _REJECTED.append(edition, undated_rows(new))
         cells = (
             dated_rows(known.union(new))
             .select(*CELL, version().alias("version"))
@@ -145,14 +141,14 @@ def start_revision_upsert(
             .agg(F.max("version").alias("best"), F.count_distinct("version").alias("versions"))
             .select(*CELL, "best.indhold", "best.hentet", "versions")
         )
-        _revised_cells(output).upsert(edition, cells)
+        _REVISED_CELLS.upsert(edition, cells)
 
     return publish_batches(revisions, output_dir, "append", write_batch, interval)
 
 
 def read_revised_cells(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per cell revised so far."""
-    return _revised_cells(OutputFolder(spark, output_dir)).read()
+    return _REVISED_CELLS.read(OutputFolder(spark, output_dir).current())
 
 
 def raised_triggers(arrivals: DataFrame) -> DataFrame:
@@ -174,14 +170,13 @@ def start_refresh_triggers(
     was premature. :func:`read_refresh_triggers` leaves those out, so batching has no effect on it.
     """
 
-    def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
-        previous = output.previous(edition)
+    def write_batch(batch: DataFrame, edition: Edition) -> None:
         arrived = edition.write("arrived", raised_triggers(batch))
-        raised = previous.read("triggers") if previous else arrived.limit(0)
-        raised = raised.join(arrived, "distrikt", "left_semi")
+        raised = arrived.limit(0)
+        if edition.previous:
+            raised = _TRIGGERS.lookup(edition.previous, arrived, ["distrikt"])
         new = raised_triggers(arrived.union(raised)).join(raised, batch.columns, "left_anti")
-        edition.write("triggers", new)
-        edition.extend("triggers", previous)
+        _TRIGGERS.append(edition, new)
 
     arrivals = dated_rows(stock).select("distrikt", "tid", F.col("hentet").alias("triggered_at"))
     return publish_batches(arrivals, output_dir, "append", write_batch, interval)

@@ -39,7 +39,7 @@ def publish_batches(
     stream: DataFrame,
     output_dir: str,
     output_mode: str,
-    write_batch: Callable[[DataFrame, OutputFolder, Edition], object],
+    write_batch: Callable[[DataFrame, Edition], object],
     interval: str | None,
 ) -> StreamingQuery:
     """Start a query that lets ``write_batch`` fill one edition per batch.
@@ -47,11 +47,15 @@ def publish_batches(
     It looks for new files every ``interval`` (such as ``"10 minutes"``). Without one it takes
     what has arrived and stops; started again, it goes on from there.
     """
+    last: Edition | None = None
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        nonlocal last
         output = OutputFolder(batch.sparkSession, output_dir)
-        with output.new_edition(batch_id) as edition:
-            write_batch(batch, output, edition)
+        # Only the first batch after a start has to list the output folder.
+        edition = output.draft(batch_id, last or next(output.editions(before=batch_id), None))
+        write_batch(batch, edition)
+        last = output.seal(edition)
 
     settings = stream.sparkSession.conf
     for name, value in STATE_SETTINGS.items():

@@ -6,15 +6,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.operators.combine import union_padded
 from fleetgauge.operators.sheets import FILE
-from fleetgauge.plans.deliveries.inbox import VERSION, store_decoded
+from fleetgauge.plans.deliveries.inbox import (
+    DECODED,
+    SEEN,
+    UNREADABLE,
+    VERSION,
+    store_decoded,
+    unseen_versions,
+)
+from fleetgauge.sources.divided import hashed
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
 from fleetgauge.sources.workbooks import ORIGIN, fetch_files, first_copies, with_origin
 from fleetgauge.streaming.drops import publish_batches
 
-
-def _status(output: OutputFolder) -> KeyedTable:
-    return KeyedTable(output, "status", FILE)
+# All senders give a month's files the same few names, so a batch opens few of these divisions.
+_STATUS = KeyedTable("status_changes", hashed(["folder", "file_name"], 32), keys=FILE)
 
 
 def _status_of_versions(cells: DataFrame, quarantine: DataFrame) -> DataFrame:
@@ -26,15 +33,11 @@ def _status_of_versions(cells: DataFrame, quarantine: DataFrame) -> DataFrame:
     return union_padded(readable, unreadable).withColumn("versions", F.lit(1))
 
 
-def _new_versions(batch: DataFrame, output: OutputFolder, edition: Edition) -> DataFrame:
+def _new_versions(batch: DataFrame, edition: Edition) -> DataFrame:
     """One copy of each version that no earlier batch had, and a record that it came."""
-    ledger = KeyedTable(output, "versions_seen", VERSION)
-    unseen = edition.write("arrived", first_copies(batch, VERSION))
-    if (earlier := ledger.read_before(edition)) is not None:
-        # Narrowing the ledger to the arrivals first lets Spark leave it in place.
-        seen = earlier.join(unseen, list(VERSION), "left_semi")
-        unseen = edition.write("unseen", unseen.join(seen, list(VERSION), "left_anti"))
-    ledger.upsert(edition, unseen.drop(ORIGIN))
+    arrived = edition.write("arrived", first_copies(batch, VERSION))
+    unseen = unseen_versions(arrived, edition.previous)
+    SEEN.append(edition, unseen.drop(ORIGIN))
     return fetch_files(batch, unseen)
 
 
@@ -47,24 +50,24 @@ def start_workbook_inbox(
     from a stored table of the versions' keys, so the executors hold no state.
     """
 
-    def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
-        decoded = store_decoded(edition, _new_versions(batch, output, edition))
-        for name in decoded:
-            edition.extend(name, output.previous(edition))
-        status, rows = _status(output), _status_of_versions(**decoded)
-        if (earlier := status.read_before(edition)) is not None:
-            rows = rows.unionByName(earlier.join(rows, list(FILE), "left_semi"))
+    def write_batch(batch: DataFrame, edition: Edition) -> None:
+        cells = store_decoded(edition, _new_versions(batch, edition))
+        rows = edition.write("new_status", _status_of_versions(cells, edition.read("quarantine")))
+        for table in (DECODED, UNREADABLE):
+            table.extend(edition)
+        if edition.previous:
+            rows = rows.unionByName(_STATUS.lookup(edition.previous, rows, FILE))
         changed = rows.groupBy(*FILE).agg(
             F.sum("versions").alias("versions"),
             F.sum("unreadable").alias("unreadable"),
             F.max("current_at").alias("current_at"),
             F.max_by("cells", "current_at").alias("cells"),
         )
-        status.upsert(edition, changed)
+        _STATUS.upsert(edition, changed)
 
     return publish_batches(with_origin(files), output_dir, "append", write_batch, interval)
 
 
 def read_inbox_status(spark: SparkSession, output_dir: str) -> DataFrame:
     """One row per file delivered so far."""
-    return _status(OutputFolder(spark, output_dir)).read()
+    return _STATUS.read(OutputFolder(spark, output_dir).current())

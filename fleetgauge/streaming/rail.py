@@ -9,9 +9,7 @@ from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.keyed import KeyedTable
 from fleetgauge.streaming.drops import publish_batches
 
-
-def _alerts(output: OutputFolder) -> KeyedTable:
-    return KeyedTable(output, "alerts", ["operator_id", "tog_type", "aar", "month_no"])
+_ALERTS = KeyedTable("alert_changes", keys=("operator_id", "tog_type", "aar", "month_no"))
 
 
 def start_breach_alerts(
@@ -24,14 +22,14 @@ def start_breach_alerts(
     """
     months = monthly_punctuality(rates).drop("month_index")
 
-    def write_batch(batch: DataFrame, output: OutputFolder, edition: Edition) -> None:
+    def write_batch(batch: DataFrame, edition: Edition) -> None:
         matched = batch.dropna(subset=["pct", "target_pct"])
         alerts = matched.withColumn("active", is_breach("pct", "target_pct"))
-        _alerts(output).upsert(edition, alerts)
+        _ALERTS.upsert(edition, alerts)
 
     return publish_batches(months, output_dir, "update", write_batch, interval)
 
 
 def read_breach_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
     """The months that are in breach now."""
-    return _alerts(OutputFolder(spark, output_dir)).read().where("active").drop("active")
+    return _ALERTS.read(OutputFolder(spark, output_dir).current()).where("active").drop("active")

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from fleetgauge.session import build_session
+from tests.support.ahead import start_side_by_side
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -47,3 +48,9 @@ def awkward_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="module")
+def running_side_by_side(request, tmp_path_factory):
+    with start_side_by_side(request, tmp_path_factory) as started:
+        yield started

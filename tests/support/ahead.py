@@ -1,11 +1,13 @@
-"""Run the slow part of many parametrised tests concurrently; each still passes or fails alone.
+"""Run the slow part of many tests concurrently; each still passes or fails alone.
 
 On small tables a Spark job mostly waits for its own planning, so several fit side by side.
 """
 
-from collections.abc import Callable, Iterator
+import inspect
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
 
 import pytest
 
@@ -13,11 +15,42 @@ WORKERS = 5
 
 
 @contextmanager
-def run_ahead(request: pytest.FixtureRequest, work: Callable) -> Iterator[dict[str, Future]]:
-    """Call ``work`` with the parameters of every selected test that uses the calling fixture."""
-    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+def _started(calls: Mapping[str, Callable]) -> Iterator[dict[str, Future]]:
     pool = ThreadPoolExecutor(WORKERS)
     try:
-        yield {test.nodeid: pool.submit(work, **test.callspec.params) for test in tests}
+        yield {test: pool.submit(call) for test, call in calls.items()}
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def _tests_using(request: pytest.FixtureRequest) -> list[pytest.Item]:
+    in_module = (test for test in request.session.items if test.module is request.module)
+    return [test for test in in_module if request.fixturename in test.fixturenames]
+
+
+def run_ahead(request: pytest.FixtureRequest, work: Callable):
+    """Call ``work`` with the parameters of every selected test that uses the calling fixture."""
+    return _started({t.nodeid: partial(work, **t.callspec.params) for t in _tests_using(request)})
+
+
+def side_by_side(body: Callable) -> Callable:
+    """Let a test run beside the others so marked in its module.
+
+    It may take ``tmp_path`` and fixtures that last for the session, and must patch nothing.
+    """
+
+    def test(request, running_side_by_side):
+        running_side_by_side[request.node.nodeid].result()
+
+    test.body = body
+    return test
+
+
+def start_side_by_side(request: pytest.FixtureRequest, folders: pytest.TempPathFactory):
+    def argument(name: str):
+        return folders.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    bodies = {test.nodeid: test.function.body for test in _tests_using(request)}
+    return _started(
+        {t: partial(f, *map(argument, inspect.signature(f).parameters)) for t, f in bodies.items()}
+    )

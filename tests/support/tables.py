@@ -1,5 +1,6 @@
 """Build small DataFrames and input folders from plain rows."""
 
+import os
 from collections.abc import Callable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -78,6 +79,15 @@ def write_file(path: Path, table: str, rows: Sequence[Sequence]) -> None:
     pq.write_table(arrow_table(SCHEMAS[table], rows), path)
 
 
+def make_unreadable(*paths: Path) -> None:
+    """Blank files but keep their sizes and times, so that only a job that opens one notices."""
+    assert paths
+    for path in paths:
+        state = path.stat()
+        path.write_bytes(bytes(state.st_size))
+        os.utime(path, ns=(state.st_atime_ns, state.st_mtime_ns))
+
+
 def write_tables(folder: Path, **tables: Sequence[Sequence]) -> str:
     """An input folder with the given rows, the usual codebook and all other tables empty."""
     tables.setdefault("codebook", CODEBOOK)

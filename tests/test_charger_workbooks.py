@@ -3,12 +3,13 @@
 import re
 from collections import Counter, defaultdict
 from datetime import datetime
+from pathlib import Path
 
 from fleetgauge.plans.chargers.workbooks import EXPORT_FILES, charger_workbook_extracts
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.tables import frame, write_tables
+from tests.support.tables import frame, write_file, write_tables
 from tests.support.workbooks import grid_workbook, read_cells
 
 MAIN, SUPPLEMENT = EXPORT_FILES
@@ -57,6 +58,32 @@ def test_the_newest_usable_export_is_added_and_everything_else_is_listed(spark,
     assert deliver(others[0]) == deliver(current) == [row("12")]
 
 
+def test_an_export_replaces_only_its_own_months_and_doubles_nothing(spark, tmp_path):
+    def raw(site: int, month: int, district: int) -> tuple:
+        return site, "supplement", datetime(2024, month, 1), None, None, district, None, "20"
+
+    raw_rows = [raw(7, 3, 1), raw(7, 4, 1), raw(7, 5, 1), raw(8, 5, 3), raw(9, 5, 4)]
+    input_dir = write_tables(tmp_path, charger_outlets=raw_rows)
+    output = OutputFolder(spark, f"{input_dir}/charger_outlets")
+
+    def deliver(day: int, grid: list[list[str]]):
+        inbox = [delivery(SUPPLEMENT, day, Export=grid)]
+        write_file(tmp_path / "charger_workbooks.parquet", "charger_workbooks", inbox)
+        charger_workbook_extracts(spark, input_dir, output.path)
+        outlets = read_table(spark, input_dir, "charger_outlets")
+        return outlets.selectExpr("site_id", "month(yearmonthshort)", "sum_af_outlets")
+
+    others = [(7, 3, "20"), (7, 4, "20"), (8, 5, "20"), (9, 5, "20")]
+    assert_same_rows(deliver(1, export("12")), [*others, (7, 5, "12")])
+    without_sites = [["YearMonthShort", "Sum af outlets"], ["45413", "21"], ["45444", "22"]]
+    assert_same_rows(deliver(2, without_sites), [*others, (7, 5, "20"), (None, 6, "22")])
+    assert rows_of(output.read("without_site")[["sum_af_outlets"]]) == [("21",)]
+    edition = output.current()
+    assert len(list(Path(edition.table_path("charger_outlets")).glob("division=*"))) == 2
+    charger_workbook_extracts(spark, input_dir, output.path)
+    assert output.current().name == edition.name
+
+
 def test_the_sample_workbooks_read_as_with_an_independent_reader(spark, medium_dir):
     newest = {}
     versions = sql_rows(medium_dir, "SELECT DISTINCT * FROM charger_workbooks ORDER BY modified_at")

@@ -18,7 +18,7 @@ from fleetgauge.sources import delimited
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.support.tables import frame
+from tests.support.tables import frame, write_tables
 
 SCHEMA = "first string, n int, x double, at timestamp_ntz, last string"
 PROJECTION_HEADER = "distrikt,sektor,type_navn,underkat,drivmiddel,aar,vaerdi"
@@ -127,6 +127,36 @@ def test_a_file_declared_without_line_breaks_is_split_and_loses_only_its_bad_lin
     assert len(output.read("datasets").inputFiles()) > 3
 
 
+def test_names_that_spark_hides_are_loaded_too_but_markers_are_not(spark, tmp_path):
+    loaded = ["a_kf25.csv", "_b 5%_kf25.csv", ".c_kf25.csv", "_d_kf25.csv/1.csv"]
+    loaded += [f"e_kf25.csv/{name}.csv" for name in ("1", "_2", "more/3", "more/_2")]
+    for name in [*loaded, "e_kf25.csv/_SUCCESS", "e_kf25.csv/_temporary/_4.csv", "_b_kf24.csv"]:
+        (path := tmp_path / "my files" / name).parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(f"{PROJECTION_HEADER}\n1,,,,El,2030,1\n")
+    summary = projection_files_load(spark, f"{tmp_path}/my files")["dataset", "row_count"]
+    assert_same_rows(summary, [("a", 1), ("_b 5%", 1), (".c", 1), ("_d", 1), ("e", 4)])
+
+
+def test_the_rail_download_is_published_with_its_report_as_sorted_text(spark, tmp_path):
+    def rate(series: str, metric: str, year: int, month: str, pct: float | None) -> tuple:
+        return 1, "punktlighed", series, metric, year, month, pct
+
+    far, actual, target = "fjern_og_regionaltog", "Kundepunktlighed", "Kontraktkrav"
+    rates = [rate(far, actual, 2025, "feb", 81.25), rate(far, actual, 2025, "jan", 79.0)]
+    rates += [rate(far, actual, 2024, "okt", 70.0), rate(far, target, 2025, "jan", 75.0)]
+    rates += [rate(far, target, 2025, "feb", None), rate("s_tog", actual, 2025, "jan", 95.0)]
+    output = OutputFolder(spark, f"{tmp_path}/out")
+    rail_report(spark, write_tables(tmp_path / "in", rail_rates=rates), output.path)
+    (file,) = Path(output.current().table_path("Figur 1")).glob("*.csv")
+    assert file.read_text().splitlines() == [
+        "operator_id;type;aar;maaned;pct;tog_type;aar_md",
+        f"1;{target};2025;jan;75.0;{far};jan 2025",
+        f"1;{actual};2024;okt;70.0;{far};okt 2024",
+        f"1;{actual};2025;jan;79.0;{far};jan 2025",
+        f"1;{actual};2025;feb;81.25;{far};feb 2025",
+    ]
+
+
 def test_a_family_without_members_is_empty(spark, tmp_path):
     assert projection_files_load(spark, str(tmp_path)).isEmpty()
 

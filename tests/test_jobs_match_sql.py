@@ -13,12 +13,14 @@ WITHOUT_SQL = {
     "adoption_curve_fit",
     "charger_site_estimates",
     "charger_workbook_extracts",
+    "delivery_gaps",
     "district_fuel_clusters",
     "electric_registration_forecast",
     "electric_share_quantiles",
     "monthly_report_update",
     "pdf_download_manifest",
     "projection_files_load",
+    "refresh_from_sources",
     "registration_seasonal_factors",
     "workbook_decode",
     "workbook_inbox_merge",

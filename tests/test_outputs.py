@@ -1,5 +1,7 @@
 """Output folders, keyed tables and the shared folder."""
 
+import time
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.parallel import run_together
 from fleetgauge.sources import folders
-from fleetgauge.sources.editions import NothingPublished, OutputFolder
+from fleetgauge.sources.divided import DividedTable
+from fleetgauge.sources.editions import NothingPublished, OutputFolder, Overtaken
 from fleetgauge.sources.keyed import KeyedTable
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
@@ -54,36 +57,96 @@ def test_divided_tables_keep_their_types_and_column_order(spark, output):
     assert output.read("none").isEmpty()
 
 
+@pytest.mark.parametrize("first", [0, 1], ids=["lower first", "higher first"])
+def test_of_two_overlapping_runs_the_second_to_publish_fails(spark, output, first):
+    output.write_bundle({"t": pairs(spark, start=0)})
+    runs = []
+    for number in range(2):
+        runs.append(output.begin())
+        runs[-1].write("t", pairs(spark, run=number))
+    output.publish(runs[first])
+    with pytest.raises(Overtaken):
+        output.publish(runs[1 - first])
+    assert rows_of(output.read("t")) == [("run", first)]
+    assert output.publish(output.begin()).name == output.current().name
+
+
+def test_a_run_that_is_passed_between_its_check_and_its_manifest_fails(output, monkeypatch):
+    slow, quick, seal = output.draft(0, None), output.draft(1, None), OutputFolder.seal
+
+    def stall(folder, edition):
+        if edition is slow:
+            output.publish(quick)
+        return seal(folder, edition)
+
+    monkeypatch.setattr(OutputFolder, "seal", stall)
+    with pytest.raises(Overtaken):
+        output.publish(slow)
+    assert output.current().name == quick.name
+
+
+def test_racing_runs_never_lose_a_change_that_was_reported_as_published(spark, output):
+    def add(number: int) -> int | None:
+        edition = output.begin()
+        earlier = edition.previous.notes["added"] if edition.previous else []
+        edition.notes["added"] = [*earlier, number]
+        time.sleep(number % 8 / 10)
+        try:
+            output.publish(edition)
+        except Overtaken:
+            return None
+        return number
+
+    published = run_together(spark, [partial(add, number) for number in range(24)])
+    assert add(24) == 24
+    assert set(published) - {None} < set(output.current().notes["added"])
+
+
 def test_a_replayed_batch_is_appended_once(spark, output):
     for number in (0, 1, 1):
-        with output.new_edition(number) as edition:
-            edition.write("log", pairs(spark, batch=number))
-            edition.extend("log", output.previous(edition))
+        edition = output.draft(number, next(output.editions(before=number), None))
+        DividedTable("log").append(edition, pairs(spark, batch=number))
+        output.seal(edition)
     assert_same_rows(output.read("log"), [("batch", 0), ("batch", 1)])
 
 
-def test_upserts_write_only_changes_until_a_new_full_copy_is_due(spark, output):
-    table = KeyedTable(output, "t", ["k"], max_pending=2)
-    expected = {}
+def test_a_table_cannot_change_how_it_is_divided(spark, output):
+    with output.new_edition() as edition:
+        DividedTable("t", "k").append(edition, pairs(spark, a=1))
+    with pytest.raises(ValueError, match="other divisions"), output.new_edition() as edition:
+        DividedTable("t", "v").append(edition, pairs(spark, a=1))
+
+
+def test_upserts_write_only_changes_and_compaction_drops_the_outdated_ones(spark, output):
+    table = KeyedTable("t", keys=["k"], max_parts=3)
+    expected, stored_rows = {}, []
     for changes in ({"a": 1, "b": 1}, {"a": 2}, {"a": 3, "c": 3}, {"b": 4}, {"c": 5}):
         with output.new_edition() as edition:
             table.upsert(edition, pairs(spark, **changes))
         expected |= changes
-        assert_same_rows(table.read(), expected.items())
-    assert [edition.number for edition in output.editions() if "t" in edition.tables] == [3, 0]
-    *_, third, _, first = output.editions()
-    assert_same_rows(table.read_before(third), [("a", 2), ("b", 1)])
-    assert table.read_before(first) is None
+        assert_same_rows(table.read(output.current()), expected.items())
+        stored_rows.append(output.read("t").count())
+    assert stored_rows == [2, 3, 5, 4, 5]
+    *_, second, _ = output.editions()
+    assert_same_rows(table.read(second), [("a", 2), ("b", 1)])
 
 
 def test_an_upsert_that_is_not_published_changes_nothing(spark, output):
-    table = KeyedTable(output, "t", ["k"])
+    table = KeyedTable("t", keys=["k"])
     with output.new_edition() as edition:
         table.upsert(edition, pairs(spark, a=1))
     with pytest.raises(KeyboardInterrupt), output.new_edition() as edition:
         table.upsert(edition, pairs(spark, a=2))
         raise KeyboardInterrupt
-    assert rows_of(table.read()) == [("a", 1)]
+    assert rows_of(table.read(output.current())) == [("a", 1)]
+
+
+def test_only_a_working_table_can_be_released(spark, output):
+    table = folders.stored(pairs(spark, a=1), "released")
+    folders.release(table)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("released-*"))
+    with pytest.raises(KeyError):
+        folders.release(output.write_bundle({"t": pairs(spark, a=1)})["t"])
 
 
 def test_work_goes_to_the_folder_that_the_session_names(spark):

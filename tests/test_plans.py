@@ -21,7 +21,12 @@ QUERIES = [
     name for name, job in JOBS.items() if "output_dir" not in inspect.signature(job).parameters
 ]
 
-RUNNING_OTHER_JOBS = {"monthly_report_update", "report_refresh", "national_headlines"}
+RUNNING_OTHER_JOBS = {
+    "monthly_report_update",
+    "national_headlines",
+    "refresh_from_sources",
+    "report_refresh",
+}
 READING_TEXT = {"projection_files_load"}
 PUBLISHING = [name for name in JOBS if name not in {*QUERIES, *RUNNING_OTHER_JOBS, *READING_TEXT}]
 
@@ -173,9 +178,10 @@ def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(spark, small_dir
 
 def test_a_bound_on_a_keyed_tables_division_skips_folders_in_every_edition(spark, tmp_path):
     output, years = OutputFolder(spark, str(tmp_path)), spark.range(3).withColumn("v", F.lit(1))
-    table = KeyedTable(output, "t", ["id"], partition_by=["id"])
+    table = KeyedTable("t", "id", keys=["id"])
     for _ in range(3):
         with output.new_edition() as edition:
             table.upsert(edition, years)
-    scans = starting(steps_of(table.read().where(F.col("id") >= latest(years, "id"))), "FileScan")
+    newest = table.read(edition).where(F.col("id") >= latest(years, "id"))
+    scans = starting(steps_of(newest), "FileScan")
     assert scans and all(re.search(r"PartitionFilters: \[[^]]*id >= ", scan) for scan in scans)

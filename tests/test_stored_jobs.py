@@ -126,7 +126,9 @@ def test_revisions_may_come_in_any_batches_and_twice(spark, tmp_path, output, aw
 def test_only_the_revised_months_are_rewritten(spark, tmp_path, output):
     cube = [cube_row(f"2024M0{month}", 5, distrikt=d) for month in (1, 2, 3) for d in (1, 2)]
     revisions = [cube_row("2024M02", 6), cube_row("2024M03", 5)]
-    input_dir = write_tables(tmp_path / "in", stock_cube=cube, cube_revisions=revisions)
+    input_dir = write_tables(tmp_path / "in", stock_cube=cube)
+    JOBS["cube_revision_merge"](spark, input_dir, output.path)
+    write_file(tmp_path / "in" / "cube_revisions.parquet", "cube_revisions", revisions)
     JOBS["cube_revision_merge"](spark, input_dir, output.path)
     written = Path(output.current().table_path("stock_cube")).glob("tid=*")
     assert [path.name for path in written] == ["tid=2024M02"]

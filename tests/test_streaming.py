@@ -119,7 +119,7 @@ def test_revisions_end_as_their_winning_versions(spark, feed, awkward_dir):
     assert assert_matches_sql(quarantine.drop("reason"), awkward_dir, rejected) > 0
 
 
-def test_a_batch_of_revisions_reads_only_its_own_months_of_the_history(spark, feed, capsys):
+def test_a_batch_of_revisions_reads_only_its_own_months_of_the_history(spark, feed):
     repeated = [cube_row("2024M05", None), cube_row("2024M13", 3)]
     stream = feed("cube_revisions", cubes.start_revision_upsert)
     stream.deliver([cube_row("2024M04", 1), cube_row("2024M05", 2), *repeated])
@@ -130,8 +130,8 @@ def test_a_batch_of_revisions_reads_only_its_own_months_of_the_history(spark, fe
     known = cubes.earlier_versions(first, second.read("arrived"))
     expected = [("2024M05", 2), ("2024M05", None), ("2024M13", 3)]
     assert_same_rows(known.select("tid", "indhold"), expected)
-    known.explain("formatted")
-    assert "EqualTo(tid,2024M05)" in capsys.readouterr().out
+    opened = {Path(file).parent.name for file in known.inputFiles()}
+    assert opened == {"arrived", "division=2024M05", "division=undated"}
 
 
 def test_only_a_newer_month_raises_a_trigger(spark, feed):

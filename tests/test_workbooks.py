@@ -8,7 +8,8 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from fleetgauge.plans.deliveries.inbox import workbook_decode, workbook_inbox_merge
+from fleetgauge.plans.deliveries.inbox import workbook_decode
+from fleetgauge.plans.deliveries.store import workbook_inbox_merge
 from fleetgauge.sources import xlsx
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import UnmergedInput, read_table
