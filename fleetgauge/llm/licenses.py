@@ -1,28 +1,17 @@
-"""Find licences by compiling their templates into automata over words.
+"""Find licences by compiling their templates into automata over words."""
 
-Mandatory wording must match word for word; case of A-Z, punctuation and line breaks mean nothing.
-``<<beginOptional>>...<<endOptional>>`` may be left out. ``<<var;match="a b|c">>`` stands for one
-of the listed wordings, and with any other ``match`` for a few arbitrary words.
-"""
-
-import re
-import string
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import count
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetgauge.llm.license_templates import TEMPLATES, Template
-from fleetgauge.llm.texts import folding_table, whole_text
+from fleetgauge.llm.texts import whole_text
+from fleetgauge.llm.token_automata import TokenAutomaton, split_words
 from fleetgauge.llm.workers import annotate
 
-_TAG = re.compile(r'<<(beginOptional|endOptional|var)((?:;\s*\w+="[^"]*")*)>>')
-_MATCH = re.compile(r';\s*match="([^"]*)"')
-_WORDINGS = re.compile(r"[\w .,'|-]*")
-_WORD_BYTES = folding_table(string.ascii_lowercase + string.digits)
-_ANY_WORD = None
+# A match with this many words of its template's own wording scores a half.
+HALF_SCORE_WORDS = 4
 
 _SCHEMA = (
     "n_words long, "
@@ -30,104 +19,21 @@ _SCHEMA = (
 )
 
 
-def split_words(text: str) -> list[bytes]:
-    return text.encode().translate(_WORD_BYTES).split()
-
-
-class TokenAutomaton:
-    """One template as a nondeterministic automaton without cycles. State 0 is its start."""
-
-    def __init__(self, markup: str, max_replaced_words: int):
-        self.moves: dict[tuple[int, bytes | None], int] = {}
-        self.mandatory: set[bytes] = set()
-        skips, new_states = defaultdict(list), count(1)
-
-        def skip(source: int, target: int | None = None) -> int:
-            skips[source].append(target or next(new_states))
-            return skips[source][-1]
-
-        def read(source: int, words: Sequence[bytes | None]) -> int:
-            for word in words:
-                self.moves[source, word] = next(new_states)
-                source = self.moves[source, word]
-            return source
-
-        def replaceable(source: int, match: str) -> int:
-            end = next(new_states)
-            if _WORDINGS.fullmatch(match):
-                for wording in match.split("|"):
-                    skip(read(skip(source), split_words(wording)), end)
-                return end
-            if re.fullmatch(match, ""):
-                skip(source, end)
-            for _ in range(max_replaced_words):
-                skip(source := read(source, [_ANY_WORD]), end)
-            return end
-
-        state, optional_from = 0, []
-        parts = [*_TAG.split(markup), None, None]
-        for wording, tag, attributes in zip(parts[::3], parts[1::3], parts[2::3], strict=True):
-            state = read(state, words := split_words(wording))
-            if not optional_from:
-                self.mandatory.update(words)
-            if tag == "var":
-                state = replaceable(state, m[1] if (m := _MATCH.search(attributes)) else ".+")
-            elif tag == "beginOptional":
-                optional_from.append(state)
-                state = skip(state)
-            elif tag == "endOptional" and optional_from:
-                state = skip(optional_from.pop(), skip(state))
-            elif tag or optional_from:
-                raise ValueError(f"unbalanced optional region in {markup[:60]!r}")
-        if not self.mandatory:
-            raise ValueError(f"no mandatory wording in {markup[:60]!r}")
-
-        def reach(source: int) -> set[int]:
-            return {source}.union(*map(reach, skips[source]))
-
-        self.accepting = state
-        self.reach = {source: reach(source) for source in (0, *self.moves.values())}
-        self.first_words = {word for source, word in self.moves if source in self.reach[0]}
-
-    def match_at(self, words: Sequence[bytes], start: int) -> tuple[int, int] | None:
-        """The end and the number of literal words of the match from ``start`` with most of them."""
-        active, best = dict.fromkeys(self.reach[0], 0), None
-        for at in range(start, len(words)):
-            following = {}
-            for state, literals in active.items():
-                for word, gain in ((words[at], 1), (_ANY_WORD, 0)):
-                    for target in self.reach.get(self.moves.get((state, word)), ()):
-                        following[target] = max(following.get(target, 0), literals + gain)
-            if not (active := following):
-                break
-            if active.get(self.accepting, 0) > (best[1] if best else 0):
-                best = at + 1, active[self.accepting]
-        return best
-
-    def search(self, words: Sequence[bytes]) -> Iterator[tuple[int, int, float]]:
-        """Start, end and literal share of each match that does not lie inside an earlier one."""
-        covered, anywhere = 0, _ANY_WORD in self.first_words
-        for start in [at for at, word in enumerate(words) if anywhere or word in self.first_words]:
-            if (match := self.match_at(words, start)) and match[0] > covered:
-                covered, literals = match
-                yield start, covered, literals / (covered - start)
-
-
 class LicenseMatcher:
     """Runs, on each text, the automata whose mandatory words all occur in it."""
 
-    def __init__(self, templates: Sequence[Template], max_replaced_words: int):
-        self.automata = [(t, TokenAutomaton(t.markup, max_replaced_words)) for t in templates]
+    def __init__(self, templates: Sequence[Template]):
+        self.automata = [(t, TokenAutomaton(t.markup)) for t in templates]
         self.vocabulary = set().union(*(automaton.mandatory for _, automaton in self.automata))
 
     def scan(self, text: str) -> tuple[int, list[tuple]]:
         words = split_words(text)
         present = self.vocabulary.intersection(words)
         found = [
-            (template.label, template.form, *match)
+            (template.label, template.form, start, end, literals / (literals + HALF_SCORE_WORDS))
             for template, automaton in self.automata
             if automaton.mandatory <= present
-            for match in automaton.search(words)
+            for start, end, literals in automaton.search(words)
         ]
         return len(words), sorted(found, key=lambda match: match[2:4])
 
@@ -137,19 +43,17 @@ class LicenseMatcher:
 
 
 def scan_licenses(
-    docs: DataFrame,
-    templates: Sequence[Template] = TEMPLATES,
-    text_col: str = "text",
-    max_replaced_words: int = 24,
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, text_col: str = "text"
 ) -> DataFrame:
     """Add ``n_words`` and ``licenses``: each match's label, form, start, end and score.
 
-    Positions count words from 0, the end exclusive. The score is the share of the match that is
-    the template's own wording rather than a replaced name. Matches are ordered by position, ties
-    as the templates are listed, and they may overlap. A text of any length is searched whole; a
-    null or empty one has no words and no matches. Repeated rows repeat and an empty table stays
-    empty. Other columns pass through, nulls included, except that ones named like the results are
+    Positions count words from 0, the end exclusive. The score rises towards 1 with the number of
+    words that the template itself spells out, so a whole licence outscores a mention of it. See
+    :mod:`~fleetgauge.llm.token_automata` for the markup. Matches are ordered by position, ties as
+    the templates are listed, and they may overlap. A text of any length is searched whole; a null
+    or empty one has no words and no matches. Repeated rows repeat and an empty table stays empty.
+    Other columns pass through, nulls included, except that ones named like the results are
     replaced.
     """
-    matcher = LicenseMatcher(templates, max_replaced_words)
+    matcher = LicenseMatcher(templates)
     return annotate(docs, whole_text(text_col), matcher.scan_batch, _SCHEMA)

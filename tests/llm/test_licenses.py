@@ -1,8 +1,12 @@
+import random
+import re
+
 import pytest
 
 from fleetgauge.llm import queries
 from fleetgauge.llm.license_templates import TEMPLATES
-from fleetgauge.llm.licenses import LicenseMatcher, TokenAutomaton, split_words
+from fleetgauge.llm.licenses import LicenseMatcher
+from fleetgauge.llm.token_automata import TokenAutomaton, split_words
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, plain_words, prose
 
 PHRASES = {
@@ -20,43 +24,126 @@ BSD = """Copyright (c) 2031, Example Widgets Ltd. All rights reserved.
  *    conditions and the following disclaimer in the documentation and/or other materials provided
  *    with the distribution.
  {third}
- * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY"""
+ * THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+ * IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
+ * FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
+ * CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+ * DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE,
+ * DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,
+ * WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY
+ * WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this
+ software and associated documentation files (the "Software"), to deal in the Software without
+ restriction, including without limitation the rights to use, copy, modify, merge, publish,
+ distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the
+ Software is furnished to do so, subject to the following conditions:
+ The above copyright notice and this permission notice shall be included in all copies or
+ substantial portions of the Software. {}
+ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+ NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+ NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
+ DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+ OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
 THIRD_CLAUSE = """3. Neither the name of Example Widgets nor the names of its contributors may be
  used to endorse or promote products derived from this software without specific prior written
  permission."""
-MATCHER = LicenseMatcher(TEMPLATES, max_replaced_words=24)
+MATCHER = LicenseMatcher(TEMPLATES)
+# Each pattern of a region, and the same as a regular expression over words that end in a space.
+REGIONS = {
+    ".+": r"(\w+ )+",
+    ".*": r"(\w+ )*",
+    "a|b c|": "(a |b c |)",
+    "[0-9]{2}": r"\d\d ",
+    "(a|b) (c .+)?": r"[ab] (c (\w+ )+)?",
+}
 
 
 def search(markup, text):
-    return list(TokenAutomaton(markup, max_replaced_words=3).search(split_words(text)))
+    return list(TokenAutomaton(markup).search(split_words(text)))
 
 
 def test_optional_regions_nest_and_match_whole_or_not_at_all():
     markup = "a <<beginOptional>>b <<beginOptional>>c d<<endOptional>><<endOptional>> e"
-    assert search(markup, "A, e! a b e; a b c d e") == [(0, 2, 1), (2, 5, 1), (5, 10, 1)]
+    assert search(markup, "A, e! a b e; a b c d e") == [(0, 2, 2), (2, 5, 3), (5, 10, 5)]
     assert search(markup, "a c d e a b c e a b") == []
 
 
-def test_replaceable_regions_take_listed_wordings_or_a_few_words():
+def test_replaceable_regions_take_what_their_pattern_allows():
     listed = 'a <<var;name="n";match="b c|b d|">> e'
-    assert search(listed, "a b d e a e a b e") == [(0, 4, 1), (4, 6, 1)]
+    assert search(listed, "a b d e a e a b e") == [(0, 4, 4), (4, 6, 2)]
     free = 'a <<var;name="n";original="<year>";match=".+">> e'
-    assert search(free, "a x y e") == [(0, 4, 0.5)]
-    assert search(free, "a e") == search(free, "a w x y z e") == []
-    assert search('a <<var;name="n";match=".*">> e', "a e") == [(0, 2, 1)]
+    assert search(free, "a x y e") == [(0, 4, 2)]
+    assert search(free, "a e") == []
+    assert search('a <<var;name="n";match=".*">> e', "a e") == [(0, 2, 2)]
+    modal, year = 'you <<var;match="(?:may|can)">> copy', 'in <<var;match="[0-9]{4}">> by'
+    assert search(modal, "you must never ever copy, you CAN copy") == [(5, 8, 3)]
+    assert search(year, "in no year by, in 203 by, in 2031 by") == [(7, 10, 2)]
+
+
+def test_a_region_of_any_length_is_matched_in_linear_time():
+    free = 'a <<var;match=".+">> e'
+    assert search(free, "a " * 100_000) == []
+    assert search(free, f"a {'x ' * 100_000} e") == [(0, 100_002, 2)]
+
+
+def random_template(chance, depth=2):
+    """Markup, and a regular expression that says the same."""
+    pieces = []
+    for kind in chance.choices(["word", "region", "optional"][: 2 + bool(depth)], k=2):
+        if kind == "word":
+            pieces.append((f"{(word := chance.choice('abc'))} ", f"{word} "))
+        elif kind == "region":
+            pattern = chance.choice(list(REGIONS))
+            pieces.append((f'<<var;match="{pattern}">>', REGIONS[pattern]))
+        else:
+            markup, plain = random_template(chance, depth - 1)
+            pieces.append((f"<<beginOptional>>{markup}<<endOptional>>", f"({plain})?"))
+    pieces.insert(chance.randint(0, 2), ("b ", "b "))
+    return map("".join, zip(*pieces, strict=True))
+
+
+def test_random_templates_match_where_trying_every_span_does():
+    chance, matched = random.Random(1), 0
+    for _ in range(1500):
+        markup, plain = random_template(chance)
+        words = chance.choices(["a", "b", "b", "c", "12", "123"], k=chance.randint(0, 10))
+        spans = {
+            (start, end)
+            for end in range(len(words) + 1)
+            for start in range(end)
+            if re.fullmatch(plain, " ".join([*words[start:end], ""]))
+        }
+        automaton, encoded = TokenAutomaton(markup), [word.encode() for word in words]
+        best = {match[:2] for match in automaton._ends(encoded)}
+        assert best <= spans and {end for _, end in best} == {end for _, end in spans}
+        found = {match[:2] for match in automaton.search(encoded)}
+        assert found <= best and bool(found) == bool(spans)
+        matched += bool(spans)
+    assert matched > 300
 
 
 def test_overlapping_matches_all_count_but_nested_ones_do_not():
-    assert search("a a", "a a a") == [(0, 2, 1), (1, 3, 1)]
-    assert search("<<beginOptional>>a<<endOptional>> b", "a b") == [(0, 2, 1)]
+    assert search("a a", "a a a") == [(0, 2, 2), (1, 3, 2)]
+    assert search("<<beginOptional>>a<<endOptional>> b", "a b") == [(0, 2, 2)]
 
 
 @pytest.mark.parametrize(
-    "markup", ["a <<beginOptional>>b", "a<<endOptional>>", "<<beginOptional>>a<<endOptional>>"]
+    "markup",
+    [
+        "a <<beginOptional>>b",
+        "a<<endOptional>>",
+        "<<beginOptional>>a<<endOptional>>",
+        *(f'a <<var;match="{m}">>' for m in (".{0,20}", "[a-z ]+", r"\(c\)", "[^0-9]", "(a b)+")),
+    ],
 )
 def test_unusable_markup_is_refused(markup):
     with pytest.raises(ValueError):
-        TokenAutomaton(markup, 3)
+        TokenAutomaton(markup)
+
+
+def test_a_whole_licence_scores_higher_than_any_mention():
+    scores = {form: score for _, form, _, _, score in MATCHER.scan(f"{BSD} CC BY-NC {MIT}")[1]}
+    assert scores["phrase"] <= scores["notice"] < 0.9 < scores["text"] < 1
 
 
 @pytest.mark.parametrize(
@@ -65,6 +152,14 @@ def test_unusable_markup_is_refused(markup):
         (BSD.format(third=""), {"bsd-2", "all-rights-reserved"}),
         (BSD.format(third=THIRD_CLAUSE), {"bsd-3", "all-rights-reserved"}),
         (BSD.format(third="").replace("permitted", "not permitted"), {"all-rights-reserved"}),
+        (
+            BSD.format(third=THIRD_CLAUSE).replace("Example Widgets", prose(1, 200)),
+            {"bsd-3", "all-rights-reserved"},
+        ),
+        (MIT.format(""), {"mit"}),
+        (MIT.format("The Software shall not be used for any commercial purpose."), set()),
+        (MIT.partition("{}")[0], set()),
+        ("This is free and unencumbered software released into the public domain.", set()),
         ("This work is licensed under the GNU General Public License, version 3.", {"gpl-3"}),
         ("Distributed under the terms of the GNU Lesser General Public Licence v2.1", {"lgpl-2.1"}),
         ("Licensed under CC BY-NC 4.0.", {"cc-by-nc"}),
@@ -94,4 +189,5 @@ def test_query_finds_every_place_of_every_phrase(spark, tmp_path):
         ]
         starts, labels = [at for at, _ in places], ",".join(sorted({name for _, name in places}))
         first, last = min(starts, default=None), max(starts, default=None)
-        assert row[1:] == (len(words), len(places), first, last, labels, labels, bool(places))
+        assert row[1:-1] == (len(words), len(places), first, last, labels, labels)
+        assert 0.4 < row.score < 0.6 if places else row.score == 0
