@@ -9,6 +9,7 @@ import string
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -16,18 +17,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.tables import lookup
-from fleetgauge.llm.texts import folding_table, whole_text
+from fleetgauge.llm.texts import UNDETERMINED, folding_table, whole_text
 from fleetgauge.llm.workers import annotate
 from fleetgauge.sources.folders import stored
 
-UNDETERMINED = "und"
 # Texts are parsed as blocks of this many bytes, all blocks of a batch in step. Phrases run on from
 # one block into the next, so the size changes the cost and not the result.
 BLOCK_BYTES = 512
+# One drawn text in this many is kept out of the automaton, to measure what its language costs.
+CALIBRATION_EVERY = 5
+# Texts of more bytes make large automata, so they are drawn only where shorter ones are lacking.
+LONG_TEXT_BYTES = 16_384
 
 _LETTER = r"\p{L}"
 _LETTERS_ONLY = folding_table(string.ascii_lowercase)
-_PADDING, _FOREIGN = 0, 1
+_RUN_UP_BYTES = 96
+# One rare word may take this many phrases, and should not make a short text unfamiliar.
+_SPARE_PHRASES = 3
+# Bits per byte of own text and of noise for a language with too few texts to measure them.
+_UNCALIBRATED = 6.0, 10.0
+_SCHEMA = "lang_pred string, score double, bits_per_byte double, familiarity double"
 
 
 def normalize(text: str) -> bytes:
@@ -62,74 +71,104 @@ def suffix_automaton(sample: bytes) -> list[dict[int, int]]:
 
 
 class PhraseParser:
-    """A suffix automaton as one table in which a byte without a move begins the next phrase.
+    """A suffix automaton in which a byte without a move begins the next phrase.
 
-    After the automaton's own rows comes one row per symbol, for a phrase that has just begun with
-    it. Phrases are counted by how often a block lands in those rows.
+    The moves are stored sparsely. A state has a bit for each symbol that it can read, 64 to a cell,
+    and a symbol's rank among those bits leads to its target. That takes about 30 bytes per byte of
+    sample.
     """
 
     def __init__(self, sample: bytes):
-        symbols = {0: _PADDING} | {byte: 2 + at for at, byte in enumerate(sorted(set(sample)))}
-        self.symbols = bytes(symbols.get(byte, _FOREIGN) for byte in range(256))
-        moves, width = suffix_automaton(sample.translate(self.symbols)), len(symbols) + 1
-        begun = len(moves) + np.arange(width, dtype=np.int32)
-        begun[_PADDING] = 0
-        table = np.tile(begun, (len(moves) + width, 1))
-        for row, targets in zip(table, moves):
-            for symbol, target in targets.items():
-                row[symbol] = target
-        for symbol, target in moves[0].items():
-            table[begun[symbol]] = table[target]
-        self.table = (table * width).ravel()
-        self.first_begun, self.start = len(moves) * width, int(begun[_FOREIGN]) * width
+        alphabet = bytes(sorted(set(sample)))
+        self.symbols = bytes(alphabet.find(byte) + 1 for byte in range(256))
+        # The last state has no moves. A text starts there, and so does what follows a foreign byte.
+        moves = [*suffix_automaton(sample.translate(self.symbols)), {}]
+        cells = len(alphabet) // 64 + 1
+        self.start = (len(moves) - 1) * cells
+        read = np.fromiter(chain.from_iterable(moves), np.int64)
+        bits = np.repeat(np.arange(len(moves)) * cells * 64, list(map(len, moves))) + read
+        targets = np.fromiter(chain.from_iterable(map(dict.values, moves)), np.int32)
+        self.targets = np.append(targets[np.argsort(bits)] * cells, np.int32(0))
+        self.masks = np.zeros(len(moves) * cells, np.uint64)
+        np.add.at(self.masks, bits >> 6, np.uint64(1) << (bits & 63).astype(np.uint64))
+        self.stops = np.cumsum(np.bitwise_count(self.masks), dtype=np.int32)
+        self.restarts = np.full(256, self.start, np.int32)
+        self.restarts[list(moves[0])] = [target * cells for target in moves[0].values()]
         # Naming a phrase takes a place in the sample or, failing that, a literal byte.
         self.bits_per_phrase = math.log2(len(sample) + 256)
 
-    def count_phrases(self, interleaved: bytes, continued: Sequence[int]) -> list[int]:
+    def _advance(self, states: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each block's last state and the phrases that it begins, reading a row at a time."""
+        moved = np.zeros(len(states), np.int16)
+        for symbols in rows:
+            cells = states + (symbols >> 6).astype(np.intp)
+            from_symbol = self.masks.take(cells) >> (symbols & 63)
+            can_move = (from_symbol & 1).astype(bool)
+            targets = self.targets.take(self.stops.take(cells) - np.bitwise_count(from_symbol))
+            states = np.where(can_move, targets, self.restarts.take(symbols))
+            moved += can_move
+        return states, len(rows) - moved
+
+    def count_phrases(self, interleaved: bytes, continued: np.ndarray) -> list[int]:
         """Phrases begun per block, given the first byte of every block, then the second, and so on.
 
-        Each block is first parsed as if a text began with it. The ``continued`` ones are then
-        parsed from where the block before them ended, but only until the two parses meet.
+        A ``continued`` block starts in a state guessed from the end of the block before it. Where
+        the guess was wrong, the block is parsed again, but only until the two parses meet.
         """
-        steps, table = memoryview(interleaved.translate(self.symbols)), memoryview(self.table)
-        phrases, ends = self._parse_apart(steps)
-        for block in continued:
-            assumed, actual = self.start, ends[block - 1]
-            for symbol in steps[block :: len(ends)]:
-                assumed, actual = table[assumed + symbol], table[actual + symbol]
+        steps = interleaved.translate(self.symbols)
+        rows = np.frombuffer(steps, np.uint8).reshape(BLOCK_BYTES, -1)
+        guesses = np.full(rows.shape[1], self.start, np.int32)
+        guesses[continued] = self._advance(guesses, rows[-_RUN_UP_BYTES:])[0][continued - 1]
+        ends, phrases = (array.tolist() for array in self._advance(guesses, rows))
+        masks, stops, targets = map(memoryview, (self.masks, self.stops, self.targets))
+        restarts = self.restarts.tolist()
+
+        def step(state: int, symbol: int) -> tuple[int, int]:
+            cell = state + (symbol >> 6)
+            if (from_symbol := masks[cell] >> (symbol & 63)) & 1:
+                return targets[stops[cell] - from_symbol.bit_count()], 0
+            return restarts[symbol], 1
+
+        for block, assumed in zip(continued.tolist(), guesses[continued].tolist(), strict=True):
+            actual = ends[block - 1]
+            for at in range(block, len(steps), len(ends)):
                 if assumed == actual:
                     break
-                phrases[block] += (actual >= self.first_begun) - (assumed >= self.first_begun)
+                assumed, counted = step(assumed, steps[at])
+                actual, due = step(actual, steps[at])
+                phrases[block] += due - counted
             else:
                 ends[block] = actual
         return phrases
 
-    def _parse_apart(self, steps: memoryview) -> tuple[list[int], list[int]]:
-        """The number of phrases and the last state of every block, parsed by itself."""
-        states = np.full(len(steps) // BLOCK_BYTES, self.start, np.int32)
-        phrases = np.zeros(len(states), np.int16)
-        for symbols in np.frombuffer(steps, np.uint8).reshape(BLOCK_BYTES, -1):
-            states = self.table.take(states + symbols)
-            phrases += states >= self.first_begun
-        return phrases.tolist(), states.tolist()
+
+def _code_lengths(parsers: Sequence[PhraseParser], texts: Sequence[bytes]) -> np.ndarray:
+    lengths = np.array([len(text) for text in texts])
+    padding = -lengths % BLOCK_BYTES
+    padded = b"".join(text + bytes(n) for text, n in zip(texts, padding.tolist(), strict=True))
+    interleaved = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.tobytes()
+    owner = np.repeat(np.arange(len(texts)), (lengths + padding) // BLOCK_BYTES)
+    continued = np.flatnonzero(owner[1:] == owner[:-1]) + 1
+    per_block = (parser.count_phrases(interleaved, continued) for parser in parsers)
+    # No sample has a zero byte, so each byte of padding has been counted as one phrase.
+    phrases = np.column_stack([np.bincount(owner, counts) - padding for counts in per_block])
+    return phrases * [parser.bits_per_phrase for parser in parsers]
 
 
 class LanguageModel:
-    """The normalised sample of each language. Every worker builds its own automata from them."""
+    """Each language's normalised sample, and further texts ``held_back`` to calibrate it with.
+
+    Every worker builds its own automata from the samples.
+    """
 
-    def __init__(self, samples: Mapping[str, bytes]):
-        self.samples = dict(sorted(samples.items()))
+    def __init__(
+        self, samples: Mapping[str, bytes], held_back: Mapping[str, Sequence[bytes]] | None = None
+    ):
+        self.samples, self.held_back = dict(sorted(samples.items())), dict(held_back or {})
 
-    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
+    def code_lengths(self, texts: Sequence[bytes]) -> np.ndarray:
         """The bits that each normalised text (row) needs as phrases of each language (column)."""
-        blocks = np.array([-(-len(text) // BLOCK_BYTES) for text in texts])
-        padded = b"".join(text.ljust(n * BLOCK_BYTES, b"\0") for text, n in zip(texts, blocks))
-        interleaved = np.frombuffer(padded, np.uint8).reshape(-1, BLOCK_BYTES).T.tobytes()
-        owner = np.repeat(np.arange(len(texts)), blocks)
-        continued = (np.flatnonzero(owner[1:] == owner[:-1]) + 1).tolist()
-        per_block = (parser.count_phrases(interleaved, continued) for parser in self._parsers)
-        phrases = np.column_stack([np.bincount(owner, counts) for counts in per_block])
-        return phrases * [parser.bits_per_phrase for parser in self._parsers]
+        return _code_lengths(self._parsers, texts)
 
     def predict_batch(self, texts: pa.Array) -> list[np.ndarray]:
         lettered = {
@@ -137,87 +176,114 @@ class LanguageModel:
             for row, text in enumerate(texts.to_pylist())
             if any(map(str.isalpha, text))
         }
-        language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-        entropy = np.full(len(texts), None)
+        language, entropy = np.full(len(texts), UNDETERMINED, object), np.full(len(texts), None)
+        score, familiarity = np.zeros((2, len(texts)))
         if lettered and self.samples:
             rows, bits = list(lettered), self.code_lengths(list(lettered.values()))
+            lengths = np.array([len(text) for text in lettered.values()])
             fewest, winner = bits.min(axis=1), bits.argmin(axis=1)
             language[rows] = np.array(list(self.samples), object)[winner]
-            score[rows] = 1 / np.exp2(fewest[:, None] - bits).sum(axis=1)
             # The end of a text cuts its last phrase short, which says nothing about the language.
-            last_phrase = np.array([parser.bits_per_phrase for parser in self._parsers])[winner]
-            entropy[rows] = (fewest - last_phrase) / [len(text) for text in lettered.values()]
-        return [language, score, entropy]
+            phrase = np.array([parser.bits_per_phrase for parser in self._parsers])[winner]
+            entropy[rows] = rate = (fewest - phrase) / lengths
+            own, noise = self._scales[winner].T
+            at_best = rate - _SPARE_PHRASES * phrase / lengths
+            familiarity[rows] = np.clip((noise - at_best) / (noise - own), 0, 1)
+            score[rows] = familiarity[rows] / np.exp2(fewest[:, None] - bits).sum(axis=1)
+        return [language, score, entropy, familiarity]
 
     @cached_property
     def _parsers(self) -> list[PhraseParser]:
         return [PhraseParser(sample) for sample in self.samples.values()]
 
+    @cached_property
+    def _scales(self) -> np.ndarray:
+        """Per language, the bits per byte of its held-back texts, and of their bytes shuffled."""
+        scales = np.tile(_UNCALIBRATED, (len(self.samples), 1))
+        for scale, language, parser in zip(scales, self.samples, self._parsers, strict=True):
+            if text := b"".join(self.held_back.get(language, ())):
+                shuffled = np.random.default_rng(0).permutation(np.frombuffer(text, np.uint8))
+                own, noise = _code_lengths([parser], [text, shuffled.tobytes()])[:, 0] / len(text)
+                if noise - own > parser.bits_per_phrase / math.sqrt(len(text)):
+                    scale[:] = own, noise
+        return scales
+
 
 def fit_languages(
     labelled: DataFrame,
     text_col: str = "text",
     lang_col: str = "lang",
-    sample_rows: int = 256,
-    passage_chars: int = 256,
-    max_languages: int = 256,
+    rows_per_language: int = 80,
+    max_rows: int = 2400,
 ) -> LanguageModel:
-    """Learn from at most ``sample_rows`` passages of ``passage_chars`` characters per language.
+    """Learn from at most ``rows_per_language`` whole texts of each, and ``max_rows`` in all.
 
-    A text's hash decides whether it is drawn and where its passage lies, so copies and repeated
-    rows count once and row order means nothing. Rows without a language or a letter are left
-    out; with none left, the model knows no language. An automaton takes about 20 MB per worker at
-    the default sizes, and more than ``max_languages`` labels raise a ``ValueError``.
+    Many languages share ``max_rows`` equally, and more languages than that raise a ``ValueError``.
+    A text's hash decides whether it is drawn, so copies and repeated rows count once and row order
+    means nothing. Rows without a language or a letter are left out; with none left, the model knows
+    no language. Other columns are ignored.
     """
     texts = labelled.select(F.col(lang_col).cast("string"), whole_text(text_col))
     texts = texts.toDF("lang", "text").where(F.col("lang").isNotNull())
     texts = texts.where(F.col("text").rlike(_LETTER)).withColumn("draw", F.xxhash64("text"))
     sizes = texts.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts"))
     sizes = stored(sizes, "language-sizes")
-    if sizes.count() > max_languages:
-        raise ValueError(f"{lang_col} has more than {max_languages} different values")
+    if not (rows := min(rows_per_language, max_rows // max(1, sizes.count()))):
+        raise ValueError(f"{lang_col} has more than {max_rows} values, so raise max_rows")
 
     # About twice as many texts as needed pass the draw, so the window below sees few rows.
-    drawn = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * sample_rows + 32
-    start = F.pmod("draw", F.greatest(F.length("text") - passage_chars + 1, F.lit(1))) + 1
-    by_draw = Window.partitionBy("lang").orderBy("draw", "text")
-    passages = (
+    drawn = (F.col("draw") / 2.0**64 + 0.5) * F.col("texts") <= 2 * rows + 32
+    overlength = F.greatest(F.octet_length("text"), F.lit(LONG_TEXT_BYTES))
+    by_draw = Window.partitionBy("lang").orderBy(overlength, "draw", "text")
+    chosen = (
         lookup(texts, sizes, ["lang"], "draw", "inner")
         .where(drawn)
-        .select("lang", "draw", F.substring("text", start.cast("int"), passage_chars).alias("text"))
+        .select("lang", "draw", "text")
         .distinct()
         .withColumn("place", F.row_number().over(by_draw))
-        .where(F.col("place") <= sample_rows)
+        .where(F.col("place") <= rows)
     )
-    samples = defaultdict(list)
-    for lang, _, passage in sorted(passages.select("lang", "place", "text").collect()):
-        samples[lang].append(passage)
-    return LanguageModel({lang: normalize(" ".join(parts)) for lang, parts in samples.items()})
+    learned, held_back = defaultdict(list), defaultdict(list)
+    for lang, place, text in sorted(chosen.select("lang", "place", "text").collect()):
+        (learned if place % CALIBRATION_EVERY else held_back)[lang].append(normalize(text))
+    samples = {lang: b"".join(parts).replace(b"  ", b" ") for lang, parts in learned.items()}
+    return LanguageModel(samples, held_back)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred``, ``score`` and ``bits_per_byte``, from the whole text and nothing else.
-
-    The language whose phrases take the fewest bits wins, the first by name on a tie. ``score`` is
-    its probability among the model's languages and ``bits_per_byte`` its cross entropy. A text
-    that is null or has no letter gets ``und``, 0 and null, as does every text if the model knows
-    no language. Repeated rows repeat and an empty table stays empty. Other columns pass through,
-    nulls included, except that ones named like the results are replaced.
+    """Add ``lang_pred``, ``score``, ``bits_per_byte`` and ``familiarity``, from the whole text.
+
+    The language whose phrases take the fewest bits wins, the first by name on a tie, and
+    ``bits_per_byte`` is that cross entropy. ``familiarity`` is 1 if it is as low as for the
+    language's own texts, and 0 if it is as high as for their letters shuffled. ``score`` is that
+    times the winner's probability among the model's languages. A text that is null or has no letter
+    gets ``und``, 0, null and 0, as does every text if the model knows no language. Repeated rows
+    repeat and an empty table stays empty. Other columns pass through, nulls included, except that
+    ones named like the results are replaced.
     """
-    schema = "lang_pred string, score double, bits_per_byte double"
-    return annotate(docs, whole_text(text_col), model.predict_batch, schema)
+    return annotate(docs, whole_text(text_col), model.predict_batch, _SCHEMA)
 
 
 def drop_unidentified(
-    docs: DataFrame, model: LanguageModel, text_col: str = "text", max_bits_per_byte: float = 8
+    docs: DataFrame,
+    model: LanguageModel,
+    text_col: str = "text",
+    lang_col: str = "lang",
+    min_familiarity: float = 0.5,
 ) -> DataFrame:
-    """The rows, unchanged, whose text has a letter and fits one of the model's languages.
+    """The rows in one of the model's languages, with the prediction wherever ``lang_col`` is null.
 
-    By default a text fits if its phrases take no more room than its bytes. One that fits several
-    languages equally well stays. A model without languages rejects only texts without a letter.
+    By default a text stays if it is nearer to its language than to noise, even if several languages
+    tie. Null, empty and other texts without a letter go, and a model without languages rejects only
+    those. Repeated rows stay or go together, and an empty table stays empty. All columns pass
+    through, whatever their names, and ``lang_col`` is added if there is none.
     """
+    if lang_col not in docs.columns:
+        docs = docs.withColumn(lang_col, F.lit(None).cast("string"))
     if not model.samples:
         return docs.where(whole_text(text_col).rlike(_LETTER))
     packed = docs.select(F.struct("*").alias("document"), whole_text(text_col).alias("text"))
-    fits = F.col("bits_per_byte") <= max_bits_per_byte
-    return identify_languages(packed, model).where(fits).select("document.*")
+    kept = identify_languages(packed, model).where(F.col("familiarity") >= min_familiarity)
+    document = F.col("document")
+    filled = document.withField(lang_col, F.coalesce(document[lang_col], "lang_pred"))
+    return kept.select(filled.alias("document")).select("document.*")

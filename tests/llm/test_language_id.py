@@ -1,4 +1,5 @@
 import math
+import random
 import zlib
 
 import pytest
@@ -19,6 +20,8 @@ from tests.llm.corpus import documents, in_order, prose
 
 # The syllables of made-up languages; the first two use the same letters.
 SYLLABLES = {"aa": "ta re mi ko", "bb": "at er im ok", "cc": "да не то ли"}
+# A sample with more symbols than one cell of a state has bits for.
+WIDE = bytes(random.Random(1).choices(range(1, 200), k=3000))
 
 
 def labelled(spark, rows):
@@ -44,7 +47,9 @@ def test_the_automaton_finds_the_longest_matches(sample, text, n):
     assert bits == pytest.approx(expected)
 
 
-@pytest.mark.parametrize("sample", [b"aaaaaaa", b"a" * 1500, normalize(prose(1, 900))], ids=len)
+@pytest.mark.parametrize(
+    "sample", [b"aaaaaaa", b"a" * 1500, normalize(prose(1, 900)), WIDE], ids=len
+)
 def test_phrases_run_on_across_blocks_but_not_across_texts(sample):
     runs = [b"a" * n for n in (BLOCK_BYTES, BLOCK_BYTES + 1, 1, 9 * BLOCK_BYTES - 1)]
     texts = [*runs, sample, sample[3:] * 3, normalize(prose(2, 2000))]
@@ -57,17 +62,20 @@ def test_unequal_samples_and_the_whole_text_decide(spark):
     sizes = {"aa": 400, "bb": 6, "cc": 20}
     rows = [(prose(n, 60, SYLLABLES[lang]), lang) for lang in sizes for n in range(sizes[lang])]
     rows += [("a", "tiny"), (None, "void"), ("123", "void"), ("unlabelled", None)]
-    model = fit_languages(labelled(spark, rows), sample_rows=50, passage_chars=100)
+    model = fit_languages(labelled(spark, rows), rows_per_language=50)
     assert list(model.samples) == ["aa", "bb", "cc", "tiny"]
-    assert 4000 < len(model.samples["aa"]) <= 50 * 101 + 1
-    again = fit_languages(labelled(spark, rows[::-1] * 2), sample_rows=50, passage_chars=100)
+    whole = [text for text, lang in rows if lang == "aa" and normalize(text) in model.samples["aa"]]
+    assert (len(whole), len(model.held_back["aa"])) == (40, 10)
+    assert len(model.samples["aa"]) == len(normalize(" ".join(whole)))
+    again = fit_languages(labelled(spark, rows[::-1] * 2), rows_per_language=50)
     assert again.samples == model.samples
 
     texts = [prose(-1, 12, syllables).upper() for syllables in SYLLABLES.values()]
     texts.append(f"{prose(-2, 20_000, SYLLABLES['aa'])} {prose(-3, 80_000, SYLLABLES['bb'])}")
     rows = in_order(identify_languages(documents(spark, texts), model))
     assert [row.lang_pred for row in rows] == ["aa", "bb", "cc", "bb"]
-    assert all(0.9 < row.score <= 1 for row in rows)
+    *pure, four_fifths = rows
+    assert all(0.9 < row.score <= 1 for row in pure) and 0.7 < four_fifths.score < 0.9
 
 
 def test_ties_and_texts_without_letters(spark):
@@ -81,14 +89,14 @@ def test_texts_that_fit_no_language_are_dropped_but_short_and_mixed_ones_stay(sp
     fitting = ["Ta.", "A", prose(2, 50, SYLLABLES["aa"]) + prose(2, 50, SYLLABLES["bb"])]
     unfit = [prose(3, 50, SYLLABLES["cc"]), prose(3, 50, "x q z v w j"), "12 !", "", None]
     kept = drop_unidentified(documents(spark, fitting + unfit), model)
-    assert in_order(kept) == list(enumerate(fitting))
+    assert in_order(kept.drop("lang")) == list(enumerate(fitting))
 
 
 def test_without_labels_nothing_is_determined_and_with_too_many_fitting_stops(spark):
     model = fit_languages(labelled(spark, [("words", None)]))
-    assert identify_languages(documents(spark, ["words"]), model).first()[2:] == ("und", 0.0, None)
+    assert identify_languages(documents(spark, ["words"]), model).first()[2:] == ("und", 0, None, 0)
     with pytest.raises(ValueError, match="more than 1"):
-        fit_languages(labelled(spark, [("a", "aa"), ("b", "bb")]), max_languages=1)
+        fit_languages(labelled(spark, [("a", "aa"), ("b", "bb")]), max_rows=1)
 
 
 def test_query_is_accurate_on_held_out_documents_without_seeing_their_labels(
@@ -103,3 +111,47 @@ def test_query_is_accurate_on_held_out_documents_without_seeing_their_labels(
     hidden = F.when(queries.held_out(4), "hidden").otherwise(F.col("lang"))
     docs.withColumn("lang", hidden).write.parquet(f"{tmp_path}/documents.parquet")
     assert in_order(queries.document_languages(spark, str(tmp_path))) == rows
+
+
+def test_the_query_equals_a_plain_greedy_parse(spark, small_dir):
+    docs = queries.read_input(spark, small_dir, "documents")
+    samples = fit_languages(docs.where(~queries.held_out(4))).samples
+    rows = in_order(queries.document_languages(spark, small_dir))
+    for doc, row in zip(in_order(docs), rows, strict=True):
+        if row.held_out:
+            text, costs = normalize(doc.text), []
+            for lang, sample in samples.items():
+                phrases, bits = plain_phrases(text, sample), math.log2(len(sample) + 256)
+                costs.append((phrases * bits, lang, (phrases - 1) * bits / len(text)))
+            assert (row.lang_pred, pytest.approx(row.bits_per_byte)) == min(costs)[1:]
+
+
+def test_unlearned_latin_text_goes_while_clean_documents_stay_and_get_a_language(spark, medium_dir):
+    docs = queries.read_input(spark, medium_dir, "documents")
+    model, unseen = fit_languages(docs.where(~queries.held_out(4))), docs.where(queries.held_out(4))
+    # Made-up Finnish and Indonesian sentences, C code and random hexadecimal digits.
+    foreign = [
+        "Huomenna sataa lunta koko maassa, ja junat kulkevat myöhässä iltapäivään asti. " * 3,
+        "Besok pagi kami akan pergi ke pasar untuk membeli sayur dan buah yang segar. " * 3,
+        "for (int i = 0; i < count; i++) { total += values[i] * weight; } return total;\n" * 3,
+        random.Random(1).randbytes(400).hex(),
+    ]
+    others = documents(spark, foreign)
+    assert max(row.score for row in identify_languages(others, model).collect()) < 0.5
+    kept = in_order(drop_unidentified(unseen.select("doc_id", "text").union(others), model))
+    assert [row[:2] for row in kept] == [row[:2] for row in in_order(unseen)]
+    assert sum(a.lang == b.lang for a, b in zip(kept, in_order(unseen))) >= 0.98 * len(kept)
+
+
+def test_three_hundred_languages_share_the_rows_and_take_little_memory(spark):
+    def text(language: int, seed: int) -> str:
+        chance = random.Random(language)
+        syllables = ("".join(chance.choices("aeioulmnrst", k=3)) for _ in range(4))
+        return prose(seed, 40, " ".join(syllables))
+
+    rows = [(text(n, seed), f"l{n:03}") for n in range(300) for seed in range(12)]
+    model = fit_languages(labelled(spark, rows))
+    bits = model.code_lengths([normalize(text(n, -1)) for n in range(300)])
+    assert bits.argmin(axis=1).tolist() == list(range(300))
+    size = sum(p.masks.nbytes + p.stops.nbytes + p.targets.nbytes for p in model._parsers)
+    assert size < 40 * sum(map(len, model.samples.values())) < 40 * 2400 * 400

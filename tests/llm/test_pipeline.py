@@ -64,7 +64,8 @@ def test_stages_on_nulls_repeats_clashing_columns_and_no_rows(spark, folder, nam
     result = stage(spark, docs.withColumns(extras), folder)
     assert sorted((row.doc_id for row in result.collect()), key=str) == kept
     if name != "byte_bpe":
-        assert result.dtypes == docs.dtypes and set(bag(result)) <= set(bag(docs))
+        expected = docs.fillna({"lang": "aa"}) if name == "language_id" else docs
+        assert result.dtypes == docs.dtypes and set(bag(result)) <= set(bag(expected))
     empty = stage(spark, docs.limit(0), folder)
     assert empty.dtypes == result.dtypes and empty.collect() == []
 
