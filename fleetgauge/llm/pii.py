@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.pii_mentions import find_mentions
 from fleetgauge.llm.tables import join_on_key, lookup
 from fleetgauge.llm.texts import document_key, whole_text
-from fleetgauge.sources.folders import stored
+from fleetgauge.sources.folders import release, stored
 
 # Confidences are decimals, so that their sums do not depend on the order of the rows.
 _CONFIDENCE = "decimal(7, 6)"
@@ -61,7 +61,9 @@ def bootstrap(
         trusted = stored(trusted, "pii-patterns")
         claims = lookup(graph, trusted, ["pattern"], "value", "inner").drop("pattern")
         before, instances = instances, _best_claims(instances.unionByName(claims))
-        if len({df.agg(F.sum("confidence")).first() for df in (before, instances)}) == 1:
+        settled = len({df.agg(F.sum("confidence")).first() for df in (before, instances)}) == 1
+        release(before, trusted)
+        if settled:
             break
     return instances
 
@@ -79,23 +81,26 @@ def find_personal_data(
     Positions are code points, the end exclusive, and spans are ordered by them. E-mail addresses,
     IPv4 addresses, card numbers and international phone numbers are found by their form. All else
     is learned, from context or from ``seeds``, whose ``value`` and ``kind`` can teach new kinds. A
-    learned value is reported wherever it overlaps nothing that was found by form. A tie between
-    kinds goes to the last by name.
+    seed is matched literally, and leads to values of its shape: addresses, long or short numbers
+    and codes, capitalised runs or single words. Seeds and learned values are reported wherever they
+    overlap nothing that was found by form. A tie between kinds goes to the last by name.
 
     A text of any length is searched whole, and a null or empty one has no spans. Repeated rows
     repeat but add no evidence, and rows with a null or shared id get the spans of their own text.
-    Seeds with a null are ignored. An empty table stays empty. Other columns pass through, except
-    that one named ``pii`` is replaced.
+    Seeds with a null, or without a letter or digit, are ignored. An empty table stays empty. Other
+    columns pass through, except that one named ``pii`` is replaced.
     """
     key = document_key(id_col, text_col)
     texts = docs.select(key.alias("key"), whole_text(text_col).alias("text"))
-    mentions = stored(find_mentions(texts), "pii-mentions")
+    given = None if seeds is None else seeds.select("value", "kind").dropna()
+    mentions = stored(find_mentions(texts, given), "pii-mentions")
     graph = mentions.select(F.explode("patterns").alias("pattern"), "value").distinct()
+    graph = stored(graph, "pii-graph")
     certain = mentions.where(F.col("kind").isNotNull())
     all_seeds = certain.select("value", "kind")
-    if seeds is not None:
-        all_seeds = all_seeds.union(seeds.select("value", "kind").dropna())
-    instances = bootstrap(stored(graph, "pii-graph"), all_seeds, generations, min_confidence)
+    if given is not None:
+        all_seeds = all_seeds.union(given)
+    instances = bootstrap(graph, all_seeds, generations, min_confidence)
 
     candidates = mentions.where(F.col("kind").isNull()).drop("kind")
     learned = lookup(candidates, instances, ["value"], "key", "inner")
@@ -107,5 +112,7 @@ def find_personal_data(
         F.col("confidence").isNotNull().alias("learned"),
     )
     by_text = certain.unionByName(learned, allowMissingColumns=True).groupBy("key")
-    spans = stored(by_text.agg(F.sort_array(F.collect_list(span)).alias("pii")), "pii-spans")
+    spans = stored(by_text.agg(F.sort_array(F.collect_set(span)).alias("pii")), "pii-spans")
+    # Unlike the spans, these hold the personal data itself.
+    release(mentions, graph, instances)
     return join_on_key(docs, key, spans, "left").withColumn("pii", F.coalesce("pii", F.array()))

@@ -4,9 +4,14 @@ Quantifiers are possessive and matches start only where a run of their character
 finds the same spans as the plain patterns would, in linear time and without deep recursion.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.tables import lookup
+from fleetgauge.sources.folders import stored
+
 _MAILBOX = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r" ?[\[(]dot[\])] ?"
 
@@ -27,9 +32,33 @@ CANDIDATE_PATTERNS = {
         r"(?:[-./:]{1,2}[A-Za-z0-9]++|(?<=[0-9])(?:\) ?| \(?)[0-9][A-Za-z0-9]*+)*+"
     ),
 }
+# What fills a slot of any other shape. These are everywhere in ordinary text, and a pattern yields
+# only values of its own shape, so they are gathered only if a given seed has that shape.
+_TOKEN = r"[\p{L}\p{N}_]"
+_START, _CAPITALISED = f"(?<!{_TOKEN})", rf"\p{{Lu}}{_TOKEN}*+(?:['-]{_TOKEN}++)*+"
+_SHORT_CODE = rf"{_START}(?=[\p{{L}}_]*+-?[0-9]){_TOKEN}++(?:[-./:]{_TOKEN}++)*+"
+FURTHER_SHAPES = {
+    "short number": _SHORT_CODE,
+    "short code": _SHORT_CODE,
+    "name": f"{_START}{_CAPITALISED}(?: {_CAPITALISED})*+",
+    "word": f"{_TOKEN}++",
+}
+_GIVEN = "given "
 _MAY_MATCH = r"[0-9@]|[\[(]at[\])]"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-_CONTEXT_CHARS = 64
+_TWO_WORDS = r"^(?:\P{L}*+\p{L}++){0,2}"
+
+
+def shape_of(value: Column) -> Column:
+    digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    numeric = F.when(value.rlike(r"\p{L}"), "code").otherwise("number")
+    return (
+        F.when(value.rlike(f"@|{_AT}"), "address")
+        .when(digits >= 5, numeric)
+        .when(digits > 0, F.concat(F.lit("short "), numeric))
+        .when(value.rlike(r"^\p{Lu}"), "name")
+        .otherwise("word")
+    )
 
 
 def _passes_luhn(digits: Column) -> Column:
@@ -48,17 +77,14 @@ def _is_valid(kind: Column, value: Column) -> Column:
         .when(kind == "card", F.length(digits).between(13, 19) & _passes_luhn(digits))
         .when(kind == "phone", F.length(digits).between(9, 15))
         .when(kind == "code", F.length(digits) >= 5)
+        .when(kind.isin(*FURTHER_SHAPES), shape_of(value) == kind)
         .otherwise(True)
     )
 
 
 def _contexts(before: Column, value: Column, after: Column) -> Column:
     """Lexical patterns such as ``call me <number>``: up to two words and the shape of the slot."""
-    slot = (
-        F.when(value.rlike(f"@|{_AT}"), "<address>")
-        .when(value.rlike("[A-Za-z]"), "<code>")
-        .otherwise("<number>")
-    )
+    slot = F.concat(F.lit("<"), shape_of(value), F.lit(">"))
     left, right = (F.regexp_extract_all(F.lower(c), F.lit(r"\p{L}+"), 0) for c in (before, after))
     far_left, near_left = (F.try_element_at(left, F.lit(at)) for at in (-2, -1))
     near_right, far_right = (F.try_element_at(right, F.lit(at)) for at in (1, 2))
@@ -72,48 +98,101 @@ def _contexts(before: Column, value: Column, after: Column) -> Column:
     return F.array_compact(patterns)
 
 
-def _matches(texts: DataFrame) -> DataFrame:
-    """Every match of every pattern. Its place follows from the lengths of all that precedes it."""
+def _scans(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """Each text once for every ``kind``, with its ``pattern`` and the ``values`` that match it."""
     scans = [
         F.struct(
             F.lit(kind).alias("kind"),
             F.lit(pattern).alias("pattern"),
             F.regexp_extract_all("text", F.lit(pattern), 0).alias("values"),
         )
-        for kind, pattern in (SEED_PATTERNS | CANDIDATE_PATTERNS).items()
+        for kind, pattern in patterns.items()
     ]
-    gap, following = F.get("gaps", F.col("at")), F.get("gaps", F.col("at") + 1)
+    return texts.select("key", "text", F.inline(F.array(*scans)))
+
+
+def _literal_scans(texts: DataFrame, given: DataFrame) -> DataFrame:
+    """The same for each ``given`` value, but only of the texts that have its most telling token."""
+
+    def tokens(column: str) -> Column:
+        found = F.regexp_extract_all(column, F.lit(f"{_TOKEN}+"), 0)
+        return F.explode(F.array_distinct(found)).alias("token")
+
+    held = given.select("value", tokens("value"))
+    held = lookup(held, held.groupBy("token").count(), ["token"], "value")
+    rarest = F.min_by("token", F.struct("count", -F.length("token"), "token"))
+    anchors = stored(held.groupBy("value").agg(rarest.alias("token")), "pii-anchors")
+    hopeful = lookup(texts.select("key", tokens("text")), anchors, ["token"], "key", "inner")
+    sought = stored(hopeful.select("key", "value").distinct(), "pii-sought")
+    quoted = F.regexp_replace("value", r"([^\p{L}\p{N}])", r"\\$1")
+    pattern = F.concat(F.lit(_START), quoted, F.lit(f"(?!{_TOKEN})"))
+    return texts.join(sought, "key").select(
+        "key",
+        "text",
+        F.concat(F.lit(_GIVEN), "value").alias("kind"),
+        pattern.alias("pattern"),
+        F.regexp_extract_all("text", pattern, 0).alias("values"),
+    )
+
+
+def _matches(scans: DataFrame) -> DataFrame:
+    """Every match of every scan. Its place follows from the lengths of all that precedes it.
+
+    ``before`` and ``after`` hold the two nearest words, however far away, up to the second next
+    match on that side.
+    """
+
+    def near(column: str, offset: int) -> Column:
+        return F.get(column, F.col("at") + offset)
+
+    gap = near("gaps", 0)
+    before = F.concat_ws("", near("values", -2), near("gaps", -1), near("values", -1), gap)
+    after = F.concat_ws("", near("gaps", 1), near("values", 1), near("gaps", 2), near("values", 2))
     in_order = Window.partitionBy("key", "kind").orderBy("at")
     return (
-        texts.where(F.col("text").rlike(_MAY_MATCH))
-        .select("key", "text", F.inline(F.array(*scans)))
-        .where(F.size("values") > 0)
+        scans.where(F.size("values") > 0)
         .select("key", "kind", "values", F.split("text", F.col("pattern")).alias("gaps"))
-        .select("key", "kind", "gaps", F.posexplode("values").alias("at", "value"))
+        .select("*", F.posexplode("values").alias("at", "value"))
         .select(
             "key",
             "kind",
             "at",
             "value",
             (F.length(gap) + F.length("value")).alias("advance"),
-            F.right(gap, F.lit(_CONTEXT_CHARS)).alias("before"),
-            F.left(following, F.lit(_CONTEXT_CHARS)).alias("after"),
+            F.reverse(F.regexp_extract(F.reverse(before), _TWO_WORDS, 0)).alias("before"),
+            F.regexp_extract(after, _TWO_WORDS, 0).alias("after"),
         )
         .distinct()
         .repartition("key")
         .withColumn("end", F.sum("advance").over(in_order))
-        .withColumn("start", F.col("end") - F.length("value"))
     )
 
 
-def find_mentions(texts: DataFrame) -> DataFrame:
-    """The seeds in rows of ``key`` and ``text``, and the candidates that overlap none of them.
+def _with_shorter_names(matches: DataFrame) -> DataFrame:
+    """Add each capitalised run without its first word, which may be a title or open a sentence."""
+    first, rest = (F.get(F.split("value", " ", 2), part) for part in (0, 1))
+    shorter = F.struct(rest.alias("value"), F.concat("before", first).alias("before"))
+    has_two = (F.col("kind") == "name") & rest.isNotNull()
+    both = F.array_compact(F.array(F.struct("value", "before"), F.when(has_two, shorter)))
+    return matches.select("key", "kind", "end", "after", F.inline(both))
+
+
+def find_mentions(texts: DataFrame, given: DataFrame | None = None) -> DataFrame:
+    """What its form gives away in rows of ``key`` and ``text``, and the candidates clear of that.
 
     Gives ``key``, ``start``, ``end``, ``value``, its context ``patterns``, and ``kind``, which is
-    null for a candidate. Rows with equal keys count once.
+    null for a candidate. Every ``value`` of ``given`` is a candidate where it stands as whole
+    tokens, and so is everything else of its shape. Rows with equal keys count once.
     """
+    scans = _scans(texts.where(F.col("text").rlike(_MAY_MATCH)), SEED_PATTERNS | CANDIDATE_PATTERNS)
+    if given is not None:
+        scans = scans.union(_literal_scans(texts, given))
+        shapes = {shape for (shape,) in given.select(shape_of(F.col("value"))).distinct().collect()}
+        if further := {shape: FURTHER_SHAPES[shape] for shape in FURTHER_SHAPES if shape in shapes}:
+            scans = scans.union(_scans(texts, further))
     kind = F.when(F.col("kind").isin(*SEED_PATTERNS), F.col("kind"))
-    valid = _matches(texts).where(_is_valid(F.col("kind"), F.col("value"))).withColumn("kind", kind)
+    valid = _with_shorter_names(_matches(scans).where(_is_valid(F.col("kind"), F.col("value"))))
+    valid = valid.withColumns({"kind": kind, "start": F.col("end") - F.length("value")})
     is_seed, by_text = F.col("kind").isNotNull(), Window.partitionBy("key")
     seed_before = F.max(F.when(is_seed, F.col("end"))).over(by_text.orderBy("start"))
     seed_after = F.min(F.when(is_seed, F.col("start"))).over(by_text.orderBy(F.desc("start")))

@@ -1,14 +1,16 @@
 """Every address, card and phone number here is made up for the tests."""
 
+import math
 import random
 import re
+from collections import Counter
 from contextlib import nullcontext
 from hashlib import sha256
 
 import pytest
 
 from fleetgauge.llm import queries
-from fleetgauge.llm.pii import find_personal_data
+from fleetgauge.llm.pii import bootstrap, find_personal_data
 from tests.llm.corpus import ODD_TEXTS, documents, in_order, prose, rows_of, without_broadcasts
 
 
@@ -96,3 +98,49 @@ def test_rows_that_share_an_id_get_the_spans_of_their_own_text(spark):
         ["10.0.0.1"],
         *[["a@b.dk", "a@b.dk"]] * 2,
     ]
+
+
+def test_seeded_names_short_codes_and_words_lead_to_unseen_ones(spark):
+    names = [prose(n, 2, "tam rek mio kor sul").title() for n in range(24)]
+    pins, users = [str(1000 + 37 * n) for n in range(24)], [f"{c}quill" for c in "abcdefghijklmnop"]
+    texts = [f"{prose(1, 9)}. Dear {name}, thanks. New York is far." for name in names]
+    texts += [f"{prose(int(pin), 5)} my PIN is {'.' * 99} {pin}. Born in 1987" for pin in pins]
+    texts += [f"{prose(n, 5)} logged in as {user}" for n, user in enumerate(users)]
+    texts += ["ask van der (Berg) or Ivan der (Berg)", f"{pins[0]}0 x{users[0]}"]
+    planted = {"person": ["van der (Berg)", *names], "pin": pins, "user": users}
+    known = [(value, kind) for kind, values in planted.items() for value in values[:-3]]
+    seeds = spark.createDataFrame([*known, ("", "x"), (".", "x")], "value string, kind string")
+    found = find_personal_data(documents(spark, texts), seeds)
+    assert learned(found) == {(value, kind) for kind in planted for value in planted[kind]}
+    assert [len(row.pii) for row in in_order(found)] == [1] * (len(texts) - 1) + [0]
+
+
+def plain_bootstrap(graph, seeds, generations, min_confidence):
+    known = {value: (1, kind) for value, kind in sorted(seeds)}
+    for _ in range(generations):
+        claims = []
+        for values in graph.values():
+            support = Counter()
+            for confidence, kind in (known[value] for value in values if value in known):
+                support[kind] += confidence
+            s, kind = max(((round(s, 6), kind) for kind, s in support.items()), default=(0, None))
+            n, z = len(values), 1.96
+            bound = (s + z * z / 2 - z * math.sqrt(s * (n - s) / n + z * z / 4)) / (n + z * z)
+            if bound >= min_confidence:
+                claims += [(value, (round(bound, 6), kind)) for value in values]
+        for value, claim in claims:
+            known[value] = max(known.get(value, claim), claim)
+    return known
+
+
+def test_the_bootstrap_equals_a_plain_version(spark):
+    chance, graph = random.Random(6), {}
+    for pattern in range(150):
+        graph[f"p{pattern}"] = {f"v{pattern * 2 + chance.randint(0, 30)}" for _ in range(25)}
+    seeds = [(f"v{n}", "ab"[n // 150]) for n in chance.sample(range(300), 240) if n % 150 < 70]
+    edges = [(pattern, value) for pattern in graph for value in graph[pattern]]
+    given = spark.createDataFrame(seeds, ["value", "kind"])
+    found = bootstrap(spark.createDataFrame(edges, ["pattern", "value"]), given, 3, 0.2).collect()
+    expected = plain_bootstrap(graph, seeds, 3, 0.2)
+    assert {row.value: (float(row.confidence), row.kind) for row in found} == expected
+    assert len(seeds) < len(plain_bootstrap(graph, seeds, 1, 0.2)) < len(expected)
