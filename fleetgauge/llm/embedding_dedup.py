@@ -1,9 +1,10 @@
 """Exact near-duplicate search among embeddings by PCA-ordered, tiled comparison.
 
-The distinct vectors of a label are ordered along the first principal axis and cut into tiles. A
-vector visits only the tiles that lie near enough on that axis, and each pair of tiles is a group
-of its own, so a large label is spread over many tasks. Tasks report link counts and a spanning
-forest, never the pairs.
+The distinct vectors of a label are ordered along the first principal axis and cut into tiles. Each
+tile is compared with itself, and with the tiles whose bounding boxes on the leading axes come near
+enough. For that, tiles are stored once in the shared folder and only their names are shuffled: a
+task holds one tile and streams some of its partners past it. Tasks report link counts and a
+spanning forest, never the pairs.
 """
 
 import math
@@ -12,6 +13,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from fleetgauge.llm.components import label_components, merge_roots
 from fleetgauge.llm.cosine_tiles import SLACK, Tile, similar_pairs
 from fleetgauge.llm.tables import lookup, numbered
 from fleetgauge.llm.workers import annotate, prepare_workers, share
-from fleetgauge.sources.folders import stored
+from fleetgauge.sources.folders import release, scratch_folder, stored
+from fleetgauge.sources.trees import open_root
 
 # The first axis, from -1 to 1, is counted in this many bins per label.
 BINS = 1024
@@ -27,6 +30,10 @@ BINS = 1024
 MAX_AXES = 1024
 # A tile of long vectors has fewer rows, so that it stays about this large at most.
 TILE_BYTES = 16 << 20
+BOX_AXES = 4
+PARTNERS_PER_TASK = 8
+
+_LINKS = "node long, links long, other long"
 
 
 def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -58,59 +65,110 @@ def principal_axes(points: DataFrame) -> np.ndarray:
     return np.linalg.eigh(matrix.reshape(width, width)).eigenvectors[:, ::-1].copy()
 
 
-def _bin_batch(first_axis: np.ndarray, vectors: pa.Array) -> list[np.ndarray]:
-    bins = np.zeros(len(vectors), np.int64)
+def _leading_coordinates(axes: np.ndarray, vectors: pa.Array) -> list[np.ndarray]:
+    coordinates = np.zeros((BOX_AXES, len(vectors)))
     for rows, matrix in _by_length(vectors):
-        bins[rows] = np.floor(Tile(matrix, first_axis).rotated[:, 0] * BINS / 2)
-    return [bins]
+        leading = Tile(matrix, axes).rotated[:, : axes.shape[1]]
+        coordinates[: axes.shape[1], rows] = leading.T
+    return list(coordinates)
 
 
-def _visits(points: DataFrame, axes: np.ndarray, threshold: float, tile_rows: int) -> DataFrame:
-    """Each point with its own ``tile``, once for every tile ``visited`` that may hold a partner."""
-    binned = annotate(points, F.col("vector"), partial(_bin_batch, axes[:, :1]), "bin long")
-    binned = stored(binned.select("block", "bin", "node", "copies", "vector"), "binned-vectors")
-    reach = math.ceil(math.sqrt(2 - 2 * (threshold - SLACK)) * BINS / 2)
+def _tiled(points: DataFrame, axes: np.ndarray, distance: float, tile_rows: int) -> DataFrame:
+    """Each point with its coordinates ``x0``, ``x1``..., its ``tile`` and the ``last`` in reach."""
+    schema = ", ".join(f"x{axis} double" for axis in range(BOX_AXES))
+    coordinates = partial(_leading_coordinates, axes[:, :BOX_AXES])
+    placed = annotate(points.drop("digest"), F.col("vector"), coordinates, schema)
+    binned = stored(placed.withColumn("bin", F.floor(F.col("x0") * BINS / 2)), "binned-vectors")
     along = Window.partitionBy("block").orderBy("bin")
 
     def points_up_to(offset: int) -> Column:
         frame = along.rangeBetween(Window.unboundedPreceding, offset)
         return F.coalesce(F.sum("count").over(frame), F.lit(0))
 
-    ranks = {"before": -1, "too_low": -reach - 1, "not_too_high": reach}
-    bins = binned.groupBy("block", "bin").count()
-    bins = stored(bins.withColumns({n: points_up_to(k) for n, k in ranks.items()}), "vector-bins")
+    ranks = {"before": points_up_to(-1), "in_reach": points_up_to(math.ceil(distance * BINS / 2))}
+    bins = stored(binned.groupBy("block", "bin").count().withColumns(ranks), "vector-bins")
     # A hash stands in for the order inside a bin, which also splits a bin larger than a tile.
     rank = F.col("before") + F.pmod(F.xxhash64("node"), "count")
     per_tile = F.least(F.lit(tile_rows), F.ceil(TILE_BYTES / 8 / F.size("vector")))
-    own, lowest, highest = (
-        F.floor(position / per_tile)
-        for position in (rank, F.col("too_low"), F.col("not_too_high") - 1)
+    tiles = {"tile": F.floor(rank / per_tile), "last": F.floor((F.col("in_reach") - 1) / per_tile)}
+    return lookup(binned, bins, ["block", "bin"], "node", "inner").withColumns(tiles)
+
+
+def _tile_name(tile: str) -> Column:
+    return F.sha1(F.concat_ws(":", tile, "block"))
+
+
+def _tile_pairs(tiled: DataFrame, distance: float) -> DataFrame:
+    """The ``name`` and ``partner`` of any two tiles whose boxes are at most ``distance`` apart."""
+    low, high = (F.array(*(end(f"x{n}") for n in range(BOX_AXES))) for end in (F.min, F.max))
+    boxes = tiled.groupBy("block", "tile")
+    boxes = boxes.agg(low.alias("low"), high.alias("high"), F.max("last").alias("last"))
+    boxes = stored(boxes, "tile-boxes")
+    later = F.explode(F.sequence(F.col("tile") + 1, "last")).alias("other")
+    others = boxes.selectExpr("block", "tile AS other", "low AS other_low", "high AS other_high")
+    gaps = (
+        F.expr(f"greatest(other_low[{n}] - high[{n}], low[{n}] - other_high[{n}], 0)")
+        for n in range(BOX_AXES)
     )
-    return lookup(binned, bins, ["block", "bin"], "node", "inner").select(
-        "block",
-        "node",
-        "copies",
-        "vector",
-        own.alias("tile"),
-        F.explode(F.sequence(lowest, highest)).alias("visited"),
+    pairs = boxes.where("last > tile").select("*", later).join(others, ["block", "other"])
+    return pairs.where(sum(gap**2 for gap in gaps) <= distance**2).select(
+        _tile_name("tile").alias("name"),
+        _tile_name("other").alias("partner"),
+        F.floor(F.col("other") / PARTNERS_PER_TASK).alias("turn"),
     )
 
 
-def _compare_tiles(points: pa.Table, axes: np.ndarray, threshold: float) -> pa.Table:
-    """For the linked points of one pair of tiles: their ``links`` there, and their local root."""
-    nodes, copies = points["node"].to_numpy(), points["copies"].to_numpy()
-    tile, visited = points["tile"].to_numpy(), points["visited"].to_numpy()
-    ((_, matrix),) = _by_length(points["vector"].combine_chunks())
-    lower, upper = np.flatnonzero(tile <= visited), np.flatnonzero(tile >= visited)
-    links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    if len(lower) and len(upper):
-        for i, j in similar_pairs(Tile(matrix[lower], axes), Tile(matrix[upper], axes), threshold):
-            once = (i < j) | (tile[0] != visited[0])
-            a, b = lower[i[once]], upper[j[once]]
+class _Points:
+    """The rows of one tile, ready to be compared."""
+
+    def __init__(self, rows: pa.Table, axes: np.ndarray):
+        self.nodes, self.copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
+        ((_, matrix),) = _by_length(rows["vector"].combine_chunks())
+        self.tile = Tile(matrix, axes)
+
+    def links_to(self, other: "_Points", threshold: float) -> pa.Table:
+        """For the points of both tiles that link across: their ``links``, and their local root."""
+        nodes, copies = np.append(self.nodes, other.nodes), np.append(self.copies, other.copies)
+        links, roots = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+        for a, b in similar_pairs(self.tile, other.tile, threshold):
+            a, b = (a[a < b], b[a < b]) if other is self else (a, b + len(self.nodes))
             np.add.at(links, a, copies[b])
             np.add.at(links, b, copies[a])
             roots = merge_roots(roots, a, b)
-    return pa.table({"node": nodes, "links": links, "other": nodes[roots]}).filter(links > 0)
+        return pa.table({"node": nodes, "links": links, "other": nodes[roots]}).filter(links > 0)
+
+
+def _find_links(points: DataFrame, threshold: float, tile_rows: int) -> DataFrame:
+    spark, axes = points.sparkSession, principal_axes(points)
+    distance = math.sqrt(2 - 2 * (threshold - SLACK))
+    tiled, shared = _tiled(points, axes, distance, tile_rows), share(spark, axes)
+    rows = tiled.select(_tile_name("tile").alias("name"), "node", "copies", "vector")
+
+    def compare_within(tile: pa.Table) -> pa.Table:
+        own = _Points(tile, shared.value)
+        return own.links_to(own, threshold)
+
+    within = rows.groupBy("name").applyInArrow(compare_within, _LINKS)
+    pairs = stored(_tile_pairs(tiled, distance), "tile-pairs")
+    turns = pairs.groupBy("name", "turn").agg(F.collect_list("partner").alias("partners"))
+    if not (tasks := turns.count()):
+        return within
+
+    folder = f"{scratch_folder(spark, 'vector-tiles')}/tiles"
+    paired = pairs.select(F.explode(F.array("name", "partner")).alias("name")).distinct()
+    rows.repartition("name").join(paired, "name").write.partitionBy("name").parquet(folder)
+
+    def load(name: str) -> _Points:
+        tile = pq.read_table(f"name={name}", filesystem=open_root(folder), use_threads=False)
+        return _Points(tile, shared.value)
+
+    def compare_across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for turn in (turn for batch in batches for turn in batch.to_pylist()):
+            resident = load(turn["name"])
+            for partner in turn["partners"]:
+                yield from resident.links_to(load(partner), threshold).to_batches()
+
+    return within.union(turns.repartition(tasks).mapInArrow(compare_across, _LINKS))
 
 
 def dedupe_embeddings(
@@ -132,8 +190,8 @@ def dedupe_embeddings(
     Repeated rows repeat and link with each other. A null id links but is not kept. Other columns
     are ignored, and an empty table gives no rows.
 
-    ``tile_rows`` changes only the cost: a vector is shuffled once for every tile near it, so larger
-    tiles move less data and make fewer, longer tasks.
+    ``tile_rows`` changes only the cost. A vector is shuffled at most three times, whatever the size
+    of its label. The tiles of a label that has several are read from the shared folder by PyArrow.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("a cosine threshold lies between -1 and 1")
@@ -151,21 +209,12 @@ def dedupe_embeddings(
     # Copies of a vector become one point, however many there are.
     copies = rows.where(usable).groupBy(block.alias("block"), digest.alias("digest"), "vector")
     points = numbered(copies.agg(F.count("*").alias("copies")), "distinct-vectors", "node")
-    axes = principal_axes(points)
-    shared = share(vectors.sparkSession, axes)
-    found = stored(
-        _visits(points, axes, threshold, tile_rows)
-        .groupBy("block", F.least("tile", "visited"), F.greatest("tile", "visited"))
-        .applyInArrow(
-            lambda tiles: _compare_tiles(tiles, shared.value, threshold),
-            "node long, links long, other long",
-        ),
-        "vector-links",
-    )
+    found = stored(_find_links(points, threshold, tile_rows), "vector-links")
 
     degrees = points.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
     degrees = stored(degrees.select("digest", "node", n_links.alias("n_links")), "vector-degrees")
+    release(points)
     members = numbered(rows.select("id", F.when(usable, digest).alias("digest")), "vector-rows")
     members = stored(lookup(members, degrees, ["digest"], "row").drop("digest"), "vector-members")
     return label_components(members, found.where("node != other")).select(

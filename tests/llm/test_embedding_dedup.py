@@ -60,8 +60,17 @@ def test_tiles_of_longer_vectors_have_fewer_rows(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "TILE_BYTES", 8 * 1000)
     rows = [(str(length), n, 1, [1.0] * length) for length in (2, 50) for n in range(100)]
     points = spark.createDataFrame(rows, ["block", "node", "copies", "vector"])
-    visits = embedding_dedup._visits(points, np.eye(2), threshold=0.98, tile_rows=50)
-    assert dict(visits.groupBy("block").count().collect()) == {"2": 2 * 100, "50": 5 * 100}
+    tiled = embedding_dedup._tiled(points, np.eye(2), distance=0.2, tile_rows=50)
+    tiles = tiled.select("block", "tile").distinct()
+    assert tiled.count() == 200
+    assert dict(tiles.groupBy("block").count().collect()) == {"2": 2, "50": 5}
+
+
+def test_tiles_that_lie_apart_on_any_leading_axis_are_not_paired(spark):
+    places = [(0.0, 0.0), (0.1, 0.9), (0.1, 0.15), (0.15, 0.0)]
+    rows = [("b", tile, 3, x0, 0.0, x2, 0.0) for tile, (x0, x2) in enumerate(places)]
+    tiled = spark.createDataFrame(rows, ["block", "tile", "last", "x0", "x1", "x2", "x3"])
+    assert embedding_dedup._tile_pairs(tiled, distance=0.2).count() == 3
 
 
 def test_odd_vectors(spark):
