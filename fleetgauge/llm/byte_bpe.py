@@ -158,7 +158,9 @@ def encode_texts(
 def decode_tokens(encoded: DataFrame, ranks_path: str, ids_col: str = "token_ids") -> DataFrame:
     """Add ``decoded``, the bytes of the ids; a cut sequence of ids need not be valid UTF-8.
 
-    It is null if the list is null or holds a null or an id that the vocabulary lacks.
+    It is null if the list is null or holds a null or an id that the vocabulary lacks, and empty
+    if the list is. Repeated rows repeat and an empty table stays empty. Other columns pass through,
+    except that one named ``decoded`` is replaced.
     """
     codec = ByteCodec(read_ranks(encoded.sparkSession, ranks_path))
     return annotate(encoded, F.col(ids_col), codec.decode_batch, "decoded binary")

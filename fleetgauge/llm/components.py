@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.tables import lookup
 from fleetgauge.llm.workers import prepare_workers
-from fleetgauge.sources.folders import stored
+from fleetgauge.sources.folders import release, stored
 
 
 def merge_roots(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -51,7 +51,10 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     around = links.select(F.inline(F.array(*arcs)))
     first = F.min_by("other", F.xxhash64(F.lit(seed), "other")).alias("label")
     nearest = stored(around.groupBy("node").agg(first), "leaders")
-    return stored(_relabel(around, "other", "node", nearest).groupBy("node").agg(first), "leaders")
+    further = _relabel(around, "other", "node", nearest)
+    leaders = stored(further.groupBy("node").agg(first), "leaders")
+    release(nearest)
+    return leaders
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -68,10 +71,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         merged = _relabel(links, "node", "other", leaders)
         merged = _relabel(merged, "other", "node", leaders).where("node != other")
         ordered = merged.select(F.greatest("node", "other"), F.least("node", "other"))
-        links = stored(ordered.toDF("node", "other").distinct(), "links")
+        spent, links = links, stored(ordered.toDF("node", "other").distinct(), "links")
+        release(spent)
     labels = steps.pop() if steps else links.toDF("node", "label")
     for earlier in reversed(steps):
-        labels = stored(_relabel(earlier, "label", "node", labels), "labels")
+        spent, labels = labels, stored(_relabel(earlier, "label", "node", labels), "labels")
+        release(spent, earlier)
     return labels
 
 

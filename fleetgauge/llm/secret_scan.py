@@ -123,7 +123,11 @@ def redact_secrets(
     text_col: str = "text",
     placeholder: str = "[REDACTED]",
 ) -> DataFrame:
-    """Replace each secret, or run of overlapping ones, in the text. Null texts stay null."""
+    """Replace each secret, or run of overlapping ones, in a text of any length.
+
+    Null and empty texts stay so, repeated rows repeat and an empty table stays empty. Other columns
+    pass through, whatever their names.
+    """
     redacted = f"redacted_{uuid.uuid4().hex}"
     compute = partial(SecretScanner(rules).redact_batch, placeholder)
     scanned = annotate(docs, whole_text(text_col), compute, f"{redacted} string")

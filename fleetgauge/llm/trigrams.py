@@ -2,6 +2,9 @@
 
 Trigrams are three bytes of UTF-8 with A-Z lower-cased, so one index serves both exact and
 case-insensitive ASCII patterns.
+
+Patterns are read by the private parser of ``re``, which Python 3.12 and 3.13 have. On a later
+version, run this module's property test first.
 """
 
 import re

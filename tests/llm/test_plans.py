@@ -12,7 +12,7 @@ from tests.llm.corpus import without_broadcasts
 from tests.support.ahead import run_ahead
 
 ONE_PASS = ["token_counts", "document_licenses", "byte_bpe_round_trip", "document_secrets"]
-NATIVE = ["benchmark_contamination", "personal_data"]
+NATIVE = ["benchmark_contamination", "personal_data", "source_mix"]
 OTHERS = ["lattice_scores", "embedding_duplicates", "simhash_duplicates", "document_languages"]
 
 
