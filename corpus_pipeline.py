@@ -28,8 +28,8 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents without a letter, null and empty ones too, or in no language learned.
 
-    The others stay as they are: repeated rows, null labels and ties between languages included.
-    With no label to learn from, only texts without a letter go.
+    The others stay, repeated rows and ties between languages included, and a null ``lang`` becomes
+    the predicted one. With no label to learn from, only texts without a letter go.
     """
     docs = docs.select(*DOCUMENT_COLUMNS)
     return drop_unidentified(docs, fit_languages(docs.where(~held_out(4))))
