@@ -26,7 +26,7 @@ from fleetgauge.plans.reports.chargers import charger_figures
 from fleetgauge.plans.reports.heavy import TRUCK_COLUMNS, bus_figures, truck_figures
 from fleetgauge.plans.reports.layout import FigureBuilder, stack_figures
 from fleetgauge.plans.reports.vehicles import car_figures, van_figures
-from fleetgauge.sources.delimited import QUOTED_SEMICOLON
+from fleetgauge.sources.delimited import SEMICOLON
 from fleetgauge.sources.editions import Edition, OutputFolder
 from fleetgauge.sources.tables import Inputs, last_merge
 
@@ -35,21 +35,26 @@ PUBLICATIONS = "publications"
 
 @dataclass(frozen=True)
 class Report:
-    """``sources`` are input tables and delivery folders, and ``dated_by`` has the newest month."""
+    """``sources`` are input tables and delivery folders.
+
+    The report's newest month is that of the greatest ``day``, in SQL, in its table ``dated_by``.
+    """
 
     build: FigureBuilder
     sources: Sequence[str]
     dated_by: str
+    day: str = "period"
 
 
 _FLEET = (CUBE, "registration_cube", "codebook", "projections")
+_STOCK_DAY = f"if(file_kind = '{catalog.STOCK}', as_of, null)"
 REPORTS = {
     "car_report": Report(car_figures, (*_FLEET, catalog.IMPORT_FOLDER), "monthly_stock"),
     "van_report": Report(van_figures, (*_FLEET, catalog.TRUCK_FOLDER), "monthly_stock"),
     "truck_report": Report(
-        truck_figures, ("projections", catalog.TRUCK_FOLDER), "truck_year_end_stock"
+        truck_figures, ("projections", catalog.TRUCK_FOLDER), "national_counts", _STOCK_DAY
     ),
-    "bus_report": Report(bus_figures, (catalog.BUS_FOLDER,), "bus_year_end_stock"),
+    "bus_report": Report(bus_figures, (catalog.BUS_FOLDER,), "national_stock", "as_of"),
     "charger_report": Report(charger_figures, (CUBE, OUTLETS), "monthly_outlets"),
 }
 VEHICLE_REPORTS = ("car_report", "van_report", "truck_report", "bus_report")
@@ -133,7 +138,7 @@ def log_editions(log: OutputFolder, editions: Mapping[str, Edition], run_time: d
     entries = [
         edition.read(REPORTS[name].dated_by).agg(
             F.lit(name).alias("rapport"),
-            format_period(F.max("period")).alias("aarmd"),
+            format_period(F.max(F.expr(REPORTS[name].day))).alias("aarmd"),
             F.lit(run_time.isoformat()).cast("timestamp_ntz").alias(RUN_TIME),
             F.lit(edition.name).alias("edition"),
         )
@@ -142,7 +147,7 @@ def log_editions(log: OutputFolder, editions: Mapping[str, Edition], run_time: d
     ]
     if entries:
         lines = union_padded(*earlier, *entries)
-        draft.write_text(PUBLICATIONS, lines, QUOTED_SEMICOLON, [RUN_TIME, "rapport"])
+        draft.write_text(PUBLICATIONS, lines, SEMICOLON, [RUN_TIME, "rapport"])
         draft.notes["logged"] = logged | {name: edition.name for name, edition in editions.items()}
         log.publish(draft)
 
