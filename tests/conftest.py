@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from fleetgauge.session import build_session
-from tests.support.ahead import start_side_by_side
+from tests.support.ahead import run_side_by_side
 from tests.support.awkward import awkward_tables
 from tests.support.tables import write_tables
 
@@ -51,6 +51,13 @@ def empty_dir(spark, tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="module")
-def running_side_by_side(request, tmp_path_factory):
-    with start_side_by_side(request, tmp_path_factory) as started:
-        yield started
+def side_by_side(request, tmp_path_factory) -> dict:
+    return run_side_by_side(request, tmp_path_factory)
+
+
+def pytest_pyfunc_call(pyfuncitem) -> bool | None:
+    """Report the outcome of a test that has already run side by side with others."""
+    if outcome := pyfuncitem.funcargs.get("side_by_side", {}).get(pyfuncitem.nodeid):
+        outcome.result()
+        return True
+    return None

@@ -5,13 +5,16 @@ On small tables a Spark job mostly waits for its own planning, so several fit si
 
 import inspect
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from contextlib import contextmanager
 from functools import partial
 
 import pytest
 
+from fleetgauge.sources.editions import OutputFolder
+
 WORKERS = 5
+_LASTING = ("small_dir", "medium_dir", "awkward_dir", "empty_dir", "piece_model", "byte_ranks")
 
 
 @contextmanager
@@ -33,24 +36,23 @@ def run_ahead(request: pytest.FixtureRequest, work: Callable):
     return _started({t.nodeid: partial(work, **t.callspec.params) for t in _tests_using(request)})
 
 
-def side_by_side(body: Callable) -> Callable:
-    """Let a test run beside the others so marked in its module.
+def run_side_by_side(request: pytest.FixtureRequest, folders: pytest.TempPathFactory) -> dict:
+    """Run a module's Spark tests together, each with a session and a folder of its own.
 
-    It may take ``tmp_path`` and fixtures that last for the session, and must patch nothing.
+    A test that needs any further fixture, such as ``monkeypatch``, is left to run by itself.
     """
-
-    def test(request, running_side_by_side):
-        running_side_by_side[request.node.nodeid].result()
-
-    test.body = body
-    return test
-
-
-def start_side_by_side(request: pytest.FixtureRequest, folders: pytest.TempPathFactory):
-    def argument(name: str):
-        return folders.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
-
-    bodies = {test.nodeid: test.function.body for test in _tests_using(request)}
-    return _started(
-        {t: partial(f, *map(argument, inspect.signature(f).parameters)) for t, f in bodies.items()}
-    )
+    calls = {}
+    for test in _tests_using(request):
+        wanted = list(inspect.signature(test.function).parameters)
+        given = dict(test.callspec.params) if hasattr(test, "callspec") else {}
+        if "spark" in wanted and {*wanted} <= {*given, *_LASTING, "spark", "tmp_path", "output"}:
+            spark, folder = request.getfixturevalue("spark").newSession(), folders.mktemp("test")
+            given |= {"spark": spark, "tmp_path": folder}
+            given |= {name: request.getfixturevalue(name) for name in _LASTING if name in wanted}
+            given["output"] = OutputFolder(spark, f"{folder}/out")
+            if "input_dir" in given:
+                given["input_dir"] = request.getfixturevalue(given["input_dir"])
+            calls[test.nodeid] = partial(test.function, *(given[name] for name in wanted))
+    with _started(calls) as started:
+        wait(started.values())
+    return started

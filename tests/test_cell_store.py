@@ -3,17 +3,20 @@
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from fleetgauge.jobs import JOBS
 from fleetgauge.plans.deliveries.catalog import REGISTER_FOLDERS
 from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.deliveries.sql import FILE_CATALOG
 from fleetgauge.plans.deliveries.store import merge_inbox, workbook_inbox_merge
 from fleetgauge.sources.editions import OutputFolder
-from tests.support.ahead import side_by_side
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.tables import make_unreadable, sheet, write_file, write_tables
 from tests.support.workbooks import merged_by_hand, workbook
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def delivery(name: str, day: int, text: str | None) -> tuple:
     return 1, "Bus", name, datetime(2025, 9, day), text and workbook(Ark=[text])
@@ -23,7 +26,6 @@ def written(edition, table: str) -> list[Path]:
     return list(Path(edition.table_path(table)).glob("division=*"))
 
 
-@side_by_side
 def test_one_delivery_rewrites_one_division_and_a_repeat_nothing(spark, tmp_path):
     output, inbox = OutputFolder(spark, f"{tmp_path}/out"), tmp_path / "workbook_files.parquet"
     cells = [cell for n in range(40) for cell in sheet("Bus", f"{n}.xlsx", {1: ["raw"]})]
@@ -48,7 +50,6 @@ def test_one_delivery_rewrites_one_division_and_a_repeat_nothing(spark, tmp_path
     assert rows_of(repeat.read("quarantine")[["file_name"]]) == [("2.xlsx",)]
 
 
-@side_by_side
 def test_stored_counts_and_files_equal_tidying_all_cells_and_need_none(spark, tmp_path, medium_dir):
     cells, inbox = (sql_rows(medium_dir, f"FROM {t}") for t in ("sheet_cells", "workbook_files"))
     input_dir = write_tables(tmp_path / "in", sheet_cells=cells, workbook_files=inbox[::2])
@@ -70,7 +71,6 @@ def test_stored_counts_and_files_equal_tidying_all_cells_and_need_none(spark, tm
     assert_matches_sql(JOBS["file_catalog"](spark, input_dir), by_hand, FILE_CATALOG)
 
 
-@side_by_side
 def test_a_workbook_may_lie_in_several_raw_files_that_change_apart(spark, tmp_path):
     output, raw = OutputFolder(spark, f"{tmp_path}/out"), tmp_path / "sheet_cells.parquet"
     same, withdrawn = sheet("Bus", "same.xlsx", {1: ["same"]}), sheet("Bus", "x.xlsx", {1: ["x"]})
@@ -87,7 +87,6 @@ def test_a_workbook_may_lie_in_several_raw_files_that_change_apart(spark, tmp_pa
     assert rows_of(edition.read("tidied")[["file_name"]]) == [("a.xlsx",)]
 
 
-@side_by_side
 def test_a_folder_tree_is_read_only_for_its_new_files(spark, tmp_path):
     output, tree = OutputFolder(spark, f"{tmp_path}/out"), tmp_path / "workbook_files" / "1" / "Bus"
     write_file(tmp_path / "sheet_cells.parquet", "sheet_cells", [])
@@ -101,7 +100,6 @@ def test_a_folder_tree_is_read_only_for_its_new_files(spark, tmp_path):
     assert merge_inbox(output, str(tmp_path)).name == edition.name
 
 
-@side_by_side
 def test_workbooks_that_another_job_merged_reach_a_store_elsewhere_once(spark, tmp_path):
     left, stayed = delivery("left.xlsx", 1, "a"), delivery("stayed.xlsx", 1, "b")
     cells = sheet("Bus", "left.xlsx", {1: ["raw", "raw"]})

@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from pathlib import Path
 
+import pytest
+
 from fleetgauge.plans.chargers.workbooks import EXPORT_FILES, charger_workbook_extracts
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import read_table
@@ -12,6 +14,8 @@ from tests.support.compare import assert_same_rows, rows_of, sql_rows
 from tests.support.tables import frame, write_file, write_tables
 from tests.support.workbooks import grid_workbook, read_cells
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 MAIN, SUPPLEMENT = EXPORT_FILES
 RAW = (1, "main", datetime(2024, 1, 1), None, "001", 1, None, "5")
 

@@ -11,10 +11,11 @@ from fleetgauge.plans.cubes.sql import CUBE_REVISION_MERGE
 from fleetgauge.plans.sql import valid_code
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import SchemaMismatch, UnmergedInput, read_table
-from tests.support.ahead import side_by_side
 from tests.support.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.support.tables import cube_row, make_unreadable, write_file
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 LATER = datetime(2025, 2, 1)
 
 
@@ -39,7 +40,6 @@ class Cube:
         return cube_revision_merge(self.spark, str(self.folder), output_dir or self.output.path)
 
 
-@side_by_side
 def test_a_rewrite_of_equal_size_is_noticed_and_no_other_file_is_read(spark, tmp_path):
     cube = Cube(spark, tmp_path / "my input")
     other = cube.write("other [1], 50%", cube_row("2024M12", 1, distrikt=2))
@@ -56,7 +56,6 @@ def test_a_rewrite_of_equal_size_is_noticed_and_no_other_file_is_read(spark, tmp
     assert read_table(spark, str(cube.folder), "stock_cube").count() == 2
 
 
-@side_by_side
 def test_what_a_raw_file_no_longer_says_is_withdrawn(spark, tmp_path):
     cube = Cube(spark, tmp_path)
     copied, newest = cube_row("2024M01", 1), datetime(2025, 3, 1)
@@ -74,7 +73,6 @@ def test_what_a_raw_file_no_longer_says_is_withdrawn(spark, tmp_path):
     assert cube.output.read("quarantine").isEmpty()
 
 
-@side_by_side
 def test_any_history_of_files_equals_one_merge_of_the_last_state(spark, tmp_path, awkward_dir):
     cube, chance = Cube(spark, tmp_path), Random(1)
     cells = sql_rows(awkward_dir, "FROM stock_cube")
@@ -89,7 +87,6 @@ def test_any_history_of_files_equals_one_merge_of_the_last_state(spark, tmp_path
     assert assert_matches_sql(rejected, str(tmp_path), undated) > 0
 
 
-@side_by_side
 def test_a_merge_and_the_calendar_open_no_month_but_the_arriving_ones(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -103,7 +100,6 @@ def test_a_merge_and_the_calendar_open_no_month_but_the_arriving_ones(spark, tmp
     assert calendar.months == ((2024, 1), (2024, 4))
 
 
-@side_by_side
 def test_revisions_that_another_job_merged_reach_a_store_elsewhere(spark, tmp_path):
     cube, elsewhere = Cube(spark, tmp_path / "in"), str(tmp_path / "out")
     cube.write("a", cube_row("2024M12", 5))
@@ -115,7 +111,6 @@ def test_revisions_that_another_job_merged_reach_a_store_elsewhere(spark, tmp_pa
     assert_same_rows(cube.merge(elsewhere)["indhold", "action"], [(7, "updated"), (9, "kept")])
 
 
-@side_by_side
 def test_a_merged_cube_stands_in_for_a_raw_table_that_is_absent(spark, tmp_path):
     first, archived = Cube(spark, tmp_path / "first"), Cube(spark, tmp_path / "archived")
     first.write("a", cube_row("2024M12", 5))
@@ -127,7 +122,6 @@ def test_a_merged_cube_stands_in_for_a_raw_table_that_is_absent(spark, tmp_path)
         assert_same_rows(archived.merge(output_dir)[["indhold"]], [(5,), (9,)])
 
 
-@side_by_side
 def test_a_new_file_with_other_columns_is_not_merged(spark, tmp_path):
     cube = Cube(spark, tmp_path)
     first = cube.write("a", cube_row("2024M12", 5))

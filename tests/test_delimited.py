@@ -20,6 +20,8 @@ from fleetgauge.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.support.tables import frame, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 SCHEMA = "first string, n int, x double, at timestamp_ntz, last string"
 PROJECTION_HEADER = "distrikt,sektor,type_navn,underkat,drivmiddel,aar,vaerdi"
 

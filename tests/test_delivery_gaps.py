@@ -4,15 +4,18 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from itertools import groupby
 
+import pytest
+
 from fleetgauge.plans.deliveries.gaps import delivery_gaps
 from fleetgauge.plans.deliveries.sql import FILE_CATALOG
 from fleetgauge.plans.deliveries.store import workbook_inbox_merge
 from fleetgauge.sources.editions import OutputFolder
-from tests.support.ahead import side_by_side
 from tests.support.compare import assert_same_rows, sql_rows
 from tests.support.tables import write_tables
 from tests.support.workbooks import merged_by_hand, workbook
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def plain_gaps(input_dir: str, scratch) -> list[tuple]:
     names = [(*file, "Ark", 1, 1, None) for file in merged_by_hand(input_dir)[0]]
@@ -38,7 +41,6 @@ def plain_gaps(input_dir: str, scratch) -> list[tuple]:
     return rows
 
 
-@side_by_side
 def test_findings_equal_brute_force(spark, tmp_path, medium_dir, awkward_dir, empty_dir):
     for number, input_dir in enumerate([medium_dir, awkward_dir, empty_dir]):
         expected = plain_gaps(input_dir, tmp_path / str(number))
@@ -46,7 +48,6 @@ def test_findings_equal_brute_force(spark, tmp_path, medium_dir, awkward_dir, em
         assert_same_rows(delivery_gaps(spark, input_dir), expected)
 
 
-@side_by_side
 def test_a_worked_case_before_and_after_the_inbox_is_merged(spark, tmp_path):
     files = [
         (1, "Personbil", "Import, 01-01-2025 - 31-03-2025.xlsx"),

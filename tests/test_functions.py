@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from fleetgauge.functions import categories, numbers, periods, text
 from tests.support.tables import evaluate, frame
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 MAY, DECEMBER = date(2024, 5, 1), date(2024, 12, 1)
 
 

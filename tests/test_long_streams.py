@@ -3,22 +3,23 @@
 import os
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.sources.divided import DividedTable, hashed
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.streaming import cubes, inbox
 from fleetgauge.streaming.drops import watch_drops
-from tests.support.ahead import side_by_side
 from tests.support.compare import assert_same_rows
 from tests.support.tables import cube_row, write_file
 from tests.support.workbooks import workbook
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 BATCHES = DividedTable.max_parts + 2
 DAYS = [datetime(2025, 1, 1) + timedelta(n) for n in range(BATCHES)]
 
 
-@side_by_side
 def test_the_files_opened_do_not_grow_over_fifty_equal_batches(spark, tmp_path):
     output, table = OutputFolder(spark, str(tmp_path)), DividedTable("log", hashed(["id"], 2))
     opened, rewritten = [], 0
@@ -47,7 +48,6 @@ def run_stream(spark, tmp_path, table: str, start, drops: list[list[tuple]]) ->
     return output.path
 
 
-@side_by_side
 def test_revisions_are_still_known_after_compaction(spark, tmp_path):
     versions = [cube_row("2024M12", n, fetched=day) for n, day in enumerate(DAYS)]
     drops = [[version, versions[0]] for version in versions]
@@ -56,7 +56,6 @@ def test_revisions_are_still_known_after_compaction(spark, tmp_path):
     assert_same_rows(revised["indhold", "versions"], [(BATCHES - 1, BATCHES)])
 
 
-@side_by_side
 def test_triggers_are_still_known_after_compaction(spark, tmp_path):
     months = [cube_row(f"{2000 + n}M01", 1, fetched=day) for n, day in enumerate(DAYS)]
     drops = [[month, months[0]] for month in months]
@@ -65,7 +64,6 @@ def test_triggers_are_still_known_after_compaction(spark, tmp_path):
     assert_same_rows(triggers[["triggered_at"]], [(day,) for day in DAYS])
 
 
-@side_by_side
 def test_deliveries_are_still_known_after_compaction(spark, tmp_path):
     versions = [(1, "Bus", "a.xlsx", day, workbook(Ark=["a"])) for day in DAYS]
     drops = [[version, versions[0]] for version in versions]

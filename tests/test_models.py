@@ -20,6 +20,8 @@ from fleetgauge.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
 from tests.support.tables import cube_row, frame, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 @pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
 def input_dir(request) -> str:

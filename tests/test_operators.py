@@ -3,6 +3,7 @@
 from datetime import date
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import code_parts
@@ -11,6 +12,8 @@ from fleetgauge.operators.numbering import number_rows
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 def month(year: int, number: int) -> date:
     return date(year, number, 1)

@@ -10,6 +10,8 @@ from fleetgauge.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import TOTAL, cube_row, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 MARKET = ["omraade", "biltype", "brug"]
 
 

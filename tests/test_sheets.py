@@ -3,6 +3,8 @@
 from datetime import date
 
 
+import pytest
+
 from fleetgauge.operators import sheets
 from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock, bus_stock_extracts
 from fleetgauge.plans.imports.extracts import used_import_extracts
@@ -11,6 +13,8 @@ from fleetgauge.sources.editions import OutputFolder
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, sheet, write_tables
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 UNDATED, HEADLESS = "no usable dates in the file name", "no header"
 
 

@@ -16,6 +16,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of,
 from tests.support.tables import CARS, cube_row, frame, write_file, write_tables
 from tests.support.workbooks import workbook
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 REJECTED_BY_THE_MERGE = (
     f"(FROM stock_cube UNION ALL FROM cube_revisions) WHERE NOT {valid_code('tid')}"
 )

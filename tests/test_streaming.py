@@ -6,11 +6,9 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from fleetgauge.plans.registrations.sql import fuel_mix
 from fleetgauge.plans.sql import valid_code
-from fleetgauge.sources import folders
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.streaming import chargers, cubes, inbox, rail
 from fleetgauge.streaming.drops import watch_drops
@@ -18,6 +16,8 @@ from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of,
 from tests.support.tables import CODEBOOK, cube_row, frame, write_file
 from tests.support.workbooks import decoded_inbox, inbox_status
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
 
 class Feed:
     """Delivers drops to a stream, which is started anew from its saved progress each time."""
@@ -35,22 +35,13 @@ class Feed:
         self.start(stream, output_dir=self.output).awaitTermination()
 
     def deliver_and_crash(self, rows: list[tuple]) -> None:
-        """Fail after the batch is published but before Spark records it, so that it is replayed."""
-        create_text = folders.create_text
-
-        def publish_then_fail(*arguments):
-            create_text(*arguments)
-            raise OSError("lost")
-
-        with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(folders, "create_text", publish_then_fail)
-            self.deliver(rows)
+        """Lose Spark's record that the published batch is done, so that it is replayed."""
+        self.deliver(rows)
+        last = OutputFolder(self.spark, self.output).current().number
+        for record in (f"{last}", f".{last}.crc"):
+            Path(self.output, "progress", "commits", record).unlink()
         self.resume()
-
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return partial(Feed, spark, tmp_path)
+        assert len(list(Path(self.output).glob(f"edition-{last:08}-*/_manifest.json"))) == 2
 
 
 def day(number: int) -> datetime:
@@ -74,9 +65,10 @@ def test_no_state_lies_on_the_heap_of_an_unconfigured_session(spark, tmp_path, t
     assert all("rocksdbSstFileSize" in s.customMetrics for s in query.lastProgress.stateOperators)
 
 
-def test_the_registration_mix_equals_the_batch_result(spark, feed, awkward_dir):
+def test_the_registration_mix_equals_the_batch_result(spark, tmp_path, awkward_dir):
     start = partial(cubes.start_registration_mix, codebook=frame(spark, "codebook", CODEBOOK))
-    stream, rows = feed("registration_cube", start), sql_rows(awkward_dir, "FROM registration_cube")
+    stream = Feed(spark, tmp_path, "registration_cube", start)
+    rows = sql_rows(awkward_dir, "FROM registration_cube")
     stream.deliver([row for row in rows[::2] if row[5] < "2024M07"])
     stream.deliver_and_crash(rows[1::2])
     stream.deliver(rows[::2])
@@ -85,8 +77,8 @@ def test_the_registration_mix_equals_the_batch_result(spark, feed, awkward_dir):
     assert assert_matches_sql(published, awkward_dir, national) > 0
 
 
-def test_the_latest_stock_follows_the_month_and_not_the_arrival(spark, feed):
-    stream = feed("stock_cube", cubes.start_latest_stock)
+def test_the_latest_stock_follows_the_month_and_not_the_arrival(spark, tmp_path):
+    stream = Feed(spark, tmp_path, "stock_cube", cubes.start_latest_stock)
 
     def latest() -> list[tuple]:
         stock = cubes.read_latest_stock(spark, stream.output)
@@ -103,8 +95,8 @@ def test_the_latest_stock_follows_the_month_and_not_the_arrival(spark, feed):
     assert latest() == [(1, date(2025, 3, 1), 20, None), untouched]
 
 
-def test_revisions_end_as_their_winning_versions(spark, feed, awkward_dir):
-    stream = feed("cube_revisions", cubes.start_revision_upsert)
+def test_revisions_end_as_their_winning_versions(spark, tmp_path, awkward_dir):
+    stream = Feed(spark, tmp_path, "cube_revisions", cubes.start_revision_upsert)
     rows = sql_rows(awkward_dir, "FROM cube_revisions")
     stream.deliver(rows[::2])
     stream.deliver_and_crash(rows[1::2] + rows[:30])
@@ -119,9 +111,9 @@ def test_revisions_end_as_their_winning_versions(spark, feed, awkward_dir):
     assert assert_matches_sql(quarantine.drop("reason"), awkward_dir, rejected) > 0
 
 
-def test_a_batch_of_revisions_reads_only_its_own_months_of_the_history(spark, feed):
+def test_a_batch_of_revisions_reads_only_its_own_months_of_the_history(spark, tmp_path):
     repeated = [cube_row("2024M05", None), cube_row("2024M13", 3)]
-    stream = feed("cube_revisions", cubes.start_revision_upsert)
+    stream = Feed(spark, tmp_path, "cube_revisions", cubes.start_revision_upsert)
     stream.deliver([cube_row("2024M04", 1), cube_row("2024M05", 2), *repeated])
     stream.deliver(repeated)
     second, first = OutputFolder(spark, stream.output).editions()
@@ -134,8 +126,8 @@ def test_a_batch_of_revisions_reads_only_its_own_months_of_the_history(spark, fe
     assert opened == {"arrived", "division=2024M05", "division=undated"}
 
 
-def test_only_a_newer_month_raises_a_trigger(spark, feed):
-    stream = feed("stock_cube", cubes.start_refresh_triggers)
+def test_only_a_newer_month_raises_a_trigger(spark, tmp_path):
+    stream = Feed(spark, tmp_path, "stock_cube", cubes.start_refresh_triggers)
     first = [("2024M01", 1), ("2024M02", 1), ("2024M04", 2), ("2024M03", 3), ("2099M13", 3)]
     second = [("2024M04", 4), ("2024M03", 4), ("2024M05", 5), ("2024M05", 6)]
     stream.deliver([cube_row(tid, None, fetched=day(number)) for tid, number in first])
@@ -162,8 +154,8 @@ def test_the_size_of_batches_does_not_change_the_triggers(spark, tmp_path, batch
     assert_same_rows(cubes.read_refresh_triggers(spark, output), expected)
 
 
-def test_each_delivery_is_decoded_and_counted_once(spark, feed, awkward_dir):
-    stream = feed("workbook_files", inbox.start_workbook_inbox)
+def test_each_delivery_is_decoded_and_counted_once(spark, tmp_path, awkward_dir):
+    stream = Feed(spark, tmp_path, "workbook_files", inbox.start_workbook_inbox)
     rows, versions = sql_rows(awkward_dir, "FROM workbook_files"), decoded_inbox(awkward_dir)
     stream.deliver(rows[::2])
     stream.deliver_and_crash(rows)
@@ -176,12 +168,12 @@ def test_each_delivery_is_decoded_and_counted_once(spark, feed, awkward_dir):
     assert_same_rows(output.read("quarantine").drop("reason"), unreadable)
 
 
-def test_supplementary_outlets_are_withdrawn_when_the_main_export_catches_up(spark, feed):
+def test_supplementary_outlets_are_withdrawn_when_the_main_export_catches_up(spark, tmp_path):
     def outlets(export: str, month: int, count: str, area: str = "001") -> tuple:
         return 1, export, datetime(2025, month, 9), None, area, 1, None, count
 
     january, february = date(2025, 1, 1), date(2025, 2, 1)
-    stream = feed("charger_outlets", chargers.start_charger_totals)
+    stream = Feed(spark, tmp_path, "charger_outlets", chargers.start_charger_totals)
     stream.deliver([outlets("supplement", 1, "4"), outlets("supplement", 2, "5")] * 2)
     assert_same_rows(
         chargers.read_charger_totals(spark, stream.output),
@@ -194,12 +186,12 @@ def test_supplementary_outlets_are_withdrawn_when_the_main_export_catches_up(spa
     )
 
 
-def test_an_alert_waits_for_both_values_and_can_be_withdrawn(spark, feed):
+def test_an_alert_waits_for_both_values_and_can_be_withdrawn(spark, tmp_path):
     def rate(metric: str, month: str, value: float) -> tuple:
         return 1, "punktlighed", "s_tog", metric, 2025, month, value
 
     actual, target = partial(rate, "Kundepunktlighed"), partial(rate, "Kontraktkrav")
-    stream = feed("rail_rates", rail.start_breach_alerts)
+    stream = Feed(spark, tmp_path, "rail_rates", rail.start_breach_alerts)
 
     def alerts() -> list[tuple]:
         found = rail.read_breach_alerts(spark, stream.output)

@@ -24,6 +24,13 @@ from tests.support.workbooks import (
     zipped,
 )
 
+pytestmark = pytest.mark.usefixtures("side_by_side")
+
+
+@pytest.fixture(params=["medium_dir", "awkward_dir", "empty_dir"])
+def input_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
 
 def cells_in(rows: str, shared_strings: str = "") -> list[tuple]:
     decoded = xlsx.decode_workbook(workbook_from_xml({"Ark": rows}, shared_strings))
@@ -102,9 +109,7 @@ def test_a_long_workbook_is_not_held_whole_and_late_damage_still_voids_it(monkey
     assert [row[0] for row in xlsx.decode_workbook(damaged)] == [None]
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_the_inbox_decodes_as_an_independent_reader_does(request, spark, tmp_path, tables):
-    input_dir = request.getfixturevalue(tables)
+def test_the_inbox_decodes_as_an_independent_reader_does(spark, tmp_path, input_dir):
     inbox = decoded_inbox(input_dir)
     cells = workbook_decode(spark, input_dir, str(tmp_path))
     assert_same_rows(cells, [(*version, *cell) for version in inbox for cell in inbox[version]])
@@ -133,9 +138,7 @@ def test_every_file_of_a_folder_tree_is_decoded_or_quarantined(spark, tmp_path):
         assert_same_rows(reasons, [("tom.xlsx", "empty file"), ("x.txt", "not a work")])
 
 
-@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir", "empty_dir"])
-def test_the_newest_readable_version_replaces_a_file_whole(request, spark, tmp_path, tables):
-    input_dir = request.getfixturevalue(tables)
+def test_the_newest_readable_version_replaces_a_file_whole(spark, tmp_path, input_dir):
     merged, actions = merged_by_hand(input_dir)
     expected = []
     for file, cells in merged.items():
