@@ -13,8 +13,8 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.llm.tables import join_on_key, lookup, numbered, without_keys
-from fleetgauge.llm.texts import document_key, whole_text, words_of
+from fleetgauge.llm.tables import is_small, join_on_key, lookup, numbered, without_keys
+from fleetgauge.llm.texts import count_words, document_key, whole_text, words_of
 from fleetgauge.sources.folders import stored
 
 # The sieve has at most this many rows of 64 bits, however large the benchmark is.
@@ -93,6 +93,9 @@ def _search(
         first.alias("first"),
         F.slice("words", first + 1, 2 * window_words - 1).alias("nearby"),
     )
+    if not is_small(prefixes):
+        # The salted join reads the places twice, which would split every text again.
+        places = stored(places, "sieved-places")
     start, length = F.col("at") - F.col("offset"), F.col("length")
     fits = (start >= 0) & (start + length <= F.col("n_words"))
     found = F.when(fits, F.array_join(F.slice("nearby", start - F.col("first") + 1, length), " "))
@@ -152,7 +155,7 @@ class Decontaminator:
         owners = lookup(self._windows, numbers, ["window"], "item_id", "inner").drop("window")
         overlaps = stored(overlaps.drop("n_words"), "overlaps")
         overlaps = stored(_with_items(overlaps, stored(owners, "window-owners")), "overlap-items")
-        counted = docs.withColumn("n_words", F.size(words_of(whole_text(text_col))).cast("long"))
+        counted = docs.withColumn("n_words", count_words(whole_text(text_col)))
         joined = join_on_key(counted, document_key(id_col, text_col), overlaps, "left")
         lists = {name: F.coalesce(name, F.array()) for name in ("hit_words", "item_ids")}
         return joined.withColumns(lists).withColumn("contaminated", self._contaminated())

@@ -19,10 +19,17 @@ def whole_text(column: str) -> Column:
 
 def words_of(text: Column) -> Column:
     """The matches of :data:`WORD` once A-Z is lower-cased; other letters keep their case."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # On pure ASCII, lower does the same without looking up every character.
+    lowered = F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(translated)
     return F.regexp_extract_all(lowered, F.lit(WORD), 0)
 
 
+def count_words(text: Column) -> Column:
+    """The size of :func:`words_of`, for which nothing has to be lower-cased."""
+    return F.regexp_count(text, F.lit(WORD.replace("a-z", "a-zA-Z"))).cast("long")
+
+
 def document_key(id_col: str, text_col: str) -> Column:
     """A digest that repeated rows share and that tells texts with one id, or none, apart."""
     doc_id = F.coalesce(F.col(id_col).cast("string"), F.lit(""))

@@ -1,6 +1,6 @@
 import sys
 
-from fleetgauge.llm.texts import whole_text, words_of
+from fleetgauge.llm.texts import count_words, whole_text, words_of
 from tests.llm.corpus import documents, in_order, plain_words
 
 SURROGATES = range(0xD800, 0xE000)
@@ -9,5 +9,8 @@ SURROGATES = range(0xD800, 0xE000)
 def test_only_ascii_other_than_letters_and_digits_separates_words(spark):
     characters = [chr(code) for code in range(sys.maxunicode + 1) if code not in SURROGATES]
     texts = ["x".join(characters[at : at + 50_000]) for at in range(0, len(characters), 50_000)]
-    split = documents(spark, texts).select("doc_id", words_of(whole_text("text")))
-    assert [words for _, words in in_order(split)] == [plain_words(text) for text in texts]
+    texts += ["X".join(characters[:128]), ""]
+    text = whole_text("text")
+    split = documents(spark, texts).select("doc_id", words_of(text), count_words(text))
+    expected = [(words, len(words)) for words in map(plain_words, texts)]
+    assert [row[1:] for row in in_order(split)] == expected
