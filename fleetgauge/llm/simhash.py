@@ -17,6 +17,7 @@ from fleetgauge.sources.folders import stored
 
 BITS = 64
 SEED = 42
+PROBES_PER_TASK = 8_000_000
 _SHINGLES_AT_ONCE = 65_535
 
 
@@ -43,13 +44,17 @@ def _segment_values(prints: DataFrame, segments: int) -> DataFrame:
     return prints.select("node", F.posexplode(F.array(*values)).alias("segment", "value"))
 
 
-def _probes(entries: DataFrame, width: int, radius: int) -> DataFrame:
-    """The Hamming ball around each entry's value. Of two values only the greater looks."""
+def _probes(prints: DataFrame, segments: int, radius: int) -> DataFrame:
+    """The Hamming ball around each segment's value. Of two values only the greater looks."""
     flips = [
         sum(1 << bit for bit in bits)
         for distance in range(radius + 1)
-        for bits in combinations(range(width), distance)
+        for bits in combinations(range(-(-BITS // segments)), distance)
     ]
+    # A scan would size its tasks by the fingerprints, which are tiny beside their probes.
+    needed = prints.count() * segments * len(flips) // PROBES_PER_TASK
+    tasks = max(needed, prints.sparkSession.sparkContext.defaultParallelism)
+    entries = _segment_values(prints.repartition(tasks, "node"), segments)
     flipped = F.col("value").bitwiseXOR(F.col("flip"))
     ball = entries.withColumn("flip", F.explode(F.lit(flips).cast("array<long>")))
     return ball.where(flipped <= F.col("value")).select("node", "segment", flipped.alias("value"))
@@ -77,7 +82,7 @@ def hamming_neighbours(
         .groupBy(*bucket, F.pmod(F.xxhash64("node"), parts).alias("part"))
         .agg(F.collect_list("node").alias("members"))
     )
-    balls = _probes(entries, -(-BITS // segments), max_distance // segments)
+    balls = _probes(prints, segments, max_distance // segments)
     every_part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
     probes = lookup(balls, crowded, bucket, "node").select("node", *bucket, every_part)
 
