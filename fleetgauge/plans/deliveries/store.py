@@ -41,11 +41,12 @@ def file_sizes(cells: DataFrame) -> DataFrame:
 
     ``digest`` changes with any of its cells, and ``modified_at`` is null for a raw file.
     """
-    length = F.length("cell")
+    length, hashes = F.length("cell"), F.xxhash64(*SHEET, "row_no", "col_no", "cell")
     per_sheet = cells.groupBy(*SHEET, _DELIVERED_AT).agg(
         F.count_if(length > 0).alias("cells"),
         known_sum(length).alias("chars"),
-        F.bit_xor(F.xxhash64(*SHEET, "row_no", "col_no", "cell")).alias("digest"),
+        # Cells that two raw files both hold cancel in an exclusive or, but not in a sum.
+        F.xxhash64(F.bit_xor(hashes), F.sum(F.shiftright(hashes, 32))).alias("digest"),
     )
     return per_sheet.groupBy(*FILE, F.col(_DELIVERED_AT).alias("modified_at")).agg(
         F.count_if(F.col("cells") > 0).alias("sheets"),

@@ -87,6 +87,16 @@ def test_a_workbook_may_lie_in_several_raw_files_that_change_apart(spark, tmp_pa
     assert rows_of(edition.read("tidied")[["file_name"]]) == [("a.xlsx",)]
 
 
+def test_a_change_is_noticed_in_a_workbook_that_two_raw_files_hold(spark, tmp_path):
+    output, raw = OutputFolder(spark, f"{tmp_path}/out"), tmp_path / "sheet_cells.parquet"
+    write_file(tmp_path / "workbook_files.parquet", "workbook_files", [])
+    for text in ("old", "new"):
+        for copy in ("1.parquet", "2.parquet"):
+            write_file(raw / copy, "sheet_cells", sheet("Bus", "a.xlsx", {1: [text]}))
+        tidied = merge_inbox(output, str(tmp_path)).read("tidied")
+        assert rows_of(tidied[["file_name"]]) == [("a.xlsx",)]
+
+
 def test_a_folder_tree_is_read_only_for_its_new_files(spark, tmp_path):
     output, tree = OutputFolder(spark, f"{tmp_path}/out"), tmp_path / "workbook_files" / "1" / "Bus"
     write_file(tmp_path / "sheet_cells.parquet", "sheet_cells", [])
