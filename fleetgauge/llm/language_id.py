@@ -220,8 +220,9 @@ def fit_languages(
 
     Many languages share ``max_rows`` equally, and more languages than that raise a ``ValueError``.
     A text's hash decides whether it is drawn, so copies and repeated rows count once and row order
-    means nothing. Rows without a language or a letter are left out; with none left, the model knows
-    no language. Other columns are ignored.
+    means nothing. Among those drawn, texts over ``LONG_TEXT_BYTES`` are taken last, and whole too.
+    Rows without a language or a letter are left out; with none left, the model knows no language.
+    Other columns are ignored.
     """
     texts = labelled.select(F.col(lang_col).cast("string"), whole_text(text_col))
     texts = texts.toDF("lang", "text").where(F.col("lang").isNotNull())
