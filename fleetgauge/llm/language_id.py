@@ -284,7 +284,8 @@ def drop_unidentified(
     if not model.samples:
         return docs.where(whole_text(text_col).rlike(_LETTER))
     packed = docs.select(F.struct("*").alias("document"), whole_text(text_col).alias("text"))
-    kept = identify_languages(packed, model).where(F.col("familiarity") >= min_familiarity)
     document = F.col("document")
     filled = document.withField(lang_col, F.coalesce(document[lang_col], "lang_pred"))
-    return kept.select(filled.alias("document")).select("document.*")
+    # Catalyst would give a filter its own run of the model, so a rejected row becomes a null array.
+    kept = F.when(F.col("familiarity") >= min_familiarity, F.array(filled))
+    return identify_languages(packed, model).select(F.inline(kept))
