@@ -74,6 +74,14 @@ def _text_of(element, tag: str) -> str:
     return "".join(n.data for e in element.getElementsByTagName(tag) for n in e.childNodes)
 
 
+def _place_of(cell) -> tuple[int, int]:
+    """A cell's row and column, from its address or, in a sheet without any, from its position."""
+    if not cell.hasAttribute("r"):
+        return tuple(e.parentNode.childNodes.index(e) + 1 for e in (cell.parentNode, cell))
+    letters, row_no = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
+    return int(row_no), sum((ord(c) - 64) * 26**power for power, c in enumerate(reversed(letters)))
+
+
 def read_cells(content: bytes | None) -> list[tuple]:
     """``sheet_no``, ``sheet``, ``row_no``, ``col_no`` and ``cell`` of an ordinary workbook."""
     try:
@@ -92,12 +100,10 @@ def read_cells(content: bytes | None) -> list[tuple]:
             strings = [_text_of(item, "t") for item in elements(link.getAttribute("Target"), "si")]
     for sheet_no, listed in enumerate(elements("workbook.xml", "sheet"), start=1):
         for cell in elements(targets[listed.getAttribute("r:id")], "c"):
-            letters, row_no = re.fullmatch(r"(\D+)(\d+)", cell.getAttribute("r")).groups()
-            col_no = sum((ord(c) - 64) * 26**power for power, c in enumerate(reversed(letters)))
             text = _text_of(cell, "v") + _text_of(cell, "t")
             text = strings[int(text)] if cell.getAttribute("t") == "s" else text
             if text:
-                cells.append((sheet_no, listed.getAttribute("name"), int(row_no), col_no, text))
+                cells.append((sheet_no, listed.getAttribute("name"), *_place_of(cell), text))
     return cells
 
 
