@@ -23,6 +23,7 @@ from fleetgauge.plans.cubes.cells import (
     scan_cube,
     undated_rows,
 )
+from fleetgauge.plans.cubes.totals import CODES, store_totals
 from fleetgauge.plans.vocabulary import ALL_USES
 from fleetgauge.sources.divided import DividedTable
 from fleetgauge.sources.editions import Edition, OutputFolder
@@ -87,15 +88,14 @@ def _read_months(edition: Edition, months: Mapping[str, Collection[str]]) -> Dat
 
 
 def _write_months(edition: Edition, rows: DataFrame, months: Mapping[str, Collection[str]]) -> None:
-    """Store settled rows in place of the given months of each table, and note the calendar."""
+    """Store settled rows in place of the given months of each table, with totals and calendar."""
     edition.write_split("cells", rows, F.col("table"), dict.fromkeys(_BY_MONTH, _STORED), ["tid"])
     for name, table in _BY_MONTH.items():
         table.adopt(edition, months.get(name, ()))
-    written = _BY_MONTH[CUBE].read(edition, months.get(CUBE))
-    counted = _BY_MONTH[CUBE].divisions_of(written.where(F.isnotnull("indhold")))
-    if edition.previous:
-        counted |= {*edition.previous.notes[COUNTED_MONTHS]} - {*months[CUBE]}
-    edition.notes[COUNTED_MONTHS] = sorted(counted)
+    counted = _BY_MONTH[CUBE].read(edition, months.get(CUBE)).where(F.isnotnull("indhold"))
+    totals = counted.groupBy(*CODES, "tid").agg(F.sum("indhold").alias("indhold"))
+    totals = store_totals(edition, totals, months.get(CUBE, ()))
+    edition.notes[COUNTED_MONTHS] = sorted(_BY_MONTH[CUBE].divisions_of(totals))
 
 
 def _load(edition: Edition, arrivals: DataFrame) -> None:
@@ -170,7 +170,8 @@ def cube_revision_merge(
     in whatever batches. A run reads only the input files that are new or rewritten, compares only
     the months they reach, and rewrites only those in which a cell changes. With nothing new, it
     writes nothing. ``action`` says what the revisions did to a cell, ``changes`` has the cells that
-    the last run altered, and ``quarantine`` the rejected rows of both tables.
+    the last run altered, ``national_totals`` the sums over all districts, and ``quarantine`` the
+    rejected rows of both tables.
     """
     output = OutputFolder.for_job(spark, "cube_revision_merge", output_dir)
     return merge_revisions(output, input_dir).read(CUBE).drop("omraade")

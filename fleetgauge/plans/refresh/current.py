@@ -17,6 +17,7 @@ from fleetgauge.functions.periods import format_period
 from fleetgauge.operators.combine import union_padded
 from fleetgauge.parallel import run_together
 from fleetgauge.plans.chargers.workbooks import OUTLETS, merge_exports
+from fleetgauge.plans.cubes import totals
 from fleetgauge.plans.cubes.revisions import CUBE, merge_revisions
 from fleetgauge.plans.deliveries import catalog
 from fleetgauge.plans.deliveries.store import merge_inbox
@@ -46,7 +47,7 @@ class Report:
     day: str = "period"
 
 
-_FLEET = (CUBE, "registration_cube", "codebook", "projections")
+_FLEET = (CUBE, totals.REGISTRATIONS, "codebook", "projections")
 _STOCK_DAY = f"if(file_kind = '{catalog.STOCK}', as_of, null)"
 REPORTS = {
     "car_report": Report(car_figures, (*_FLEET, catalog.IMPORT_FOLDER), "monthly_stock"),
@@ -74,6 +75,8 @@ def source_versions(read: Inputs, reports: Iterable[str]) -> dict[str, dict[str,
     sources = sorted({source for name in reports for source in REPORTS[name].sources})
 
     def version(source: str) -> str:
+        if source == totals.REGISTRATIONS:
+            return totals.registration_version(read)
         is_folder = source in catalog.REGISTER_FOLDERS
         return _folder_version(read, source) if is_folder else read.version(source)
 
@@ -84,7 +87,11 @@ def source_versions(read: Inputs, reports: Iterable[str]) -> dict[str, dict[str,
 
 def merge_sources(spark: SparkSession, input_dir: str, root: str, chargers: bool) -> Inputs:
     """Bring the merged tables below ``root`` up to date, and return the inputs with those."""
-    merges = {CUBE: merge_revisions, catalog.CELLS: merge_inbox}
+    merges = {
+        CUBE: merge_revisions,
+        totals.REGISTRATION_TOTALS: totals.merge_registrations,
+        catalog.CELLS: merge_inbox,
+    }
     if chargers:
         merges[OUTLETS] = merge_exports
     steps = (partial(m, OutputFolder(spark, f"{root}/{n}"), input_dir) for n, m in merges.items())

@@ -46,7 +46,7 @@ def monthly_report_update(
 ) -> DataFrame:
     """Merge revisions and workbooks, republish the four vehicle reports, and compare editions.
 
-    ``output_dir`` gets a folder for each of the two merged tables, each report and the
+    ``output_dir`` gets a folder for each merged table, the registration totals, each report and the
     ``comparison``. Every one of them changes whole or not at all, and a table or report whose
     sources are as before is left alone. The old edition is that of the input folder as the run
     finds it: its merged tables if it has any, however the raw files have changed since. With the

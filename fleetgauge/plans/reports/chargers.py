@@ -8,6 +8,7 @@ from fleetgauge.operators.series import with_net_change
 from fleetgauge.plans.chargers import exports
 from fleetgauge.plans.chargers.figures import monthly_outlets
 from fleetgauge.plans.cubes.cells import electric_cars, from_month, pooled_counts
+from fleetgauge.plans.cubes.totals import national_cube
 from fleetgauge.plans.reports.layout import Figures, publish_figures
 from fleetgauge.plans.vocabulary import FIRST_REPORT_YEAR
 from fleetgauge.sources.editions import Edition
@@ -24,7 +25,8 @@ def _at_month_end(figure: DataFrame) -> DataFrame:
 
 
 def charger_figures(edition: Edition, read: Inputs) -> Figures:
-    rows, cube = read("charger_outlets"), from_month(read("stock_cube"), FIRST_REPORT_YEAR)
+    rows = read("charger_outlets")
+    cube = from_month(national_cube(read, "stock_cube"), FIRST_REPORT_YEAR)
     stored = edition.write_all(
         {
             "monthly_outlets": monthly_outlets(exports.spliced_outlets(rows), ["power_class"]),

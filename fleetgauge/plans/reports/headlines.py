@@ -14,6 +14,7 @@ from fleetgauge.functions.periods import format_period, month_start
 from fleetgauge.parallel import run_together
 from fleetgauge.plans.buses.figures import bus_stock_headlines, new_bus_headlines
 from fleetgauge.plans.cubes.cells import pooled_counts
+from fleetgauge.plans.cubes.totals import national_cube
 from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.imports.figures import import_growth, import_headlines
 from fleetgauge.plans.registrations.mix import registration_headlines
@@ -24,7 +25,7 @@ from fleetgauge.plans.stock import changes
 from fleetgauge.plans.stock.snapshots import stock_growth_since_base, van_stock_shares
 from fleetgauge.plans.trucks import figures as trucks
 from fleetgauge.sources.editions import Edition, OutputFolder
-from fleetgauge.sources.tables import read_table, table_path
+from fleetgauge.sources.tables import Inputs, read_table, table_path
 
 # The district number and area code that stand for the whole country.
 COUNTRY, COUNTRY_CODE = 0, "000"
@@ -91,11 +92,9 @@ def whole_country(cube: DataFrame) -> DataFrame:
 def _pool(edition: Edition, input_dir: str) -> dict[str, Callable[[], DataFrame]]:
     """Store the pooled inputs, and return what computes each figure from them."""
     spark, country_dir = edition.spark, f"{edition.path}/country"
-    stock, registrations, codebook = (
-        read_table(spark, input_dir, name)
-        for name in ("stock_cube", "registration_cube", "codebook")
-    )
-    registers = Registers.of(spark, input_dir)
+    read = Inputs(spark, input_dir)
+    stock, registrations = (national_cube(read, n) for n in ("stock_cube", "registration_cube"))
+    codebook, registers = read("codebook"), Registers(read)
     stored = edition.write_all(
         {
             table_path("country", "stock_cube"): whole_country(stock),

@@ -1,7 +1,8 @@
 """The national car and van reports.
 
 Each report first reduces its large inputs to national monthly counts and stores those in the
-edition. The figures are then computed from these small tables, so no input is summed twice.
+edition. The figures are then computed from these small tables, so no input is summed twice. A cube
+whose national totals are kept between runs is not read at all.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +18,7 @@ from fleetgauge.operators.targets import actual_vs_forecast
 from fleetgauge.parallel import run_together
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.plans.cubes.cells import CubeCalendar, pooled_slice, slice_cube, with_fuel
+from fleetgauge.plans.cubes.totals import known_rejects, national_cube
 from fleetgauge.plans.deliveries.catalog import IMPORT_FOLDER
 from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.imports.figures import import_mix
@@ -99,10 +101,12 @@ def _pool_fleet(
     in_slice = (F.col("biltype") == vehicle_type) & F.col("brug").isin(*usages)
 
     def pool(cube_name: str, table: str) -> _PooledCube:
-        cube = read(cube_name)
+        cube, rejected = national_cube(read, cube_name), known_rejects(read, cube_name)
         counts = edition.write(table, pooled_slice(cube, in_slice, ["brug", "driv"]))
         calendar = CubeCalendar.of_counts(counts)
-        return _PooledCube(counts.where(F.isnotnull("brug")), calendar, calendar.undated_rows(cube))
+        if rejected is None:
+            rejected = calendar.undated_rows(cube)
+        return _PooledCube(counts.where(F.isnotnull("brug")), calendar, rejected)
 
     def write_others() -> dict[str, DataFrame]:
         forecast = projected_electric_stock(read("projections"), PROJECTED_TYPES[vehicle_type])

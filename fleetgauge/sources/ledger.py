@@ -1,5 +1,6 @@
 """Remember which files of an input table have been taken in, to find the ones that have changed."""
 
+from collections.abc import Collection
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,13 +32,21 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     ).coalesce(spark.sparkContext.defaultParallelism)
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A text that changes whenever a file at ``path`` is added, rewritten or removed."""
-    files = list_files(spark, path)
+def fingerprint(files: DataFrame) -> str:
+    """A text that changes whenever a file of a listing or ledger is added, rewritten or removed."""
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*_STATE))).first()
     return f"{count} files, digest {digest}"
 
 
+def _paths(files: DataFrame) -> list[str]:
+    """What to read. Any scan of these files would hold the same list on the driver."""
+    return sorted(path for (path,) in files.select("path").collect())
+
+
+def _divisions(files: DataFrame) -> set[str]:
+    return {name for (name,) in files.select(F.explode("divisions")).distinct().collect()}
+
+
 class FileLedger:
     """How the files at ``path`` differ from those that the edition ``merged`` lists in ``table``.
 
@@ -60,21 +69,27 @@ class FileLedger:
 
     @cached_property
     def new_paths(self) -> list[str]:
-        """What to read. Any scan of these files would hold the same list on the driver."""
-        return sorted(path for (path,) in self.new.select("path").collect())
+        return _paths(self.new)
+
+    def unchanged_paths(self, divisions: Collection[str]) -> list[str]:
+        """The files that are as before and have rows in any of ``divisions``."""
+        reaches = F.exists("divisions", lambda division: division.isin(sorted(divisions)))
+        return _paths(self.without_gone(self._known).where(reaches))
+
+    def new_divisions(self, ledger: DataFrame) -> set[str]:
+        """The divisions that the new files reach, by the ledger that :meth:`record` returned."""
+        return _divisions(ledger.join(self.new, SOURCE, "left_semi"))
 
     @cached_property
     def gone_divisions(self) -> set[str]:
         """The divisions of the stored table that have rows of the files that are gone."""
-        if not self.merged:
-            return set()
-        return {name for (name,) in self.gone.select(F.explode("divisions")).distinct().collect()}
+        return _divisions(self.gone) if self.merged else set()
 
     def without_gone(self, rows: DataFrame) -> DataFrame:
         """The stored rows whose file is unchanged, and those that came from no raw file."""
         return rows.join(self.gone, SOURCE, "left_anti").select(*rows.columns)
 
-    def record(self, edition: Edition, placed: DataFrame | None = None) -> None:
+    def record(self, edition: Edition, placed: DataFrame | None = None) -> DataFrame:
         """Write the ledger. ``placed`` pairs new files' numbers with the divisions they reach."""
         new = self.new
         if placed is not None:
@@ -82,4 +97,4 @@ class FileLedger:
             reached = by_file.agg(F.collect_list("division").alias("divisions"))
             new = new.join(reached, SOURCE, "left")
         ledger = self.without_gone(self._known).unionByName(new, allowMissingColumns=True)
-        edition.write(self.table, ledger.hint("rebalance"))
+        return edition.write(self.table, ledger.hint("rebalance"))

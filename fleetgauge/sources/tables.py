@@ -1,7 +1,7 @@
 """The input tables. Each lies in an input folder as ``<name>.parquet``, a file or a folder."""
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import lru_cache
 from hashlib import sha256
 from urllib.parse import unquote
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from fleetgauge.sources import folders
 from fleetgauge.sources.editions import Edition, OutputFolder
-from fleetgauge.sources.ledger import SOURCE, FileLedger, fingerprint, source_of_row
+from fleetgauge.sources.ledger import SOURCE, FileLedger, fingerprint, list_files, source_of_row
 
 _CUBE = (
     "distrikt bigint, omraade string, biltype string, brug string, driv string, tid string, "
@@ -132,13 +132,20 @@ class RawTable(FileLedger):
 
     def new_rows(self) -> DataFrame:
         """The rows of the new and rewritten files, each with its file's number."""
-        path = table_path(self.input_dir, self.name)
         if not self.exists and not self.merged:
             if not (archive := last_merge(self.spark, self.input_dir, self.name)):
-                raise FileNotFoundError(path)
+                raise FileNotFoundError(table_path(self.input_dir, self.name))
             rows = archive.scan(self.name).where(F.isnotnull(SOURCE))
             return rows.select(*column_names(self.name), SOURCE)
-        paths, options = list(map(folders.literal_pattern, self.new_paths)), {}
+        return self._rows_of(self.new_paths)
+
+    def unchanged_rows(self, divisions: Collection[str]) -> DataFrame:
+        """All rows of the other files that reach any of ``divisions``, numbered likewise."""
+        return self._rows_of(self.unchanged_paths(divisions))
+
+    def _rows_of(self, files: Sequence[str]) -> DataFrame:
+        path = table_path(self.input_dir, self.name)
+        paths, options = list(map(folders.literal_pattern, files)), {}
         if paths:
             # Below a base path, columns may also come from the names of subfolders.
             options = {} if folders.is_file(self.spark, path) else {"basePath": path}
@@ -206,7 +213,7 @@ class Inputs:
         if merged := self.store(name):
             parts = json.dumps(merged.tables[name]["parts"], sort_keys=True)
             return f"merged, digest {sha256(parts.encode()).hexdigest()[:16]}"
-        return fingerprint(self.spark, table_path(self.input_dir, name))
+        return fingerprint(list_files(self.spark, table_path(self.input_dir, name)))
 
 
 def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
