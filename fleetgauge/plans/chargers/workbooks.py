@@ -1,5 +1,11 @@
-"""Read charger exports that arrive as workbooks, and add them to the table of outlets."""
+"""Read charger exports that arrive as workbooks, and add them to the table of outlets.
 
+Every raw row is stored once with the number of its file: among the outlets, or in ``displaced``
+while an export covers it. ``sites`` says under which districts each site occurs. A raw file is thus
+read by one run only, and a later run opens just the divisions that its changes bear on.
+"""
+
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,15 +21,18 @@ from fleetgauge.plans.chargers.exports import MAIN, SUPPLEMENT
 from fleetgauge.plans.deliveries.inbox import VERSION, Inbox, newer_versions, with_further_versions
 from fleetgauge.sources.divided import DividedTable, hashed
 from fleetgauge.sources.editions import Edition, OutputFolder
-from fleetgauge.sources.folders import stored
+from fleetgauge.sources.folders import release, stored
 from fleetgauge.sources.ledger import SOURCE
-from fleetgauge.sources.tables import OutsideMerge, RawTable, read_raw
+from fleetgauge.sources.tables import OutsideMerge, RawTable
 
 OUTLETS = "charger_outlets"
 
-# The sender of an export is its district, so these three are divided alike.
+# The sender of an export is its district, so these are all divided alike.
 _EXPORTS = DividedTable("exports", hashed(["sender_id"]))
-_OUTLETS, _WITHOUT_SITE = (DividedTable(n, hashed(["distrikt"])) for n in (OUTLETS, "without_site"))
+_OUTLETS, _DISPLACED, _WITHOUT_SITE, _SITES = (
+    DividedTable(name, hashed(["distrikt"]))
+    for name in (OUTLETS, "displaced", "without_site", "sites")
+)
 _SKIPPED, _UNDATED = DividedTable("skipped"), DividedTable("undated")
 
 # The export that each file name stands for.
@@ -77,9 +86,8 @@ def _skipped_sheets(cells: DataFrame, usable: DataFrame) -> DataFrame:
     return sheets.join(used, used.columns, "left_anti").withColumn("reason", reason)
 
 
-def _dated_rows(edition: Edition, cells: DataFrame) -> DataFrame:
+def _dated_rows(edition: Edition, cells: DataFrame, rows: DataFrame) -> DataFrame:
     """The usable rows of newly decoded exports. All else is added to ``skipped`` or ``undated``."""
-    rows = stored(outlets_from_cells(cells), "export-rows")
     dated = rows.where(F.isnotnull("yearmonthshort"))
     unusable = {
         _SKIPPED: _skipped_sheets(cells, dated.select(*VERSION).distinct()),
@@ -108,28 +116,49 @@ def _overlapping(rows: DataFrame, others: DataFrame, place: str, how: str) -> Da
     return rows.withColumn("month", month).join(covered, keys, how).select(*rows.columns)
 
 
+def _same_sites(edition: Edition, rows: DataFrame, is_raw: bool) -> DataFrame:
+    """The districts under which the raw table, or else the exports, have a site of ``rows``.
+
+    The raw table may have a site under another district than the one that delivers it.
+    """
+    sites = _SITES.read(edition).where(F.col("is_raw") == is_raw)
+    return sites.join(rows.select("site_id").distinct(), "site_id", "left_semi")
+
+
+def _stored_raw_rows(edition: Edition, divisions: Collection[str]) -> DataFrame:
+    standing = _OUTLETS.read(edition, divisions).where(F.isnotnull(SOURCE))
+    return standing.unionByName(_DISPLACED.read(edition, divisions))
+
+
 def _store_outlets(edition: Edition, raw: RawTable, changed: DataFrame) -> None:
     """Rebuild the divisions that the ``changed`` export rows or raw files have a bearing on."""
-    raw_rows, new_rows = read_raw(edition.spark, raw.input_dir, OUTLETS), raw.new_rows()
-    # The raw table may have a site under another district than the one that delivers it.
-    same_sites = raw_rows.join(changed.select("site_id").distinct(), "site_id", "left_semi")
-    affected = (rows.select("distrikt") for rows in (changed, same_sites, new_rows))
-    divisions = _OUTLETS.divisions_of(union_padded(*affected)) | raw.gone_divisions
+    previous, new_rows = edition.previous, raw.new_rows()
+    affected, in_raw = [changed, new_rows], new_rows
+    if previous:
+        affected.append(_same_sites(previous, changed, is_raw=True))
+    districts = union_padded(*(rows.select("distrikt") for rows in affected))
+    divisions = _OUTLETS.divisions_of(districts) | raw.gone_divisions
+    if previous:
+        in_raw = in_raw.unionByName(raw.without_gone(_stored_raw_rows(previous, divisions)))
 
-    in_raw = raw_rows.where(_OUTLETS.division_of_row().isin(list(divisions)))
     delivered = _EXPORTS.read(edition, divisions).drop(*VERSION)
-    unplaced = delivered.where(F.isnull("site_id"))
-    outlets = union_padded(
-        _overlapping(in_raw, _EXPORTS.read(edition), "site_id", "left_anti"),
-        delivered.where(F.isnotnull("site_id")),
-        _overlapping(unplaced, in_raw, "distrikt", "left_anti"),
-    )
-    doubtful = _overlapping(unplaced, in_raw, "distrikt", "left_semi")
-    steps = [
-        partial(_OUTLETS.replace, edition, outlets, divisions),
-        partial(_WITHOUT_SITE.replace, edition, doubtful, divisions),
-        partial(raw.record, edition, new_rows.select(SOURCE, _OUTLETS.division_of_row())),
-    ]
+    placed, unplaced = delivered.where(F.isnotnull("site_id")), delivered.where(F.isnull("site_id"))
+    sites = union_padded(in_raw, placed).withColumn("is_raw", F.isnotnull(SOURCE))
+    _SITES.replace(edition, sites.select("site_id", "distrikt", "is_raw").distinct(), divisions)
+    senders = _same_sites(edition, _SITES.read(edition, divisions).where("is_raw"), is_raw=False)
+    covering = _EXPORTS.read(edition, _SITES.divisions_of(senders))
+
+    tables = {
+        _OUTLETS: union_padded(
+            _overlapping(in_raw, covering, "site_id", "left_anti"),
+            placed,
+            _overlapping(unplaced, in_raw, "distrikt", "left_anti"),
+        ),
+        _DISPLACED: _overlapping(in_raw, covering, "site_id", "left_semi"),
+        _WITHOUT_SITE: _overlapping(unplaced, in_raw, "distrikt", "left_semi"),
+    }
+    steps = [partial(table.replace, edition, rows, divisions) for table, rows in tables.items()]
+    steps.append(partial(raw.record, edition, new_rows.select(SOURCE, _OUTLETS.division_of_row())))
     run_together(edition.spark, steps)
 
 
@@ -141,10 +170,13 @@ def merge_exports(output: OutputFolder, input_dir: str) -> Edition:
     outside = OutsideMerge(edition, input_dir, OUTLETS, _EXPORTS.name)
     if edition.previous and not (outside.new_parts or inbox.has_changed() or raw.changed_file):
         return edition.previous
-    offered = _dated_rows(edition, inbox.take_in(edition))
+    cells = inbox.take_in(edition)
+    rows = stored(outlets_from_cells(cells), "export-rows")
+    offered = _dated_rows(edition, cells, rows)
     if outside.new_parts:
         offered = with_further_versions(offered, outside.new_rows())
     _store_outlets(edition, raw, _store_exports(edition, offered))
+    release(rows)
     return output.publish(edition)
 
 
@@ -159,7 +191,8 @@ def charger_workbook_extracts(
 
     Unreadable files go to ``quarantine``, unusable sheets to ``skipped`` and rows without a month,
     such as totals, to ``undated``. None of those replaces an export. Each version is decoded once,
-    and only the divisions of the districts that change are rewritten.
+    no unchanged raw file is read again, and only the divisions of the districts that change are
+    rewritten.
     """
     output = OutputFolder.for_job(spark, "charger_workbook_extracts", output_dir)
     return _EXPORTS.read(merge_exports(output, input_dir)).drop(*VERSION)

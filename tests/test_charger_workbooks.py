@@ -11,7 +11,7 @@ from fleetgauge.plans.chargers.workbooks import EXPORT_FILES, charger_workbook_e
 from fleetgauge.sources.editions import OutputFolder
 from fleetgauge.sources.tables import read_table
 from tests.support.compare import assert_same_rows, rows_of, sql_rows
-from tests.support.tables import frame, write_file, write_tables
+from tests.support.tables import frame, make_unreadable, write_file, write_tables
 from tests.support.workbooks import grid_workbook, read_cells
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
@@ -88,6 +88,56 @@ def test_an_export_replaces_only_its_own_months_and_doubles_nothing(spark, tmp_p
     assert output.current().name == edition.name
 
 
+def write_raw(folder: Path, name: str, site: int, district: int, outlets: str) -> Path:
+    path = folder / "charger_outlets.parquet" / f"{name}.parquet"
+    may = site, "supplement", datetime(2024, 5, 1), None, None, district, None, outlets
+    write_file(path, "charger_outlets", [may, may])
+    return path
+
+
+def merged_outlets(spark, folder: Path, output: OutputFolder, *files: tuple):
+    write_file(folder / "charger_workbooks.parquet", "charger_workbooks", files)
+    charger_workbook_extracts(spark, str(folder), output.path)
+    return output.read("charger_outlets")["site_id", "sum_af_outlets"]
+
+
+def test_a_delivery_opens_no_raw_file_and_no_unrelated_division(spark, tmp_path):
+    output = OutputFolder(spark, f"{tmp_path}/out")
+    unrelated = write_raw(tmp_path, "a", site=9, district=4, outlets="9")
+    merged_outlets(spark, tmp_path, output)
+    make_unreadable(unrelated, *Path(output.path).glob("*/charger_outlets/*/*.parquet"))
+    (unrelated_part,) = output.current().tables["charger_outlets"]["parts"]
+
+    def rewritten(*files: tuple):
+        merged_outlets(spark, tmp_path, output, *files)
+        *parts, oldest = output.current().tables["charger_outlets"]["parts"]
+        assert oldest == unrelated_part
+        return output.current().scan("charger_outlets", parts)["site_id", "sum_af_outlets"]
+
+    covered = write_raw(tmp_path, "b", site=7, district=1, outlets="20")
+    assert_same_rows(rewritten(), [(7, "20")] * 2)
+    make_unreadable(covered)
+    assert_same_rows(rewritten(delivery(SUPPLEMENT, 1, Export=export("12"))), [(7, "12")])
+    other_site = [["YearMonthShort", "Sum af outlets", "Site-id"], ["45413", "3", "8"]]
+    restored = rewritten(delivery(SUPPLEMENT, 2, Export=other_site))
+    assert_same_rows(restored, [(7, "20"), (7, "20"), (8, "3")])
+
+
+def test_raw_files_may_change_below_an_export_and_then_be_archived(spark, tmp_path):
+    folder, output = tmp_path / "in", OutputFolder(spark, f"{tmp_path}/out")
+    removed = write_raw(folder, "a", site=9, district=4, outlets="9")
+    write_raw(folder, "b", site=7, district=1, outlets="20")
+    first = merged_outlets(spark, folder, output, delivery(SUPPLEMENT, 1, Export=export("12")))
+    assert_same_rows(first, [(7, "12"), (9, "9"), (9, "9")])
+    removed.unlink()
+    write_raw(folder, "b", site=7, district=1, outlets="21")
+    assert_same_rows(merged_outlets(spark, folder, output), [(7, "12")])
+    other_site = [["YearMonthShort", "Sum af outlets", "Site-id"], ["45413", "3", "8"]]
+    newer = delivery(SUPPLEMENT, 2, Export=other_site)
+    without_raw = merged_outlets(spark, tmp_path / "only the inbox", output, newer)
+    assert_same_rows(without_raw, [(7, "21"), (7, "21"), (8, "3")])
+
+
 def test_the_sample_workbooks_read_as_with_an_independent_reader(spark, medium_dir):
     newest = {}
     versions = sql_rows(medium_dir, "SELECT DISTINCT * FROM charger_workbooks ORDER BY modified_at")
