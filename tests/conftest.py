@@ -14,7 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Test folders that import this fixture get the same context, so they name the same folder.
+        "spark.checkpoint.dir": str(tmp_path_factory.getbasetemp() / "shared"),
         # A zone far from UTC whose clocks have jumped at midnight; no result may depend on it.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
     }
