@@ -4,8 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.plans.buses import extracts as bus_extracts
 from fleetgauge.plans.buses import figures as buses
+from fleetgauge.plans.buses import load as bus_extracts
 from fleetgauge.plans.chargers import exports
 from fleetgauge.plans.chargers import figures as chargers
 from fleetgauge.plans.chargers.workbooks import charger_workbook_extracts
@@ -14,8 +14,8 @@ from fleetgauge.plans.deliveries import catalog, downloads, gaps, headers, inbox
 from fleetgauge.plans.downloads.chargers import charger_download_tables
 from fleetgauge.plans.downloads.heavy import bus_download_tables, truck_download_tables
 from fleetgauge.plans.downloads.vehicles import car_download_tables, van_download_tables
-from fleetgauge.plans.imports import extracts as import_extracts
 from fleetgauge.plans.imports import figures as imports
+from fleetgauge.plans.imports import load as import_extracts
 from fleetgauge.plans.models import curves, forecast, peers
 from fleetgauge.plans.projections import figures as projections
 from fleetgauge.plans.projections import files, review
@@ -30,8 +30,8 @@ from fleetgauge.plans.reports.projections import projection_report
 from fleetgauge.plans.reports.rail import rail_download_table, rail_report, workbook_rail_report
 from fleetgauge.plans.reports.vehicles import car_report, van_report
 from fleetgauge.plans.stock import changes, comparisons, forecasts, snapshots
-from fleetgauge.plans.trucks import extracts as truck_extracts
 from fleetgauge.plans.trucks import figures as trucks
+from fleetgauge.plans.trucks import load as truck_extracts
 
 Job = Callable[..., DataFrame]
 

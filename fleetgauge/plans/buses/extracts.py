@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import count_or_zero
@@ -18,8 +18,6 @@ from fleetgauge.operators.sheets import (
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.plans.deliveries import catalog
 from fleetgauge.plans.deliveries.headers import BUS_REGISTRATIONS_HEADER_ROW, HEADER_ROW, is_heading
-from fleetgauge.sources.editions import publish
-from fleetgauge.sources.tables import read_table
 
 # Normalised headers of the fuel, usage and stock columns.
 FUEL_HEADING = "DRIVKRAFT"
@@ -105,8 +103,8 @@ def bus_registrations(cells: DataFrame) -> DataFrame:
     return per_sender(registration_rows(cells, newest_registration_files))
 
 
-def skipped_bus_sheets(cells: DataFrame, *kinds: str) -> DataFrame:
-    """The sheets of the given kinds that lack a date or a needed column."""
+def skipped_bus_sheets(cells: DataFrame) -> DataFrame:
+    """The stock and registration sheets that lack a date or a needed column."""
     is_stock = catalog.file_kind() == catalog.STOCK
     header_row = F.when(is_stock, HEADER_ROW).otherwise(BUS_REGISTRATIONS_HEADER_ROW)
     header = [
@@ -114,22 +112,5 @@ def skipped_bus_sheets(cells: DataFrame, *kinds: str) -> DataFrame:
         is_heading(USAGE_HEADING, header_row),
         is_heading(STOCK_HEADING, header_row) | ~is_stock,
     ]
-    return catalog.skipped_sheets(_bus_cells(cells, *kinds), ["as_of"], header)
-
-
-def bus_stock_extracts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store each year's last bus stock by sender, usage and fuel, and list unusable sheets."""
-    cells = read_table(spark, input_dir, "sheet_cells")
-    tidy, skipped = bus_stock(cells), skipped_bus_sheets(cells, catalog.STOCK)
-    return publish(spark, output_dir, "bus_stock_extracts", tidy, skipped=skipped)
-
-
-def bus_registration_extracts(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Store new buses by sender, finished quarter, usage and fuel, and list unusable sheets."""
-    cells = read_table(spark, input_dir, "sheet_cells")
-    tidy, skipped = bus_registrations(cells), skipped_bus_sheets(cells, catalog.REGISTRATIONS)
-    return publish(spark, output_dir, "bus_registration_extracts", tidy, skipped=skipped)
+    extracts = _bus_cells(cells, catalog.STOCK, catalog.REGISTRATIONS)
+    return catalog.skipped_sheets(extracts, ["as_of"], header)

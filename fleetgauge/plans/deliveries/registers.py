@@ -20,7 +20,7 @@ from fleetgauge.sources.tables import Inputs
 _SKIPPED = {
     catalog.IMPORT_FOLDER: imports.skipped_import_sheets,
     catalog.TRUCK_FOLDER: trucks.skipped_truck_sheets,
-    catalog.BUS_FOLDER: lambda c: buses.skipped_bus_sheets(c, catalog.STOCK, catalog.REGISTRATIONS),
+    catalog.BUS_FOLDER: buses.skipped_bus_sheets,
 }
 
 # The tables of the first step, each as a function of the cells of any whole files.
@@ -51,6 +51,9 @@ class Registers:
         chosen = choose(self._store.read(catalog.FILES))
         return buses.per_sender(self._store.read(name).join(chosen, list(FILE), "left_semi"))
 
+    def import_counts(self) -> DataFrame:
+        return imports.import_counts(self._per_file("import_rows"))
+
     def import_flow(self) -> DataFrame:
         return imports.import_flow(self._per_file("import_rows"))
 

@@ -1,6 +1,6 @@
-"""Tidy and check the truck workbooks, which cross fuels with body types."""
+"""Tidy the truck workbooks, which cross fuels with body types."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numbers import count_or_zero
@@ -17,8 +17,6 @@ from fleetgauge.operators.sheets import (
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.plans.deliveries import catalog
 from fleetgauge.plans.deliveries.headers import HEADER_ROW, is_heading
-from fleetgauge.sources.editions import publish
-from fleetgauge.sources.tables import read_table
 
 # The two columns that hold no counts. Every other header is a body type or TOTAL.
 FUEL_HEADING = "DRIVKRAFT"
@@ -71,26 +69,3 @@ def skipped_truck_sheets(cells: DataFrame) -> DataFrame:
     """The truck sheets that lack their dates or a fuel column."""
     header = [is_heading(FUEL_HEADING)]
     return catalog.skipped_sheets(_truck_cells(cells), ["date_from", "as_of"], header)
-
-
-def truck_extracts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store trucks by sender, date, weight, body type and fuel, and list unusable sheets."""
-    cells = read_table(spark, input_dir, "sheet_cells")
-    counts = truck_rows(cells).groupBy("sender_id", *COUNT_COLUMN, "fuel")
-    tidy = counts.agg(F.sum("vehicles").alias("vehicles"))
-    return publish(spark, output_dir, "truck_extracts", tidy, skipped=skipped_truck_sheets(cells))
-
-
-def truck_total_check(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Find the truck columns whose total row is missing or disagrees with the sum of the fuels."""
-    is_total = F.col("fuel") == words.SHEET_TOTAL
-    return (
-        truck_rows(read_table(spark, input_dir, "sheet_cells"))
-        .groupBy("sender_id", *COUNT_COLUMN)
-        .agg(
-            sum_where("vehicles", is_total).alias("stated"),
-            known_sum("vehicles", ~is_total).alias("summed"),
-        )
-        .withColumn("difference", F.col("stated") - F.col("summed"))
-        .where(~F.col("difference").eqNullSafe(0))
-    )

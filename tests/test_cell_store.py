@@ -8,15 +8,24 @@ import pytest
 from fleetgauge.jobs import JOBS
 from fleetgauge.plans.deliveries.catalog import REGISTER_FOLDERS
 from fleetgauge.plans.deliveries.registers import Registers
-from fleetgauge.plans.deliveries.sql import FILE_CATALOG
 from fleetgauge.plans.deliveries.store import merge_inbox, workbook_inbox_merge
 from fleetgauge.sources.editions import OutputFolder
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows
+from tests.support.statements import statement_of
 from tests.support.tables import make_unreadable, sheet, write_file, write_tables
 from tests.support.workbooks import merged_by_hand, workbook
 
 pytestmark = pytest.mark.usefixtures("side_by_side")
 
+WITHOUT_CELLS = (
+    "file_catalog",
+    "used_import_extracts",
+    "truck_extracts",
+    "truck_total_check",
+    "bus_stock_extracts",
+    "bus_registration_extracts",
+)
+
 
 def delivery(name: str, day: int, text: str | None) -> tuple:
     return 1, "Bus", name, datetime(2025, 9, day), text and workbook(Ark=[text])
@@ -68,7 +77,8 @@ def test_stored_counts_and_files_equal_tidying_all_cells_and_need_none(spark, tm
         assert_same_rows(getattr(stored, table)(), expected)
     for folder in REGISTER_FOLDERS:
         assert_same_rows(stored.skipped(folder), rows_of(afresh.skipped(folder)))
-    assert_matches_sql(JOBS["file_catalog"](spark, input_dir), by_hand, FILE_CATALOG)
+    for job in WITHOUT_CELLS:
+        assert assert_matches_sql(JOBS[job](spark, input_dir), by_hand, statement_of(job)) > 0
 
 
 def test_a_workbook_may_lie_in_several_raw_files_that_change_apart(spark, tmp_path):

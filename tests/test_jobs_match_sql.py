@@ -1,12 +1,11 @@
 """Each job against the DuckDB statement beside it, on ordinary, awkward and empty tables."""
 
-from importlib import import_module
-
 import pytest
 
 from fleetgauge.jobs import JOBS
 from tests.support.ahead import run_ahead
 from tests.support.compare import assert_matches_sql
+from tests.support.statements import statement_of
 
 # These have no statement; other modules test them by brute force or on files of their own.
 WITHOUT_SQL = {
@@ -27,11 +26,6 @@ WITHOUT_SQL = {
 }
 
 
-def statement_of(name: str) -> str:
-    package, _, _ = JOBS[name].__module__.rpartition(".")
-    return getattr(import_module(f"{package}.sql"), name.upper())
-
-
 @pytest.fixture(scope="module")
 def comparisons(request, spark, medium_dir, awkward_dir, empty_dir):
     folders = {"ordinary": medium_dir, "awkward": awkward_dir, "empty": empty_dir}

@@ -6,9 +6,10 @@ from datetime import date
 import pytest
 
 from fleetgauge.operators import sheets
-from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock, bus_stock_extracts
-from fleetgauge.plans.imports.extracts import used_import_extracts
-from fleetgauge.plans.trucks.extracts import truck_extracts
+from fleetgauge.plans.buses.extracts import bus_registrations, bus_stock
+from fleetgauge.plans.buses.load import bus_stock_extracts
+from fleetgauge.plans.imports.load import used_import_extracts
+from fleetgauge.plans.trucks.load import truck_extracts
 from fleetgauge.sources.editions import OutputFolder
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import frame, sheet, write_tables
