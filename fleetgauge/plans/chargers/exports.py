@@ -27,11 +27,10 @@ POWER_CLASSES = {
 }
 
 
-def dated_outlets(exports: DataFrame) -> DataFrame:
-    """Both exports' dated rows with ``period``, ``power_class``, ``outlets`` and ``unreadable``."""
+def counted_outlets(exports: DataFrame) -> DataFrame:
+    """All dated rows, with ``period``, ``power_class``, ``outlets`` and ``unreadable``."""
     count = parse_count("sum_af_outlets")
-    is_usable = F.col("export_name").isin(MAIN, SUPPLEMENT) & F.isnotnull("yearmonthshort")
-    return exports.where(is_usable).withColumns(
+    return exports.where(F.isnotnull("yearmonthshort")).withColumns(
         {
             "period": F.trunc(F.to_date("yearmonthshort"), "month"),
             "power_class": recode("pwr_range", POWER_CLASSES, default=UNKNOWN),
@@ -41,6 +40,15 @@ def dated_outlets(exports: DataFrame) -> DataFrame:
     )
 
 
+def known_exports(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("export_name").isin(MAIN, SUPPLEMENT))
+
+
+def dated_outlets(exports: DataFrame) -> DataFrame:
+    """The :func:`counted_outlets` of the main export and the supplement."""
+    return known_exports(counted_outlets(exports))
+
+
 def undated_outlets(exports: DataFrame) -> DataFrame:
     """The rows to set aside because they have no month."""
     return set_aside(exports, F.isnull("yearmonthshort"), "no month")

@@ -12,7 +12,8 @@ from fleetgauge.operators.combine import ratio_join
 from fleetgauge.operators.pick import latest, period_of_extreme, trailing_periods
 from fleetgauge.operators.series import MonthlySeries
 from fleetgauge.operators.shares import in_segments, share_of_total
-from fleetgauge.plans.chargers.exports import UNKNOWN, dated_outlets, spliced_outlets
+from fleetgauge.plans.chargers.exports import UNKNOWN, splice_exports
+from fleetgauge.plans.chargers.totals import read_exports
 from fleetgauge.plans.cubes.cells import cube_cells, electric_cars, from_month
 from fleetgauge.plans.vocabulary import FIRST_REPORT_YEAR
 from fleetgauge.sources.tables import read_table
@@ -50,8 +51,7 @@ def capacity_mix(spliced: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def charger_capacity_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """Outlets per municipality, month and power class, with their shares and changes."""
-    exports = read_table(spark, input_dir, "charger_outlets")
-    return capacity_mix(spliced_outlets(exports), ["omraade"])
+    return capacity_mix(splice_exports(read_exports(spark, input_dir)), ["omraade"])
 
 
 def charger_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def charger_headlines(spark: SparkSession, input_dir: str) -> DataFrame:
 
     The two measures of this year's monthly growth are those of :func:`charger_average_growth`.
     """
-    spliced = spliced_outlets(read_table(spark, input_dir, "charger_outlets"))
+    spliced = splice_exports(read_exports(spark, input_dir))
     # The total is a segment of its own, so that it stays out of the classes' shares.
     both = in_segments(monthly_outlets(spliced, ["power_class"]), [F.lit("all"), F.lit("classes")])
     name = F.when(F.col("segment") == "all", ALL_CLASSES).otherwise(F.col("power_class"))
@@ -82,8 +82,7 @@ def cars_per_outlet(spark: SparkSession, input_dir: str) -> DataFrame:
     """Electric cars per public charging outlet, for every district and month."""
     cube = from_month(read_table(spark, input_dir, "stock_cube"), FIRST_REPORT_YEAR)
     cars = cube_cells(electric_cars(cube)).withColumnRenamed("vehicles", "electric_cars")
-    exports = read_table(spark, input_dir, "charger_outlets")
-    outlets = monthly_outlets(spliced_outlets(exports), ["distrikt"])
+    outlets = monthly_outlets(splice_exports(read_exports(spark, input_dir)), ["distrikt"])
     return ratio_join(cars, outlets, ["distrikt", "period"], "cars_per_outlet", digits=2)
 
 
@@ -112,9 +111,9 @@ def charger_average_growth(spark: SparkSession, input_dir: str) -> DataFrame:
     ``range_growth`` spreads the year's range over its observed months, and
     ``growth_since_december`` spreads the change since December over the months that have passed.
     """
-    exports = read_table(spark, input_dir, "charger_outlets")
+    exports = read_exports(spark, input_dir)
     # Whichever export has the newest month supplies it, so the splice need not be repeated here.
-    rows = spliced_outlets(exports).withColumn("latest", latest(dated_outlets(exports), "period"))
+    rows = splice_exports(exports).withColumn("latest", latest(exports, "period"))
     period, december = F.col("period"), december_before("latest")
     totals = (
         rows.where(period >= december)

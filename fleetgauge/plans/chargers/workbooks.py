@@ -17,7 +17,8 @@ from fleetgauge.operators.combine import union_padded
 from fleetgauge.operators.pick import set_aside
 from fleetgauge.operators.sheets import FILE, cell_at, column_named, promote_header, sheet_rows
 from fleetgauge.parallel import run_together
-from fleetgauge.plans.chargers.exports import MAIN, SUPPLEMENT
+from fleetgauge.plans.chargers.exports import MAIN, SUPPLEMENT, undated_outlets
+from fleetgauge.plans.chargers.totals import OUTLETS, TOTALS, WITHOUT_MONTH, sum_outlets
 from fleetgauge.plans.deliveries.inbox import VERSION, Inbox, newer_versions, with_further_versions
 from fleetgauge.sources.divided import DividedTable, hashed
 from fleetgauge.sources.editions import Edition, OutputFolder
@@ -25,13 +26,11 @@ from fleetgauge.sources.folders import release, stored
 from fleetgauge.sources.ledger import SOURCE
 from fleetgauge.sources.tables import OutsideMerge, RawTable
 
-OUTLETS = "charger_outlets"
-
 # The sender of an export is its district, so these are all divided alike.
 _EXPORTS = DividedTable("exports", hashed(["sender_id"]))
-_OUTLETS, _DISPLACED, _WITHOUT_SITE, _SITES = (
+_OUTLETS, _DISPLACED, _WITHOUT_SITE, _SITES, _TOTALS, _WITHOUT_MONTH = (
     DividedTable(name, hashed(["distrikt"]))
-    for name in (OUTLETS, "displaced", "without_site", "sites")
+    for name in (OUTLETS, "displaced", "without_site", "sites", TOTALS, WITHOUT_MONTH)
 )
 _SKIPPED, _UNDATED = DividedTable("skipped"), DividedTable("undated")
 
@@ -130,6 +129,17 @@ def _stored_raw_rows(edition: Edition, divisions: Collection[str]) -> DataFrame:
     return standing.unionByName(_DISPLACED.read(edition, divisions))
 
 
+def _store_totals(edition: Edition, divisions: Collection[str]) -> None:
+    """Sum the divisions that have been rebuilt, so that no figure has to read their outlets."""
+    rows = _OUTLETS.read(edition, divisions)
+    totals, undated = sum_outlets(rows, "distrikt", "omraade"), undated_outlets(rows)
+    steps = [
+        partial(_TOTALS.replace, edition, totals, divisions),
+        partial(_WITHOUT_MONTH.replace, edition, undated, divisions),
+    ]
+    run_together(edition.spark, steps)
+
+
 def _store_outlets(edition: Edition, raw: RawTable, changed: DataFrame) -> None:
     """Rebuild the divisions that the ``changed`` export rows or raw files have a bearing on."""
     previous, new_rows = edition.previous, raw.new_rows()
@@ -160,6 +170,7 @@ def _store_outlets(edition: Edition, raw: RawTable, changed: DataFrame) -> None:
     steps = [partial(table.replace, edition, rows, divisions) for table, rows in tables.items()]
     steps.append(partial(raw.record, edition, new_rows.select(SOURCE, _OUTLETS.division_of_row())))
     run_together(edition.spark, steps)
+    _store_totals(edition, divisions)
 
 
 def merge_exports(output: OutputFolder, input_dir: str) -> Edition:
@@ -192,7 +203,7 @@ def charger_workbook_extracts(
     Unreadable files go to ``quarantine``, unusable sheets to ``skipped`` and rows without a month,
     such as totals, to ``undated``. None of those replaces an export. Each version is decoded once,
     no unchanged raw file is read again, and only the divisions of the districts that change are
-    rewritten.
+    rewritten. ``monthly_totals`` has each district's sums, from which the charger figures are made.
     """
     output = OutputFolder.for_job(spark, "charger_workbook_extracts", output_dir)
     return _EXPORTS.read(merge_exports(output, input_dir)).drop(*VERSION)

@@ -35,6 +35,9 @@ CUBE, SUPERSEDED, REVISIONS = "stock_cube", "superseded", "cube_revisions"
 CONTENT = ("omraade", "indhold", "hentet")
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
+# A row for each district and month in which it has a cell.
+DISTRICT_MONTHS = DividedTable("district_months", "tid")
+
 _BY_MONTH = {name: DividedTable(name, "tid") for name in (CUBE, SUPERSEDED)}
 _VERSION = [*CELL, *CONTENT, SOURCE]
 _STORED = [*_VERSION, "action"]
@@ -92,9 +95,15 @@ def _write_months(edition: Edition, rows: DataFrame, months: Mapping[str, Collec
     edition.write_split("cells", rows, F.col("table"), dict.fromkeys(_BY_MONTH, _STORED), ["tid"])
     for name, table in _BY_MONTH.items():
         table.adopt(edition, months.get(name, ()))
-    counted = _BY_MONTH[CUBE].read(edition, months.get(CUBE)).where(F.isnotnull("indhold"))
-    totals = counted.groupBy(*CODES, "tid").agg(F.sum("indhold").alias("indhold"))
-    totals = store_totals(edition, totals, months.get(CUBE, ()))
+    written, replaced = _BY_MONTH[CUBE].read(edition, months.get(CUBE)), months.get(CUBE, ())
+    counted = written.where(F.isnotnull("indhold"))
+    sums = counted.groupBy(*CODES, "tid").agg(F.sum("indhold").alias("indhold"))
+    districts = written.select("distrikt", "tid").distinct()
+    steps = [
+        partial(store_totals, edition, sums, replaced),
+        partial(DISTRICT_MONTHS.replace, edition, districts, replaced),
+    ]
+    totals, _ = run_together(edition.spark, steps)
     edition.notes[COUNTED_MONTHS] = sorted(_BY_MONTH[CUBE].divisions_of(totals))
 
 
@@ -170,8 +179,8 @@ def cube_revision_merge(
     in whatever batches. A run reads only the input files that are new or rewritten, compares only
     the months they reach, and rewrites only those in which a cell changes. With nothing new, it
     writes nothing. ``action`` says what the revisions did to a cell, ``changes`` has the cells that
-    the last run altered, ``national_totals`` the sums over all districts, and ``quarantine`` the
-    rejected rows of both tables.
+    the last run altered, ``national_totals`` the sums over all districts, ``district_months`` the
+    months that each district has, and ``quarantine`` the rejected rows of both tables.
     """
     output = OutputFolder.for_job(spark, "cube_revision_merge", output_dir)
     return merge_revisions(output, input_dir).read(CUBE).drop("omraade")

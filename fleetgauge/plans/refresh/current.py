@@ -2,7 +2,8 @@
 
 Each edition of a report notes the versions of the sources that it was built from. A report is due
 when these differ from the sources now, so late rows and corrections count as much as a new month,
-and it doesn't matter whether earlier runs were repeated, skipped or stopped.
+and it doesn't matter whether earlier runs were repeated, skipped or stopped. A report that is due
+takes over the previous edition's sums of the sources that have not changed.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,7 +17,13 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.periods import format_period
 from fleetgauge.operators.combine import union_padded
 from fleetgauge.parallel import run_together
-from fleetgauge.plans.chargers.workbooks import OUTLETS, merge_exports
+from fleetgauge.plans.chargers.totals import (
+    OUTLET_TOTALS,
+    OUTLETS,
+    merge_outlet_totals,
+    outlet_version,
+)
+from fleetgauge.plans.chargers.workbooks import merge_exports
 from fleetgauge.plans.cubes import totals
 from fleetgauge.plans.cubes.revisions import CUBE, merge_revisions
 from fleetgauge.plans.deliveries import catalog
@@ -26,6 +33,7 @@ from fleetgauge.plans.refresh.rebuild import DEFAULT_RUN_TIME
 from fleetgauge.plans.reports.chargers import charger_figures
 from fleetgauge.plans.reports.heavy import TRUCK_COLUMNS, bus_figures, truck_figures
 from fleetgauge.plans.reports.layout import FigureBuilder, stack_figures
+from fleetgauge.plans.reports.summaries import PROJECTIONS, SOURCES
 from fleetgauge.plans.reports.vehicles import car_figures, van_figures
 from fleetgauge.sources.delimited import SEMICOLON
 from fleetgauge.sources.editions import Edition, OutputFolder
@@ -47,13 +55,13 @@ class Report:
     day: str = "period"
 
 
-_FLEET = (CUBE, totals.REGISTRATIONS, "codebook", "projections")
+_FLEET = (CUBE, totals.REGISTRATIONS, "codebook", PROJECTIONS)
 _STOCK_DAY = f"if(file_kind = '{catalog.STOCK}', as_of, null)"
 REPORTS = {
     "car_report": Report(car_figures, (*_FLEET, catalog.IMPORT_FOLDER), "monthly_stock"),
     "van_report": Report(van_figures, (*_FLEET, catalog.TRUCK_FOLDER), "monthly_stock"),
     "truck_report": Report(
-        truck_figures, ("projections", catalog.TRUCK_FOLDER), "national_counts", _STOCK_DAY
+        truck_figures, (PROJECTIONS, catalog.TRUCK_FOLDER), "national_counts", _STOCK_DAY
     ),
     "bus_report": Report(bus_figures, (catalog.BUS_FOLDER,), "national_stock", "as_of"),
     "charger_report": Report(charger_figures, (CUBE, OUTLETS), "monthly_outlets"),
@@ -77,6 +85,8 @@ def source_versions(read: Inputs, reports: Iterable[str]) -> dict[str, dict[str,
     def version(source: str) -> str:
         if source == totals.REGISTRATIONS:
             return totals.registration_version(read)
+        if source == OUTLETS:
+            return outlet_version(read)
         is_folder = source in catalog.REGISTER_FOLDERS
         return _folder_version(read, source) if is_folder else read.version(source)
 
@@ -92,8 +102,10 @@ def merge_sources(spark: SparkSession, input_dir: str, root: str, chargers: bool
         totals.REGISTRATION_TOTALS: totals.merge_registrations,
         catalog.CELLS: merge_inbox,
     }
-    if chargers:
+    if chargers and last_merge(spark, input_dir, OUTLETS):
         merges[OUTLETS] = merge_exports
+    elif chargers:
+        merges[OUTLET_TOTALS] = merge_outlet_totals
     steps = (partial(m, OutputFolder(spark, f"{root}/{n}"), input_dir) for n, m in merges.items())
     return Inputs(spark, input_dir, dict(zip(merges, run_together(spark, steps), strict=True)))
 
@@ -111,15 +123,15 @@ class ReportRun:
         self.current = {name: d.previous for name, d in self._drafts.items() if d.previous}
 
     def is_built_from(self, name: str, sources: Mapping[str, str]) -> bool:
-        return name in self.current and self.current[name].notes.get("sources") == sources
+        return name in self.current and self.current[name].notes.get(SOURCES) == sources
 
     def republish(self, read: Inputs, versions: Mapping[str, Mapping[str, str]]) -> None:
         """Rebuild the reports whose sources have other ``versions``. None holds up another."""
 
         def rebuild(name: str) -> None:
             edition = self._drafts[name]
-            figures = REPORTS[name].build(edition, read)
-            edition.notes |= {"sources": versions[name], "figures": list(figures)}
+            edition.notes[SOURCES] = versions[name]
+            edition.notes["figures"] = list(REPORTS[name].build(edition, read))
             self.current[name] = self._outputs[name].publish(edition)
 
         due = [name for name, now in versions.items() if not self.is_built_from(name, now)]
@@ -170,7 +182,8 @@ def refresh_from_sources(
     ``output_dir``, which may be the input folder, gets a folder for each merged table, for the car,
     van, truck, bus and charger reports, and for the log ``publications``. The log has each report
     edition's newest month, entered at ``run_time`` once it is published. Charger workbooks are
-    merged too if the input folder has a merged ``charger_outlets``.
+    merged too if the input folder has a merged ``charger_outlets``; otherwise only the monthly
+    sums of the raw outlets are kept.
 
     A stopped run leaves the previous reports readable, and the next one finishes its work. Of two
     overlapping runs, both count or one raises ``Overtaken``. The result is all figures of the four
@@ -178,7 +191,7 @@ def refresh_from_sources(
     """
     root = OutputFolder.for_job(spark, "refresh_from_sources", output_dir).path
     run = ReportRun(spark, root, REPORTS)
-    read = merge_sources(spark, input_dir, root, bool(last_merge(spark, input_dir, OUTLETS)))
+    read = merge_sources(spark, input_dir, root, chargers=True)
     try:
         run.republish(read, source_versions(read, REPORTS))
     finally:

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from fleetgauge.functions.periods import format_period, month_label, parse_period
 from fleetgauge.operators.combine import union_padded
 from fleetgauge.operators.series import MonthlySeries
+from fleetgauge.plans.chargers.totals import district_outlets
+from fleetgauge.plans.cubes.revisions import CUBE, DISTRICT_MONTHS
 from fleetgauge.plans.deliveries import catalog
 from fleetgauge.plans.refresh.log import LOG
-from fleetgauge.sources.tables import read_table
+from fleetgauge.sources.tables import Inputs, read_table
 
 # The reports' names in the run log. Those for trucks and buses are their delivery folders'.
 CAR_REPORT = "Personbil"
@@ -18,22 +20,24 @@ CHARGER_REPORT = "Ladestander"
 
 
 def source_dates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rows of ``distrikt``, ``rapport`` and a ``day`` that the report's source has data for."""
+    """Rows of ``distrikt``, ``rapport`` and a ``day`` in each month that its source has data for.
+
+    A merged source gives them from its summary of districts or files, and no cell or site is read.
+    """
 
     def dates(rows: DataFrame, district: str, report: Column, day: Column) -> DataFrame:
         return rows.select(district, report, day).toDF("distrikt", "rapport", "day")
 
-    cube, cells, outlets = (
-        read_table(spark, input_dir, name)
-        for name in ("stock_cube", "sheet_cells", "charger_outlets")
-    )
+    read = Inputs(spark, input_dir)
+    merged_cube = read.store(CUBE)
+    cube = DISTRICT_MONTHS.read(merged_cube) if merged_cube else read(CUBE)
     is_register = F.col("folder").isin(TRUCK_REPORT, BUS_REPORT)
     is_stock = catalog.file_kind() == catalog.STOCK
-    files = catalog.describe_files(cells.where(is_register & is_stock))
+    files = catalog.describe_files(catalog.named_files(read).where(is_register & is_stock))
     return union_padded(
         dates(cube, "distrikt", F.lit(CAR_REPORT), parse_period("tid")),
         dates(files, "sender_id", F.col("folder"), F.col("as_of")),
-        dates(outlets, "distrikt", F.lit(CHARGER_REPORT), F.to_date("yearmonthshort")),
+        dates(district_outlets(read), "distrikt", F.lit(CHARGER_REPORT), F.col("period")),
     )
 
 

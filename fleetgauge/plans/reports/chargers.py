@@ -7,9 +7,11 @@ from fleetgauge.operators.combine import ratio_join
 from fleetgauge.operators.series import with_net_change
 from fleetgauge.plans.chargers import exports
 from fleetgauge.plans.chargers.figures import monthly_outlets
+from fleetgauge.plans.chargers.totals import OUTLETS, national_outlets
 from fleetgauge.plans.cubes.cells import electric_cars, from_month, pooled_counts
 from fleetgauge.plans.cubes.totals import national_cube
 from fleetgauge.plans.reports.layout import Figures, publish_figures
+from fleetgauge.plans.reports.summaries import summaries
 from fleetgauge.plans.vocabulary import FIRST_REPORT_YEAR
 from fleetgauge.sources.editions import Edition
 from fleetgauge.sources.tables import Inputs
@@ -25,15 +27,13 @@ def _at_month_end(figure: DataFrame) -> DataFrame:
 
 
 def charger_figures(edition: Edition, read: Inputs) -> Figures:
-    rows = read("charger_outlets")
+    def outlets() -> Figures:
+        spliced, undated = national_outlets(read)
+        return {"monthly_outlets": monthly_outlets(spliced, ["power_class"]), "quarantine": undated}
+
     cube = from_month(national_cube(read, "stock_cube"), FIRST_REPORT_YEAR)
-    stored = edition.write_all(
-        {
-            "monthly_outlets": monthly_outlets(exports.spliced_outlets(rows), ["power_class"]),
-            "monthly_electric_cars": pooled_counts(electric_cars(cube), []),
-            "quarantine": exports.undated_outlets(rows),
-        }
-    )
+    from_cube = {"monthly_electric_cars": pooled_counts(electric_cars(cube), [])}
+    stored = edition.write_all(summaries(edition, OUTLETS, outlets) | from_cube)
     by_class = stored["monthly_outlets"]
     totals = monthly_outlets(by_class, [])
     wide = by_class.groupBy("period").pivot("power_class", list(CLASS_COLUMNS)).sum("outlets")

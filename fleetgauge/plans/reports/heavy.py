@@ -5,12 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.plans.buses.figures import bus_stock_mix, new_bus_mix
 from fleetgauge.plans.deliveries.catalog import BUS_FOLDER, TRUCK_FOLDER
 from fleetgauge.plans.deliveries.registers import Registers
+from fleetgauge.plans.projections.figures import PROJECTED_TRUCKS
 from fleetgauge.plans.reports.layout import (
     Figures,
     over_all_senders,
     publish_figures,
     stack_figures,
 )
+from fleetgauge.plans.reports.summaries import PROJECTED_STOCK, projection_summary, summaries
 from fleetgauge.plans.trucks import figures as trucks
 from fleetgauge.sources.editions import Edition
 from fleetgauge.sources.tables import Inputs
@@ -26,32 +28,36 @@ BUS_COLUMNS = (
 
 
 def truck_figures(edition: Edition, read: Inputs) -> Figures:
-    registers, projections = Registers(read), read("projections")
-    counts = edition.write_all(
-        {
+    def workbooks() -> Figures:
+        registers = Registers(read)
+        return {
             "national_counts": over_all_senders(registers.truck_counts()),
             "skipped": registers.skipped(TRUCK_FOLDER),
         }
-    )["national_counts"]
+
+    from_projection = projection_summary(edition, read, PROJECTED_TRUCKS)
+    stored = edition.write_all(summaries(edition, TRUCK_FOLDER, workbooks) | from_projection)
+    counts, forecast = stored["national_counts"], stored[PROJECTED_STOCK]
     return edition.write_all(
         {
             "truck_registration_mix": trucks.new_truck_mix(counts, []),
             "truck_year_end_stock": trucks.truck_stock_mix(counts, []),
-            "truck_vs_forecast": trucks.electric_trucks_vs_forecast(counts, projections),
+            "truck_vs_forecast": trucks.electric_trucks_vs_forecast(counts, forecast),
             "truck_ytd_change": trucks.truck_change_since_december(counts, []),
         }
     )
 
 
 def bus_figures(edition: Edition, read: Inputs) -> Figures:
-    registers = Registers(read)
-    stored = edition.write_all(
-        {
+    def workbooks() -> Figures:
+        registers = Registers(read)
+        return {
             "national_registrations": over_all_senders(registers.bus_registrations()),
             "national_stock": over_all_senders(registers.bus_stock()),
             "skipped": registers.skipped(BUS_FOLDER),
         }
-    )
+
+    stored = edition.write_all(summaries(edition, BUS_FOLDER, workbooks))
     return edition.write_all(
         {
             "bus_registration_mix": new_bus_mix(stored["national_registrations"], []),

@@ -19,10 +19,9 @@ from fleetgauge.parallel import run_together
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.plans.cubes.cells import CubeCalendar, pooled_slice, slice_cube, with_fuel
 from fleetgauge.plans.cubes.totals import known_rejects, national_cube
-from fleetgauge.plans.deliveries.catalog import IMPORT_FOLDER
+from fleetgauge.plans.deliveries.catalog import IMPORT_FOLDER, TRUCK_FOLDER
 from fleetgauge.plans.deliveries.registers import Registers
 from fleetgauge.plans.imports.figures import import_mix
-from fleetgauge.plans.projections.figures import projected_electric_stock
 from fleetgauge.plans.registrations.mix import fuel_mix
 from fleetgauge.plans.registrations.sales import total_sales_mix
 from fleetgauge.plans.reports.layout import (
@@ -31,6 +30,7 @@ from fleetgauge.plans.reports.layout import (
     publish_figures,
     stack_figures,
 )
+from fleetgauge.plans.reports.summaries import PROJECTED_STOCK, projection_summary, summaries
 from fleetgauge.plans.stock.changes import change_since_december, seasonal_additions
 from fleetgauge.plans.stock.forecasts import PROJECTED_TYPES
 from fleetgauge.plans.stock.snapshots import year_end_mix
@@ -74,7 +74,7 @@ class _NationalFleet:
             "year_end_stock": year_end_mix(stock, self.codebook, year_end_keys, calendar),
             "stock_vs_forecast": actual_vs_forecast(
                 all_uses.where(words.is_electric_code()),
-                self.tables["projected_stock"],
+                self.tables[PROJECTED_STOCK],
                 keys=[],
                 value="vehicles",
                 latest_period=calendar.latest,
@@ -109,9 +109,8 @@ def _pool_fleet(
         return _PooledCube(counts.where(F.isnotnull("brug")), calendar, rejected)
 
     def write_others() -> dict[str, DataFrame]:
-        forecast = projected_electric_stock(read("projections"), PROJECTED_TYPES[vehicle_type])
-        yearly = forecast.groupBy("aar").agg(F.sum("vehicles").alias("vehicles"))
-        return edition.write_all({**further, "projected_stock": yearly})
+        forecast = projection_summary(edition, read, PROJECTED_TYPES[vehicle_type])
+        return edition.write_all(further | forecast)
 
     stock, registrations, tables, codebook = run_together(
         edition.spark,
@@ -126,15 +125,15 @@ def _pool_fleet(
 
 
 def car_figures(edition: Edition, read: Inputs) -> Figures:
-    registers = Registers(read)
-    cars = _pool_fleet(
-        edition,
-        read,
-        words.CARS,
-        [words.ALL_USES],
-        used_imports=over_all_senders(registers.import_flow()),
-        skipped_imports=registers.skipped(IMPORT_FOLDER),
-    )
+    def imports() -> Figures:
+        registers = Registers(read)
+        return {
+            "used_imports": over_all_senders(registers.import_flow()),
+            "skipped_imports": registers.skipped(IMPORT_FOLDER),
+        }
+
+    from_workbooks = summaries(edition, IMPORT_FOLDER, imports)
+    cars = _pool_fleet(edition, read, words.CARS, [words.ALL_USES], **from_workbooks)
     new_cars = with_fuel(cars.registrations.counts, cars.codebook)
     return cars.write(
         {
@@ -159,8 +158,11 @@ def van_cube_figures(edition: Edition, read: Inputs) -> Figures:
 
 
 def van_figures(edition: Edition, read: Inputs) -> Figures:
-    light_trucks = new_electric_light_trucks(Registers(read).truck_counts())
-    vans = _pool_fleet(edition, read, words.VANS, words.USAGES, yearly_light_trucks=light_trucks)
+    def light_trucks() -> Figures:
+        return {"yearly_light_trucks": new_electric_light_trucks(Registers(read).truck_counts())}
+
+    from_workbooks = summaries(edition, TRUCK_FOLDER, light_trucks)
+    vans = _pool_fleet(edition, read, words.VANS, words.USAGES, **from_workbooks)
     calendar = vans.registrations.calendar
     this_year = vans.tables["yearly_light_trucks"].agg(
         F.lit(YEAR_BUCKET).alias("kind"),

@@ -7,7 +7,8 @@ from fleetgauge.functions.numbers import percent
 from fleetgauge.operators.aggregates import histogram, known_sum, subset_share
 from fleetgauge.operators.combine import union_padded
 from fleetgauge.operators.yearfold import aggregate_months
-from fleetgauge.plans.chargers.exports import spliced_outlets
+from fleetgauge.plans.chargers.exports import splice_exports
+from fleetgauge.plans.chargers.totals import read_exports
 from fleetgauge.plans.cubes.cells import (
     CubeCalendar,
     all_cars,
@@ -66,7 +67,7 @@ def municipality_scorecard(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     calendar = CubeCalendar.of(stock)
     new_cars = pooled_counts(from_month(registrations, calendar.year), ["omraade", "driv"])
-    outlets = spliced_outlets(read_table(spark, input_dir, "charger_outlets"))
+    outlets = splice_exports(read_exports(spark, input_dir))
     parts = union_padded(
         snapshot_cells(stock, [calendar.latest], "omraade"),
         new_cars.where(F.year("period") == calendar.year).withColumnRenamed("vehicles", "new"),

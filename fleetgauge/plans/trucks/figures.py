@@ -117,8 +117,8 @@ def truck_change_since_december(counts: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
-def electric_trucks_vs_forecast(counts: DataFrame, projections: DataFrame) -> DataFrame:
-    """The country's electric trucks against the projection, with signed and absolute gaps."""
+def electric_trucks_vs_forecast(counts: DataFrame, forecast: DataFrame) -> DataFrame:
+    """The country's electric trucks against a yearly forecast, with signed and absolute gaps."""
     # Dates without an electric truck stay for now, since one of them may be the latest.
     national = checkpointed(
         counts.where((F.col("file_kind") == STOCK) & _has_weight() & _is_every_body_type())
@@ -127,7 +127,7 @@ def electric_trucks_vs_forecast(counts: DataFrame, projections: DataFrame) -> Da
     )
     points = actual_vs_forecast(
         national.where(F.isnotnull("vehicles")),
-        projected_electric_stock(projections, PROJECTED_TRUCKS),
+        forecast,
         keys=[],
         value="vehicles",
         latest_period=latest(national, "period"),
@@ -234,7 +234,8 @@ def truck_ytd_change(spark: SparkSession, input_dir: str) -> DataFrame:
 def truck_vs_forecast(spark: SparkSession, input_dir: str) -> DataFrame:
     """The country's electric trucks, last December and now, against the next two forecasts."""
     projections = read_table(spark, input_dir, "projections")
-    points = electric_trucks_vs_forecast(Registers.of(spark, input_dir).truck_counts(), projections)
+    forecast = projected_electric_stock(projections, PROJECTED_TRUCKS)
+    points = electric_trucks_vs_forecast(Registers.of(spark, input_dir).truck_counts(), forecast)
     return points.drop("is_latest")
 
 
