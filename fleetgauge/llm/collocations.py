@@ -7,7 +7,7 @@ from fleetgauge.llm.phrase_counts import count_phrases
 from fleetgauge.llm.tables import lookup
 from fleetgauge.llm.texts import UNDETERMINED, whole_text
 from fleetgauge.operators.numbering import number_rows
-from fleetgauge.sources.folders import stored
+from fleetgauge.sources.folders import release, stored
 
 # Punctuation and line ends, which no phrase crosses.
 BREAKS = r"[.,;:!?\x0A-\x0D]"
@@ -87,6 +87,7 @@ def mine_collocations(
     texts = docs.select(lang.alias("group"), whole_text(text_col).alias("text"))
     counts = stored(count_phrases(texts, min_count, max_words, breaks), "phrase-counts")
     parts = stored(_parts(counts), "phrase-parts")
+    release(counts)
     # Counts only fall as a phrase grows, so whatever absorbs it, one more word at an end does too.
     absorbed = parts.where(100 * F.col("a") >= absorbed_percent * F.col("count"))
     absorbed = absorbed.select("group", F.col("part").alias("phrase")).distinct()

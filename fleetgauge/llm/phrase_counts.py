@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.suffix_sort import END, frequent_prefixes
 from fleetgauge.llm.word_arrays import Words, join_groups
 from fleetgauge.llm.workers import prepare_workers, share
-from fleetgauge.sources.folders import stored
+from fleetgauge.sources.folders import release, stored
 
 WORDS_PER_TASK = 2_000_000
+# Spelled out, suffixes are several times as long as their text, so a long one is dealt in slices.
+SLICE_WORDS = 1 << 19
 # A worker holds one route at a time.
 ROUTES_PER_TASK = 8
 # Routes are planned from one suffix in this many. The plan decides the cost, never a count.
@@ -125,23 +127,28 @@ class Router:
         return self.crowded.take(np.searchsorted(self.crowded, hashes), mode="clip") == hashes
 
     def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Tallies take a route by their task, so that those of one phrase don't all meet.
-        tally_route = TaskContext.get().partitionId() % self.routes
+        """The blocks of all the texts' suffixes. A suffix may reach past the end of its slice."""
         for batch in batches:
             suffixes = _Suffixes(batch, self.breaks, self.max_words)
-            starts, hashes = suffixes.starts, suffixes.group_hashes(suffixes.starts)
-            for lead in range(self.max_words + 1):
-                crowded = self._is_crowded(hashes) if lead else np.ones(len(starts), bool)
-                for chosen, is_tally in ((~crowded, False), (crowded, True)):
-                    if len(some := starts[chosen]):
-                        lengths = np.full(len(some), lead) if is_tally else suffixes.lengths[some]
-                        blocks = suffixes.blocks(some, lengths, hashes[chosen], lead, self.routes)
-                        if is_tally:
-                            blocks["route"][:], blocks["lead"][:] = tally_route, _TALLY
-                        yield pa.record_batch(blocks)
-                longer = crowded & (suffixes.lengths[starts] > lead)
-                starts = starts[longer]
-                hashes = suffixes.extended(hashes[longer], starts + lead)
+            for first in range(0, len(suffixes.starts), SLICE_WORDS):
+                yield from self._deal_slice(suffixes, suffixes.starts[first : first + SLICE_WORDS])
+
+    def _deal_slice(self, suffixes: _Suffixes, starts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        # Tallies take a route by their task, so that those of one phrase don't all meet.
+        tally_route = TaskContext.get().partitionId() % self.routes
+        hashes = suffixes.group_hashes(starts)
+        for lead in range(self.max_words + 1):
+            crowded = self._is_crowded(hashes) if lead else np.ones(len(starts), bool)
+            for chosen, is_tally in ((~crowded, False), (crowded, True)):
+                if len(some := starts[chosen]):
+                    lengths = np.full(len(some), lead) if is_tally else suffixes.lengths[some]
+                    blocks = suffixes.blocks(some, lengths, hashes[chosen], lead, self.routes)
+                    if is_tally:
+                        blocks["route"][:], blocks["lead"][:] = tally_route, _TALLY
+                    yield pa.record_batch(blocks)
+            longer = crowded & (suffixes.lengths[starts] > lead)
+            starts = starts[longer]
+            hashes = suffixes.extended(hashes[longer], starts + lead)
 
 
 def plan_routes(texts: DataFrame, router: Router) -> Router:
@@ -155,6 +162,7 @@ def plan_routes(texts: DataFrame, router: Router) -> Router:
     routes = max(1, min(draws, tasks * ROUTES_PER_TASK))
     crowded = drawn.where((F.col("lead") > 0) & (F.col("count") > max(4, draws / routes / 2)))
     hashes = crowded.orderBy(F.desc("count")).limit(MAX_CROWDED).toArrow()["hash"].to_numpy()
+    release(drawn)
     return replace(router, routes=routes, crowded=np.sort(hashes.view(np.uint64)))
 
 

@@ -93,6 +93,17 @@ def test_crowded_beginnings_are_spread_over_routes_and_still_counted_exactly(spa
     assert sorted(map(tuple, count_phrases(texts, 20, 5, BREAKS).collect())) == sorted(expected)
 
 
+def test_a_long_text_is_dealt_in_slices_and_loses_no_phrase_at_their_ends(spark):
+    size = phrase_counts.SLICE_WORDS + 3
+    text = " ".join(random.Random(6).choices("abc", k=size))
+    texts = frame(spark, "group string, text string", [("en", text)])
+    expected = [("en", " ".join(p), n) for p, n in plain_counts([("en", text)], 5)["en"].items()]
+    assert sorted(map(tuple, count_phrases(texts, 1, 5, BREAKS).collect())) == sorted(expected)
+    blocks = texts.mapInArrow(Router(BREAKS, 5).deal, phrase_counts._BLOCKS)
+    words_per_slice = blocks.where(F.col("lead") == phrase_counts._TALLY).select("weight")
+    assert words_per_slice.collect() == [(phrase_counts.SLICE_WORDS,), (3,)]
+
+
 def test_scores_are_exact_where_products_pass_64_bits(spark, monkeypatch):
     n, a, left, right = 9 * 10**15 + 1, 10**12 + 7, 3 * 10**12 + 1, 10**12 + 9
     counts = [("en", "", n), ("en", "a", left), ("en", "b", right), ("en", "a b", a)]
