@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.tables import lookup, numbered
 from fleetgauge.llm.texts import whole_text
-from fleetgauge.sources.folders import stored
+from fleetgauge.sources.folders import release, stored
 
 DRAW_BITS = 60
 BUCKET_BITS = 10
@@ -69,7 +69,7 @@ def find_thresholds(sized: DataFrame, searches: DataFrame) -> DataFrame:
     ``wanted`` is less than the source's size. Each pass reads only the rows of the boundary buckets
     of the pass before, and no window is larger than one histogram.
     """
-    found = []
+    found, held = [], []
     rows = sized.where("size > 0").select("source", "draw", "size", F.lit(0).alias("parent"))
     searches = searches.select("source", "tier", "wanted", F.lit(0).alias("parent"))
     histogram = ["source", "parent"]
@@ -94,6 +94,9 @@ def find_thresholds(sized: DataFrame, searches: DataFrame) -> DataFrame:
         rows = rows.withColumn("parent", F.shiftright("draw", shift))
         open_buckets = searches.select(*histogram).distinct()
         rows = stored(lookup(rows, open_buckets, histogram, "draw", "inner"), "mix-boundary-rows")
+        release(*held)
+        held = [rows]
+    release(*held)
     return reduce(DataFrame.unionByName, found).select("source", "tier", "threshold")
 
 
