@@ -90,8 +90,10 @@ def hamming_neighbours(
         return F.bit_count(other.bitwiseXOR(F.col("node"))).between(1, max_distance)
 
     near = F.filter("members", is_near)
-    matches = probes.join(table, [*bucket, "part"]).select("node", near.alias("others"))
-    return matches.where(F.size("others") > 0)
+    # Spark takes exploded rows to be as few as those they come from, so left to itself it would
+    # gather dozens of probes per fingerprint on the driver, as a table small enough to broadcast.
+    matches = probes.join(table.hint("merge"), [*bucket, "part"])
+    return matches.select("node", near.alias("others")).where(F.size("others") > 0)
 
 
 def _components(

@@ -96,3 +96,13 @@ def test_query_matches_comparing_all_pairs(spark, small_dir):
     groups = plain_groups(prints)
     expected = [(doc_id, f"{value:016x}", groups[doc_id]) for doc_id, value in prints.items()]
     assert in_order(queries.simhash_duplicates(spark, small_dir)) == expected
+
+
+def test_neither_probes_nor_buckets_are_broadcast_however_small_the_fingerprints_look(spark):
+    prints = spark.range(2_000).select(F.xxhash64("id").alias("node"))
+    neighbours = hamming_neighbours(prints.union(prints.select(F.col("node").bitwiseXOR(1))), 3)
+    pairs = {frozenset((node, other)) for node, others in neighbours.collect() for other in others}
+    assert len(pairs) == 2_000
+    plan = neighbours._jdf.queryExecution().executedPlan().toString().splitlines()
+    searches = [step for step in plan if "Join" in step and "part#" in step]
+    assert searches and not [step for step in searches if "Broadcast" in step]
