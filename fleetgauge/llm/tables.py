@@ -39,7 +39,8 @@ def lookup(
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)))
-    answers = salted.select(*on, "salt").distinct().join(table, list(on))
+    # Spark would judge both sides by their compressed files, and might broadcast one after all.
+    answers = salted.select(*on, "salt").distinct().join(table.hint("merge"), list(on))
     return salted.join(answers, [*on, "salt"], how).drop("salt")
 
 
