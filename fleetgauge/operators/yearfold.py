@@ -5,6 +5,10 @@ twelve months of a series into one row removes the copies on the map side, in a
 aggregate, and leaves up to twelve times fewer rows to shuffle, label and add up. Rows are unfolded
 into months only at the end.
 
+A cell takes about two bytes in a file and a folded row about two hundred in memory, so tasks that
+Spark sizes by their bytes outgrow their memory on a large cube. Its cells are therefore dealt out
+by series to tasks of a fixed number of rows, and folded there; see :func:`folding_tasks`.
+
 Beside its keys, a folded row has its ``YEAR``, an array of twelve ``VALUES`` and ``REPORTED``, a
 bit for each month that had a row (January is the lowest).
 """
@@ -16,32 +20,60 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions.periods import month_start
 from fleetgauge.operators.aggregates import aggregate_to_rows
+from fleetgauge.sources.folders import reads_more_than
 
 YEAR, VALUES, REPORTED = "fold_year", "fold_values", "fold_reported"
 
+ROWS_PER_TASK_SETTING = "spark.fleetgauge.foldRowsPerTask"
+ROWS_PER_TASK = 1_000_000
+# Files too small to matter even when packed this tightly are spared the counting of their rows.
+_ROWS_PER_BYTE = 4
+
 
 def _per_month(expression: str) -> Column:
     """An array of a SQL expression, with ``{slot}`` running from 0 (January) to 11."""
     return F.expr(f"array({', '.join(expression.format(slot=slot) for slot in range(12))})")
 
 
+def folding_tasks(cells: DataFrame) -> int | None:
+    """How many tasks should fold the cells; none while a core's share is small enough as it is."""
+    spark = cells.sparkSession
+    per_task = int(spark.conf.get(ROWS_PER_TASK_SETTING, str(ROWS_PER_TASK)))
+    few = 2 * per_task * spark.sparkContext.defaultParallelism
+    if reads_more_than(cells, few // _ROWS_PER_BYTE) and (count := cells.count()) > few:
+        return count // per_task
+    return None
+
+
 def fold_years(
-    cells: DataFrame, keys: Sequence[str], year: Column, month: Column, value: str, *carried: str
+    cells: DataFrame,
+    keys: Sequence[str],
+    year: Column,
+    month: Column,
+    value: str,
+    *carried: str,
+    tasks: int | None = None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """One row per ``keys`` and year. Each ``carried`` column becomes an array beside the values.
 
     Rows that share keys and month are copies and count once. Rows without a month add nothing.
+    Rows that agree in ``together``, which are some of the keys, end up in one partition. With
+    ``tasks``, the cells are dealt out to that many before they are folded.
     """
     arrays = (
         _per_month(f"max(`{column}`) FILTER (WHERE _slot = {{slot}})").alias(name)
         for column, name in zip((value, *carried), (VALUES, *carried), strict=True)
     )
-    return (
-        cells.select(*keys, year.alias(YEAR), (month - 1).alias("_slot"), value, *carried)
-        .groupBy(*keys, YEAR)
+    slots = cells.select(*keys, year.alias(YEAR), (month - 1).alias("_slot"), value, *carried)
+    if tasks:
+        slots = slots.repartition(tasks, *(together or (*keys, YEAR)))
+    folded = (
+        slots.groupBy(*keys, YEAR)
         .agg(*arrays, F.expr("bit_or(shiftleft(1, _slot))").alias(REPORTED))
         .where(F.isnotnull(REPORTED))
     )
+    return folded.repartition(*together) if together and not tasks else folded
 
 
 def without_months(folded: DataFrame, months: Column) -> DataFrame:

@@ -20,7 +20,7 @@ from fleetgauge.functions.periods import (
 )
 from fleetgauge.operators.combine import decode_labels
 from fleetgauge.operators.pick import set_aside
-from fleetgauge.operators.yearfold import fold_years, sum_folded, unfold_years
+from fleetgauge.operators.yearfold import fold_years, folding_tasks, sum_folded, unfold_years
 from fleetgauge.plans import vocabulary as words
 from fleetgauge.sources.tables import Inputs, read_table
 
@@ -169,21 +169,23 @@ def snapshot_cells(cube: DataFrame, months: Sequence[Column], *attributes: str)
     return cells.select(*series, parse_period("tid").alias("period"), "vehicles")
 
 
-def folded_cells(cube: DataFrame, *attributes: str, keep_suppressed: bool = False) -> DataFrame:
+def folded_cells(
+    cube: DataFrame, *attributes: str, keep_suppressed: bool = False, together: Sequence[str] = ()
+) -> DataFrame:
     """The cells with each series' year folded into one row; see ``operators.yearfold``."""
-    rows = _reported(cube, keep_suppressed)
-    return fold_years(rows, _series_columns(cube, attributes), *code_parts("tid"), "indhold")
+    rows, series = _reported(cube, keep_suppressed), _series_columns(cube, attributes)
+    tasks = folding_tasks(cube)
+    return fold_years(rows, series, *code_parts("tid"), "indhold", tasks=tasks, together=together)
 
 
 def cube_cells(cube: DataFrame, together: Sequence[str] = ()) -> DataFrame:
     """Every cell: the series' codes, ``period`` and ``vehicles``.
 
-    Cells that agree in ``together`` are brought to one partition while still folded, which spares
-    later windows and aggregations on those columns a shuffle of the unfolded rows. Copies are
-    gone by then, so even the largest district has only one row per series and year.
+    Cells that agree in ``together`` are brought to one partition before they are unfolded, which
+    spares later windows and aggregations on those columns a shuffle. Folding removes the copies,
+    so even of the largest district a task holds only one row per series and year.
     """
-    folded = folded_cells(cube)
-    return unfold_years(folded.repartition(*together) if together else folded, "vehicles")
+    return unfold_years(folded_cells(cube, together=together), "vehicles")
 
 
 def pooled_counts(cube: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -196,9 +198,14 @@ def pooled_slice(cube: DataFrame, in_slice: Column, keys: Sequence[str]) -> Data
 
     One pass thus gives both a figure's counts and the calendar of the whole cube.
     """
-    codes = (F.when(in_slice, F.col(code)).alias(code) for code in _series_columns(cube, keys))
-    count = F.when(in_slice, F.col("indhold")).otherwise(0).alias("indhold")
-    return pooled_counts(cube.where(F.isnotnull("indhold")).select(*codes, "tid", count), keys)
+    series, tasks = _series_columns(cube, keys), folding_tasks(cube.where(in_slice))
+    # When cells are dealt out, the rest keeps its districts, or it would all go to a few tasks.
+    blanked = [code for code in series if code in keys or code != "distrikt" or not tasks]
+    codes = {code: F.when(in_slice, F.col(code)) for code in blanked}
+    count = F.when(in_slice, F.col("indhold")).otherwise(0)
+    rows = cube.where(F.isnotnull("indhold")).withColumns(codes | {"indhold": count})
+    folded = fold_years(rows, series, *code_parts("tid"), "indhold", tasks=tasks)
+    return unfold_years(sum_folded(folded, keys), "vehicles")
 
 
 def fuel_group(label: str, keep_total: bool) -> Column:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import periods
 from fleetgauge.operators.aggregates import value_where
-from fleetgauge.operators.combine import union_tagged
 from fleetgauge.operators.series import MonthlySeries, with_net_change
 from fleetgauge.operators.yearfold import aggregate_months
 from fleetgauge.plans.cubes.cells import SERIES, cube_cells, folded_cells, read_stock, scan_cube
@@ -115,14 +114,14 @@ def stock_flow_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     can only be read as zero when the district did report.
     """
     series = ["distrikt", "biltype", "driv"]
-    cubes = {
-        name: folded_cells(scan_cube(spark, input_dir, name, brug=ALL_USES))
-        for name in ("stock_cube", "registration_cube")
-    }
-    is_stock = F.col("cube") == "stock_cube"
+    stock, registrations = (
+        scan_cube(spark, input_dir, name, brug=ALL_USES).withColumn("is_stock", F.lit(flag))
+        for name, flag in (("stock_cube", True), ("registration_cube", False))
+    )
+    is_stock = F.col("is_stock")
     # A district has one folded row per series and year, and one shuffle serves all three steps.
     paired = aggregate_months(
-        union_tagged(cubes, "cube").repartition("distrikt"),
+        folded_cells(stock.unionByName(registrations), "is_stock", together=["distrikt"]),
         series,
         lambda vehicles: {
             "stock": value_where(vehicles, is_stock),

@@ -95,8 +95,8 @@ def seasonal_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def district_fuel_stock(cube: DataFrame, codebook: DataFrame) -> DataFrame:
     """The monthly stock per district, vehicle type and fuel group, partitioned by that series."""
-    folded = folded_cells(slice_cube(cube, brug=words.ALL_USES))
-    by_fuel = with_fuel(folded, codebook, keep_total=True).repartition(*DISTRICT_SERIES)
+    folded = folded_cells(slice_cube(cube, brug=words.ALL_USES), together=["distrikt", "biltype"])
+    by_fuel = with_fuel(folded, codebook, keep_total=True)
     stock = unfold_years(sum_folded(by_fuel, DISTRICT_SERIES), "vehicles")
     return stock.select(*DISTRICT_SERIES, "period", "vehicles")
 

@@ -3,6 +3,8 @@
 import re
 import tempfile
 import uuid
+from itertools import accumulate
+from urllib.parse import unquote
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,13 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(located).isFile()
 
 
+def reads_more_than(df: DataFrame, size: int) -> bool:
+    """Whether the files behind ``df`` have more than ``size`` bytes in all. None is opened."""
+    files = (_locate(df.sparkSession, unquote(path)) for path in df.inputFiles())
+    lengths = (file_system.getFileStatus(located).getLen() for file_system, located in files)
+    return any(so_far > size for so_far in accumulate(lengths))
+
+
 def stamp(spark: SparkSession, path: str) -> str | None:
     """A cheap hint, good enough for a cache, that the files at ``path`` are still the same."""
     file_system, located = _locate(spark, path)
