@@ -39,7 +39,7 @@ def total_mismatches(cube: DataFrame) -> DataFrame:
         }
 
     # Folded rows are free of copies, so these groups are small, and they move before doubling.
-    in_roles = folded_cells(cube).repartition("distrikt", "biltype").select("*", F.inline(roles))
+    in_roles = folded_cells(cube, together=["distrikt", "biltype"]).select("*", F.inline(roles))
     return (
         aggregate_months(in_roles, ["distrikt", "biltype", "check_name", "code"], both_sides)
         .withColumn("difference", F.col("stated") - F.col("summed"))

@@ -1,5 +1,7 @@
 """A cube with many cells per core is folded in tasks of a fixed size, with the same results."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -51,3 +53,16 @@ def test_dealing_the_cells_out_changes_no_result(spark, awkward_dir, name):
     cells = read_table(spark, awkward_dir, "stock_cube").count()
     session = folding(spark, max(1, cells // (8 * spark.sparkContext.defaultParallelism)))
     assert assert_matches_sql(JOBS[name](session, awkward_dir), awkward_dir, statement_of(name))
+
+
+@pytest.mark.parametrize("tasks_per_core", [3, 9])
+def test_totals_are_checked_in_more_tasks_as_the_cube_grows(spark, tmp_path, tasks_per_core):
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    folder = write_tables(tmp_path, stock_cube=2 * district_cells(50 * tasks))
+    cube = read_table(folding(spark, 50 * 2 * CELLS_PER_DISTRICT), folder, "stock_cube")
+    mismatches = quality.total_mismatches(cube)
+    plan = mismatches._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(.*?(\d+)\)", plan) == [str(tasks)]
+    assert "Aggregate" not in plan.partition("Exchange")[2]
+    found = [(row.tid, row.stated, row.summed) for row in mismatches.collect()]
+    assert found == [("2024M02", 4, 3)] * 50 * tasks
