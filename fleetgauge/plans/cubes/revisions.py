@@ -11,9 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetgauge.functions.periods import code_parts, format_period
+from fleetgauge.functions.periods import code_parts
 from fleetgauge.operators.combine import union_padded, union_tagged
-from fleetgauge.operators.yearfold import fold_years, unfold_years
 from fleetgauge.parallel import run_together
 from fleetgauge.plans.cubes.cells import (
     CELL,
@@ -41,6 +40,8 @@ DISTRICT_MONTHS = DividedTable("district_months", "tid")
 _BY_MONTH = {name: DividedTable(name, "tid") for name in (CUBE, SUPERSEDED)}
 _VERSION = [*CELL, *CONTENT, SOURCE]
 _STORED = [*_VERSION, "action"]
+# What the months of four-digit years leave of a positive 64-bit number.
+_DISTRICT_BITS = 46
 
 
 def version(prefix: str = "") -> Column:
@@ -48,14 +49,6 @@ def version(prefix: str = "") -> Column:
     return F.struct(*(F.col(prefix + name).alias(name) for name in ("hentet", "indhold")))
 
 
-def distinct_cells(cube: DataFrame) -> DataFrame:
-    """Each dated cell of a raw cube once per file that has it."""
-    values = ("indhold", "hentet")
-    folded = fold_years(cube, [*SERIES, "omraade", SOURCE], *code_parts("tid"), *values)
-    cells = unfold_years(folded, *values).withColumn("tid", format_period("period"))
-    return cells.select(*_VERSION)
-
-
 def winning_versions(rows: DataFrame) -> DataFrame:
     """The best version of each dated cell."""
     cell = [column for column in CELL if column in rows.columns]
@@ -64,19 +57,28 @@ def winning_versions(rows: DataFrame) -> DataFrame:
     return best.select(*cell, "best.omraade", "best.version.indhold", "best.version.hentet")
 
 
+def _place() -> Column:
+    """A number that orders cells by month and district. Far-apart districts may share it."""
+    year, month = code_parts("tid")
+    district = F.zeroifnull("distrikt").bitwiseAND((1 << _DISTRICT_BITS) - 1)
+    return F.shiftleft((year * 12 + month).cast("long"), _DISTRICT_BITS) + district
+
+
 def _settled(versions: DataFrame) -> DataFrame:
     """Give each version its ``table``, and each winner its ``action``.
 
-    A revision has no source and loses a tie. A version that one of the same source beats could
-    never win again, and is dropped. One range shuffle serves the window and the monthly folders.
+    A revision has no source and loses a tie. A version that one of the same source beats or repeats
+    could never win again, and is dropped. One range shuffle serves the window and the monthly
+    folders. It is led by :func:`_place`, since a sort is fast where its first key mostly decides.
     """
-    cell, source = ["tid", *SERIES], F.col(SOURCE)
+    cell, source = ["place", "tid", *SERIES], F.col(SOURCE)
     best_first = Window.partitionBy(*cell).orderBy(*map(F.desc, ("hentet", "indhold", SOURCE)))
     whole_cell = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     wins, is_in_raw = F.row_number().over(best_first) == 1, F.count(source).over(whole_cell) > 0
     action = F.when(source.isNotNull(), KEPT).when(is_in_raw, UPDATED).otherwise(INSERTED)
     may_return = ~F.lag(source).over(best_first).eqNullSafe(source)
-    ranked = versions.repartitionByRange(*cell).select(
+    placed = versions.withColumn("place", _place()).repartitionByRange("place")
+    ranked = placed.select(
         *_VERSION,
         F.when(wins, action).alias("action"),
         F.when(wins, CUBE).when(may_return, SUPERSEDED).alias("table"),
@@ -158,7 +160,7 @@ def merge_revisions(output: OutputFolder, input_dir: str) -> Edition:
     offered = revisions = revisions.withColumn(SOURCE, F.lit(None).cast("long"))
     if outside.new_parts:
         offered = union_padded(revisions, outside.new_rows().where(F.isnull(SOURCE)))
-    arrivals = union_padded(distinct_cells(cells), winning_versions(offered))
+    arrivals = union_padded(dated_rows(cells).select(*_VERSION), winning_versions(offered))
     settle = partial(_update, raw=raw) if edition.previous else _load
     steps = [
         partial(settle, edition, arrivals),

@@ -130,3 +130,12 @@ def test_a_new_file_with_other_columns_is_not_merged(spark, tmp_path):
     with pytest.raises(SchemaMismatch):
         cube.merge()
     assert cube.output.current().number == 0
+
+
+def test_copies_count_once_and_districts_stay_apart_whatever_their_numbers(spark, tmp_path):
+    cube, districts = Cube(spark, tmp_path), [1, 1 + 2**46, -1, 2**63 - 1, -(2**63)]
+    cube.write("a", *(cube_row("9999M12", 5, distrikt=number) for number in 3 * districts))
+    cube.revise(cube_row("9999M12", 7, fetched=LATER))
+    expected = [(1, 7, "updated"), *((number, 5, "kept") for number in districts[1:])]
+    assert_same_rows(cube.merge()["distrikt", "indhold", "action"], expected)
+    assert_same_rows(cube.output.read("superseded")["distrikt", "indhold"], [(1, 5)])

@@ -121,6 +121,14 @@ def test_a_vehicle_report_reads_a_cube_once_and_then_only_for_unknown_months(wri
     assert re.search(r"PushedFilters: \[[^]]*Not\(In\(tid, \[\d{4}M", rejects)
 
 
+def test_a_first_merge_shuffles_the_raw_cube_once_and_holds_none_of_it_before(written_by):
+    plans = written_by("cube_revision_merge")
+    (steps,) = (steps for path, steps in plans.items() if path.endswith("/cells"))
+    (scan,) = (scan for scan in starting(steps, "FileScan") if "stock_cube.parquet" in scan)
+    above = steps[: steps.index(scan)]
+    assert len(starting(above, "Exchange")) == 1 and not starting(above, "HashAggregate")
+
+
 def test_a_merged_cube_is_read_by_plain_scans(cluster_like, small_dir):
     steps = steps_of(JOBS["cube_revision_merge"](cluster_like, small_dir).where("tid = '2024M05'"))
     assert not [step for step in steps if re.search("Exchange|Join", step)]
