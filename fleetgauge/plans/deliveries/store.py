@@ -75,7 +75,9 @@ def _tidy_changed_files(edition: Edition, files: DividedTable, divisions: Collec
     current, state = files.read(edition, divisions), [*FILE, "cells", "digest"]
     earlier = files.read(edition.previous, divisions) if edition.previous else current.limit(0)
     changed = edition.write("tidied", current.join(earlier, state, "left_anti").select(*FILE))
-    cells = _of_files(replace(files, name=CELLS).read(edition, divisions), changed)
+    cells = replace(files, name=CELLS).read(edition, divisions)
+    # At first every file is new, and each tidy table would join all cells to all files for nothing.
+    cells = _of_files(cells, changed) if edition.previous else cells.dropna(subset=list(FILE))
     unchanged = partial(_of_files, files=current.join(earlier, state, "left_semi"))
 
     def store(name: str) -> None:

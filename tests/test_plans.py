@@ -121,6 +121,13 @@ def test_a_vehicle_report_reads_a_cube_once_and_then_only_for_unknown_months(wri
     assert re.search(r"PushedFilters: \[[^]]*Not\(In\(tid, \[\d{4}M", rejects)
 
 
+@pytest.mark.parametrize("table", ["import_rows", "truck_rows", "skipped_sheets"])
+def test_a_first_merge_tidies_its_cells_without_joining_them_to_their_files(written_by, table):
+    plans = written_by("workbook_inbox_merge")
+    (steps,) = (steps for path, steps in plans.items() if path.endswith(f"/{table}"))
+    assert not [step for step in steps if "Join" in step]
+
+
 def test_a_first_merge_shuffles_the_raw_cube_once_and_holds_none_of_it_before(written_by):
     plans = written_by("cube_revision_merge")
     (steps,) = (steps for path, steps in plans.items() if path.endswith("/cells"))
